@@ -1,0 +1,56 @@
+"""The few folder operations that jobs need, on any file system that Spark is set up to reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path as Spark resolves it: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path)
+        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self.filesystem = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, percent-encoded."""
+        return self.filesystem.makeQualified(self.hadoop_path).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self.filesystem.exists(self.hadoop_path)
+
+    def make_folder(self) -> None:
+        self.filesystem.mkdirs(self.hadoop_path)
+
+    def names(self) -> list[str]:
+        """The sorted entries of this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        entries = self.filesystem.listStatus(self.hadoop_path)
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def read_text(self) -> str:
+        stream = self.filesystem.open(self.hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Make a small file appear whole or not at all. It must not exist yet."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        stream = self.filesystem.create(draft.hadoop_path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self.exists() or not self.filesystem.rename(draft.hadoop_path, self.hadoop_path):
+            raise FileExistsError(f"{self.path} was written by another job in the meantime")
