@@ -8,19 +8,17 @@ from pyspark.sql import functions as F
 from wardbook.operators.crosstab import stack
 from wardbook.sources.bed_mails import Layout, bed_lines
 from wardbook.sources.csv_files import CsvLog
-from wardbook.sources.schemas import TABLES, columns
+from wardbook.sources.state import BED_HISTORY, MAIL_LINE, bed_history
 from wardbook.sources.store import empty_frame
 
-MAIL_LINE = columns("message_id:bigint segment_no:int") | TABLES["bed_status"]
-HISTORY = MAIL_LINE | columns("hour:int year:int month:int day:int")
 SITE_DAY = ["site_id", "msg_date"]
 
 
-def open_history(spark: SparkSession, path: str, opening: DataFrame | None = None) -> CsvLog:
-    """The bed history at ``path``. If there is none yet, it starts with the rows of ``opening``."""
-    history = CsvLog(spark, path, HISTORY)
+def open_history(spark: SparkSession, folder: str, opening: DataFrame | None = None) -> CsvLog:
+    """The bed history in ``folder``. If there is none yet, it starts with the rows of ``opening``."""
+    history = bed_history(spark, folder)
     if opening is not None and not history.exists():
-        history.append(stack(empty_frame(spark, HISTORY), opening.withColumns(_date_parts())))
+        history.append(stack(empty_frame(spark, BED_HISTORY), opening.withColumns(_date_parts())))
     return history
 
 

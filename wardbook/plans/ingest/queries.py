@@ -17,6 +17,7 @@ from wardbook.sources.csv_files import write_csv
 from wardbook.sources.folders import restore_files
 from wardbook.sources.queue_exports import read_queue_exports
 from wardbook.sources.schemas import ACTIVITY_FEEDS, FEEDS, VISIT_FEEDS
+from wardbook.sources.state import LEDGER
 from wardbook.sources.tables import Tables
 from wardbook.workspace import concurrently, materialize, new_folder, scratch_folder
 
@@ -93,8 +94,8 @@ def load_legacy_bed_messages(
 
 
 def _load_bed_mails(tables: Tables, layout: bed_mails.Layout, state_dir: str | None) -> DataFrame:
-    path = f"{state_dir or new_folder(tables.spark, 'state')}/bed_history"
-    history = bed_history.open_history(tables.spark, path, opening=tables.read("bed_status"))
+    folder = state_dir or new_folder(tables.spark, "state")
+    history = bed_history.open_history(tables.spark, folder, opening=tables.read("bed_status"))
     return bed_history.load_bed_mails(history, tables.read("bed_messages"), layout)
 
 
@@ -161,7 +162,7 @@ def extract_file_ledger(
 ) -> DataFrame:
     """What the refresh runs do with every delivered file. The final files are written per feed."""
     outcomes = materialize(deliveries.delivery_outcomes(Tables(spark, data_dir).read("extract_files")))
-    final = outcomes.where(F.col("outcome") == "final").select("feed", *refresh.LEDGER)
+    final = outcomes.where(F.col("outcome") == "final").select("feed", *LEDGER)
     write_csv(final, f"{output_dir or new_folder(spark, 'lists')}/final_files", partition_by=["feed"])
     return outcomes
 

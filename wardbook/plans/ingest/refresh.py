@@ -21,13 +21,12 @@ from wardbook.plans.ingest.deliveries import LOADED, with_outcomes
 from wardbook.sources.csv_files import write_csv
 from wardbook.sources.folders import list_files, restore_files
 from wardbook.sources.printouts import PRELIMINARY, Printouts, is_archive
-from wardbook.sources.schemas import TABLES, Feed, columns
+from wardbook.sources.schemas import Feed
+from wardbook.sources.state import LEDGER, feed_rows, ledger_path, store_path
 from wardbook.sources.store import Store, empty_frame
 from wardbook.sources.tables import Tables
 from wardbook.workspace import concurrently, materialize, scratch_folder
 
-LEDGER = columns("file_name run_no:int record_count:bigint")
-
 log = logging.getLogger(__name__)
 
 
@@ -47,14 +46,12 @@ class FeedStore:
 
     @classmethod
     def at(cls, spark: SparkSession, feed: Feed, store: str, ledger: str, **options) -> FeedStore:
-        schema = TABLES[feed.table] | ({"source_file": "string"} if feed.key else {})
-        rows = Store(spark, store, schema, feed.event_date, compression="gzip")
-        return cls(feed, rows, Store(spark, ledger, LEDGER), **options)
+        return cls(feed, feed_rows(spark, feed, store), Store(spark, ledger, LEDGER), **options)
 
     @classmethod
     def under(cls, spark: SparkSession, feed: Feed, state_dir: str, **options) -> FeedStore:
         """The feed's usual place: ``stores/<feed>`` and ``ledgers/<feed>`` in one state folder."""
-        store, ledger = (f"{state_dir}/{kind}/{feed.name}" for kind in ("stores", "ledgers"))
+        store, ledger = store_path(state_dir, feed), ledger_path(state_dir, feed)
         return cls.at(spark, feed, store, ledger, **options)
 
     def refresh(self, folder: str, flags: DataFrame, run_no: int | None = None) -> None:

@@ -31,7 +31,7 @@ def followup_scorecard(
     """
     folder = output_dir or new_folder(spark, "followup")
     master = followup.master_list(spark, f"{folder}/followup_master")
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_planned_visits()
     return followup.publish_scorecard(tables, run_date, master, folder, restrict_numerator)
 
 
@@ -47,7 +47,7 @@ def followup_master_update(
     """
     folder = output_dir or new_folder(spark, "followup")
     master = followup.master_list(spark, f"{folder}/followup_master")
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_planned_visits()
     for run_no, run_date in enumerate(run_dates, 1):
         end = run_date - timedelta(days=1) if run_no < len(run_dates) else None
         followup.update_master(master, tables, Period(followup.look_back(run_date).start, end), run_no)

@@ -7,16 +7,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.period import Period
+from wardbook.sources import state
 from wardbook.sources.code_maps import CodeMaps
-from wardbook.sources.schemas import EVENT_DATES, TABLES, conform, ddl
+from wardbook.sources.schemas import EVENT_DATES, FEEDS, TABLES, Feed, conform, ddl
 from wardbook.sources.store import Store
 
 
 class Tables:
     """Tables by name, checked against their declared schemas.
 
-    A table is the DataFrame or ``Store`` passed under its name, else ``<folder>/<name>.parquet``,
-    which may be a file or a folder. Only the tables that a job reads need to exist.
+    A table is the first of these that exists: the DataFrame or ``Store`` passed under its name; what
+    the loading jobs keep for it in ``folder``; the file or folder ``<folder>/<name>.parquet``. Only
+    the tables that a job reads need to exist.
     """
 
     def __init__(
@@ -32,10 +34,15 @@ class Tables:
     def replacing(self, **given: DataFrame | Store) -> Tables:
         return Tables(self.spark, self.folder, **{**self._sources, **given})
 
+    def with_planned_visits(self) -> Tables:
+        """These tables, with clinic visits taken from the planned-visit store if there is one."""
+        planned = self._kept_store(FEEDS["soc_plan"])
+        return self.replacing(soc_visits=planned) if planned else self
+
     def read(self, name: str, period: Period | None = None) -> DataFrame:
         """The rows whose event date is in ``period``; without one all rows, undated ones too."""
         if name not in self._sources:
-            self._sources[name] = self.spark.read.parquet(self._path(f"{name}.parquet"))
+            self._sources[name] = self._find(name)
         source = self._sources[name]
         if isinstance(source, Store):
             months = set(filter(period.touches, source.latest().folders)) if period else None
@@ -44,18 +51,29 @@ class Tables:
         return rows.where(period.covers(EVENT_DATES[name])) if period else rows
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """The table's files, present and future, as a stream."""
+        """The files of ``<folder>/<name>.parquet``, present and future, as a stream."""
         reader = self.spark.readStream.schema(ddl(TABLES[name]))
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # A stream takes a single file only by way of a pattern, hence the braces.
-        return reader.parquet(self._path(f"{{{name}.parquet}}"))
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     @cached_property
     def code_maps(self) -> CodeMaps:
         return CodeMaps(self.read("code_maps"))
 
-    def _path(self, entry: str) -> str:
+    def _find(self, name: str) -> DataFrame | Store:
+        if self.folder is None:
+            raise ValueError(f"table {name} was not given, and there is no folder to read it from")
+        feed = next((feed for feed in FEEDS.values() if feed.table == name), None)
+        if feed and (store := self._kept_store(feed)):
+            return store
+        if name == "bed_status" and (history := state.bed_history(self.spark, self.folder)).exists():
+            return history.read()
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+
+    def _kept_store(self, feed: Feed) -> Store | None:
         if self.folder is None:
-            raise ValueError(f"{entry} was not given, and there is no folder to read it from")
-        return f"{self.folder}/{entry}"
+            return None
+        store = state.feed_rows(self.spark, feed, state.store_path(self.folder, feed))
+        return store if store.exists() else None
