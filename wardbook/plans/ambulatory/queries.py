@@ -88,6 +88,22 @@ def theatre_irregular_cases(
     return irregular.select(*surgery.IRREGULAR_CASE_COLUMNS)
 
 
+def theatre_irregular_counts(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Monthly theatre cases booked to services that never operate, by surgeon, service and unit."""
+    cases = surgery.theatre_cases(facts.procedures(Tables(spark, data_dir), period.open_ended()))
+    return surgery.irregular_theatre_counts(surgery.irregular_theatre_cases(cases))
+
+
+def surgeon_specialty_counts(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Monthly procedures by surgeon and specialty."""
+    procedures = facts.procedures(Tables(spark, data_dir), period.open_ended())
+    return surgery.procedures_by_surgeon_and_specialty(procedures)
+
+
 def surgeon_mismatch_cases(
     spark: SparkSession,
     data_dir: str,
@@ -133,6 +149,13 @@ def clinic_demographics(
     return clinics.demographics(facts.attended_visits(Tables(spark, data_dir), period))
 
 
+def clinic_residency(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Monthly clinic visits by residency, telehealth, new or repeat, and subsidy."""
+    return clinics.residency(facts.classified_visits(Tables(spark, data_dir), period))
+
+
 def form_f12_residency(
     spark: SparkSession,
     data_dir: str,

@@ -45,6 +45,11 @@ def unmapped_code_audit(
     return audits.unmapped_codes(tables)
 
 
+def repeated_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes that the lookup workbook has twice, with their labels and which one is in force."""
+    return audits.repeated_codes(Tables(spark, data_dir).read("code_maps"))
+
+
 def census_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discharged cases with missing, repeated or stray census nights, or not one admission row."""
     tables = Tables(spark, data_dir)

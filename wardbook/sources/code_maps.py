@@ -65,4 +65,6 @@ class CodeMaps:
 
     def _entries_for(self, map_name: str, column: str) -> DataFrame:
         own = self.entries.where(F.col("map_name") == map_name).select("code", "label", "entry_no")
-        return own.toDF("_code", "_label", "_no").where(F.col("_code") == F.col(column).outer())
+        # The alias hides the workbook's own columns, which could otherwise capture ``column``.
+        renamed = own.toDF("_code", "_label", "_no").alias("entries")
+        return renamed.where(F.col("_code") == F.col(column).outer())
