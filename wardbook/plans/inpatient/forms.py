@@ -18,7 +18,8 @@ def _by_listed_specialty(
 ) -> DataFrame:
     """Every specialty on the ministry's list, and no other, under each heading that occurs."""
     cells = complete_cells(facts, ["moh_dept", MONTH, *headings], [measure])
-    lines = F.transform_values(maps.lines("specialty"), lambda specialty, _: specialty)
+    specialties = F.map_keys(maps.lines("specialty"))
+    lines = F.map_from_arrays(specialties, specialties)
     return on_form_lines(cells, "moh_dept", lines, F.col("moh_dept"), [MONTH, *headings], measure)
 
 

@@ -34,7 +34,7 @@ class CodeMaps:
         """The label of the code in ``column``; null if the code is null, unknown or unlabelled."""
         inlined = self._inlined(map_name)
         if inlined is None:
-            return self._entries_for(map_name, column).agg(F.min_by("_label", "_no")).scalar()
+            return self._entries_for(map_name, column).select(F.min_by("_label", "_no")).scalar()
         labels = {code: entry.label for code, entry in inlined.items()}
         return F.try_element_at(constant(labels, "map<string,string>"), column)
 
