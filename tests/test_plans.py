@@ -2,11 +2,17 @@
 
 import inspect
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import physical_plan, settings
+from tests.helpers import arrow_table, physical_plan, settings
+from wardbook import Tables
 from wardbook.catalog import QUERIES
+from wardbook.plans.scorecard import followup, patients
+from wardbook.plans.waiting import consults
+from wardbook.sources.schemas import TABLES
 
 READ_ONLY_QUERIES = [
     name for name, query in QUERIES.items() if "output_dir" not in inspect.signature(query).parameters
@@ -51,3 +57,55 @@ def test_sheets_lookups_and_totals_take_one_scan_and_no_join(plan_of, name):
 @pytest.mark.parametrize("name", ["patient_day_facts", "clinic_visit_facts", "discharge_facts"])
 def test_facts_need_no_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
+
+
+HOT_ROWS = 4000
+SPLIT_EVEN_SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def hot(spark, table, unique, **values):
+    """Rows that differ in the column ``unique`` only, spread over several tasks."""
+    rows = [values | {unique: number} for number in range(HOT_ROWS)]
+    return spark.createDataFrame(arrow_table(TABLES[table], rows)).repartition(8)
+
+
+def hot_steps(spark):
+    booked = {"visit_type": "FV", "service_type": "Consultation", "service_date": date(2021, 7, 1)}
+    times = {"appt_time": "08:00", "wait_start_time": "08:00"}
+    keys = {"ic_number": "UNREGISTERED", "queue_no": "1", "treatment_ou": "LCRHM"}
+    return hot(spark, "queue_steps", "step_id", **booked, **times, **keys)
+
+
+def one_hot_ticket(spark, tables):
+    steps = hot_steps(spark)
+    return consults.with_prior_investigation(steps, steps, tables.code_maps)
+
+
+def one_hot_visit(spark, _):
+    visit = {"visit_date": date(2021, 7, 1), "ext_pat_id": "UNREGISTERED", "trt_ou_id": "LCRHM"}
+    return consults.visit_matches(hot_steps(spark), hot(spark, "soc_visits", "load_seq", **visit))
+
+
+def one_hot_patient(spark, _):
+    stays = hot(spark, "discharges", "load_seq", ext_pat_no="A", disch_date=date(2021, 6, 1))
+    visits = stays.select("ext_pat_no", F.date_add("disch_date", 9).alias("visit_date"))
+    return followup.followed_up(stays, visits)
+
+
+def one_hot_case(spark, _):
+    pairs = spark.range(HOT_ROWS).selectExpr("'2800' AS case_no", "string(id) AS patient_id")
+    return patients.link_patient_ids(pairs)
+
+
+@pytest.mark.parametrize("job", [one_hot_ticket, one_hot_visit, one_hot_patient, one_hot_case])
+def test_a_hot_join_key_is_split_over_tasks_and_multiplies_no_rows(spark, odd_dir, job):
+    with settings(spark, SPLIT_EVEN_SMALL_PARTITIONS):
+        result = job(spark, Tables(spark, odd_dir))
+        assert len(result.collect()) == HOT_ROWS
+        assert "skew=true" in physical_plan(result)

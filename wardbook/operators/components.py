@@ -16,8 +16,14 @@ from wardbook.workspace import materialize, scratch_folder
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node that has an edge, the ``component`` it merges into."""
-    lots = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
+    """For each node that has an edge, the ``component`` it merges into.
+
+    The first pass draws no lots, so that a star around its lowest node collapses at once.
+    """
+    lots = [
+        F.struct(F.xxhash64(F.lit(seed), end) if seed else F.lit(0), F.col(end).alias("node"))
+        for end in ("a", "b")
+    ]
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lot"))
         .groupBy("node")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.joins import join_summary
+
 
 def look_ahead(
     events: DataFrame, event_day: str, later: DataFrame, later_day: str, key: str, gaps: range
@@ -29,8 +31,6 @@ def look_ahead(
         F.coalesce("ahead", F.array()),
         lambda row: F.datediff(row[later_day], event_day).between(gaps[0], gaps[-1]),
     )
-    return (
-        events.withColumn("_block", F.floor((F.unix_date(event_day) + gaps[0]) / width))
-        .join(blocks, [key, "_block"], "left")
-        .select(*events.columns, in_range.alias("ahead"))
-    )
+    placed = events.withColumn("_block", F.floor((F.unix_date(event_day) + gaps[0]) / width))
+    joined = join_summary(placed, blocks, [key, "_block"], "left")
+    return joined.select(*events.columns, in_range.alias("ahead"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.text import ColumnOrName, constant
+from wardbook.operators.joins import join_summary
 from wardbook.workspace import materialize
 
 
@@ -63,5 +64,5 @@ def number_rows(
         numbered = numbered.withColumn("_group", F.struct(*groups))
         starts = numbered.groupBy("_group").agg(F.min(position).alias("_start"))
         within_group = F.col(position) - F.col("_start") + 1
-        numbered = numbered.join(starts, "_group").withColumn(position, within_group)
+        numbered = join_summary(numbered, starts, ["_group"]).withColumn(position, within_group)
     return numbered.select(*frame.columns, position)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.crosstab import stack
+from wardbook.operators.joins import join_summary
 from wardbook.sources.bed_mails import Layout, bed_lines
 from wardbook.sources.csv_files import CsvLog
 from wardbook.sources.state import BED_HISTORY, MAIL_LINE, bed_history
@@ -33,7 +34,7 @@ def load_bed_mails(history: CsvLog, messages: DataFrame, layout: Layout) -> Data
     first_id = F.min_by("message_id", F.struct("sent_at", "message_id")).alias("first_id")
     stored_days = history.read().select(*SITE_DAY).distinct()
     new_days = dated.groupBy(*SITE_DAY).agg(first_id).join(stored_days, SITE_DAY, "left_anti")
-    lines = dated.join(new_days, SITE_DAY).select(
+    lines = join_summary(dated, new_days, SITE_DAY).select(
         "message_id",
         *SITE_DAY,
         (F.col("message_id") != F.col("first_id")).cast("int").alias("rep_index"),

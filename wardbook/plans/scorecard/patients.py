@@ -10,6 +10,7 @@ from wardbook.functions.clock import month_start
 from wardbook.functions.text import is_not, starts_with_any
 from wardbook.operators.components import connected_components
 from wardbook.operators.crosstab import MONTH, stack, sums, to_cells
+from wardbook.operators.joins import join_summary
 from wardbook.operators.lookahead import look_ahead
 from wardbook.operators.ranking import keep_first
 from wardbook.sources.tables import Tables
@@ -90,8 +91,8 @@ def link_patient_ids(pairs: DataFrame) -> DataFrame:
     """
     anchors = pairs.groupBy("case_no").agg(F.min("patient_id").alias("anchor"))
     anchored_cases = F.count_if(F.col("patient_id") == F.col("anchor")).alias("cases")
-    links = pairs.join(anchors, "case_no").groupBy("patient_id", "anchor").agg(anchored_cases)
-    links = materialize(links)
+    anchored = join_summary(pairs, anchors, ["case_no"])
+    links = materialize(anchored.groupBy("patient_id", "anchor").agg(anchored_cases))
 
     components = connected_components(links, "patient_id", "anchor").toDF("patient_id", "component")
     members = (
@@ -105,4 +106,4 @@ def link_patient_ids(pairs: DataFrame) -> DataFrame:
         F.count("*").alias("id_count"),
         F.sum("cases").alias("case_count"),
     )
-    return members.drop("cases").join(persons, "component").drop("component")
+    return join_summary(members, persons, ["component"]).drop("component", "cases")

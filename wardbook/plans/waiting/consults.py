@@ -10,6 +10,7 @@ from wardbook.functions.clock import clock_minutes, month_start
 from wardbook.functions.inpatient_rules import PLANNED
 from wardbook.functions.text import is_not
 from wardbook.operators.crosstab import MONTH, crosstab
+from wardbook.operators.joins import join_summary
 from wardbook.operators.percentiles import histogram_percentiles
 from wardbook.operators.sampling import sample_per_group
 from wardbook.sources.code_maps import CodeMaps
@@ -55,7 +56,7 @@ def with_prior_investigation(consults: DataFrame, steps: DataFrame, maps: CodeMa
     )
     has_ticket = F.isnotnull("service_date") & F.isnotnull("ic_number") & F.isnotnull("queue_no")
     code = F.when(F.isnotnull("services"), 1).when(has_ticket, 2)
-    joined = consults.join(busy_tickets, TICKET, "left")
+    joined = join_summary(consults, busy_tickets, TICKET, "left")
     return joined.withColumn("prior_investigation", code).drop("services")
 
 
@@ -86,7 +87,7 @@ def visit_matches(steps: DataFrame, visits: DataFrame) -> DataFrame:
         .groupBy(*VISIT)
         .agg(F.count("*").alias("visit_count"), first_visit.alias("first"))
     )
-    joined = eligible_consults(steps).join(matches, VISIT, "left")
+    joined = join_summary(eligible_consults(steps), matches, VISIT, "left")
     return joined.select("step_id", F.zeroifnull("visit_count").alias("visit_count"), "first.*")
 
 

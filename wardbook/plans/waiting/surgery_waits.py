@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.ambulatory_rules import specialty
+from wardbook.operators.joins import join_summary
 from wardbook.operators.percentiles import histogram_percentiles
 from wardbook.operators.ranking import keep_first
 
@@ -42,6 +43,6 @@ def surgery_waits(surgeries: DataFrame, bookings: DataFrame) -> DataFrame:
     )
     histogram = waits.groupBy("peers", "wait_days").agg(F.count("*").alias("cases"))
     percentiles = histogram_percentiles(histogram, ["peers"], "wait_days", "cases", [50, 95])
-    return waits.join(percentiles, "peers").select(
+    return join_summary(waits, percentiles, ["peers"]).select(
         "case_no", "peers.*", "booking_date", "operation_date", "wait_days", "cases", "p50", "p95"
     )

@@ -19,6 +19,11 @@ from wardbook.sources.file_tasks import TextFormat
 from wardbook.sources.filesystem import Location
 
 
+def _parallelism(spark: SparkSession) -> int:
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """``delivery_id``, ``file_name`` and ``uri`` of each file, without opening any.
 
@@ -42,7 +47,7 @@ def restore_files(archive: DataFrame, folder: str) -> DataFrame:
     spark = archive.sparkSession
     target = Location(spark, folder)
     target.make_folder()
-    shelf = F.pmod(F.xxhash64("delivery_id"), F.lit(spark.sparkContext.defaultParallelism))
+    shelf = F.pmod(F.xxhash64("delivery_id"), F.lit(_parallelism(spark)))
     uri = F.concat_ws("/", F.lit(target.uri), shelf, "delivery_id").alias("uri")
     written = archive.select(uri, "content").mapInArrow(file_tasks.write_files, "uri string")
     written.write.format("noop").mode("append").save()
@@ -62,7 +67,7 @@ def line_blocks(files: DataFrame, text_format: TextFormat) -> DataFrame:
     source = "uri" if "uri" in files.columns else "content"
     if source == "uri":
         # A listing is tiny next to the files it names, so Spark would give it too few tasks.
-        files = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+        files = files.repartition(_parallelism(files.sparkSession))
     schema = StructType([*files.drop(source).schema, *from_arrow_schema(file_tasks.BLOCK)])
     blocks = files.mapInArrow(partial(file_tasks.read_blocks, text_format, source), schema)
     return blocks.repartition("delivery_id", "first_line_no")

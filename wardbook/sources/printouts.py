@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.clock import day_month_year
 from wardbook.functions.text import ColumnOrName, constant
+from wardbook.operators.joins import join_summary
 from wardbook.sources.file_tasks import TextFormat
 from wardbook.sources.folders import line_blocks
 from wardbook.sources.schemas import FEEDS, Feed
@@ -66,17 +67,18 @@ def clean_name(header_cell: Column) -> Column:
     return F.translate(joined, "/", "_")
 
 
-def _position(names: ColumnOrName, name: Column | str) -> Column:
-    return F.nullif(F.array_position(names, name), F.lit(0)).cast("int")
+def _header_index(name: Column | str) -> Column:
+    """Where the header first has ``name``, from 0. If nowhere -1, at which every cell is null."""
+    return F.zeroifnull(F.array_position("names", name)).cast("int") - 1
 
 
 def _headed_blocks(files: DataFrame, text_format: TextFormat) -> DataFrame:
     """Blocks of lines with their file's clean header ``names`` and any ``problem`` seen so far."""
-    problem = F.when(~F.col("readable"), "unreadable").when(F.isnull("case_at"), "no_header")
+    problem = F.when(~F.col("readable"), "unreadable").when(F.col("case_at") < 0, "no_header")
     return (
         line_blocks(files, text_format)
         .withColumn("names", F.transform(F.split("header", "\t"), clean_name))
-        .withColumn("case_at", _position("names", CASE_HEADER))
+        .withColumn("case_at", _header_index(CASE_HEADER))
         .withColumn("problem", problem)
     )
 
@@ -87,7 +89,7 @@ def _split_lines(blocks: DataFrame) -> DataFrame:
     is_record = (
         (line_no > F.col("header_no"))
         & ~line_no.eqNullSafe(F.col("last_line_no"))
-        & F.try_element_at("cells", "case_at").contains(INSTITUTION)
+        & F.get("cells", "case_at").contains(INSTITUTION)
     )
     return (
         blocks.withColumn("lines", F.transform("lines", lambda line: F.split(line, "\t")))
@@ -97,13 +99,17 @@ def _split_lines(blocks: DataFrame) -> DataFrame:
 
 
 def _column_positions(feeds: Sequence[Feed], columns: Sequence[str]) -> Column:
-    """Where a file's header has each of ``columns``; null if nowhere, or not in its feed's table."""
+    """The header index of each of ``columns``. Those not in the file's own table are not sought."""
     spellings = {
         feed.name: [SPELLINGS.get(name, [name]) if name in feed.printed else [] for name in columns]
         for feed in feeds
     }
     wanted = F.try_element_at(constant(spellings, "map<string,array<array<string>>>"), "feed")
-    return F.transform(wanted, lambda ways: _position("names", F.get(F.array_intersect(ways, "names"), 0)))
+
+    def first_found(index: Column, spelling: Column) -> Column:
+        return F.when(index < 0, _header_index(spelling)).otherwise(index)
+
+    return F.transform(wanted, lambda ways: F.aggregate(ways, F.lit(-1), first_found))
 
 
 def _typed(cell: str, data_type: str) -> Column:
@@ -123,7 +129,7 @@ def _typed_lines(files: DataFrame, feeds: Sequence[Feed], text_format: TextForma
     )
     lines = _split_lines(blocks).where(F.isnotnull("line_no") | (F.zeroifnull("offset") == 0))
     cells = [
-        f"nullif(try_element_at(cells, positions[{index}]), '') as `{name}`"
+        f"nullif(get(cells, positions[{index}]), '') as `{name}`"
         for index, name in enumerate(schema)
     ]
     typed = {name: _typed(name, kind) for name, kind in schema.items() if kind != "string"}
@@ -181,7 +187,7 @@ class Printouts:
     def records(self) -> DataFrame:
         """The records of all files that are not broken."""
         broken = self._lines.where(F.isnotnull("problem")).select("delivery_id").distinct()
-        return self._all_records().join(broken, "delivery_id", "left_anti")
+        return join_summary(self._all_records(), broken, ["delivery_id"], "left_anti")
 
     def records_of(self, chosen: DataFrame) -> DataFrame:
         """The records of sound files chosen by ``delivery_id``, with the choice's other columns."""

@@ -27,7 +27,8 @@ def publish(
     def write(name: str) -> DataFrame:
         report, path = reports[name], f"{folder}/{name}/period={stamp}"
         split = [split_by[name]] if name in (split_by or {}) else []
-        in_order = report.sortWithinPartitions(*split, *reading_order(report.columns))
+        gathered = report.hint("rebalance", *split) if split else report
+        in_order = gathered.sortWithinPartitions(*split, *reading_order(report.columns))
         writer = in_order.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(path, partitionBy=split)
         return spark.read.schema(report.schema).parquet(path).select(*report.columns)
