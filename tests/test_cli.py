@@ -24,7 +24,7 @@ def test_refreshed_stores_feed_the_reports(spark, tmp_path, capsys):
 
     refresh("y", "DX1", "DX1", "DX1")
     refresh("n", "DX1", "DX2")
-    assert list((tmp_path / "csv" / "ucc").glob("*.csv"))
+    assert list((tmp_path / "csv" / "ucc.csv").glob("*.csv"))
 
     report = ["form_f44_urgent_care_diagnoses", str(data), "--end", "12/2023"]
     main([*report, "--save", str(tmp_path / "report"), "--format", "csv"])

@@ -35,7 +35,7 @@ def test_zipped_extracts_give_their_typed_records(spark, data_dir, tmp_path):
     assert bag(result) == bag(expected, result.columns)
 
     broken = [file for file in archives if file["problem"]]
-    listed = spark.read.csv(str(tmp_path / "broken_archives"), header=True).drop("run_no")
+    listed = spark.read.csv(str(tmp_path / "broken_archives.csv"), header=True).drop("run_no")
     assert bag(listed) == bag(broken, listed.columns)
     assert {file["problem"] for file in broken} == {"unreadable", "no_header", "bad_value"}
 
@@ -86,7 +86,7 @@ def test_every_delivery_gets_its_outcome(spark, data_dir, tmp_path):
 
     result = queries.extract_file_ledger(spark, data_dir, str(tmp_path))
     assert bag(result) == bag(expected.values(), result.columns)
-    written = spark.read.csv(str(tmp_path / "final_files"), header=True)
+    written = spark.read.csv(str(tmp_path / "final_files.csv"), header=True)
     assert set(keyed(written, "feed", "file_name")) == ledger
 
 

@@ -20,7 +20,8 @@ def test_export_reads_back_exactly_and_marks_its_sample(spark, data_dir, tmp_pat
     QUERIES["export_visits_csv"](spark, data_dir, str(tmp_path), sample_size=7, seed=2)
     result = QUERIES["export_visits_csv"](spark, data_dir, str(tmp_path))
 
-    full, sample = (read_csv(spark, f"{tmp_path}/soc_visits/{name}", schema) for name in ("full", "sample"))
+    full = read_csv(spark, f"{tmp_path}/soc_visits/full.csv", schema)
+    sample = read_csv(spark, f"{tmp_path}/soc_visits/sample.csv", schema)
     drawn = {key for key, row in keyed(result, "load_seq").items() if row.in_sample}
     assert len(drawn) == min(10_000, len(visits))
     assert bag(full) == bag(visits, schema)

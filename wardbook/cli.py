@@ -25,6 +25,7 @@ FILE_FLAGS = columns("feed file_name prelim_flag")
 # How each keyword parameter of a named query is given on the command line.
 OPTIONS: dict[str, dict] = {
     "output_dir": {"required": True, "help": "folder for what the job publishes or keeps"},
+    "exports_dir": {"help": "read the queue from this folder of CSV exports"},
     "run_date": {"type": date.fromisoformat, "help": "yyyy-mm-dd"},
     "run_dates": {"type": date.fromisoformat, "nargs": "+", "help": "yyyy-mm-dd, oldest first"},
     "month": {"help": "the month to close, mm/yyyy"},

@@ -13,14 +13,14 @@ from wardbook.workspace import concurrently
 def export_with_sample(
     rows: DataFrame, key: str, output_dir: str, sample_size: int, seed: int
 ) -> DataFrame:
-    """Write ``<output_dir>/full`` and a random ``<output_dir>/sample``, replacing earlier ones.
+    """Write ``full.csv`` and a random ``sample.csv`` in ``output_dir``, replacing earlier ones.
 
     Returns the full export as read back, with ``in_sample`` on the rows of the sample export.
     """
 
     def export(name: str) -> DataFrame:
         chosen = rows if name == "full" else sample_rows(rows, sample_size, key, seed)
-        return export_csv(chosen, f"{output_dir}/{name}")
+        return export_csv(chosen, f"{output_dir}/{name}.csv", replace=True)
 
     full, sample = concurrently(rows.sparkSession, export, ["full", "sample"])
     marked = full.join(sample.select(key, F.lit(True).alias("in_sample")), key, "left")

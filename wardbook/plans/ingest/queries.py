@@ -136,7 +136,8 @@ def parse_zipped_extracts(
     ]
     with scratch_folder(spark, "inbox") as inbox:
         parsed = printouts.Printouts.parse(restore_files(archives, inbox), values)
-    write_csv(parsed.broken_files, f"{output_dir or new_folder(spark, 'lists')}/broken_archives")
+    folder = output_dir or new_folder(spark, "lists")
+    write_csv(parsed.broken_files, f"{folder}/broken_archives.csv", replace=True)
     return parsed.records.select(*RECORD_COLUMNS)
 
 
@@ -147,7 +148,8 @@ def parse_text_extracts(
     texts = Tables(spark, data_dir).read("extract_files").where(F.col("file_name").endswith(".txt"))
     with scratch_folder(spark, "inbox") as inbox:
         cells, broken = printouts.named_cells(restore_files(texts, inbox))
-    write_csv(broken, f"{output_dir or new_folder(spark, 'lists')}/broken_texts")
+    folder = output_dir or new_folder(spark, "lists")
+    write_csv(broken, f"{folder}/broken_texts.csv", replace=True)
     return cells
 
 
@@ -161,9 +163,11 @@ def extract_file_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """What the refresh runs do with every delivered file. The final files are written per feed."""
-    outcomes = materialize(deliveries.delivery_outcomes(Tables(spark, data_dir).read("extract_files")))
+    files = Tables(spark, data_dir).read("extract_files")
+    outcomes = materialize(deliveries.delivery_outcomes(files))
     final = outcomes.where(F.col("outcome") == "final").select("feed", *LEDGER)
-    write_csv(final, f"{output_dir or new_folder(spark, 'lists')}/final_files", partition_by=["feed"])
+    folder = output_dir or new_folder(spark, "lists")
+    write_csv(final, f"{folder}/final_files.csv", replace=True, partition_by=["feed"])
     return outcomes
 
 

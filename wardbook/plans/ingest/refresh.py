@@ -88,13 +88,12 @@ class FeedStore:
 
     def compact(self) -> None:
         """Leave one row per visit, retracting nothing. A compact store is not rewritten."""
-        commit = self.rows.latest()
-        if not commit.note.get("compact"):
-            rows = merge.without_repeats(self._stored(), self.feed)
-            self.rows.replace(rows, **commit.note, compact=True)
+        if not self.rows.latest().note.get("compact"):
+            self.rows.replace(merge.without_repeats(self._stored(), self.feed), compact=True)
 
-    def copy_to_csv(self, path: str) -> None:
-        write_csv(self.rows.read(), path)
+    def copy_to_csv(self, csv_dir: str) -> None:
+        """Write the whole store to ``<csv_dir>/<feed>.csv``, replacing the previous copy."""
+        write_csv(self.rows.read(), f"{csv_dir}/{self.feed.name}.csv", replace=True)
 
     def _finished_run(self) -> int | None:
         """The last run in the ledger. The ledger of a store that has gone missing is emptied."""
@@ -118,7 +117,7 @@ class FeedStore:
             last_seq = self._store_records(printouts, pending, first_run)
 
             broken = pending.dropna(subset=["problem"]).select("run_no", "file_name", "problem")
-            write_csv(broken, f"{self.ledger.path}/rejected/through_run={last_run}")
+            write_csv(broken, f"{self.ledger.path}/rejected/through_run={last_run}", replace=True)
             final = pending.where(F.col("outcome") == "final").select(*LEDGER)
             self.ledger.replace(entered.union(final), last_run=last_run, last_seq=last_seq)
 
@@ -148,7 +147,7 @@ class FeedStore:
         if self.feed.key and first_run < first_active:
             stored = merge.without_repeats(stored, self.feed)
         merged = merge.merge_runs(stored, loaded, self.feed, provisional, last_active)
-        self.rows.replace(merged, months, compact=True, merged=True)
+        self.rows.replace(merged, months, compact=True, keep_planned=self.keep_planned)
         return last_seq + file_count * longest_file
 
     def _idle_run(self) -> None:
@@ -158,13 +157,13 @@ class FeedStore:
             self.rows.replace(self._stored())
 
     def _months_to_rewrite(self, loaded: DataFrame, provisional: Column) -> set[str] | None:
-        """The months with new or provisional rows; None for all, before the store's first merge.
+        """The months with new or provisional rows; None for all, unless a like merge went before.
 
         Repeats share their event date, so other months cannot change. Provisional rows can only be
         in the months of the latest merge, as it retracted all earlier ones.
         """
         commit = self.rows.latest()
-        if not commit.note.get("merged"):
+        if commit.note.get("keep_planned") != self.keep_planned:
             return None
         retracted, day = self.rows.read(commit.changed).where(provisional), self.feed.event_date
         return self.rows.months_of(loaded.select(day).union(retracted.select(day)))
@@ -185,15 +184,15 @@ def refresh_feeds(
 ) -> None:
     """One run of several feeds side by side, each from ``<inbox>/<feed>``.
 
-    ``flags`` has ``feed``, ``file_name`` and ``prelim_flag``. With ``csv_dir``, each refreshed store
-    is also copied to ``<csv_dir>/<feed>``.
+    ``flags`` has ``feed``, ``file_name`` and ``prelim_flag``. With ``csv_dir``, each refreshed
+    store is also copied there.
     """
 
     def run(store: FeedStore) -> None:
         name = store.feed.name
         store.refresh(f"{inbox}/{name}", flags.where(F.col("feed") == name), run_no)
         if csv_dir:
-            store.copy_to_csv(f"{csv_dir}/{name}")
+            store.copy_to_csv(csv_dir)
 
     concurrently(flags.sparkSession, run, stores)
 

@@ -43,7 +43,8 @@ def export_case_list(admissions: DataFrame, month: Period, output_dir: str) -> D
     """Write the month's finished emergency and elective stays as CSV, and return them."""
     listed = rules.is_emergency_or_elective() & rules.is_inpatient_ward("disch_nrs_ou")
     cases = admissions.where(month.covers("adm_date") & listed).select(*CASE_LIST_COLUMNS)
-    return export_csv(cases, f"{output_dir}/admission_case_list/period={month.label}")
+    path = f"{output_dir}/admission_case_list/period={month.label}"
+    return export_csv(cases, path, replace=True)
 
 
 def admissions_by_ward_and_payer(admissions: DataFrame) -> DataFrame:

@@ -54,22 +54,23 @@ def publish_inpatient_pack(
 
     Daily reports and ministry forms cover the period's last month, and come with that month's
     admission case list. With ``all_months`` they cover the whole period and there is no list.
+    The headline is written last.
     """
     detail = period if all_months else period.last_month()
     with scratch_folder(tables.spark, "inpatient-pack") as scratch:
         summaries = _summarise(tables, period, scratch)
-        reports = {
-            **_flow_reports(summaries, period),
-            **_acuity_reports(summaries),
-            **_bed_reports(summaries, period),
-            **_daily_reports(tables, detail),
-            **_ministry_forms(summaries, tables.code_maps, detail),
-            "headline": _headline(summaries, period),
-        }
-        published = publish(reports, output_dir, period.label)
-    if not all_months:
-        flow.export_case_list(facts.inpatient_admissions(tables, detail), detail, output_dir)
-    return published["headline"]
+        sections = [
+            lambda: _flow_reports(summaries, period),
+            lambda: _acuity_reports(summaries),
+            lambda: _bed_reports(summaries, period),
+            lambda: _daily_reports(tables, detail),
+            lambda: _ministry_forms(summaries, tables.code_maps, detail),
+        ]
+        concurrently(tables.spark, lambda plan: publish(plan(), output_dir, period.label), sections)
+        if not all_months:
+            flow.export_case_list(facts.inpatient_admissions(tables, detail), detail, output_dir)
+        headline = {"headline": _headline(summaries, period)}
+        return publish(headline, output_dir, period.label)["headline"]
 
 
 def _summarise(tables: Tables, period: Period, scratch: str) -> Summaries:

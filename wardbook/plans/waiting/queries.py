@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.period import DEFAULT_RUN_DATE, Period
 from wardbook.plans.waiting import consults, surgery_waits
+from wardbook.sources.queue_exports import queue_steps_in
 from wardbook.sources.reports import publish
 from wardbook.sources.tables import Tables
-from wardbook.workspace import new_folder
+from wardbook.workspace import materialize, new_folder
 
 
 def consult_waits(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
@@ -40,9 +41,15 @@ def waiting_time_return(
     output_dir: str | None = None,
     sample_size: int = 50,
     seed: int = 1,
+    exports_dir: str | None = None,
 ) -> DataFrame:
-    """Publish ministry form F41, a random sample of consultations per unit; return the sample."""
+    """Publish ministry form F41, a random sample of consultations per unit; return the sample.
+
+    With ``exports_dir``, the steps come from the queue system's exports in that folder.
+    """
     tables = Tables(spark, data_dir)
+    if exports_dir:
+        tables = tables.replacing(queue_steps=materialize(queue_steps_in(spark, exports_dir)))
     steps, visits = tables.read("queue_steps", period), tables.read("soc_visits", period)
     lines = consults.waiting_time_lines(steps, visits, tables.code_maps, sample_size, seed)
     folder = output_dir or new_folder(spark, "form-f41")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook.sources.filesystem import Location
 from wardbook.sources.schemas import Schema, ddl
@@ -39,20 +40,25 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: Schema) -> Dat
 
 
 def read_foreign_csv(spark: SparkSession, paths: str | list[str], schema: Schema) -> DataFrame:
-    """Read files from other tools, whose lines may end in CRLF."""
+    """Read files from other tools. Lines may end in CRLF, and ``|`` separates a list's items."""
     options = {name: value for name, value in _READING.items() if name != "lineSep"}
-    return spark.read.schema(ddl(schema)).options(**options).csv(paths)
+    lists = [name for name, data_type in schema.items() if data_type == "array<string>"]
+    flat = ddl(schema | dict.fromkeys(lists, "string"))
+    rows = spark.read.schema(flat).options(**options).csv(paths)
+    return rows.withColumns({name: F.split(name, r"\|") for name in lists})
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a folder of CSV files with headers, replacing an earlier export there."""
-    writer = rows.write.mode("overwrite").options(**_DIALECT, partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).csv(path)
+def write_csv(
+    rows: DataFrame, path: str, replace: bool = False, partition_by: Sequence[str] = ()
+) -> None:
+    """Write a new folder of CSV files with headers, or ``replace`` a job's own earlier output."""
+    writer = rows.write.options(**_DIALECT, partitionOverwriteMode="static")
+    writer.partitionBy(*partition_by).csv(path, mode="overwrite" if replace else "errorifexists")
 
 
-def export_csv(rows: DataFrame, path: str) -> DataFrame:
+def export_csv(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write ``rows`` as CSV and return them as read back, so that they are computed only once."""
-    write_csv(rows, path)
+    write_csv(rows, path, replace)
     return read_csv(rows.sparkSession, path, dict(rows.dtypes))
 
 

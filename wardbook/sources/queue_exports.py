@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.clock import day_month_year
 from wardbook.sources.file_tasks import TextFormat
-from wardbook.sources.folders import line_blocks
+from wardbook.sources.folders import line_blocks, list_files
 from wardbook.sources.schemas import TABLES, columns, ddl
 
 # Five lines of preamble come before the header.
@@ -34,3 +34,10 @@ def read_queue_exports(files: DataFrame) -> DataFrame:
         .select("delivery_id", line_no.alias("line_no"), F.inline(F.array(cells)))
         .select("delivery_id", "line_no", service_date, *values)
     )
+
+
+def queue_steps_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``queue_steps`` from a folder of exports, each step named by its file and line."""
+    files = list_files(spark, folder).withColumn("delivery_id", F.col("file_name"))
+    steps = read_queue_exports(files).withColumn("step_id", F.xxhash64("delivery_id", "line_no"))
+    return steps.select(*TABLES["queue_steps"])

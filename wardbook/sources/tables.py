@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardbook.period import Period
 from wardbook.sources import state
 from wardbook.sources.code_maps import CodeMaps
+from wardbook.sources.csv_files import read_foreign_csv
+from wardbook.sources.filesystem import Location
 from wardbook.sources.schemas import EVENT_DATES, FEEDS, TABLES, Feed, conform, ddl
 from wardbook.sources.store import Store
 
@@ -16,9 +18,9 @@ from wardbook.sources.store import Store
 class Tables:
     """Tables by name, checked against their declared schemas.
 
-    A table is the first of these that exists: the DataFrame or ``Store`` passed under its name; what
-    the loading jobs keep for it in ``folder``; the file or folder ``<folder>/<name>.parquet``. Only
-    the tables that a job reads need to exist.
+    A table is the first of these that exists: the DataFrame or ``Store`` passed under its name;
+    what the loading jobs keep for it in ``folder``; the file or folder ``<name>.parquet`` or
+    ``<name>.csv`` there. Only the tables that a job reads need to exist.
     """
 
     def __init__(
@@ -68,9 +70,13 @@ class Tables:
         feed = next((feed for feed in FEEDS.values() if feed.table == name), None)
         if feed and (store := self._kept_store(feed)):
             return store
-        if name == "bed_status" and (history := state.bed_history(self.spark, self.folder)).exists():
+        history = state.bed_history(self.spark, self.folder)
+        if name == "bed_status" and history.exists():
             return history.read()
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        parquet, csv = (f"{self.folder}/{name}.{ending}" for ending in ("parquet", "csv"))
+        if not Location(self.spark, parquet).exists() and Location(self.spark, csv).exists():
+            return read_foreign_csv(self.spark, csv, TABLES[name])
+        return self.spark.read.parquet(parquet)
 
     def _kept_store(self, feed: Feed) -> Store | None:
         if self.folder is None:

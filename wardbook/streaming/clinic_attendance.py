@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions import ambulatory_rules as rules
-from wardbook.functions.clock import month_label, month_start
+from wardbook.functions.clock import month_start
+from wardbook.operators.crosstab import to_cells
 from wardbook.operators.ranking import keep_first
 from wardbook.sources.code_maps import CodeMaps
 from wardbook.sources.schemas import FEEDS
-from wardbook.streaming.live_table import LiveTable, fold_into
+from wardbook.streaming.live_table import LiveTable, fold_into, restate
 
 VISITS = "case_no visit_date:date visit_no visit_time load_seq:bigint clinical_dept visit_tag class"
-ATTENDANCE = "month:date clinical_dept visit_tag pat_class visits:bigint"
+ATTENDANCE = "month clinical_dept visit_tag pat_class visits:bigint"
+
+
+def _first_loaded(rows: DataFrame) -> DataFrame:
+    return keep_first(rows, FEEDS["soc"].key, "load_seq")
 
 
 class ClinicAttendance(LiveTable):
@@ -26,21 +31,20 @@ class ClinicAttendance(LiveTable):
         super().__init__(spark, folder)
         self.maps = maps
         self.visits = self._store("visits", VISITS, "visit_date")
-        self.attendance = self._store("attendance", ATTENDANCE, "month")
+        self.attendance = self._store("attendance", ATTENDANCE)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         tag = F.when(rules.is_attended_visit(), rules.visit_tag())
         arrivals = batch.where(F.isnotnull("visit_date")).withColumn("visit_tag", tag)
-        months = fold_into(
-            self.visits, arrivals, batch_id, lambda rows: keep_first(rows, FEEDS["soc"].key, "load_seq")
-        )
+        months = fold_into(self.visits, arrivals, batch_id, _first_loaded)
         labels = {
             "month": month_start("visit_date"),
             "pat_class": rules.visit_class(self.maps.label("class_abc", "class")),
+            "visits": F.lit(1),
         }
         counted = self.visits.read(months).where(F.isnotnull("visit_tag")).withColumns(labels)
-        lines = counted.groupBy("month", "clinical_dept", "visit_tag", "pat_class")
-        self.attendance.replace(lines.agg(F.count("*").alias("visits")), months)
+        lines = to_cells(counted, ["month", "clinical_dept", "visit_tag", "pat_class"], ["visits"])
+        restate(self.attendance, lines, F.col("month"), months)
 
     def read(self) -> DataFrame:
-        return self.attendance.read().withColumn("month", month_label("month"))
+        return self.attendance.read()

@@ -35,7 +35,8 @@ class ExtractIngest(LiveTable):
         with scratch_folder(self.spark, "extract-batch") as scratch:
             values = ["case_no", event_date().alias("event_date")]
             printouts = Printouts.parse(batch.where(is_archive()), values, folder=scratch)
-            write_csv(printouts.broken_files, f"{self.folder}/broken_files/batch={batch_id}")
+            broken_list = f"{self.folder}/broken_files/batch={batch_id}"
+            write_csv(printouts.broken_files, broken_list, replace=True)
             taking_force = materialize(self._taking_force(printouts.sound_files), scratch)
             self._replace(taking_force, printouts.records_of(taking_force.select("delivery_id")))
 

@@ -9,9 +9,9 @@ rules that ignore arrival order, batch boundaries do not show in the result.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.sources.schemas import columns
@@ -61,3 +61,8 @@ def fold_into(
         merged = combine(state.read(months).unionByName(arrivals.select(*state.schema)))
         commit = state.replace(merged, months, batch_id=batch_id)
     return commit.changed
+
+
+def restate(summary: Store, lines: DataFrame, month: Column, months: Sequence[str]) -> None:
+    """Put ``lines`` in place of some months of a summary that is too small to be partitioned."""
+    summary.replace(summary.read().where(~month.isin(*months)).unionByName(lines))

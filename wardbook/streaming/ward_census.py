@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions.clock import month_label
 from wardbook.sources.printouts import PRELIMINARY
-from wardbook.streaming.live_table import LiveTable, fold_into
+from wardbook.streaming.live_table import LiveTable, fold_into, restate
 
 WARD_DAY = ["ward", "inflight_date"]
-COUNTS = "census_rows:bigint preliminary:boolean"
+NIGHTS = "ward inflight_date:date case_no census_rows:bigint preliminary:boolean"
+CENSUS = "ward inflight_date:date census_rows:bigint cases:bigint preliminary:boolean"
 
 
-def _combined() -> list[Column]:
-    return [F.sum("census_rows").alias("census_rows"), F.bool_or("preliminary").alias("preliminary")]
+def _tallies() -> list[Column]:
+    rows, preliminary = F.sum("census_rows"), F.bool_or("preliminary")
+    return [rows.alias("census_rows"), preliminary.alias("preliminary")]
+
+
+def _per_night(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*WARD_DAY, "case_no").agg(*_tallies())
 
 
 class WardCensus(LiveTable):
@@ -21,23 +28,16 @@ class WardCensus(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        day = "ward inflight_date:date"
-        self.nights = self._store("nights", f"{day} case_no {COUNTS}", "inflight_date")
-        self.census = self._store(
-            "census", f"{day} census_rows:bigint cases:bigint preliminary:boolean", "inflight_date"
-        )
+        self.nights = self._store("nights", NIGHTS, "inflight_date")
+        self.census = self._store("census", CENSUS)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         counts = {"census_rows": F.lit(1), "preliminary": F.col("prelim_flag") == PRELIMINARY}
         arrivals = batch.dropna(subset=WARD_DAY).withColumns(counts)
-        months = fold_into(
-            self.nights,
-            arrivals,
-            batch_id,
-            lambda rows: rows.groupBy(*WARD_DAY, "case_no").agg(*_combined()),
-        )
+        months = fold_into(self.nights, arrivals, batch_id, _per_night)
         by_day = self.nights.read(months).groupBy(*WARD_DAY)
-        self.census.replace(by_day.agg(*_combined(), F.count("case_no").alias("cases")), months)
+        lines = by_day.agg(*_tallies(), F.count("case_no").alias("cases"))
+        restate(self.census, lines, month_label("inflight_date"), months)
 
     def read(self) -> DataFrame:
         return self.census.read()
