@@ -174,7 +174,7 @@ def bed_messages(rng):
             rng.choice(["5", "0", "-", "5*"]),
             rng.choice(["50%", "50%", "50 %", "%"]),
         ]
-        return rng.choice([" ", "\t", " ", "　"]).join(cells)
+        return rng.choice([" ", "\t", "\u00a0", "\u3000"]).join(cells)
 
     def body():
         opening = rng.choice(["Ward 2 ", "WARD 7 ", "100% sure: Ward 2 C 1 1 100%\nWARD 7 ", ""])
@@ -196,7 +196,17 @@ def bed_messages(rng):
 
 def review_files(rng):
     folders = ["//host/reviews/Finance", "//host/old/Finance", "//host/reviews/R&D 1", "Plain"]
-    names = ["M.xlsx", "M.xls", "a", ".xlsx", "Ann.xlsx", "Ann.xlsm", "ann.xlsx", "🗂.xlsx", "ｚ.xlsx"]
+    names = [
+        "M.xlsx",
+        "M.xls",
+        "a",
+        ".xlsx",
+        "Ann.xlsx",
+        "Ann.xlsm",
+        "ann.xlsx",
+        "🗂.xlsx",
+        "ｚ.xlsx",
+    ]
     skipped_hour = datetime(2021, 3, 14, 2, 30, 0, 600_000)
     edits = [0, 0.3, 0.5, -0.6, -0.7, 3600]
     return [

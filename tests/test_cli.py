@@ -19,7 +19,16 @@ def test_refreshed_stores_feed_the_reports(spark, tmp_path, capsys):
         text = "\n".join(["Case No\tVisit Date\tPri Diag Code", *lines, "End"])
         (inbox / "ucc" / "may.zip").write_bytes(made_up.zipped(text))
         flags.write_text(f"feed,file_name,prelim_flag\nucc,may.zip,{flag}\n")
-        options = ["--inbox", inbox, "--flags", flags, "--feeds", "ucc", "--csv-dir", tmp_path / "csv"]
+        options = [
+            "--inbox",
+            inbox,
+            "--flags",
+            flags,
+            "--feeds",
+            "ucc",
+            "--csv-dir",
+            tmp_path / "csv",
+        ]
         main(["refresh", str(data), *map(str, options)])
 
     refresh("y", "DX1", "DX1", "DX1")
@@ -30,7 +39,11 @@ def test_refreshed_stores_feed_the_reports(spark, tmp_path, capsys):
     main([*report, "--save", str(tmp_path / "report"), "--format", "csv"])
     (saved,) = (tmp_path / "report").glob("*.csv")
     lines = csv.DictReader(saved.read_text().splitlines())
-    assert {line["pri_diag_code"]: line["visits"] for line in lines} == {"DX1": "1", "DX2": "1", "": "2"}
+    assert {line["pri_diag_code"]: line["visits"] for line in lines} == {
+        "DX1": "1",
+        "DX2": "1",
+        "": "2",
+    }
     with pytest.raises(SystemExit, match="exists already"):
         main([*report, "--save", str(tmp_path / "report")])
 

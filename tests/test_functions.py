@@ -84,7 +84,9 @@ def test_admitting_ward_falls_back_to_the_current_one(check):
 
 
 def test_finance_and_the_ministry_group_a_cut_off_referral_type_differently(check):
-    both = F.array(ambulatory_rules.visit_referral_group(), ambulatory_rules.source_by_referral_type())
+    both = F.array(
+        ambulatory_rules.visit_referral_group(), ambulatory_rules.source_by_referral_type()
+    )
     answers = {
         ("Direct Access G", "Elsewhere"): ["Others", "GP"],
         ("Direct Access GP", " Tarnwick University Hospital"): ["TUH", "GP"],
@@ -105,7 +107,9 @@ def test_periods():
     assert not winter.open_ended().touches("undated")
 
 
-@pytest.mark.parametrize("months", [(None, "13/2021"), ("2021-01", "12/2021"), ("02/2021", "01/2021")])
+@pytest.mark.parametrize(
+    "months", [(None, "13/2021"), ("2021-01", "12/2021"), ("02/2021", "01/2021")]
+)
 def test_invalid_periods_are_refused(months):
     with pytest.raises(ValueError, match="month|before it starts"):
         Period.of_months(*months)

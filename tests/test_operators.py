@@ -56,7 +56,9 @@ def test_keep_first_takes_nulls_for_one_key_and_reduces_before_the_shuffle(spark
 @pytest.mark.parametrize("groups", [[], ["team"]])
 def test_number_rows_across_many_ranges(spark, groups):
     rng = random.Random(1)
-    rows = [(rng.choice(["hot"] * 5 + ["cold", None]), rank) for rank in rng.sample(range(999), 500)]
+    rows = [
+        (rng.choice(["hot"] * 5 + ["cold", None]), rank) for rank in rng.sample(range(999), 500)
+    ]
     with settings(spark, MANY_PARTITIONS):
         numbered = number_rows(frame(spark, "team rank:int", rows), [F.desc("rank")], "no", groups)
 
@@ -108,7 +110,9 @@ def test_look_ahead_matches_a_nested_loop(spark, gaps):
 
     def rows(count):
         days = [date(1969, 9, 1) + timedelta(offset) for offset in range(400)] + [None] * 9
-        return [(rng.choice(["hot"] * 4 + ["a", "b", None]), rng.choice(days)) for _ in range(count)]
+        return [
+            (rng.choice(["hot"] * 4 + ["a", "b", None]), rng.choice(days)) for _ in range(count)
+        ]
 
     events, later = rows(300), rows(300)
     frames = frame(spark, "key day:date", events), frame(spark, "key then:date", later)
@@ -118,9 +122,8 @@ def test_look_ahead_matches_a_nested_loop(spark, gaps):
         known = {then for other, then in later if key and day and then and other == key}
         return frozenset(then for then in known if (then - day).days in gaps)
 
-    assert Counter((key, day, frozenset(row.then for row in ahead)) for key, day, ahead in found) == (
-        Counter((key, day, within(key, day)) for key, day in events)
-    )
+    matched = Counter((key, day, frozenset(row.then for row in ahead)) for key, day, ahead in found)
+    assert matched == Counter((key, day, within(key, day)) for key, day in events)
 
 
 def test_percentiles_are_values_that_occur(spark):

@@ -190,7 +190,9 @@ def test_month_end_close_reports_from_the_refreshed_stores_even_after_a_stop(
 ):
     refreshed = dict(odd_rows)
     for name in ("admissions", "discharges", "inflight"):
-        refreshed[name], _ = brute_force.replay(FEEDS[name], odd_rows[name], odd_rows["extract_files"])
+        refreshed[name], _ = brute_force.replay(
+            FEEDS[name], odd_rows[name], odd_rows["extract_files"]
+        )
     new_beds = [row.asDict() for row in queries.load_bed_messages(spark, odd_dir).collect()]
     refreshed["bed_status"] = odd_rows["bed_status"] + new_beds
     refreshed_dir = write_tables(tmp_path / "refreshed", **refreshed)

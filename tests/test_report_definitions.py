@@ -25,7 +25,9 @@ def run(spark, tmp_path_factory):
     """Run a named query with the given ``options`` on the given rows and the made-up code maps."""
 
     def run_query(name, options=None, **rows):
-        folder = write_tables(tmp_path_factory.mktemp("data"), code_maps=made_up.code_maps(), **rows)
+        folder = write_tables(
+            tmp_path_factory.mktemp("data"), code_maps=made_up.code_maps(), **rows
+        )
         return QUERIES[name](spark, folder, **(options or {}))
 
     return run_query
@@ -38,21 +40,28 @@ def beds(bed_class, count, day=JUNE):
 def test_a_same_day_stay_counts_in_the_day_surgery_ward_only(run):
     stay = {"adm_type": "EL", "adm_date": JUNE, "disch_date": JUNE}
     admissions = [stay | {"disch_nrs_ou": ward} for ward in ("LWDSW", "LWASW")]
-    assert [row.ward for row in run("patient_day_facts", admissions=admissions).collect()] == ["LWDSW"]
+    days = run("patient_day_facts", admissions=admissions).collect()
+    assert [row.ward for row in days] == ["LWDSW"]
 
 
 def test_a_subtotal_counts_a_transferred_case_once_per_department(run):
     night = {"case_no": "1", "inflight_date": JUNE, "trt_cat": "GEN1"}
     census = [night | {"dept_ou": department} for department in ["LSCHRO", "LSFAMED"] * 2]
     overall = keyed(run("acuity_mix", inflight=census), "acuity", "month")
-    by_department = keyed(run("acuity_by_department", inflight=census), "acuity", "dept_name", "month")
+    by_department = keyed(
+        run("acuity_by_department", inflight=census), "acuity", "dept_name", "month"
+    )
     assert overall["Level 1", "2021-06"].alos == 4.0
     assert by_department["Level 1", None, "2021-06"].alos == 2.0
 
 
 def test_total_average_beds_add_up_the_rounded_lines(run):
     report = run("beds_in_service", bed_status=[beds("B2", 75), beds("C", 75)])
-    averages = {label: row.avg_beds for (label, month), row in keyed(report, "label", "month").items() if month}
+    averages = {
+        label: row.avg_beds
+        for (label, month), row in keyed(report, "label", "month").items()
+        if month
+    }
     assert averages == {"B2": 2, "C": 2, None: 4}
 
 
@@ -99,7 +108,11 @@ def followup_rows(*gaps):
     discharge = {"dept_ou": "LSCHRO", "adm_type": "EM", "disch_date": JUNE}
     return {
         "discharges": [
-            discharge | {"load_seq": gap, "case_no": str(gap), "ext_pat_no": str(gap)} for gap in gaps
+            discharge | {
+                "load_seq": gap,
+                "case_no": str(gap),
+                "ext_pat_no": str(gap),
+            } for gap in gaps
         ],
         "soc_visits": [
             FOLLOWUP_VISIT | {"ext_pat_id": str(gap), "visit_date": JUNE + timedelta(gap)}
@@ -116,7 +129,9 @@ def test_a_followup_is_2_to_119_days_after_discharge(run):
 def test_a_listed_case_stays_when_its_planned_visit_is_gone(run, tmp_path):
     rows, kept = followup_rows(30), {"output_dir": str(tmp_path)}
     for visits in (rows["soc_visits"], rows["soc_visits"], []):
-        scorecard = run("followup_scorecard", kept, discharges=rows["discharges"], soc_visits=visits)
+        scorecard = run(
+            "followup_scorecard", kept, discharges=rows["discharges"], soc_visits=visits
+        )
         assert set(bag(scorecard)) == {(2021, 2, 1, 1, 1.0)}
 
 
@@ -149,6 +164,18 @@ def test_a_patient_is_new_again_after_four_quarters_without_contact(run):
     assert quarters["outpatient", "Chronic Program", 2021, 2].new_patients == 0
 
 
+def test_the_waiting_time_return_can_be_drawn_straight_from_exports(run, tmp_path):
+    # An export made up for the test, with 49 and 51 consultations in its two units.
+    step = "1,1/7/2021,,PT1,{},FV,Consultation,LCRHM,{},08:00, ,08:05,09:10,01:05,"
+    steps = [step.format(number, "LSCHCACA" if number < 49 else "") for number in range(100)]
+    (tmp_path / "july.csv").write_text("\n".join(["Queue", "", "", "", "", "S/N", *steps]))
+    drawn = run("waiting_time_return", {"exports_dir": str(tmp_path)})
+    assert bag(drawn.select("specialty_code", "wait_minutes", "prior_investigation")) == {
+        ("3", 65, 2): 49,
+        ("35", 65, 2): 50,
+    }
+
+
 def test_a_bed_mail_is_parsed_and_appended_once(spark, run, tmp_path):
     # A mail made up for the test.
     body = """Wards are 80% full this morning.

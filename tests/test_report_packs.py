@@ -70,7 +70,9 @@ def published(folder, stamp):
 def assert_shows(path, data_dir, query, condition):
     table = pq.read_table(path, partitioning=None)
     shown = ", ".join(f'"{name}"' for name in table.column_names)
-    expected = duckdb_over(data_dir).sql(f"SELECT {shown} FROM ({sql_statement(query)}) WHERE {condition}")
+    expected = duckdb_over(data_dir).sql(
+        f"SELECT {shown} FROM ({sql_statement(query)}) WHERE {condition}"
+    )
     assert table.num_rows
     assert_same_rows([row.values() for row in table.to_pylist()], expected.fetchall())
 

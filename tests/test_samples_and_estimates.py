@@ -39,7 +39,9 @@ def test_waiting_time_return_describes_each_drawn_consultation(spark, data_dir,
         if visit["status"] != "P" and None not in key:
             classes.setdefault(key, []).append(visit["class"])
 
-    drawn = keyed(QUERIES["waiting_time_return"](spark, data_dir, output_dir=str(tmp_path)), "step_id")
+    drawn = keyed(
+        QUERIES["waiting_time_return"](spark, data_dir, output_dir=str(tmp_path)), "step_id"
+    )
     sizes = Counter(consult["unit"] for consult in eligible.values())
     assert sorted((row.unit, row.sample_no) for row in drawn.values()) == sorted(
         (unit, number + 1) for unit, size in sizes.items() for number in range(min(size, 50))
@@ -92,7 +94,9 @@ def test_linked_ids_match_a_flood_fill(spark, data_dir):
 
 
 def test_stay_model_beats_the_median_on_later_admissions(spark, sample_dir):
-    earlier = QUERIES["predict_stay_length"](spark, sample_dir, Period(date(2000, 1, 1), date(2020, 12, 31)))
+    earlier = QUERIES["predict_stay_length"](
+        spark, sample_dir, Period(date(2000, 1, 1), date(2020, 12, 31))
+    )
     untrained = earlier.collect()
     assert {row.expected_nights for row in untrained} == {0.0}
     median = statistics.median(row.nights for row in untrained)
@@ -109,7 +113,9 @@ def test_stay_model_ignores_row_order_and_the_stays_it_predicts(spark, odd_rows,
         return row | {"disch_date": date(2030, 1, 1)} if finished else row
 
     original = QUERIES["predict_stay_length"](spark, odd_dir).drop("nights")
-    folder = write_tables(tmp_path, admissions=[prolonged(row) for row in odd_rows["admissions"][::-1]])
+    folder = write_tables(
+        tmp_path, admissions=[prolonged(row) for row in odd_rows["admissions"][::-1]]
+    )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert bag(QUERIES["predict_stay_length"](spark, folder).drop("nights")) == bag(original)
     assert all(0 <= row.expected_nights < 1000 for row in original.collect())

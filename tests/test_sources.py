@@ -7,6 +7,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests import made_up
 from tests.helpers import arrow_table, bag, frame, physical_plan, settings
@@ -31,18 +32,39 @@ def test_a_missing_column_is_an_error(spark, odd_dir):
 
 
 def test_columns_are_found_by_name_and_given_their_declared_types(spark):
-    given = frame(spark, "exclusion_reason extra booking_date case_no:int", [(None, "", "2021-01-09", 7)])
+    given = frame(
+        spark, "exclusion_reason extra booking_date case_no:int", [(None, "", "2021-01-09", 7)]
+    )
     bookings = Tables(spark, surgery_bookings=given).read("surgery_bookings")
-    assert bookings.first().asDict() == {"case_no": "7", "booking_date": JANUARY, "exclusion_reason": None}
+    assert bookings.first().asDict() == {
+        "case_no": "7",
+        "booking_date": JANUARY,
+        "exclusion_reason": None,
+    }
+
+
+def test_a_hand_kept_table_can_be_csv(spark, tmp_path):
+    lines = ["entry_no,map_name,code,label,levels", "1,f12_line,L1,,Resident|New", "2,m, a,b ,"]
+    (tmp_path / "code_maps.csv").write_text("\r\n".join(lines), newline="")
+    assert Tables(spark, str(tmp_path)).read("code_maps").collect() == [
+        (1, "f12_line", "L1", None, ["Resident", "New"]),
+        (2, "m", " a", "b ", None),
+    ]
 
 
 @pytest.mark.parametrize("max_fetched", [1000, 0], ids=["inlined", "joined"])
 def test_lookups_use_the_first_entry_of_a_code(spark, max_fetched):
     entries = made_up.code_entries(
-        ("m", "a", "first"), ("m", "a", "second"), ("m", "b", None), ("m", "b", "late"),
-        ("form", "L1", ["x", "y"]), ("form", "L1", ["z"]),
+        ("m", "a", "first"),
+        ("m", "a", "second"),
+        ("m", "b", None),
+        ("m", "b", "late"),
+        ("form", "L1", ["x", "y"]),
+        ("form", "L1", ["z"]),
+    )
+    maps = CodeMaps(
+        spark.createDataFrame(arrow_table(TABLES["code_maps"], entries[::-1])), max_fetched
     )
-    maps = CodeMaps(spark.createDataFrame(arrow_table(TABLES["code_maps"], entries[::-1])), max_fetched)
     codes = frame(spark, "code", [("a",), ("b",), ("A",), (None,)])
     found = codes.select(
         "code", maps.label("m", "code"), maps.lists("m", "code"), maps.lists("absent", "code")
@@ -54,7 +76,8 @@ def test_lookups_use_the_first_entry_of_a_code(spark, max_fetched):
         (None, None, False, False),
     }
     assert ("Join" in physical_plan(found)) == (max_fetched == 0)
-    assert codes.select(maps.lines("form"), maps.lines("absent")).first() == ({"L1": ["x", "y"]}, {})
+    lines = codes.select(maps.lines("form"), maps.lines("absent"))
+    assert lines.first() == ({"L1": ["x", "y"]}, {})
 
 
 def test_a_long_map_is_joined_rather_than_inlined(spark):
@@ -99,14 +122,16 @@ def test_two_jobs_cannot_commit_the_same_version(spark, tmp_path):
 
 def test_csv_round_trip_is_exact(spark, tmp_path):
     # Deliberately awkward text, made up for the test.
-    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "\x85", "﻿", "é", ""]
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "\x85", "\ufeff", "é", ""]
     texts = sorted({"".join(parts) for parts in itertools.product(pieces, repeat=3)})
     rows = [(value, number, value) for number, value in enumerate([*texts, None, "null", "\\N"])]
     written = frame(spark, "first number:int last", rows)
-    assert bag(export_csv(written, str(tmp_path))) == bag(written)
+    assert bag(export_csv(written, str(tmp_path / "export"))) == bag(written)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        export_csv(written, str(tmp_path / "export"))
 
     as_others_read_it = []
-    for path in tmp_path.glob("*.csv"):
+    for path in tmp_path.glob("export/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             as_others_read_it += [line["last"] for line in csv.DictReader(file)]
     assert sorted(as_others_read_it) == sorted(value or "" for value, _, _ in rows)

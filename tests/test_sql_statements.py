@@ -12,7 +12,9 @@ from wardbook.sources.code_maps import CodeMaps
 NEED_TABLES_THAT_THE_SAMPLE_LACKS = ["capacity_utilisation", "form_f42_surgery_waits"]
 
 
-@pytest.mark.parametrize("name", sorted(statement_files().keys() - NEED_TABLES_THAT_THE_SAMPLE_LACKS))
+@pytest.mark.parametrize(
+    "name", sorted(statement_files().keys() - NEED_TABLES_THAT_THE_SAMPLE_LACKS)
+)
 def test_query_matches_its_statement(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_statement(name))
 

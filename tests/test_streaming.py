@@ -65,17 +65,23 @@ def records_in_force(files):
 
 def test_extract_ingest(spark, sample_dir):
     result = queries.stream_extract_ingest(spark, sample_dir)
-    assert bag(result) == bag(records_in_force(read_rows(sample_dir, "extract_files")), result.columns)
+    assert bag(result) == bag(
+        records_in_force(read_rows(sample_dir, "extract_files")), result.columns
+    )
 
 
 def test_shuffled_and_interrupted_extract_ingest(spark, odd_rows, tmp_path):
     files = odd_rows["extract_files"]
-    result = run_in_pieces(spark, tmp_path, queries.stream_extract_ingest, odd_rows, ["extract_files"])
+    result = run_in_pieces(
+        spark, tmp_path, queries.stream_extract_ingest, odd_rows, ["extract_files"]
+    )
     assert bag(result) == bag(records_in_force(files), result.columns)
 
     names = ["feed", "file_name", "problem"]
     listed = spark.read.csv(str(tmp_path / "live" / "broken_files"), header=True).select(*names)
-    assert bag(listed) == bag((file for file in brute_force.archives(files) if file["problem"]), names)
+    assert bag(listed) == bag(
+        (file for file in brute_force.archives(files) if file["problem"]), names
+    )
 
 
 def test_a_late_row_reaches_across_the_longest_gap_and_no_further(spark, tmp_path):

@@ -37,7 +37,7 @@ def sum_by(facts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Da
 
 
 def to_cells(facts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Sum facts per combination of keys. This is the only step of a cross-tab that sees them all."""
+    """Sum facts per combination of keys: the only step of a cross-tab that sees them all."""
     cells = sum_by(facts, keys, measures)
     return cells.withColumn(MONTH, month_label(MONTH)) if MONTH in keys else cells
 

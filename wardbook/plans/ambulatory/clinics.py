@@ -100,4 +100,5 @@ def patient_profiles(visits: DataFrame, urgent: DataFrame) -> DataFrame:
 
 def urgent_care_diagnoses(urgent: DataFrame) -> DataFrame:
     """Form F44: yearly urgent-care attendance by diagnosis code."""
-    return crosstab(urgent.withColumn("year", F.year("visit_date")), ["pri_diag_code"], VISITS, ["year"])
+    yearly = urgent.withColumn("year", F.year("visit_date"))
+    return crosstab(yearly, ["pri_diag_code"], VISITS, ["year"])

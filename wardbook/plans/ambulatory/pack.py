@@ -133,4 +133,5 @@ def _headline(rows: Facts, summaries: Summaries) -> DataFrame:
         rows.urgent.select(MONTH, visits.alias("urgent_visits")),
     )
     measures = list(volumes)
-    return with_grand_total(to_cells(activity.withColumns(volumes), [MONTH], measures), MONTH, measures)
+    cells = to_cells(activity.withColumns(volumes), [MONTH], measures)
+    return with_grand_total(cells, MONTH, measures)

@@ -33,7 +33,7 @@ def ambulatory_report_pack(
     run_date: date = DEFAULT_RUN_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the monthly procedure, clinic and urgent-care reports; return the headline volumes."""
+    """Publish the monthly procedure, clinic and urgent-care reports; return their headline."""
     output_dir = output_dir or new_folder(spark, "ambulatory-reports")
     return pack.publish_ambulatory_pack(Tables(spark, data_dir), run_date, output_dir)
 

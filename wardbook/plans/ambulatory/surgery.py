@@ -12,7 +12,7 @@ from wardbook.operators.ranking import keep_first
 # Services that never operate, so that a theatre case booked to one of them is a mistake.
 NON_SURGICAL_SERVICES = ("HA Rehabilitation Med", "HA Geriatric Medicine", "Palliative Care")
 
-DAY_SURGERY_LABELS = ["clinical_dept", "sub_specialty", "treatment_ou", "resident_type", "pat_class"]
+DAY_SURGERY_LABELS = "clinical_dept sub_specialty treatment_ou resident_type pat_class".split()
 IRREGULAR_CASE_COLUMNS = (
     "case_no operation_date sub_specialty treatment_ou surgeon surgeon_mcr_no".split()
 )
@@ -36,8 +36,8 @@ def day_surgery_volume(procedures_and_episodes: DataFrame) -> DataFrame:
 
 def operation_tables(procedures: DataFrame) -> DataFrame:
     form = F.when(F.col("setting") == "inpatient", "F14").when(F.col("setting") == "day", "F15")
-    lines = ["specialty", "operation_table"]
-    return crosstab(procedures.withColumn("form", form), lines, ["procedure_count"], within=["form"])
+    by_form = procedures.withColumn("form", form)
+    return crosstab(by_form, ["specialty", "operation_table"], ["procedure_count"], within=["form"])
 
 
 def theatre_cases(procedures: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def procedures_by_surgeon_and_specialty(procedures: DataFrame) -> DataFrame:
 
 
 def surgeon_mismatch_cases(procedures: DataFrame) -> DataFrame:
-    """The procedures in each surgeon's rarest specialty; of equally rare ones, the first by name."""
+    """The procedures in each surgeon's rarest specialty. Ties go to the first by name."""
     pair = ["surgeon", "specialty"]
     rarest = (
         procedures.dropna(subset=pair)

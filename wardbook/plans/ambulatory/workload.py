@@ -25,7 +25,7 @@ URGENT_CARE_SHEETS = Sheets(LABELS, {"urgent_care": ["att_phy_name", "att_phy_mc
 def _sheets_with_facts(
     procedures: DataFrame, visits: DataFrame, urgent: DataFrame
 ) -> list[tuple[Sheets, DataFrame]]:
-    """Surgeons and anaesthetists are summed apart: their pairs would be nearly as many as the rows."""
+    """Surgeons and anaesthetists are summed apart, as summing by pairs would hardly shrink."""
     operated = procedures.withColumnRenamed("procedure_count", "workload").withColumns(
         {
             f"{setting}_surgeon": F.when(F.col("setting") == setting, F.col("surgeon"))

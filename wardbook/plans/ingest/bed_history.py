@@ -16,7 +16,7 @@ SITE_DAY = ["site_id", "msg_date"]
 
 
 def open_history(spark: SparkSession, folder: str, opening: DataFrame | None = None) -> CsvLog:
-    """The bed history in ``folder``. If there is none yet, it starts with the rows of ``opening``."""
+    """The bed history in ``folder``. If there is none yet, it starts as ``opening``."""
     history = bed_history(spark, folder)
     if opening is not None and not history.exists():
         history.append(stack(empty_frame(spark, BED_HISTORY), opening.withColumns(_date_parts())))

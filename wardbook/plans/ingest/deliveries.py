@@ -44,25 +44,33 @@ def delivery_outcomes(files: DataFrame) -> DataFrame:
     )
 
 
+def _compared_versions(versions: DataFrame) -> DataFrame:
+    """Both versions of each restated file, with the ``preliminary_run`` and the ``final_run``."""
+    preliminary, run = is_preliminary(), F.col("run_no")
+    preliminary_run, final_run = F.col("preliminary_run"), F.col("final_run")
+    first_final = F.min(F.when(~preliminary, run))
+    last_before = F.max(F.when(preliminary & (run < final_run), run))
+    return (
+        versions.withColumn("final_run", _over_versions(first_final))
+        .withColumn("preliminary_run", _over_versions(last_before))
+        .where(F.isnotnull(preliminary_run) & run.isin(preliminary_run, final_run))
+    )
+
+
 def restatements(files: DataFrame) -> DataFrame:
     """Compare each file's first final version with the last preliminary one before it.
 
     Records are compared as typed values, through a SHA-256 digest that keeps the shuffle narrow.
     Only names that were delivered under both flags are unpacked at all.
     """
-    archives, preliminary, run = files.where(is_archive()), is_preliminary(), F.col("run_no")
+    archives, preliminary = files.where(is_archive()), is_preliminary()
     both_flags = (F.bool_or(preliminary) & F.bool_or(~preliminary)).alias("restated")
     names = archives.groupBy(*FILE).agg(both_flags).where("restated")
     columns = dict.fromkeys(name for feed in FEEDS.values() for name in feed.printed)
     digest = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)).alias("digest")
     printouts = Printouts.parse(archives.join(names, FILE, "left_semi"), ["case_no", digest])
 
-    earlier = F.when(preliminary & (run < F.col("final_run")), run)
-    versions = (
-        printouts.sound_files.withColumn("final_run", _over_versions(F.min(F.when(~preliminary, run))))
-        .withColumn("preliminary_run", _over_versions(F.max(earlier)))
-        .where(F.isnotnull("preliminary_run") & run.isin(F.col("preliminary_run"), F.col("final_run")))
-    )
+    versions = _compared_versions(printouts.sound_files)
     pair = [*FILE, "preliminary_run", "final_run"]
     records = printouts.records_of(versions.select("delivery_id", "preliminary_run", "final_run"))
     before, after = F.col("before"), F.col("after")

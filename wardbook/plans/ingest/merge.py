@@ -28,7 +28,7 @@ def is_provisional(feed: Feed, keep_planned: bool = False) -> Column:
 
 
 def without_repeats(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The first-loaded row per key; in a feed without a key, the first of rows that are all alike."""
+    """The first-loaded row per key; without a key, the first of rows that are all alike."""
     if feed.key:
         return keep_first(rows, feed.key, "load_seq")
     if "load_seq" not in rows.columns:

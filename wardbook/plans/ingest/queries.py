@@ -127,7 +127,7 @@ def export_visits_csv(
 def parse_zipped_extracts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The typed records of all zipped print-outs. Broken files give none, and are listed by name."""
+    """The typed records of all zipped print-outs. Broken files are listed by name instead."""
     archives = Tables(spark, data_dir).read("extract_files").where(printouts.is_archive())
     values = [
         *"case_no age trt_cat referral_type referral_hospital".split(),

@@ -76,7 +76,7 @@ class FeedStore:
         self._load(flagged.withColumns(delivery), run_no, run_no)
 
     def catch_up(self, deliveries: DataFrame) -> None:
-        """All unfinished runs among ``deliveries`` at once, with the result of one after the other."""
+        """All unfinished runs among ``deliveries`` at once, as if one had followed the other."""
         files, finished = deliveries.where(F.col("feed") == self.feed.name), self._finished_run()
         if finished is not None:
             files = files.where(F.col("run_no") > finished)
@@ -108,8 +108,8 @@ class FeedStore:
         return stored.unionByName(self.opening, allowMissingColumns=True)
 
     def _load(self, files: DataFrame, first_run: int, last_run: int) -> None:
-        entered = self.ledger.read()
-        unentered = files.where(is_archive()).join(entered.select("file_name"), "file_name", "left_anti")
+        entered, archives = self.ledger.read(), files.where(is_archive())
+        unentered = archives.join(entered.select("file_name"), "file_name", "left_anti")
         with scratch_folder(self.rows.spark, f"refresh-{self.feed.name}") as scratch:
             printouts = Printouts.parse(unentered, list(self.feed.printed), [self.feed], scratch)
             unskipped = with_outcomes(printouts.files).where(F.col("outcome") != "skipped")
@@ -203,7 +203,9 @@ def replay_archive(tables: Tables, feeds: Sequence[Feed], state_dir: str) -> lis
     A store that does not exist yet opens with its feed's table.
     """
     spark = tables.spark
-    stores = [FeedStore.under(spark, feed, state_dir, opening=tables.read(feed.table)) for feed in feeds]
+    stores = [
+        FeedStore.under(spark, feed, state_dir, opening=tables.read(feed.table)) for feed in feeds
+    ]
     archive = tables.read("extract_files").where(F.col("feed").isin([feed.name for feed in feeds]))
     with scratch_folder(spark, "inbox") as inbox:
         files = materialize(restore_files(archive, f"{inbox}/files"), inbox)

@@ -34,7 +34,8 @@ STAY_SHEETS = Sheets(
 
 def beds_in_service(beds: DataFrame) -> DataFrame:
     """Averages are over calendar days, reported or not. Totals add the rounded lines up."""
-    cells = sum_by(BED_SHEETS.partial_sums(beds, ["bed_days"]), ["sheet", "label", MONTH], ["bed_days"])
+    partial_sums = BED_SHEETS.partial_sums(beds, ["bed_days"])
+    cells = sum_by(partial_sums, ["sheet", "label", MONTH], ["bed_days"])
     calendar_days = F.dayofmonth(F.last_day(F.col(MONTH).cast("date")))
     averaged = cells.withColumn("avg_beds", whole_ratio("bed_days", calendar_days))
     report = BED_SHEETS.totals(averaged, ["bed_days", "avg_beds"])

@@ -84,9 +84,10 @@ def patient_days_by_ward(days: DataFrame) -> DataFrame:
 
 
 def patient_days_by_ward_wide(days: DataFrame, period: Period) -> DataFrame:
-    """One column per month of the period, from ``m01`` on, and numbered rows with the total last."""
+    """One column per month of the period, from ``m01`` on; rows are numbered, the total last."""
     headings = {month: f"m{number:02d}" for number, month in enumerate(period.months, 1)}
-    sheet = to_wide(patient_days_by_ward(days), ["ward"], "patient_days", {**headings, None: "total"})
+    report = patient_days_by_ward(days)
+    sheet = to_wide(report, ["ward"], "patient_days", {**headings, None: "total"})
     numbered = number_rows(sheet, reading_order(["ward"]), "position")
     return numbered.select(F.col("position").cast("int"), *sheet.columns)
 

@@ -37,7 +37,7 @@ BED_LABELS = ["month", "ward", "class"]
 
 
 class Summaries(NamedTuple):
-    """All that the reports need. The acuity reports count distinct cases, so they are kept whole."""
+    """All that the reports need. The acuity reports count distinct cases, so they come whole."""
 
     admissions: DataFrame
     discharges: DataFrame

@@ -29,7 +29,8 @@ def capacity_utilisation(tables: Tables, period: Period) -> DataFrame:
     visits = facts.attended_visits(tables, period).select(
         F.lit("clinic"), "clinical_dept", "trt_ou_id", "sub_specialty", MONTH, "visits"
     )
-    sessions = tables.read("planned_sessions", period).withColumn(MONTH, month_start("session_date"))
+    roster = tables.read("planned_sessions", period)
+    sessions = roster.withColumn(MONTH, month_start("session_date"))
     activity = stack(operations.toDF(*place, "seconds"), visits.toDF(*place, "visits"), sessions)
 
     measures = ["seconds", "visits", "capacity"]

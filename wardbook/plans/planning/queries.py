@@ -25,7 +25,7 @@ def forecast_clinic_demand(
 def predict_stay_length(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """The period's stays beside the nights expected for their case mix, learnt from earlier ones."""
+    """The period's stays beside the nights that earlier stays of their case mix suggest."""
     stays = stay_length.finished_stays(inpatient_admissions(Tables(spark, data_dir)))
     model = stay_length.StayModel.fit(stays.where(F.col("adm_date") < period.start))
     expected = model.expected_nights().alias("expected_nights")

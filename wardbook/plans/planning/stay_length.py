@@ -56,7 +56,8 @@ class StayModel:
                 F.count("*").alias("stays"), F.avg(log_nights).alias("label")
             )
             mixes = materialize(mixes, scratch)
-            total, log_sum = mixes.agg(F.sum("stays"), F.sum(F.col("stays") * F.col("label"))).first()
+            weight = F.col("stays")
+            total, log_sum = mixes.agg(F.sum(weight), F.sum(weight * F.col("label"))).first()
             traits = _common_traits(mixes)
             if not traits:
                 return cls(round(log_sum / total, 6) if total else 0.0, {})

@@ -90,12 +90,15 @@ def repeated_codes(entries: DataFrame) -> DataFrame:
     return listed.select("map_name", "code", "entry_no", "label", in_force)
 
 
-def census_discrepancies(discharges: DataFrame, census: DataFrame, admissions: DataFrame) -> DataFrame:
+def census_discrepancies(
+    discharges: DataFrame, census: DataFrame, admissions: DataFrame
+) -> DataFrame:
     """Stays whose census or admission rows are not what their dates call for.
 
     Missing nights are the stay's length less the nights seen, so no stay is expanded into days.
     """
-    ended = discharges.where(is_inpatient("disch_status") & (F.col("adm_date") <= F.col("disch_date")))
+    in_order = F.col("adm_date") <= F.col("disch_date")
+    ended = discharges.where(is_inpatient("disch_status") & in_order)
     stays = keep_first(ended, ["case_no"], "load_seq")
     traces = stack(
         census.select("case_no", "inflight_date", F.lit(1).alias("census_rows")),

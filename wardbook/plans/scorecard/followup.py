@@ -1,7 +1,7 @@
 """Follow-up after discharge: did a medical or geriatric patient continue at the hospital's clinics?
 
-Planned visits count, but the planned-visit store forgets them once they are retracted. A master list
-therefore remembers every case that has passed, and listed cases are never tested again.
+Planned visits count, but the planned-visit store forgets them once they are retracted. A master
+list therefore remembers every case that has passed, and listed cases are never tested again.
 """
 
 from __future__ import annotations
@@ -68,7 +68,9 @@ def followed_up(discharges: DataFrame, visit_days: DataFrame) -> DataFrame:
     return matched.select(*discharges.columns, earliest).dropna(subset=["followup_date"])
 
 
-def update_master(master: CsvLog, tables: Tables, period: Period, run_no: int | None = None) -> None:
+def update_master(
+    master: CsvLog, tables: Tables, period: Period, run_no: int | None = None
+) -> None:
     """Add the period's newly followed-up cases to the list; repeating a run adds nothing.
 
     Of a patient's discharges on one day only the first-loaded is tested, and a case that passes
@@ -118,7 +120,9 @@ def publish_scorecard(
 
 
 def _quarterly_rate(followed: DataFrame, eligible: DataFrame) -> DataFrame:
-    both = stack(followed.withColumn("followed", F.lit(1)), eligible.withColumn("eligible", F.lit(1)))
+    both = stack(
+        followed.withColumn("followed", F.lit(1)), eligible.withColumn("eligible", F.lit(1))
+    )
     return (
         both.groupBy(F.year("disch_date").alias("year"), F.quarter("disch_date").alias("quarter"))
         .agg(*sums(["followed", "eligible"]))

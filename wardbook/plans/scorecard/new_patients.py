@@ -1,8 +1,8 @@
 """Patients new to a care program.
 
 Inpatient and outpatient programs are counted apart, so one person can be new to several. Every
-contact in the look-back makes a patient known, but only an *entry* can make them new: any admission,
-or a first visit in person.
+contact in the look-back makes a patient known, but only an *entry* can make them new: any
+admission, or a first visit in person.
 """
 
 from __future__ import annotations
@@ -42,7 +42,8 @@ def _contacts(tables: Tables, period: Period) -> DataFrame:
         F.lit(True).alias("is_entry"),
     )
     consulted = is_charged_visit() & contains_any("visit_type", CONSULTATION_TYPES)
-    seen = tables.read("soc_visits", period).where(consulted).select(
+    visits = tables.read("soc_visits", period).where(consulted)
+    seen = visits.select(
         F.lit("outpatient").alias("setting"),
         F.col("clinical_dept").alias("program"),
         "ext_pat_id",
@@ -73,7 +74,8 @@ def new_patients_by_quarter(tables: Tables, period: Period) -> DataFrame:
     """New patients in each quarter that the period touches, against the four quarters before."""
     quarters = range(_quarter_number(period.start), _quarter_number(period.last_day) + 1)
     starts = range(0, len(quarters), _QUARTERS_PER_PASS)
-    return stack(*(_count_quarters(tables, quarters[at : at + _QUARTERS_PER_PASS]) for at in starts))
+    spans = [quarters[start : start + _QUARTERS_PER_PASS] for start in starts]
+    return stack(*(_count_quarters(tables, span) for span in spans))
 
 
 def _count_quarters(tables: Tables, quarters: Sequence[int]) -> DataFrame:

@@ -39,9 +39,9 @@ def readmission_rate(discharges: DataFrame, admissions: DataFrame) -> DataFrame:
     stays = keep_first(known.where(F.isnotnull("disch_date")), ["case_no"], "load_seq")
 
     # A day has a case other than the stay's unless its lowest and highest case both are the stay's.
-    urgent = starts_with_any("adm_type", rules.EMERGENCY_TYPES) & is_not("adm_status", rules.PLANNED)
     emergency_days = (
-        admissions.where(urgent & (F.col("ext_pat_id") != UNREGISTERED))
+        admissions.where(starts_with_any("adm_type", rules.EMERGENCY_TYPES))
+        .where(is_not("adm_status", rules.PLANNED) & (F.col("ext_pat_id") != UNREGISTERED))
         .groupBy(F.col("ext_pat_id").alias("ext_pat_no"), "adm_date")
         .agg(F.min("case_no").alias("lowest"), F.max("case_no").alias("highest"))
     )
@@ -62,11 +62,12 @@ def readmission_rate(discharges: DataFrame, admissions: DataFrame) -> DataFrame:
 def distinct_patients(visits: DataFrame) -> DataFrame:
     """One sketch per department and quarter; years and totals are unions of those sketches."""
     keys = ["clinical_dept", "year", "quarter"]
+    sketch = F.hll_sketch_agg(F.xxhash64("ext_pat_id"), SKETCH_BITS)
     quarters = (
         visits.dropna(subset=["visit_date", "clinical_dept", "ext_pat_id"])
         .withColumns({"year": F.year("visit_date"), "quarter": F.quarter("visit_date")})
         .groupBy(*keys)
-        .agg(*sums(["visits"]), F.hll_sketch_agg(F.xxhash64("ext_pat_id"), SKETCH_BITS).alias("ids"))
+        .agg(*sums(["visits"]), sketch.alias("ids"))
     )
     spans = (["year", "quarter"], ["year"], [])
     levels = [[*department, *span] for department in (["clinical_dept"], []) for span in spans]

@@ -50,7 +50,8 @@ def followup_master_update(
     tables = Tables(spark, data_dir).with_planned_visits()
     for run_no, run_date in enumerate(run_dates, 1):
         end = run_date - timedelta(days=1) if run_no < len(run_dates) else None
-        followup.update_master(master, tables, Period(followup.look_back(run_date).start, end), run_no)
+        known = Period(followup.look_back(run_date).start, end)
+        followup.update_master(master, tables, known, run_no)
     return master.read()
 
 

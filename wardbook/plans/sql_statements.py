@@ -1,8 +1,8 @@
 """The named queries restated in DuckDB's SQL, for their default periods.
 
 The statements are written apart from the Spark code and in the plainest way, with no thought for
-scale. The tests hold each query to its statement, and an analyst can read one as the definition of a
-figure. They expect the input tables as views under their own names.
+scale. The tests hold each query to its statement, and an analyst can read one as the definition of
+a figure. They expect the input tables as views under their own names.
 """
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ CARDIOLOGY = "LSCHCACA"
 
 TICKET = ["service_date", "ic_number", "queue_no"]
 VISIT = ["service_date", "ic_number", "treatment_ou"]
-DRAWN_STEP = ["unit", "sample_no", "specialty_code", "step_id", "wait_minutes", "prior_investigation"]
+DRAWN_STEP = "unit sample_no specialty_code step_id wait_minutes prior_investigation".split()
 RETURN_COLUMNS = """
     unit sample_no step_id load_seq case_no ext_pat_id trt_ou service_date specialty_code
     subsidy_code appt_time check_in_time prior_investigation wait_start_time serving_start_time
@@ -42,7 +42,8 @@ def eligible_consults(steps: DataFrame) -> DataFrame:
 
 def reportable_consults(steps: DataFrame, maps: CodeMaps) -> DataFrame:
     """The eligible consultations of the units that have a code on the waiting-time return."""
-    coded = eligible_consults(steps).withColumn("specialty_code", maps.label("specialty_code", "unit"))
+    code = maps.label("specialty_code", "unit")
+    coded = eligible_consults(steps).withColumn("specialty_code", code)
     return coded.dropna(subset=["specialty_code"])
 
 
@@ -100,7 +101,8 @@ def waiting_time_lines(
     scanned, and neither is shuffled.
     """
     consults = reportable_consults(steps, maps)
-    drawn = materialize(sample_per_group(consults, ["unit"], sample_size, "step_id", seed, "sample_no"))
+    sample = sample_per_group(consults, ["unit"], sample_size, "step_id", seed, "sample_no")
+    drawn = materialize(sample)
     own_steps = steps.join(drawn.select(*TICKET), TICKET, "left_semi")
     own_visits = billed_visits(visits).join(drawn.select(*VISIT), VISIT, "left_semi")
     lines = with_prior_investigation(drawn, own_steps, maps).join(own_visits, VISIT, "left")
@@ -108,7 +110,7 @@ def waiting_time_lines(
 
 
 def drawn_steps(lines: DataFrame) -> DataFrame:
-    """The return with one row per drawn consultation, and its visits' subsidy codes in load order."""
+    """One row per drawn consultation, with its visits' subsidy codes in load order."""
     visit = F.when(F.isnotnull("load_seq"), F.struct("load_seq", "subsidy_code"))
     codes = F.sort_array(F.collect_list(visit))["subsidy_code"]
     return lines.groupBy(*DRAWN_STEP).agg(codes.alias("subsidy_codes"))

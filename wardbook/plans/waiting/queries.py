@@ -15,11 +15,11 @@ from wardbook.workspace import materialize, new_folder
 
 
 def consult_waits(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
-    """Every eligible consultation with its codes and wait, so that long waits can be looked into."""
+    """Every eligible consultation with its codes and wait, for looking into long waits."""
     tables = Tables(spark, data_dir)
     steps, maps = tables.read("queue_steps", period), tables.code_maps
-    coded = consults.with_prior_investigation(consults.reportable_consults(steps, maps), steps, maps)
-    return coded.select(
+    reportable = consults.reportable_consults(steps, maps)
+    return consults.with_prior_investigation(reportable, steps, maps).select(
         "step_id", "service_date", "unit", "specialty_code", "wait_minutes", "prior_investigation"
     )
 

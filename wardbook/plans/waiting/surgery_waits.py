@@ -25,8 +25,8 @@ def surgery_waits(surgeries: DataFrame, bookings: DataFrame) -> DataFrame:
     """One row per elective case: its wait, beside the percentiles of its specialty and quarter.
 
     ``bookings`` is the table ``surgery_bookings``. A case waits from its earliest booking that has
-    no ``exclusion_reason``, such as a delay the patient asked for. Cases without such a booking on or
-    before the operation are left out.
+    no ``exclusion_reason``, such as a delay the patient asked for. Cases without such a booking on
+    or before the operation are left out.
     """
     counted = bookings.where(F.isnull("exclusion_reason"))
     booked = counted.groupBy("case_no").agg(F.min("booking_date").alias("booking_date"))

@@ -1,8 +1,8 @@
 """The bed table inside a bed-status mail.
 
 Mail programs flatten the table into running text, so its lines are recovered as *segments*: the
-stretches that end with the ``%`` of the occupancy rate. A segment reads ``[ward] class beds patients
-rate``. The whole parse is one array expression per mail and needs no shuffle.
+stretches that end with the ``%`` of the occupancy rate. A segment reads ``[ward] class beds
+patients rate``. The whole parse is one array expression per mail and needs no shuffle.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ class Layout:
 
 CURRENT = Layout("new", "Ward 2", 15, ("Ward", "ICU1", "ICU2"), {3: "Ward 3"})
 LEGACY = Layout("old", "WARD 7", 23, ("Ward", "WARD", "ICU", "ICU1", "ICU2"))
-LAYOUTS = {layout.name: layout for layout in (CURRENT, LEGACY)}
 
 
 def _segments(body: Column, layout: Layout) -> Column:
@@ -50,7 +49,8 @@ def _number(token: Column, mark: str = "") -> Column:
 
 def _read_segment(tokens: Column, index: Column, layout: Layout) -> Column:
     def ward_at(token: Column, at: Column) -> Column:
-        return F.when(token.isin(*layout.ward_words), F.concat_ws(" ", token, F.get(tokens, at + 1)))
+        name = F.concat_ws(" ", token, F.get(tokens, at + 1))
+        return F.when(token.isin(*layout.ward_words), name)
 
     beds, patients, rate = (F.try_element_at(tokens, F.lit(at)) for at in (-3, -2, -1))
     return F.struct(
@@ -74,9 +74,8 @@ def bed_lines(body: str, layout: Layout) -> Column:
     A segment needs a number of beds, which may carry one footnote mark. One without a ward takes
     the ward above it. One without a class, such as the total, is not a line but passes its ward on.
     """
-    tokens = F.transform(
-        _segments(F.col(body), layout), lambda text: F.regexp_extract_all(text, F.lit(r"(?U)\S+"), 0)
-    )
+    segments = _segments(F.col(body), layout)
+    tokens = F.transform(segments, lambda text: F.regexp_extract_all(text, F.lit(r"(?U)\S+"), 0))
     read = F.transform(tokens, lambda words, index: _read_segment(words, index, layout))
     with_beds = F.filter(read, lambda line: F.isnotnull(line["bis"]))
     with_wards = F.aggregate(with_beds, constant([], BED_LINES), _inherit_ward)

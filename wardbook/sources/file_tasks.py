@@ -96,7 +96,8 @@ def file_blocks(file: BinaryIO, text_format: TextFormat) -> Iterator[dict]:
     try:
         text = _text_of(file, text_format)
         lines = list(itertools.islice(text, text_format.header_within))
-        marked = (pair for pair in enumerate(_bare(lines), 1) if text_format.header_marker in pair[1])
+        opening = enumerate(_bare(lines), 1)
+        marked = ((number, line) for number, line in opening if text_format.header_marker in line)
         header_no, header = next(marked, (None, None))
         shared = {"readable": True, "header": header, "header_no": header_no}
 

@@ -62,7 +62,8 @@ def line_blocks(files: DataFrame, text_format: TextFormat) -> DataFrame:
 
     Only LF and CRLF end lines, and lines count from 1. Every block knows its ``first_line_no`` and
     the file's header; ``last_line_no`` is set in the file's last block. A file must be unpacked by
-    one task, but it is streamed, and its blocks are then dealt out to the whole cluster for parsing.
+    one task, but it is streamed, and its blocks are then dealt out to the whole cluster for
+    parsing.
     """
     source = "uri" if "uri" in files.columns else "content"
     if source == "uri":

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-type Schema = dict[str, str]
+Schema = dict[str, str]
 
 
 def columns(declaration: str) -> Schema:
@@ -20,7 +20,7 @@ def ddl(schema: Schema) -> str:
 
 
 def conform(frame: DataFrame, schema: Schema, table: str) -> DataFrame:
-    """Select the declared columns with their types. A missing one is an error, not a null column."""
+    """Select the declared columns with their types. A missing one is an error, not all null."""
     missing = sorted(schema.keys() - set(frame.columns))
     if missing:
         raise ValueError(f"table {table} lacks the columns {', '.join(missing)}")

@@ -1,7 +1,8 @@
 """Parquet tables that a job can update while it reads them, and that a stop cannot damage.
 
 Plain Parquet cannot overwrite its own input, and a half-done overwrite loses rows. So changed
-months are written to a new folder, and a small commit file then says which folder holds each month::
+months are written to a new folder, and a small commit file then says which folder holds each
+month::
 
     <store>/commits/0000000002.json
     <store>/data/0000000001-<id>/store_month=2021-11/part-...parquet
@@ -77,7 +78,9 @@ class Store:
         """The partitions that ``rows`` fall into: one value per calendar month at most."""
         return {month for (month,) in rows.select(self._month()).distinct().collect()}
 
-    def replace(self, rows: DataFrame, months: Collection[str] | None = None, **note: Any) -> Commit:
+    def replace(
+        self, rows: DataFrame, months: Collection[str] | None = None, **note: Any
+    ) -> Commit:
         """Make ``rows`` the whole content of the given months, or of the store, in one step."""
         before = self.latest()
         version = f"{before.version + 1:010d}"

@@ -27,7 +27,7 @@ class LiveTable(ABC):
 
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch. Spark repeats a batch after a stop, which must change nothing."""
+        """Take in one micro-batch. Spark repeats it after a stop, which must change nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:

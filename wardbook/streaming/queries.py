@@ -47,7 +47,9 @@ def stream_followup_matches(
     """Pair discharges with their earliest follow-up visit, whichever of the two arrives first."""
     tables = Tables(spark, data_dir)
     matches = FollowupMatches(spark, output_dir or new_folder(spark, "followup-matches"))
-    return matches.catch_up(patient_events(tables.stream("discharges"), tables.stream("soc_visits")))
+    return matches.catch_up(
+        patient_events(tables.stream("discharges"), tables.stream("soc_visits"))
+    )
 
 
 def stream_extract_ingest(
