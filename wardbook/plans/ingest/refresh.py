@@ -9,8 +9,10 @@ already written; after it, the run is recognised and skipped.
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,15 +79,18 @@ class FeedStore:
 
     def catch_up(self, deliveries: DataFrame) -> None:
         """All unfinished runs among ``deliveries`` at once, as if one had followed the other."""
-        files, finished = deliveries.where(F.col("feed") == self.feed.name), self._finished_run()
-        if finished is not None:
-            files = files.where(F.col("run_no") > finished)
+        files = deliveries.where(self.awaits())
         first_run, last_run = files.agg(F.min("run_no"), F.max("run_no")).first()
         if first_run is not None:
             self._load(files, first_run, last_run)
         elif not self.rows.exists():
             self.rows.replace(self._stored())
 
+    def awaits(self) -> Column:
+        """Whether a delivery belongs to a run of this feed that has not finished."""
+        own, finished = F.col("feed") == self.feed.name, self._finished_run()
+        return own if finished is None else own & (F.col("run_no") > finished)
+
     def compact(self) -> None:
         """Leave one row per visit, retracting nothing. A compact store is not rewritten."""
         if not self.rows.latest().note.get("compact"):
@@ -206,7 +211,8 @@ def replay_archive(tables: Tables, feeds: Sequence[Feed], state_dir: str) -> lis
     stores = [
         FeedStore.under(spark, feed, state_dir, opening=tables.read(feed.table)) for feed in feeds
     ]
-    archive = tables.read("extract_files").where(F.col("feed").isin([feed.name for feed in feeds]))
+    awaited = reduce(operator.or_, (store.awaits() for store in stores))
+    archive = tables.read("extract_files").where(awaited)
     with scratch_folder(spark, "inbox") as inbox:
         files = materialize(restore_files(archive, f"{inbox}/files"), inbox)
         concurrently(spark, lambda store: store.catch_up(files), stores)

@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
+from urllib.parse import unquote, urlsplit
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardbook.period import Period
 from wardbook.sources import state
 from wardbook.sources.code_maps import CodeMaps
 from wardbook.sources.csv_files import read_foreign_csv
 from wardbook.sources.filesystem import Location
-from wardbook.sources.schemas import EVENT_DATES, FEEDS, TABLES, Feed, conform, ddl
+from wardbook.sources.schemas import EVENT_DATES, FEEDS, TABLES, Feed, Schema, conform, ddl
 from wardbook.sources.store import Store
 
 
+def _is_local_file_of(parquet: Location, schema: Schema) -> bool:
+    """Whether this is one local file with just that schema, so that no job need infer it."""
+    uri = urlsplit(parquet.uri)
+    path = unquote(uri.path)
+    if uri.scheme != "file" or not os.path.isfile(path):
+        return False
+    try:
+        found = from_arrow_schema(pq.read_schema(path), prefer_timestamp_ntz=True)
+    except TypeError:
+        return False
+    return {field.name: field.dataType.simpleString() for field in found} == schema
+
+
 class Tables:
     """Tables by name, checked against their declared schemas.
 
@@ -73,10 +90,13 @@ class Tables:
         history = state.bed_history(self.spark, self.folder)
         if name == "bed_status" and history.exists():
             return history.read()
-        parquet, csv = (f"{self.folder}/{name}.{ending}" for ending in ("parquet", "csv"))
-        if not Location(self.spark, parquet).exists() and Location(self.spark, csv).exists():
+        parquet = Location(self.spark, f"{self.folder}/{name}.parquet")
+        csv = f"{self.folder}/{name}.csv"
+        if not parquet.exists() and Location(self.spark, csv).exists():
             return read_foreign_csv(self.spark, csv, TABLES[name])
-        return self.spark.read.parquet(parquet)
+        if _is_local_file_of(parquet, TABLES[name]):
+            return self.spark.read.schema(ddl(TABLES[name])).parquet(parquet.path)
+        return self.spark.read.parquet(parquet.path)
 
     def _kept_store(self, feed: Feed) -> Store | None:
         if self.folder is None:
