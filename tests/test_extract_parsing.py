@@ -147,8 +147,9 @@ def test_one_large_file_is_cut_into_many_blocks(spark, tmp_path):
     ],
 )
 def test_header_cleaning(spark, header, name):
-    cleaned = frame(spark, "cell", [(header,)]).select(printouts.clean_name(F.col("cell")))
-    assert cleaned.first()[0] == name
+    line = frame(spark, "line", [("\t".join([header, " . ", header, header]),)])
+    (cleaned,) = line.select(printouts.clean_header(F.col("line"))).first()
+    assert cleaned.split("\t") == [name, "", name, name]
 
 
 def test_what_breaks_a_file(spark, tmp_path):

@@ -22,7 +22,7 @@ from wardbook.plans.ingest import merge
 from wardbook.plans.ingest.deliveries import LOADED, with_outcomes
 from wardbook.sources.csv_files import write_csv
 from wardbook.sources.folders import list_files, restore_files
-from wardbook.sources.printouts import PRELIMINARY, Printouts, is_archive
+from wardbook.sources.printouts import PRELIMINARY, Printouts, is_archive, upper_flag
 from wardbook.sources.schemas import Feed
 from wardbook.sources.state import LEDGER, feed_rows, ledger_path, store_path
 from wardbook.sources.store import Store, empty_frame
@@ -67,7 +67,7 @@ class FeedStore:
             run_no = (finished or 0) + 1
         if finished is not None and run_no <= finished:
             return
-        is_final = F.bool_and(F.upper("prelim_flag").eqNullSafe("N")).alias("is_final")
+        is_final = F.bool_and(upper_flag().eqNullSafe("N")).alias("is_final")
         delivery = {
             "feed": F.lit(self.feed.name),
             "run_no": F.lit(run_no),

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,8 +51,12 @@ def is_archive() -> Column:
     return F.col("file_name").contains(".zip") & F.col("feed").isin(*FEEDS)
 
 
+def upper_flag() -> Column:
+    return F.translate("prelim_flag", ascii_lowercase, ascii_uppercase)
+
+
 def is_preliminary() -> Column:
-    return F.upper("prelim_flag") == PRELIMINARY
+    return F.col("prelim_flag").isin(PRELIMINARY, PRELIMINARY.lower())
 
 
 def event_date() -> Column:
@@ -60,11 +65,15 @@ def event_date() -> Column:
     return F.coalesce(*dates)
 
 
-def clean_name(header_cell: Column) -> Column:
-    """``Adm. Date`` becomes ``Adm_Date``. Case and hyphens stay."""
-    words = F.trim(F.translate(header_cell, ".", " "))
-    joined = F.replace(F.translate(words, " ", "_"), F.lit("__"), F.lit("_"))
-    return F.translate(joined, "/", "_")
+def clean_header(header: Column) -> Column:
+    """Clean each cell of a header: ``Adm. Date`` gives ``Adm_Date``. Case and hyphens stay."""
+    words = F.trim(F.regexp_replace(_replace(header, ".", " "), " *\t *", "\t"))
+    joined = _replace(_replace(words, " ", "_"), "__", "_")
+    return _replace(joined, "/", "_")
+
+
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
 
 
 def _header_index(name: Column | str) -> Column:
@@ -77,7 +86,8 @@ def _headed_blocks(files: DataFrame, text_format: TextFormat) -> DataFrame:
     problem = F.when(~F.col("readable"), "unreadable").when(F.col("case_at") < 0, "no_header")
     return (
         line_blocks(files, text_format)
-        .withColumn("names", F.transform(F.split("header", "\t"), clean_name))
+        .withColumn("header", clean_header(F.col("header")))
+        .withColumn("names", F.split("header", "\t"))
         .withColumn("case_at", _header_index(CASE_HEADER))
         .withColumn("problem", problem)
     )
@@ -112,34 +122,36 @@ def _column_positions(feeds: Sequence[Feed], columns: Sequence[str]) -> Column:
     return F.transform(wanted, lambda ways: F.aggregate(ways, F.lit(-1), first_found))
 
 
-def _typed(cell: str, data_type: str) -> Column:
+def _cell(column_no: int) -> Column:
+    cell = f"get(cells, positions[{column_no}])"
+    return F.expr(f"if({cell} = '', null, {cell})")
+
+
+def _typed(cell: Column, data_type: str) -> Column:
     if data_type == "date":
         return day_month_year(cell, ".")
-    return F.when(F.col(cell).rlike(r"^[+-]?[0-9]+\z"), F.col(cell).try_cast(data_type))
+    return F.when(cell.rlike(r"^[+-]?[0-9]+\z"), cell.try_cast(data_type))
 
 
 def _typed_lines(files: DataFrame, feeds: Sequence[Feed], text_format: TextFormat) -> DataFrame:
     """Typed records under the columns of all ``feeds``, and at least one row for every block."""
     schema = {name: data_type for feed in feeds for name, data_type in feed.printed.items()}
-    table_names = F.transform("names", lambda name: F.translate(F.lower(name), "-", "_"))
+    table_names = F.translate("header", f"{ascii_uppercase}-", f"{ascii_lowercase}_")
     blocks = (
         _headed_blocks(files, text_format)
-        .withColumns({"names": table_names, "prelim_flag": F.upper("prelim_flag")})
+        .withColumns({"names": F.split(table_names, "\t"), "prelim_flag": upper_flag()})
         .withColumn("positions", _column_positions(feeds, list(schema)))
     )
     lines = _split_lines(blocks).where(F.isnotnull("line_no") | (F.zeroifnull("offset") == 0))
-    cells = [
-        f"nullif(get(cells, positions[{index}]), '') as `{name}`"
-        for index, name in enumerate(schema)
-    ]
-    typed = {name: _typed(name, kind) for name, kind in schema.items() if kind != "string"}
-    filled = F.array(*(F.isnotnull(name) for name in typed))
-    lost_a_value = F.isnotnull("line_no") & (F.col("filled_as_text") != filled)
-    return (
-        lines.selectExpr(*DELIVERY, "line_no", "problem", *cells)
-        .withColumns({"filled_as_text": filled, **typed})
-        .withColumn("problem", F.coalesce("problem", F.when(lost_a_value, "bad_value")))
-    )
+
+    cells = {name: _cell(column_no) for column_no, name in enumerate(schema)}
+    typed = {name: _typed(cells[name], kind) for name, kind in schema.items() if kind != "string"}
+    invalid = F.array(*(F.isnotnull(cells[name]) & F.isnull(typed[name]) for name in typed))
+    # The lambda also keeps this wide projection out of whole-stage code generation, which would
+    # make it one method too long for the JVM to compile.
+    is_bad = F.isnotnull("line_no") & F.exists(invalid, lambda flag: flag)
+    problem = F.coalesce("problem", F.when(is_bad, "bad_value"))
+    return lines.withColumns({**cells, **typed, "problem": problem})
 
 
 @dataclass(frozen=True)
@@ -207,7 +219,7 @@ def named_cells(files: DataFrame, text_format: TextFormat = PLAIN) -> tuple[Data
     broken = faults.groupBy("delivery_id", "file_name").agg(F.max("problem").alias("problem"))
 
     def unless_filler(name: Column, index: Column) -> Column:
-        named = (name != "") & ~F.lower(name).startswith("unnamed")
+        named = (name != "") & ~name.rlike("(?i)^unnamed")
         return F.when(named & (F.array_position("names", name) == index + 1), name)
 
     sound = blocks.join(broken.select("delivery_id"), "delivery_id", "left_anti")
