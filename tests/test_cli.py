@@ -15,8 +15,8 @@ def test_refreshed_stores_feed_the_reports(spark, tmp_path, capsys):
 
     def refresh(flag, *diagnoses):
         # A print-out made up for the test.
-        lines = [f"2800{case}\t3.5.2023\t{code}" for case, code in enumerate(diagnoses)]
-        text = "\n".join(["Case No\tVisit Date\tPri Diag Code", *lines, "End"])
+        lines = [f"2800{case}\t3.5.2023\t{code}\tCough" for case, code in enumerate(diagnoses)]
+        text = "\n".join(["Case No\tVisit Date\tPri Diag Code\tPri Diag Desc", *lines, "End"])
         (inbox / "ucc" / "may.zip").write_bytes(made_up.zipped(text))
         flags.write_text(f"feed,file_name,prelim_flag\nucc,may.zip,{flag}\n")
         options = [
@@ -47,6 +47,10 @@ def test_refreshed_stores_feed_the_reports(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="exists already"):
         main([*report, "--save", str(tmp_path / "report")])
 
+    main(["urgent_care_attendance", str(data), "--end", "12/2023", "--wide", "visits"])
+    sheet = capsys.readouterr().out.replace(" ", "").splitlines()
+    assert {"|sheet|code|detail|2023-05|Total|", "|diagnosis|DX2|Cough|1|1|"} <= set(sheet)
+
     main(["superseded", str(data)])
     assert "stores/ucc/data/0000000001" in capsys.readouterr().out
 

@@ -12,13 +12,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.catalog import QUERIES
-from wardbook.operators.crosstab import reading_order
+from wardbook.operators.crosstab import MONTH, reading_order, to_wide
 from wardbook.period import Period
 from wardbook.plans.ingest.refresh import FeedStore, refresh_feeds
 from wardbook.session import build_session
 from wardbook.sources.csv_files import read_foreign_csv, write_csv
 from wardbook.sources.filesystem import Location
 from wardbook.sources.schemas import FEEDS, TABLES, Feed, columns, conform
+from wardbook.sources.store import Store
+from wardbook.workspace import materialize
 
 FILE_FLAGS = columns("feed file_name prelim_flag")
 
@@ -83,6 +85,7 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable) -> None
         else:
             flag = "--" + name.replace("_", "-")
             parser.add_argument(flag, default=parameter.default, **OPTIONS[name])
+    parser.add_argument("--wide", metavar="MEASURE", help="show one measure, a column per month")
     parser.add_argument("--save", metavar="PATH", help="write the result to this new folder")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--rows", type=int, default=40, help="rows to show if it is not saved")
@@ -103,6 +106,8 @@ def _run_query(
     accepted = inspect.signature(query).parameters
     given = {name: value for name, value in vars(arguments).items() if value is not None}
     result = query(spark, **{name: value for name, value in given.items() if name in accepted})
+    if arguments.wide:
+        result = _as_sheet(result, arguments.wide)
     if not arguments.save:
         result.orderBy(*reading_order(result.columns)).show(arguments.rows, truncate=False)
     elif arguments.format == "csv":
@@ -111,6 +116,21 @@ def _run_query(
         result.write.parquet(arguments.save)
 
 
+def _as_sheet(report: DataFrame, measure: str) -> DataFrame:
+    """A report with its months side by side. Counts, ratios and their texts are its measures."""
+    measures = [
+        name
+        for name, data_type in report.dtypes
+        if data_type in ("bigint", "double") or name.endswith("_text")
+    ]
+    if MONTH not in report.columns or measure not in measures:
+        raise SystemExit(f"--wide needs a monthly report and one of: {', '.join(measures)}")
+    labels = [name for name in report.columns if name not in (MONTH, *measures)]
+    report = materialize(report)
+    months = report.select(MONTH).distinct().orderBy(*reading_order([MONTH])).collect()
+    return to_wide(report, labels, measure, {month: month or "Total" for (month,) in months})
+
+
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load the new and preliminary archives in the inbox into the feeds' stores.
 
@@ -130,8 +150,7 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """List the folders that the stores and ledgers no longer use, for housekeeping to remove."""
-    for feed in FEEDS.values():
-        store = FeedStore.under(spark, feed, arguments.data_dir)
-        for path in store.rows.superseded() + store.ledger.superseded():
+    """List what the stores of a data folder, or of a stream's output folder, no longer use."""
+    for store in Location(spark, arguments.data_dir).folders_of("{*,stores/*,ledgers/*}/commits"):
+        for path in Store(spark, store, schema={}).superseded():
             print(path)

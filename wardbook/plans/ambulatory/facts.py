@@ -5,6 +5,8 @@ As with inpatient facts, the plain forms need no code maps and nothing here shuf
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,3 +69,20 @@ def urgent_visits(tables: Tables, period: Period | None = None) -> DataFrame:
     return attended.withColumns(
         {"age_group": rules.age_group(), "month": month_start("visit_date"), "visits": F.lit(1)}
     )
+
+
+class Facts(NamedTuple):
+    """All three kinds of fact for one reporting period."""
+
+    procedures: DataFrame
+    visits: DataFrame
+    urgent: DataFrame
+
+    @classmethod
+    def of(cls, tables: Tables, period: Period) -> Facts:
+        """Procedures and urgent care run on into the current month; clinic visits do not."""
+        return cls(
+            classified_procedures(tables, period.open_ended()),
+            classified_visits(tables, period),
+            urgent_visits(tables, period.open_ended()),
+        )

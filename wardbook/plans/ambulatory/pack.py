@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.crosstab import MONTH, stack, sum_by, to_cells, with_grand_total
 from wardbook.period import Period
-from wardbook.plans.ambulatory import clinics, facts, surgery, workload
+from wardbook.plans.ambulatory import clinics, surgery, workload
+from wardbook.plans.ambulatory.facts import Facts
 from wardbook.sources.reports import publish
 from wardbook.sources.tables import Tables
 from wardbook.workspace import concurrently, materialize, scratch_folder
@@ -26,21 +27,6 @@ VISIT_LABELS = """
 """.split()
 
 
-class Facts(NamedTuple):
-    procedures: DataFrame
-    visits: DataFrame
-    urgent: DataFrame
-
-    @classmethod
-    def of(cls, tables: Tables, period: Period) -> Facts:
-        """Procedures and urgent care run on into the current month; clinic visits do not."""
-        return cls(
-            facts.classified_procedures(tables, period.open_ended()),
-            facts.classified_visits(tables, period),
-            facts.urgent_visits(tables, period.open_ended()),
-        )
-
-
 class Summaries(NamedTuple):
     procedures: DataFrame
     day_surgery: DataFrame

@@ -210,4 +210,4 @@ def doctor_workload(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Monthly workload of every surgeon, anaesthetist, clinic doctor and urgent-care doctor."""
-    return workload.doctor_workload(*pack.Facts.of(Tables(spark, data_dir), period))
+    return workload.doctor_workload(*facts.Facts.of(Tables(spark, data_dir), period))

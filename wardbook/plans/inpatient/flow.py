@@ -79,6 +79,11 @@ def finance_patient_days(days: DataFrame) -> DataFrame:
     return FINANCE_DAY_SHEETS.crosstab(days, ["patient_days"])
 
 
+def discharges_by_doctor(discharges: DataFrame) -> DataFrame:
+    by_doctor = discharges.withColumnRenamed("discharge_physician_name", "doctor")
+    return crosstab(by_doctor, ["doctor"], ["discharges"])
+
+
 def patient_days_by_ward(days: DataFrame) -> DataFrame:
     return crosstab(days, ["ward"], ["patient_days"])
 

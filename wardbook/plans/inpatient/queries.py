@@ -88,6 +88,13 @@ def discharges_by_ward_and_outcome(
     return flow.discharges_by_ward_and_outcome(discharges)
 
 
+def discharges_by_doctor(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Monthly discharges by discharging doctor: the ward work in each doctor's job plan."""
+    return flow.discharges_by_doctor(facts.ward_discharges(Tables(spark, data_dir), period))
+
+
 def daily_ward_activity(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
@@ -114,6 +121,13 @@ def finance_patient_days(
     return flow.finance_patient_days(facts.classified_patient_days(Tables(spark, data_dir), period))
 
 
+def patient_days_by_ward(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Monthly patient days by ward, for nursing and infection control."""
+    return flow.patient_days_by_ward(facts.patient_days(Tables(spark, data_dir), period))
+
+
 def patient_days_by_ward_wide(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from wardbook.functions import inpatient_rules as rules
 from wardbook.functions.clock import month_start
 from wardbook.functions.text import is_not, starts_with_any
 from wardbook.operators.components import connected_components
-from wardbook.operators.crosstab import MONTH, stack, sums, to_cells
+from wardbook.operators.crosstab import MONTH, stack, sum_by, sums, to_cells
 from wardbook.operators.joins import join_summary
 from wardbook.operators.lookahead import look_ahead
 from wardbook.operators.ranking import keep_first
@@ -84,21 +84,27 @@ def case_patients(tables: Tables) -> DataFrame:
     return stack(*pairs).where(F.col("patient_id") != UNREGISTERED).distinct()
 
 
-def link_patient_ids(pairs: DataFrame) -> DataFrame:
-    """Group ids into persons: two ids are one person if a chain of shared cases connects them.
+def _links(pairs: DataFrame) -> DataFrame:
+    """Each further id of a case, with the case's lowest id as its ``anchor``.
 
-    Each id of a case is linked to the case's lowest id only, so a case with n ids gives n links
-    rather than n² pairs. The case is counted at that id, and so once per person.
+    A case with n ids thus gives n - 1 links rather than n² pairs, and most cases give none.
     """
-    anchors = pairs.groupBy("case_no").agg(F.min("patient_id").alias("anchor"))
-    anchored_cases = F.count_if(F.col("patient_id") == F.col("anchor")).alias("cases")
-    anchored = join_summary(pairs, anchors, ["case_no"])
-    links = materialize(anchored.groupBy("patient_id", "anchor").agg(anchored_cases))
+    shared_cases = pairs.groupBy("case_no").count().where(F.col("count") > 1)
+    shared = materialize(join_summary(pairs, shared_cases, ["case_no"], "left_semi"))
+    anchors = shared.groupBy("case_no").agg(F.min("patient_id").alias("anchor"))
+    return join_summary(shared, anchors, ["case_no"]).where(F.col("patient_id") != F.col("anchor"))
+
 
+def link_patient_ids(pairs: DataFrame) -> DataFrame:
+    """Group ids into persons: two ids are one person if a chain of shared cases connects them."""
+    pairs = materialize(pairs)
+    links = _links(pairs)
     components = connected_components(links, "patient_id", "anchor").toDF("patient_id", "component")
+
+    # Every link takes back one count of its case, which leaves each case counted once per person.
+    counted = stack(pairs.withColumn("cases", F.lit(1)), links.withColumn("cases", F.lit(-1)))
     members = (
-        links.groupBy("patient_id")
-        .agg(*sums(["cases"]))
+        sum_by(counted, ["patient_id"], ["cases"])
         .join(components, "patient_id", "left")
         .withColumn("component", F.coalesce("component", "patient_id"))
     )

@@ -34,15 +34,20 @@ _READING = {
 }
 
 
+def _lists(schema: Schema) -> list[str]:
+    """The list columns. CSV has no lists, so their items share a cell, separated by ``|``."""
+    return [name for name, data_type in schema.items() if data_type == "array<string>"]
+
+
 def read_csv(spark: SparkSession, paths: str | list[str], schema: Schema) -> DataFrame:
-    """Read files made by ``write_csv``, with every value as it was."""
+    """Read a flat table written by ``write_csv``, with every value as it was."""
     return spark.read.schema(ddl(schema)).options(**_READING).csv(paths)
 
 
 def read_foreign_csv(spark: SparkSession, paths: str | list[str], schema: Schema) -> DataFrame:
-    """Read files from other tools. Lines may end in CRLF, and ``|`` separates a list's items."""
+    """Read files from other tools, whose lines may end in CRLF."""
     options = {name: value for name, value in _READING.items() if name != "lineSep"}
-    lists = [name for name, data_type in schema.items() if data_type == "array<string>"]
+    lists = _lists(schema)
     flat = ddl(schema | dict.fromkeys(lists, "string"))
     rows = spark.read.schema(flat).options(**options).csv(paths)
     return rows.withColumns({name: F.split(name, r"\|") for name in lists})
@@ -52,7 +57,8 @@ def write_csv(
     rows: DataFrame, path: str, replace: bool = False, partition_by: Sequence[str] = ()
 ) -> None:
     """Write a new folder of CSV files with headers, or ``replace`` a job's own earlier output."""
-    writer = rows.write.options(**_DIALECT, partitionOverwriteMode="static")
+    lists = {name: F.array_join(name, "|", "") for name in _lists(dict(rows.dtypes))}
+    writer = rows.withColumns(lists).write.options(**_DIALECT, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).csv(path, mode="overwrite" if replace else "errorifexists")
 
 
@@ -98,7 +104,5 @@ class CsvLog:
     def _contents(self) -> tuple[list[str], list[str]]:
         """The paths of the older files, and of the appends that were finished."""
         folder = Location(self.spark, self.path)
-        names = folder.names()
-        older = [f"{self.path}/{name}" for name in names if name.endswith(".csv")]
-        batches = (folder / name for name in names if name.startswith("added-"))
-        return older, [batch.path for batch in batches if (batch / "_SUCCESS").exists()]
+        older = [f"{self.path}/{name}" for name in folder.names() if name.endswith(".csv")]
+        return older, folder.folders_of("added-*/_SUCCESS")

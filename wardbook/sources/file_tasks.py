@@ -12,6 +12,7 @@ import lzma
 import re
 import struct
 import sys
+import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -136,12 +137,20 @@ def read_blocks(
 
 
 def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each ``content`` to its ``uri``. A retried task writes the same bytes again."""
+    """Write each ``content`` to its ``uri``, by way of a hidden draft.
+
+    A lost or duplicate attempt at the task can thus never leave half a file under the real name.
+    """
     filesystems = _FileSystems()
     for batch in batches:
         for uri, content in zip(batch["uri"], batch["content"], strict=True):
             filesystem, path = filesystems.resolve(uri.as_py())
-            filesystem.create_dir(path.rpartition("/")[0])
-            with filesystem.open_output_stream(path, compression=None) as file:
+            if filesystem.get_file_info(path).is_file:
+                continue
+            folder = path.rpartition("/")[0]
+            draft = f"{folder}/.{uuid.uuid4().hex}"
+            filesystem.create_dir(folder)
+            with filesystem.open_output_stream(draft) as file:
                 file.write(content.as_buffer())
+            filesystem.move(draft, path)
         yield batch.select(["uri"])

@@ -37,6 +37,11 @@ class Location:
         entries = self.filesystem.listStatus(self.hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def folders_of(self, pattern: str) -> list[str]:
+        """The sorted paths of the folders that hold a match of a glob below this folder."""
+        matches = self.filesystem.globStatus((self / pattern).hadoop_path) or []
+        return sorted(match.getPath().getParent().toString() for match in matches)
+
     def read_text(self) -> str:
         stream = self.filesystem.open(self.hadoop_path)
         try:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -56,12 +57,15 @@ class Store:
     compression: str = "snappy"
 
     def latest(self) -> Commit:
-        commits = Location(self.spark, f"{self.path}/commits")
-        names = [name for name in commits.names() if name.endswith(".json")]
-        return Commit(**json.loads((commits / names[-1]).read_text())) if names else Commit()
+        """Versions have no gaps, so the last is found by bisection, however many a stream made."""
+        beyond = 1
+        while self._record(beyond).exists():
+            beyond *= 2
+        version = bisect_left(range(1, beyond), True, key=lambda v: not self._record(v).exists())
+        return Commit(**json.loads(self._record(version).read_text())) if version else Commit()
 
     def exists(self) -> bool:
-        return self.latest().version > 0
+        return self._record(1).exists()
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The rows of the given months, or of all. Later commits do not disturb the result."""
@@ -83,8 +87,8 @@ class Store:
     ) -> Commit:
         """Make ``rows`` the whole content of the given months, or of the store, in one step."""
         before = self.latest()
-        version = f"{before.version + 1:010d}"
-        folder = f"{version}-{uuid.uuid4().hex[:12]}"
+        version = before.version + 1
+        folder = f"{version:010d}-{uuid.uuid4().hex[:12]}"
         target = Location(self.spark, f"{self.path}/data/{folder}")
         # Rebalancing gives each month few files, and splits a large month over many tasks.
         by_month = rows.select(*self.schema, self._month()).hint("rebalance", PARTITION)
@@ -96,9 +100,8 @@ class Store:
             raise ValueError(f"rows lie outside the replaced months: {sorted(written - replaced)}")
         kept = {month: old for month, old in before.folders.items() if month not in replaced}
         folders = dict(sorted({**kept, **dict.fromkeys(written, folder)}.items()))
-        commit = Commit(before.version + 1, folders, sorted(replaced), note)
-        record = Location(self.spark, f"{self.path}/commits/{version}.json")
-        record.create_text(json.dumps(asdict(commit), indent=1))
+        commit = Commit(version, folders, sorted(replaced), note)
+        self._record(version).create_text(json.dumps(asdict(commit), indent=1))
         return commit
 
     def superseded(self) -> list[str]:
@@ -112,6 +115,9 @@ class Store:
             if commit.folders.get(month) != folder
         ]
 
+    def _record(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/commits/{version:010d}.json")
+
     def _month(self) -> Column:
         dated = [month_label(self.date_column)] if self.date_column else []
         return F.coalesce(*dated, F.lit(UNDATED)).alias(PARTITION)
