@@ -1,5 +1,6 @@
 """Every query that SQL can state returns what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -10,18 +11,30 @@ from wardbook.plans.sql_statements import sql_statement, statement_files
 from wardbook.sources.code_maps import CodeMaps
 
 NEED_TABLES_THAT_THE_SAMPLE_LACKS = ["capacity_utilisation", "form_f42_surgery_waits"]
+STATED_QUERIES = sorted(statement_files().keys() - NEED_TABLES_THAT_THE_SAMPLE_LACKS)
 
 
-@pytest.mark.parametrize(
-    "name", sorted(statement_files().keys() - NEED_TABLES_THAT_THE_SAMPLE_LACKS)
-)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_statement(name))
+def compare(spark, folder, name):
+    assert_matches_sql(QUERIES[name](spark, folder), folder, sql_statement(name))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run side by side because each leaves most cores idle."""
+    own = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["name"] for item in own)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, spark, data_dir, name) for name in names}
+
+
+@pytest.mark.parametrize("name", STATED_QUERIES)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", NEED_TABLES_THAT_THE_SAMPLE_LACKS)
 def test_query_on_bookings_and_sessions_matches_its_statement(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_statement(name))
+    compare(spark, odd_dir, name)
 
 
 @pytest.mark.parametrize(
@@ -37,4 +50,4 @@ def test_query_on_bookings_and_sessions_matches_its_statement(spark, odd_dir, na
 )
 def test_an_oversized_workbook_gives_the_same_result_by_joins(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr("wardbook.sources.tables.CodeMaps", partial(CodeMaps, max_fetched=0))
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_statement(name))
+    compare(spark, odd_dir, name)
