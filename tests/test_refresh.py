@@ -82,7 +82,7 @@ def test_runs_over_a_folder(spark, tmp_path, feed):
         folder = tmp_path / f"inbox {run_no}"
         folder.mkdir()
         for file in listed:
-            (folder / file["file_name"]).write_bytes(file["content"] or b"cut off")
+            (folder / file["file_name"]).write_bytes(file["content"])
         flags = [(file["file_name"], file["prelim_flag"]) for file in listed]
         store.refresh(str(folder), frame(spark, "file_name prelim_flag", flags))
 

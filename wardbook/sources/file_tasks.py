@@ -1,4 +1,4 @@
-"""The only Python that runs on executors: opening, unzipping and writing files.
+"""The only Python that runs on executors: listing, unzipping and writing files.
 
 Spark has no reader for zip archives, and its text reader cannot number a file's lines. These tasks
 do just that and hand blocks of lines back to Spark, which does all the parsing.
@@ -21,12 +21,13 @@ from typing import BinaryIO
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 
 # Ship this module inside the tasks, so that executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LISTING = pa.schema([("file_name", pa.string()), ("uri", pa.string())])
 BLOCK = pa.schema(
     [
         ("readable", pa.bool_()),
@@ -63,6 +64,10 @@ class TextFormat:
     block_size: int = 1 << 18
 
 
+def _connect(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 class _FileSystems:
     """Resolves URIs, connecting once per folder."""
 
@@ -72,16 +77,15 @@ class _FileSystems:
     def resolve(self, uri: str) -> tuple[FileSystem, str]:
         folder, _, name = uri.rpartition("/")
         if folder not in self._folders:
-            arrow_uri = quote(re.sub("^s3a:", "s3:", folder), safe="%/:@")
-            self._folders[folder] = FileSystem.from_uri(arrow_uri)
+            self._folders[folder] = _connect(folder)
         filesystem, path = self._folders[folder]
         return filesystem, f"{path}/{unquote(name)}"
 
-    def open(self, source: bytes | str | None) -> BinaryIO:
+    def open(self, source: bytes | str) -> BinaryIO:
         if isinstance(source, str):
             filesystem, path = self.resolve(source)
             return filesystem.open_input_file(path)
-        return io.BytesIO(source or b"")
+        return io.BytesIO(source)
 
 
 def _text_of(file: BinaryIO, text_format: TextFormat) -> io.TextIOWrapper:
@@ -136,6 +140,21 @@ def read_blocks(
             yield pa.record_batch(left.columns + right.columns, left.schema.names + BLOCK.names)
 
 
+def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``file_name`` and ``uri`` of the files in each ``folder``, but for hidden ones."""
+    for batch in batches:
+        for folder in batch["folder"].to_pylist():
+            filesystem, path = _connect(folder)
+            entries = filesystem.get_file_info(FileSelector(path, allow_not_found=True))
+            names = (entry.base_name for entry in entries if entry.is_file)
+            files = [
+                {"file_name": name, "uri": f"{folder}/{quote(name)}"}
+                for name in names
+                if not name.startswith(".")
+            ]
+            yield pa.RecordBatch.from_pylist(files, LISTING)
+
+
 def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each ``content`` to its ``uri``, by way of a hidden draft.
 

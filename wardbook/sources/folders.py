@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardbook.operators.crosstab import blank_row
 from wardbook.sources import file_tasks
 from wardbook.sources.file_tasks import TextFormat
 from wardbook.sources.filesystem import Location
@@ -24,37 +25,41 @@ def _parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """``delivery_id``, ``file_name`` and ``uri`` of each file, without opening any.
+def _listing(folders: DataFrame) -> DataFrame:
+    return folders.mapInArrow(file_tasks.list_folders, from_arrow_schema(file_tasks.LISTING))
 
-    The id is the file's path. As everywhere in Spark, empty files and names that start with a dot
-    or an underscore are taken for unfinished uploads and left out.
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``uri`` of each file, without opening any. The name is its ``delivery_id``.
+
+    Names that start with a dot are taken for unfinished uploads and left out. Spark's own listing
+    is not used because it also hides empty files, which have to be reported as broken.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(folder)
-    return listing.select(
-        F.col("path").alias("delivery_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("_metadata.file_path").alias("uri"),
-    )
+    location = Location(spark, folder)
+    if not location.exists():
+        raise FileNotFoundError(f"there is no folder {folder}")
+    files = _listing(blank_row(spark).select(F.lit(location.uri).alias("folder")))
+    return files.withColumn("delivery_id", F.col("file_name"))
 
 
 def restore_files(archive: DataFrame, folder: str) -> DataFrame:
     """Put the deliveries kept in an archive table back into a new folder, to be loaded as files.
 
     Returns the archive's rows with a ``uri`` in place of ``content``. Files are named by their
-    ``delivery_id``, because the same name is delivered again from run to run.
+    ``delivery_id``, because the same name is delivered again from run to run, and are spread over
+    sub-folders so that none grows too long to list.
     """
     spark = archive.sparkSession
-    target = Location(spark, folder)
-    target.make_folder()
-    shelf = F.pmod(F.xxhash64("delivery_id"), F.lit(_parallelism(spark)))
-    uri = F.concat_ws("/", F.lit(target.uri), shelf, "delivery_id").alias("uri")
-    written = archive.select(uri, "content").mapInArrow(file_tasks.write_files, "uri string")
-    written.write.format("noop").mode("append").save()
-
-    found = list_files(spark, folder, recursive=True)
+    root, shelves = F.lit(Location(spark, folder).uri), _parallelism(spark)
+    uri = F.concat_ws("/", root, F.pmod(F.xxhash64("delivery_id"), F.lit(shelves)), "delivery_id")
+    files = archive.select(uri.alias("uri"), "content")
+    files.mapInArrow(file_tasks.write_files, "uri string").write.save(format="noop", mode="append")
+
+    found = _listing(spark.range(shelves).select(F.concat_ws("/", root, "id").alias("folder")))
     uris = found.select(F.col("file_name").cast("bigint").alias("delivery_id"), "uri")
-    return archive.drop("content").join(uris, "delivery_id", "left")
+    lost = F.raise_error(f"files were lost in {folder}; do all executors share it?")
+    restored = archive.drop("content").join(uris, "delivery_id", "left")
+    return restored.withColumn("uri", F.coalesce("uri", lost))
 
 
 def line_blocks(files: DataFrame, text_format: TextFormat) -> DataFrame:

@@ -38,6 +38,6 @@ def read_queue_exports(files: DataFrame) -> DataFrame:
 
 def queue_steps_in(spark: SparkSession, folder: str) -> DataFrame:
     """The table ``queue_steps`` from a folder of exports, each step named by its file and line."""
-    files = list_files(spark, folder).withColumn("delivery_id", F.col("file_name"))
+    files = list_files(spark, folder)
     steps = read_queue_exports(files).withColumn("step_id", F.xxhash64("delivery_id", "line_no"))
     return steps.select(*TABLES["queue_steps"])
