@@ -133,6 +133,19 @@ def test_percentiles_are_values_that_occur(spark):
     assert set(bag(found)) == {("a", 2, 20, 10, 20, 20), (None, 100, 7, 1, 1, 7)}
 
 
+def test_components_of_a_random_graph_match_a_flood_fill(spark):
+    rng = random.Random(3)
+    edges = [(rng.randrange(400), rng.randrange(400)) for _ in range(260)]
+    groups = []
+    for edge in filter(lambda edge: edge[0] != edge[1], edges):
+        touched = [group for group in groups if group & set(edge)]
+        groups = [group for group in groups if group not in touched] + [set(edge).union(*touched)]
+
+    found = connected_components(frame(spark, "one:int other:int", edges), "one", "other")
+    members = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert sorted(nodes for _, nodes in members) == sorted(map(sorted, groups))
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = [(node, node + 1) for node in range(500)]
     star = [(1000, node) for node in range(1001, 1300)]

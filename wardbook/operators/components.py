@@ -15,20 +15,19 @@ from pyspark.sql import functions as F
 from wardbook.workspace import materialize, scratch_folder
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
     """For each node that has an edge, the ``component`` it merges into.
 
-    The first pass draws no lots, so that a star around its lowest node collapses at once.
+    Lots alone would only halve a hub's leaves. So in every other pass a leaf joins its neighbour
+    whatever it drew; not in every pass, as two leaves of each other would swap for ever.
     """
-    lots = [
-        F.struct(F.xxhash64(F.lit(seed), end) if seed else F.lit(0), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lot"))
-        .groupBy("node")
-        .agg(F.min("lot")["node"].alias("component"))
-    )
+    lots = [F.struct(F.xxhash64(F.lit(pass_no), end), F.col(end).alias("node")) for end in "ab"]
+    both_ways = F.explode(F.create_map("a", "b", "b", "a")).alias("node", "neighbour")
+    target = F.min("lot")["node"]
+    if pass_no % 2:
+        target = F.when(F.count("*") == 1, F.min("neighbour")).otherwise(target)
+    ends = edges.select(both_ways, F.least(*lots).alias("lot"))
+    return ends.groupBy("node").agg(target.alias("component"))
 
 
 def _simple_edges(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -48,7 +47,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
         edges = materialize(_simple_edges(links, one, other), scratch)
         passes: list[DataFrame] = []
         while not passes or not edges.isEmpty():
-            passes.append(materialize(_merge_targets(edges, seed=len(passes)), scratch))
+            passes.append(materialize(_merge_targets(edges, len(passes)), scratch))
             edges = materialize(_contract(edges, passes[-1]), scratch)
 
         components = passes.pop()

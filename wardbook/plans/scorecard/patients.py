@@ -103,14 +103,17 @@ def link_patient_ids(pairs: DataFrame) -> DataFrame:
 
     # Every link takes back one count of its case, which leaves each case counted once per person.
     counted = stack(pairs.withColumn("cases", F.lit(1)), links.withColumn("cases", F.lit(-1)))
-    members = (
-        sum_by(counted, ["patient_id"], ["cases"])
-        .join(components, "patient_id", "left")
-        .withColumn("component", F.coalesce("component", "patient_id"))
-    )
+    ids = sum_by(counted, ["patient_id"], ["cases"])
+    members = ids.join(components, "patient_id")
     persons = members.groupBy("component").agg(
         F.min("patient_id").alias("person_id"),
         F.count("*").alias("id_count"),
         F.sum("cases").alias("case_count"),
     )
-    return join_summary(members, persons, ["component"]).drop("component", "cases")
+    linked = join_summary(components, persons, ["component"])
+    return ids.join(linked, "patient_id", "left").select(
+        "patient_id",
+        F.coalesce("person_id", "patient_id").alias("person_id"),
+        F.coalesce("id_count", F.lit(1)).alias("id_count"),
+        F.coalesce("case_count", "cases").alias("case_count"),
+    )
