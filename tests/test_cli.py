@@ -13,26 +13,17 @@ def test_refreshed_stores_feed_the_reports(spark, tmp_path, capsys):
     data, inbox, flags = tmp_path / "data", tmp_path / "inbox", tmp_path / "flags.csv"
     (inbox / "ucc").mkdir(parents=True)
 
-    def refresh(flag, *diagnoses):
+    def refresh(run_no, flag, *diagnoses):
         # A print-out made up for the test.
         lines = [f"2800{case}\t3.5.2023\t{code}\tCough" for case, code in enumerate(diagnoses)]
         text = "\n".join(["Case No\tVisit Date\tPri Diag Code\tPri Diag Desc", *lines, "End"])
         (inbox / "ucc" / "may.zip").write_bytes(made_up.zipped(text))
         flags.write_text(f"feed,file_name,prelim_flag\nucc,may.zip,{flag}\n")
-        options = [
-            "--inbox",
-            inbox,
-            "--flags",
-            flags,
-            "--feeds",
-            "ucc",
-            "--csv-dir",
-            tmp_path / "csv",
-        ]
-        main(["refresh", str(data), *map(str, options)])
+        paths = ["--inbox", inbox, "--flags", flags, "--csv-dir", tmp_path / "csv"]
+        main(["refresh", str(data), "--feeds", "ucc", "--run-no", run_no, *map(str, paths)])
 
-    refresh("y", "DX1", "DX1", "DX1")
-    refresh("n", "DX1", "DX2")
+    refresh("1", "y", "DX1", "DX1", "DX1")
+    refresh("2", "n", "DX1", "DX2")
     assert list((tmp_path / "csv" / "ucc.csv").glob("*.csv"))
 
     report = ["form_f44_urgent_care_diagnoses", str(data), "--end", "12/2023"]

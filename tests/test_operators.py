@@ -133,7 +133,18 @@ def test_percentiles_are_values_that_occur(spark):
     assert set(bag(found)) == {("a", 2, 20, 10, 20, 20), (None, 100, 7, 1, 1, 7)}
 
 
-def test_components_of_a_random_graph_match_a_flood_fill(spark):
+@pytest.fixture(params=["one chunk", "an edge per chunk"])
+def chunking(request, spark, monkeypatch):
+    """A small graph fits one chunk. In a huge one, no chunk may hold two edges that meet."""
+    if request.param == "one chunk":
+        yield
+    else:
+        monkeypatch.setattr("wardbook.operators.components.BATCHES_PER_CHUNK", 1)
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+            yield
+
+
+def test_components_of_a_random_graph_match_a_flood_fill(spark, chunking):
     rng = random.Random(3)
     edges = [(rng.randrange(400), rng.randrange(400)) for _ in range(260)]
     groups = []
@@ -146,7 +157,7 @@ def test_components_of_a_random_graph_match_a_flood_fill(spark):
     assert sorted(nodes for _, nodes in members) == sorted(map(sorted, groups))
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, chunking):
     chain = [(node, node + 1) for node in range(500)]
     star = [(1000, node) for node in range(1001, 1300)]
     ring = [(2000, 2001), (2001, 2002), (2002, 2000), (2000, 2001)]

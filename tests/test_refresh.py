@@ -1,5 +1,6 @@
 """Refreshing the stores, against a plain-Python replay of one run after the other."""
 
+import itertools
 import random
 from datetime import date
 
@@ -84,7 +85,7 @@ def test_runs_over_a_folder(spark, tmp_path, feed):
         for file in listed:
             (folder / file["file_name"]).write_bytes(file["content"])
         flags = [(file["file_name"], file["prelim_flag"]) for file in listed]
-        store.refresh(str(folder), frame(spark, "file_name prelim_flag", flags))
+        store.refresh(str(folder), frame(spark, "file_name prelim_flag", flags), run_no)
 
         so_far = [file for file in files if file["run_no"] <= run_no]
         assert_holds(store, *brute_force.replay(feed, opening, so_far))
@@ -113,6 +114,7 @@ class Inbox:
 
     def __init__(self, spark, folder):
         self.spark, self.folder, self.flags = spark, folder, {}
+        self.run_numbers = itertools.count(1)
         folder.mkdir()
 
     def put(self, name, flag, *visits):
@@ -122,7 +124,7 @@ class Inbox:
 
     def load_into(self, store):
         flags = frame(self.spark, "file_name prelim_flag", self.flags.items())
-        store.refresh(str(self.folder), flags)
+        store.refresh(str(self.folder), flags, next(self.run_numbers))
         return {row.case_no: row.prelim_flag for row in store.rows.read().collect()}
 
 
@@ -145,6 +147,15 @@ def test_only_months_with_new_or_provisional_rows_are_rewritten(spark, tmp_path)
     assert len(march.inputFiles()) == 1
 
 
+def test_a_finished_run_is_not_repeated(spark, tmp_path):
+    store = FeedStore.under(spark, PLANNED_VISITS, str(tmp_path))
+    inbox = Inbox(spark, tmp_path / "inbox")
+    inbox.run_numbers = itertools.repeat(7)
+    inbox.put("final.zip", "N", ("28001", "5.1.2021", "P"))
+    inbox.put("preliminary.zip", "Y")
+    assert inbox.load_into(store) == inbox.load_into(store) == {"28001": "N"}
+
+
 def test_a_missing_store_reloads_every_file(spark, tmp_path):
     inbox, ledger = Inbox(spark, tmp_path / "inbox"), str(tmp_path / "ledger")
     inbox.put("jan.zip", "N", ("28001", "5.1.2021", "A"))

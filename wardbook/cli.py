@@ -67,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--inbox", required=True, help="folder with a sub-folder per feed")
     refresh.add_argument("--flags", required=True, help=f"CSV with {', '.join(FILE_FLAGS)}")
     refresh.add_argument("--feeds", nargs="+", choices=FEEDS, default=list(FEEDS))
-    refresh.add_argument("--run-no", type=int, help="a run that has finished is not repeated")
+    refresh.add_argument("--run-no", type=int, required=True, help="rises from run to run")
     refresh.add_argument("--csv-dir", help="also copy each store to CSV here")
     refresh.add_argument("--keep-planned", action="store_true", help="retract no planned visits")
     add("superseded", _superseded, _superseded)

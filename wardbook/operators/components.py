@@ -1,33 +1,49 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
-pass every node merges into the one of itself and its neighbours that draws the lowest lot. The
-graph shrinks by a constant factor per pass whatever its shape, so a chain of n nodes takes about
-log n passes, and a finished component costs nothing further. A pass is one aggregation and two
-joins; no node's neighbours are ever gathered into a list.
+pass every node draws a lot, and merges into the lowest node that it is seen to be connected to: at
+least its neighbours, and whatever else lies in the same chunk of edges. The graph shrinks by a
+constant factor per pass whatever its shape, so a chain of n nodes takes at most about log n passes,
+and a finished component costs nothing further. A hub's edges stay spread over many chunks.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.workspace import materialize, scratch_folder
 
+# Arrow batches of edges that a task holds at a time: a million edges at Spark's default batch size.
+BATCHES_PER_CHUNK = 100
+
 
 def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
-    """For each node that has an edge, the ``component`` it merges into.
-
-    Lots alone would only halve a hub's leaves. So in every other pass a leaf joins its neighbour
-    whatever it drew; not in every pass, as two leaves of each other would swap for ever.
-    """
-    lots = [F.struct(F.xxhash64(F.lit(pass_no), end), F.col(end).alias("node")) for end in "ab"]
-    both_ways = F.explode(F.create_map("a", "b", "b", "a")).alias("node", "neighbour")
-    target = F.min("lot")["node"]
-    if pass_no % 2:
-        target = F.when(F.count("*") == 1, F.min("neighbour")).otherwise(target)
-    ends = edges.select(both_ways, F.least(*lots).alias("lot"))
-    return ends.groupBy("node").agg(target.alias("component"))
+    """For each node that has an edge, the ``component`` it merges into."""
+
+    def lowest_in_chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while held := list(itertools.islice(batches, BATCHES_PER_CHUNK)):
+            chunk = pd.concat(held)
+            lots = pd.concat([chunk.set_index(end)[f"lot_{end}"] for end in "ab"])
+            lots = lots[~lots.index.duplicated()].sort_values()
+            a, b = (lots.index.get_indexer(chunk[end]) for end in "ab")
+            root = np.arange(len(lots))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            lowest = lots.iloc[root]
+            yield pd.DataFrame({"node": lots.index, "root": lowest.index, "lot": lowest.to_numpy()})
+
+    drawn = edges.withColumns({f"lot_{end}": F.xxhash64(F.lit(pass_no), end) for end in "ab"})
+    schema = drawn.select("a", "b", "lot_a").toDF("node", "root", "lot").schema
+    by_node = drawn.mapInPandas(lowest_in_chunk, schema).groupBy("node")
+    return by_node.agg(F.min_by("root", F.struct("lot", "root")).alias("component"))
 
 
 def _simple_edges(edges: DataFrame, one: str, other: str) -> DataFrame:

@@ -56,16 +56,15 @@ class FeedStore:
         store, ledger = store_path(state_dir, feed), ledger_path(state_dir, feed)
         return cls.at(spark, feed, store, ledger, **options)
 
-    def refresh(self, folder: str, flags: DataFrame, run_no: int | None = None) -> None:
-        """One run over the files in ``folder``. Give ``run_no`` to make a repeated call harmless.
+    def refresh(self, folder: str, flags: DataFrame, run_no: int) -> None:
+        """One run over the files in ``folder``. Run numbers rise; a finished run is not repeated.
 
         ``flags`` has the ``prelim_flag`` of each ``file_name``. A file is final only if it is
         flagged N and nothing else; until then it is loaded as preliminary.
         """
         finished = self._finished_run()
-        if run_no is None:
-            run_no = (finished or 0) + 1
         if finished is not None and run_no <= finished:
+            log.warning("%s: nothing to do, as run %d has finished", self.feed.name, finished)
             return
         is_final = F.bool_and(upper_flag().eqNullSafe("N")).alias("is_final")
         delivery = {
@@ -184,7 +183,7 @@ def refresh_feeds(
     stores: Sequence[FeedStore],
     inbox: str,
     flags: DataFrame,
-    run_no: int | None = None,
+    run_no: int,
     csv_dir: str | None = None,
 ) -> None:
     """One run of several feeds side by side, each from ``<inbox>/<feed>``.
