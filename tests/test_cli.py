@@ -20,7 +20,7 @@ def test_refreshed_stores_feed_the_reports(spark, tmp_path, capsys):
         (inbox / "ucc" / "may.zip").write_bytes(made_up.zipped(text))
         flags.write_text(f"feed,file_name,prelim_flag\nucc,may.zip,{flag}\n")
         paths = ["--inbox", inbox, "--flags", flags, "--csv-dir", tmp_path / "csv"]
-        main(["refresh", str(data), "--feeds", "ucc", "--run-no", run_no, *map(str, paths)])
+        main(["refresh", str(data), "--feeds", "ucc", "soc", "--run-no", run_no, *map(str, paths)])
 
     refresh("1", "y", "DX1", "DX1", "DX1")
     refresh("2", "n", "DX1", "DX2")
@@ -46,6 +46,14 @@ def test_refreshed_stores_feed_the_reports(spark, tmp_path, capsys):
     assert "stores/ucc/data/0000000001" in capsys.readouterr().out
 
 
+def test_a_mistyped_inbox_does_not_use_up_the_run(spark, tmp_path):
+    (tmp_path / "flags.csv").write_text("feed,file_name,prelim_flag\n")
+    paths = [tmp_path, "--inbox", tmp_path / "typo", "--flags", tmp_path / "flags.csv"]
+    with pytest.raises(FileNotFoundError, match="no inbox"):
+        main(["refresh", *map(str, paths), "--run-no", "1"])
+    assert not (tmp_path / "ledgers").exists()
+
+
 def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -10,16 +10,19 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force
 from tests.helpers import arrow_table, assert_matches_sql, bag, read_rows
 from tests.stops import stop_before_commit
+from wardbook import Tables
 from wardbook.plans.sql_statements import sql_statement
 from wardbook.sources.schemas import FEEDS, TABLES
 from wardbook.streaming import queries
 from wardbook.streaming.followup_matches import FollowupMatches
+from wardbook.streaming.ward_census import WardCensus
 
 
 def deliver(folder, table, rows, part):
     path = folder / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(TABLES[table], rows), path / f"part-{part}.parquet")
+    pq.write_table(arrow_table(TABLES[table], rows), path / ".upload")
+    (path / ".upload").rename(path / f"part-{part}.parquet")
 
 
 def run_in_pieces(spark, tmp_path, query, rows_by_table, tables):
@@ -55,6 +58,23 @@ def test_shuffled_and_interrupted_stream(spark, odd_rows, odd_dir, tmp_path, que
     assert_matches_sql(result, odd_dir, sql_statement(query.__name__))
 
 
+def test_a_running_stream_is_current_after_every_batch(spark, odd_rows, odd_dir, tmp_path):
+    inbox, nights = tmp_path / "inbox", odd_rows["inflight"]
+    deliver(inbox, "inflight", [], 0)
+    census = WardCensus(spark, str(tmp_path / "live"))
+    stream = Tables(spark, str(inbox)).stream("inflight", max_files_per_batch=1)
+    running = census.start(stream, every="100 milliseconds")
+    try:
+        for part, (start, end) in enumerate([(0, 200), (200, None)], 1):
+            deliver(inbox, "inflight", nights[start:end], part)
+            running.processAllAvailable()
+            so_far = [night for night in nights[:end] if night["ward"] and night["inflight_date"]]
+            assert sum(row.census_rows for row in census.read().collect()) == len(so_far)
+    finally:
+        running.stop()
+    assert_matches_sql(census.read(), odd_dir, sql_statement("stream_ward_census"))
+
+
 def records_in_force(files):
     for versions in brute_force.sound_versions(files).values():
         file = next((file for file in versions if file["prelim_flag"] != "Y"), versions[-1])

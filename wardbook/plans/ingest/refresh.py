@@ -21,6 +21,7 @@ from wardbook.operators.ranking import number_rows
 from wardbook.plans.ingest import merge
 from wardbook.plans.ingest.deliveries import LOADED, with_outcomes
 from wardbook.sources.csv_files import write_csv
+from wardbook.sources.filesystem import Location
 from wardbook.sources.folders import list_files, restore_files
 from wardbook.sources.printouts import PRELIMINARY, Printouts, is_archive, upper_flag
 from wardbook.sources.schemas import Feed
@@ -72,7 +73,7 @@ class FeedStore:
             "run_no": F.lit(run_no),
             "prelim_flag": F.when(F.col("is_final"), "N").otherwise(PRELIMINARY),
         }
-        files = list_files(self.rows.spark, folder)
+        files = list_files(self.rows.spark, folder, missing_ok=True)
         flagged = files.join(flags.groupBy("file_name").agg(is_final), "file_name", "left")
         self._load(flagged.withColumns(delivery), run_no, run_no)
 
@@ -82,8 +83,8 @@ class FeedStore:
         first_run, last_run = files.agg(F.min("run_no"), F.max("run_no")).first()
         if first_run is not None:
             self._load(files, first_run, last_run)
-        elif not self.rows.exists():
-            self.rows.replace(self._stored())
+        else:
+            self._open()
 
     def awaits(self) -> Column:
         """Whether a delivery belongs to a run of this feed that has not finished."""
@@ -105,6 +106,11 @@ class FeedStore:
             self.ledger.replace(empty_frame(self.ledger.spark, LEDGER))
         return self.ledger.latest().note.get("last_run")
 
+    def _open(self) -> None:
+        """Create the store from its opening rows, as they are, unless it exists."""
+        if not self.rows.exists():
+            self.rows.replace(self._stored())
+
     def _stored(self, months: Collection[str] | None = None) -> DataFrame:
         stored = self.rows.read(months)
         if self.opening is None or self.rows.exists():
@@ -149,6 +155,7 @@ class FeedStore:
         months = self._months_to_rewrite(loaded, provisional)
         stored = self._stored(months)
         if self.feed.key and first_run < first_active:
+            # The idle runs before the first load compacted the store while it had provisional rows.
             stored = merge.without_repeats(stored, self.feed)
         merged = merge.merge_runs(stored, loaded, self.feed, provisional, last_active)
         self.rows.replace(merged, months, compact=True, keep_planned=self.keep_planned)
@@ -157,8 +164,8 @@ class FeedStore:
     def _idle_run(self) -> None:
         if self.feed.key:
             self.compact()
-        elif not self.rows.exists():
-            self.rows.replace(self._stored())
+        else:
+            self._open()
 
     def _months_to_rewrite(self, loaded: DataFrame, provisional: Column) -> set[str] | None:
         """The months with new or provisional rows; None for all, unless a like merge went before.
@@ -189,8 +196,11 @@ def refresh_feeds(
     """One run of several feeds side by side, each from ``<inbox>/<feed>``.
 
     ``flags`` has ``feed``, ``file_name`` and ``prelim_flag``. With ``csv_dir``, each refreshed
-    store is also copied there.
+    store is also copied there. A feed without a folder has no files, as object stores keep no
+    empty folders.
     """
+    if not Location(flags.sparkSession, inbox).exists():
+        raise FileNotFoundError(f"there is no inbox {inbox}")
 
     def run(store: FeedStore) -> None:
         name = store.feed.name

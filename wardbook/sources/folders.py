@@ -29,14 +29,14 @@ def _listing(folders: DataFrame) -> DataFrame:
     return folders.mapInArrow(file_tasks.list_folders, from_arrow_schema(file_tasks.LISTING))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
     """``file_name`` and ``uri`` of each file, without opening any. The name is its ``delivery_id``.
 
     Names that start with a dot are taken for unfinished uploads and left out. Spark's own listing
     is not used because it also hides empty files, which have to be reported as broken.
     """
     location = Location(spark, folder)
-    if not location.exists():
+    if not missing_ok and not location.exists():
         raise FileNotFoundError(f"there is no folder {folder}")
     files = _listing(blank_row(spark).select(F.lit(location.uri).alias("folder")))
     return files.withColumn("delivery_id", F.col("file_name"))
