@@ -17,6 +17,10 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def all_known(columns: Iterable[str]) -> Column:
+    return reduce(operator.and_, map(F.isnotnull, columns))
+
+
 def contains_any(column: ColumnOrName, parts: Iterable[str]) -> Column:
     """Whether one of ``parts`` occurs anywhere in the text; null for null."""
     text = as_column(column)

@@ -10,7 +10,6 @@ faster than they format. It becomes ``yyyy-MM`` text once the rows are summed in
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.clock import month_label
+from wardbook.functions.text import all_known
 
 MONTH = "month"
 
@@ -38,13 +38,19 @@ def sum_by(facts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Da
 
 def to_cells(facts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum facts per combination of keys: the only step of a cross-tab that sees them all."""
-    cells = sum_by(facts, keys, measures)
-    return cells.withColumn(MONTH, month_label(MONTH)) if MONTH in keys else cells
+    return _with_month_text(sum_by(facts, keys, measures))
 
 
 def complete_cells(facts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """As ``to_cells``, without the facts that lack a key: null is kept free to mark totals."""
-    return to_cells(facts, keys, measures).dropna(subset=list(keys))
+    # A plain filter on the keys would be pushed down to the facts, and work out each label twice.
+    complete = F.bool_and(all_known(keys)).alias("_complete")
+    cells = facts.groupBy(*keys).agg(*sums(measures), complete)
+    return _with_month_text(cells.where("_complete").drop("_complete"))
+
+
+def _with_month_text(cells: DataFrame) -> DataFrame:
+    return cells.withColumn(MONTH, month_label(MONTH)) if MONTH in cells.columns else cells
 
 
 def margins(
@@ -101,7 +107,7 @@ class Sheets:
 
     def _line(self, sheet: str) -> Column:
         names = self.sources[sheet]
-        complete = reduce(operator.and_, (F.isnotnull(name) for name in names if name))
+        complete = all_known(name for name in names if name)
         shown = [
             (F.col(name) if name else F.lit(None).cast("string")).alias(label)
             for label, name in zip(self.labels, names, strict=True)

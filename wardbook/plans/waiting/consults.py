@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.ambulatory_rules import subsidy_code
 from wardbook.functions.clock import clock_minutes, month_start
 from wardbook.functions.inpatient_rules import PLANNED
-from wardbook.functions.text import is_not
+from wardbook.functions.text import all_known, is_not
 from wardbook.operators.crosstab import MONTH, crosstab
 from wardbook.operators.joins import join_summary
 from wardbook.operators.percentiles import histogram_percentiles
@@ -55,8 +55,7 @@ def with_prior_investigation(consults: DataFrame, steps: DataFrame, maps: CodeMa
         .agg(F.count("*").alias("services"))
         .where(F.col("services") > 1)
     )
-    has_ticket = F.isnotnull("service_date") & F.isnotnull("ic_number") & F.isnotnull("queue_no")
-    code = F.when(F.isnotnull("services"), 1).when(has_ticket, 2)
+    code = F.when(F.isnotnull("services"), 1).when(all_known(TICKET), 2)
     joined = join_summary(consults, busy_tickets, TICKET, "left")
     return joined.withColumn("prior_investigation", code).drop("services")
 

@@ -43,7 +43,7 @@ class CodeMaps:
         inlined = self._inlined(map_name)
         if inlined is None:
             return self._entries_for(map_name, column).exists()
-        return F.coalesce(F.col(column).isin(*inlined), F.lit(False))
+        return F.isnotnull(column) & F.col(column).isin(*inlined)
 
     def lines(self, map_name: str) -> Column:
         """A form's lines as a map from each code to its ``levels``."""
