@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import shutil
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from tests.helpers import assert_matches_sql, bag, frame, read_rows, write_table
 from tests.stops import Stopped, stop_before_commit
 from wardbook import Period, Tables
 from wardbook.plans.ingest import queries
-from wardbook.plans.ingest.refresh import FeedStore
+from wardbook.plans.ingest.refresh import FeedStore, replay_archive
 from wardbook.plans.sql_statements import sql_statement
 from wardbook.sources.schemas import ACTIVITY_FEEDS, FEEDS, VISIT_FEEDS
 
@@ -190,6 +191,21 @@ def test_an_idle_first_run_lets_a_planned_row_displace_its_attended_copy(spark,
     assert [(row.feed, row.status) for row in stored] == [("soc_plan", "A")]
 
 
+def test_a_store_never_opens_with_the_rows_of_another_feed(spark, tmp_path):
+    file = {"feed": "soc", "run_no": 1, "file_name": "a.zip", "prelim_flag": "N"}
+    file["content"] = made_up.zipped("Case No\n28001\nEnd")
+    folder = write_tables(tmp_path, extract_files=made_up.numbered([file]))
+    replay_archive(Tables(spark, folder), [FEEDS["soc"]], folder)
+    stored = queries.refresh_visit_stores(spark, folder, output_dir=folder)
+    assert [row.feed for row in stored.collect()] == ["soc"]
+
+
+def test_bed_mails_load_without_any_earlier_history(spark, odd_dir, tmp_path):
+    shutil.copy(f"{odd_dir}/bed_messages.parquet", tmp_path)
+    added = queries.load_bed_messages(spark, str(tmp_path), str(tmp_path))
+    assert Tables(spark, str(tmp_path)).read("bed_status").count() == added.count() > 0
+
+
 def test_compacting_again_changes_nothing(spark, odd_dir, tmp_path):
     once = bag(queries.compact_visit_store(spark, odd_dir, str(tmp_path)))
     assert bag(queries.compact_visit_store(spark, odd_dir, str(tmp_path))) == once

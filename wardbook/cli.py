@@ -18,19 +18,22 @@ from wardbook.plans.ingest.refresh import FeedStore, refresh_feeds
 from wardbook.session import build_session
 from wardbook.sources.csv_files import read_foreign_csv, write_csv
 from wardbook.sources.filesystem import Location
-from wardbook.sources.schemas import FEEDS, TABLES, Feed, columns, conform
+from wardbook.sources.schemas import FEEDS, Feed, columns
 from wardbook.sources.store import Store
+from wardbook.sources.tables import Tables
 from wardbook.workspace import materialize
 
 FILE_FLAGS = columns("feed file_name prelim_flag")
 
-# How each keyword parameter of a named query is given on the command line.
+# How each keyword parameter of a named query is given on the command line. Dates must be stated.
 OPTIONS: dict[str, dict] = {
     "output_dir": {"required": True, "help": "folder for what the job publishes or keeps"},
     "exports_dir": {"help": "read the queue from this folder of CSV exports"},
-    "run_date": {"type": date.fromisoformat, "help": "yyyy-mm-dd"},
-    "run_dates": {"type": date.fromisoformat, "nargs": "+", "help": "yyyy-mm-dd, oldest first"},
-    "month": {"help": "the month to close, mm/yyyy"},
+    "start": {"default": None, "help": "first month, mm/yyyy (default: twelve months in all)"},
+    "end": {"required": True, "help": "last month, mm/yyyy"},
+    "month": {"required": True, "help": "the month to close, mm/yyyy"},
+    "run_date": {"required": True, "type": date.fromisoformat, "help": "yyyy-mm-dd"},
+    "run_dates": {"required": True, "type": date.fromisoformat, "nargs": "+", "help": "in order"},
     "all_months": {"action": "store_true", "help": "daily reports and forms for every month"},
     "new_only": {"action": "store_true", "help": "count new visits only"},
     "restrict_numerator": {"action": "store_true", "help": "count eligible discharges only"},
@@ -80,11 +83,12 @@ def _parser() -> argparse.ArgumentParser:
 def _add_query_options(parser: argparse.ArgumentParser, query: Callable) -> None:
     for name, parameter in list(inspect.signature(query).parameters.items())[2:]:
         if name == "period":
-            parser.add_argument("--start", help="first month, mm/yyyy (default: twelve months)")
-            parser.add_argument("--end", help="last month, mm/yyyy")
+            covers_all_dates = parameter.default is None
+            parser.add_argument("--start", **OPTIONS["start"])
+            parser.add_argument("--end", **{**OPTIONS["end"], "required": not covers_all_dates})
         else:
             flag = "--" + name.replace("_", "-")
-            parser.add_argument(flag, default=parameter.default, **OPTIONS[name])
+            parser.add_argument(flag, **{"default": parameter.default, **OPTIONS[name]})
     parser.add_argument("--wide", metavar="MEASURE", help="show one measure, a column per month")
     parser.add_argument("--save", metavar="PATH", help="write the result to this new folder")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
@@ -104,8 +108,8 @@ def _run_query(
     if arguments.save and Location(spark, arguments.save).exists():
         raise SystemExit(f"{arguments.save} exists already")
     accepted = inspect.signature(query).parameters
-    given = {name: value for name, value in vars(arguments).items() if value is not None}
-    result = query(spark, **{name: value for name, value in given.items() if name in accepted})
+    given = {name: value for name, value in vars(arguments).items() if name in accepted}
+    result = query(spark, **given)
     if arguments.wide:
         result = _as_sheet(result, arguments.wide)
     if not arguments.save:
@@ -136,13 +140,13 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
     A store that does not exist yet opens with its table in the data folder, if there is one.
     """
+    folder = arguments.data_dir
 
     def store_of(feed: Feed) -> FeedStore:
-        table, opening = Location(spark, f"{arguments.data_dir}/{feed.table}.parquet"), None
-        if table.exists():
-            opening = conform(spark.read.parquet(table.path), TABLES[feed.table], feed.table)
-        options = {"opening": opening, "keep_planned": arguments.keep_planned}
-        return FeedStore.under(spark, feed, arguments.data_dir, **options)
+        opening = Tables(spark, folder).opening(feed.table)
+        return FeedStore.under(
+            spark, feed, folder, opening=opening, keep_planned=arguments.keep_planned
+        )
 
     stores = [store_of(FEEDS[name]) for name in arguments.feeds]
     flags = read_foreign_csv(spark, arguments.flags, FILE_FLAGS)

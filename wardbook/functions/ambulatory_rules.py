@@ -9,13 +9,12 @@ from wardbook.functions.clock import elapsed_seconds
 from wardbook.functions.inpatient_rules import PARTNER_HOSPITAL, PARTNER_LABEL, PLANNED
 from wardbook.functions.text import contains_any, is_not
 
-# Visit types of consultations: first or repeat; booked, walk-in or at a distance.
+# Visit types of consultations, and which of them are first visits and held at a distance.
+CONSULTATION_TYPES = ("FV", "RV", "FW", "RW", "DF", "DR", "FD", "RD")
 NEW_VISIT_TYPES = ("FV", "FW", "DF", "FD")
-REPEAT_VISIT_TYPES = ("RV", "RW", "DR", "RD")
 TELEHEALTH_TYPES = ("DF", "FD", "DR", "RD")
-CONSULTATION_TYPES = (*NEW_VISIT_TYPES, *REPEAT_VISIT_TYPES)
 
-# Admission types of procedures. Endoscopy (ES) and day outpatients (DO) use no theatre time.
+# Admission types of procedures, those that count no theatre time, and the units with theatres.
 DAY_PROCEDURE_TYPES = ("DS", "ES", "DO")
 INPATIENT_PROCEDURE_TYPES = ("DI", "SD", "EM", "EL")
 NON_THEATRE_TYPES = ("DO", "ES")

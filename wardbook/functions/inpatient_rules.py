@@ -10,10 +10,10 @@ from wardbook.functions.text import ColumnOrName, as_column, contains_any, is_no
 # Status of an admission, discharge or visit that is booked but has not happened.
 PLANNED = "P"
 
-# Admission types of inpatients; social overstays (SO) and transfers (TA) are neither kind.
+# Admission types of inpatients, and which of them are emergencies and elective.
+INPATIENT_TYPES = ("EM", "SD", "DI", "EL", "SO", "TA")
 EMERGENCY_TYPES = ("EM", "DI")
 ELECTIVE_TYPES = ("EL", "SD")
-INPATIENT_TYPES = (*EMERGENCY_TYPES, *ELECTIVE_TYPES, "SO", "TA")
 
 # Short-stay units. None of them admits or discharges inpatients, and the first two give no
 # patient days either. Nobody should spend a night in the last two.
@@ -24,7 +24,7 @@ ISOLATION_WARD_PREFIXES = ("LW8", "LW9")
 
 SUBSIDISED_CLASSES = ("B2", "B2P", "C", "CP")
 
-# The group's teaching hospital, which finance reports as a referrer of its own.
+# The one outside hospital that finance reports as a referrer of its own.
 PARTNER_HOSPITAL = "Tarnwick University Hospital"
 PARTNER_LABEL = "TUH"
 

@@ -52,7 +52,7 @@ def _simple_edges(edges: DataFrame, one: str, other: str) -> DataFrame:
     return proper.select(*ends).distinct()
 
 
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, targets: DataFrame) -> DataFrame:
     moved = edges.join(targets.toDF("a", "new_a"), "a").join(targets.toDF("b", "new_b"), "b")
     return _simple_edges(moved, "new_a", "new_b")
 
@@ -64,7 +64,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
         passes: list[DataFrame] = []
         while not passes or not edges.isEmpty():
             passes.append(materialize(_merge_targets(edges, len(passes)), scratch))
-            edges = materialize(_contract(edges, passes[-1]), scratch)
+            edges = materialize(_merged_edges(edges, passes[-1]), scratch)
 
         components = passes.pop()
         for targets in reversed(passes):

@@ -19,8 +19,8 @@ from wardbook.operators.ranking import keep_first, number_rows
 # Pending sorts first, which is the order that every list wants.
 PENDING, REVIEWED, NO_FILE = "Pending Review", "Reviewed", "-"
 
-# The name that each folder's master workbook leaves once its ending is cut off.
-MASTER_WORKBOOK = "M"
+# A file by this name belongs to nobody.
+NOT_AN_OWNER = "M"
 
 
 def owner_files(listing: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def owner_files(listing: DataFrame) -> DataFrame:
             "pending": untouched.cast("int"),
         }
     )
-    return described.where(F.col("owner") != MASTER_WORKBOOK)
+    return described.where(F.col("owner") != NOT_AN_OWNER)
 
 
 def summary(files: DataFrame, run_date: date) -> DataFrame:

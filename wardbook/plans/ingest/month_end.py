@@ -23,7 +23,7 @@ def close_month(tables: Tables, month: str, state_dir: str, output_dir: str) ->
     """
     period = Period.of_months(None, month)
     stores = replay_archive(tables, INPATIENT_FEEDS, state_dir)
-    history = open_history(tables.spark, state_dir, tables.read("bed_status"))
+    history = open_history(tables.spark, state_dir, tables.opening("bed_status"))
     load_bed_mails(history, tables.read("bed_messages"), CURRENT)
 
     refreshed = {store.feed.table: store.rows for store in stores}

@@ -72,7 +72,7 @@ def compact_visit_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the planned-visit store with each visit's first-loaded row only, and return it."""
-    visits = Tables(spark, data_dir).read("soc_visits")
+    visits = Tables(spark, data_dir).opening("soc_visits")
     state_dir = output_dir or new_folder(spark, "state")
     store = refresh.FeedStore.under(spark, FEEDS["soc_plan"], state_dir, opening=visits)
     store.compact()
@@ -95,7 +95,7 @@ def load_legacy_bed_messages(
 
 def _load_bed_mails(tables: Tables, layout: bed_mails.Layout, state_dir: str | None) -> DataFrame:
     folder = state_dir or new_folder(tables.spark, "state")
-    history = bed_history.open_history(tables.spark, folder, opening=tables.read("bed_status"))
+    history = bed_history.open_history(tables.spark, folder, tables.opening("bed_status"))
     return bed_history.load_bed_mails(history, tables.read("bed_messages"), layout)
 
 

@@ -218,7 +218,8 @@ def replay_archive(tables: Tables, feeds: Sequence[Feed], state_dir: str) -> lis
     """
     spark = tables.spark
     stores = [
-        FeedStore.under(spark, feed, state_dir, opening=tables.read(feed.table)) for feed in feeds
+        FeedStore.under(spark, feed, state_dir, opening=tables.opening(feed.table))
+        for feed in feeds
     ]
     awaited = reduce(operator.or_, (store.awaits() for store in stores))
     archive = tables.read("extract_files").where(awaited)

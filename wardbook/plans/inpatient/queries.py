@@ -26,11 +26,16 @@ PATIENT_DAY_FACTS = """
 def inpatient_report_pack(
     spark: SparkSession,
     data_dir: str,
-    period: Period = DEFAULT_PERIOD,
+    start: str | None = None,
+    end: str = f"{DEFAULT_PERIOD.end:%m/%Y}",
     output_dir: str | None = None,
     all_months: bool = False,
 ) -> DataFrame:
-    """Publish the 38 monthly inpatient reports; return the headline figures they agree with."""
+    """Publish the 38 monthly inpatient reports; return the headline figures they agree with.
+
+    Months are written mm/yyyy. Without a start, the reports cover twelve months.
+    """
+    period = Period.of_months(start, end)
     output_dir = output_dir or new_folder(spark, "inpatient-reports")
     return pack.publish_inpatient_pack(Tables(spark, data_dir), period, output_dir, all_months)
 

@@ -15,7 +15,6 @@ from wardbook.workspace import new_folder
 
 HALF_YEARLY_RUNS = (date(2021, 7, 15), DEFAULT_RUN_DATE)
 THREE_YEARS = Period.before(DEFAULT_RUN_DATE, months=36)
-CUSTOM_WINDOW = Period.of_months("01/2018", "11/2021")
 
 
 def followup_scorecard(
@@ -63,9 +62,10 @@ def new_patients_by_quarter(
 
 
 def new_patients_custom_window(
-    spark: SparkSession, data_dir: str, period: Period = CUSTOM_WINDOW
+    spark: SparkSession, data_dir: str, start: str | None = "01/2018", end: str = "11/2021"
 ) -> DataFrame:
-    """Patients new to each program in the period's last quarter, looking back to its start."""
+    """Patients new to each program in the end month's quarter, looking back to the start month."""
+    period = Period.of_months(start, end)
     return new_patients.new_patients_in_last_quarter(Tables(spark, data_dir), period)
 
 

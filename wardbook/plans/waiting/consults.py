@@ -16,7 +16,7 @@ from wardbook.operators.sampling import sample_per_group
 from wardbook.sources.code_maps import CodeMaps
 from wardbook.workspace import materialize
 
-# Cardiology consults in other units' rooms, but is reported as a unit of its own.
+# The cardiology department is reported as a unit of its own, whichever unit it consults in.
 CARDIOLOGY = "LSCHCACA"
 
 TICKET = ["service_date", "ic_number", "queue_no"]

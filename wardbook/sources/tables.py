@@ -48,10 +48,11 @@ class Tables:
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
         self.spark = spark
         self.folder = folder
-        self._sources = given
+        self._given = given
+        self._sources = dict(given)
 
     def replacing(self, **given: DataFrame | Store) -> Tables:
-        return Tables(self.spark, self.folder, **{**self._sources, **given})
+        return Tables(self.spark, self.folder, **{**self._given, **given})
 
     def with_planned_visits(self) -> Tables:
         """These tables, with clinic visits taken from the planned-visit store if there is one."""
@@ -69,6 +70,13 @@ class Tables:
         rows = conform(source, TABLES[name], name)
         return rows.where(period.covers(EVENT_DATES[name])) if period else rows
 
+    def opening(self, name: str) -> DataFrame | None:
+        """What a loading job starts from, if anything: the table itself, never a job's store."""
+        if name in self._given:
+            return self.read(name)
+        filed = self._filed(name) if self.folder else None
+        return None if filed is None else conform(filed, TABLES[name], name)
+
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The files of ``<folder>/<name>.parquet``, present and future, as a stream."""
         reader = self.spark.readStream.schema(ddl(TABLES[name]))
@@ -90,13 +98,19 @@ class Tables:
         history = state.bed_history(self.spark, self.folder)
         if name == "bed_status" and history.exists():
             return history.read()
+        filed = self._filed(name)
+        if filed is None:
+            raise FileNotFoundError(f"there is no table {name} in {self.folder}")
+        return filed
+
+    def _filed(self, name: str) -> DataFrame | None:
         parquet = Location(self.spark, f"{self.folder}/{name}.parquet")
-        csv = f"{self.folder}/{name}.csv"
-        if not parquet.exists() and Location(self.spark, csv).exists():
-            return read_foreign_csv(self.spark, csv, TABLES[name])
         if _is_local_file_of(parquet, TABLES[name]):
             return self.spark.read.schema(ddl(TABLES[name])).parquet(parquet.path)
-        return self.spark.read.parquet(parquet.path)
+        if parquet.exists():
+            return self.spark.read.parquet(parquet.path)
+        csv = Location(self.spark, f"{self.folder}/{name}.csv")
+        return read_foreign_csv(self.spark, csv.path, TABLES[name]) if csv.exists() else None
 
     def _kept_store(self, feed: Feed) -> Store | None:
         if self.folder is None:
