@@ -105,6 +105,10 @@ def test_restart_after_a_stop(spark, tmp_path, finished_commits):
 
     store.catch_up(tables.read("extract_files"))
     assert_holds(store, *brute_force.replay(PLANNED_VISITS, opening, files))
+    unstopped = FeedStore.under(spark, PLANNED_VISITS, f"{tmp_path}/other", opening=store.opening)
+    unstopped.catch_up(tables.read("extract_files"))
+    assert bag(store.rows.read()) == bag(unstopped.rows.read())
+
     finished = store.rows.latest()
     store.catch_up(tables.read("extract_files"))
     assert store.rows.latest() == finished

@@ -75,6 +75,8 @@ def compact_visit_store(
     visits = Tables(spark, data_dir).opening("soc_visits")
     state_dir = output_dir or new_folder(spark, "state")
     store = refresh.FeedStore.under(spark, FEEDS["soc_plan"], state_dir, opening=visits)
+    if visits is None and not store.rows.exists():
+        raise FileNotFoundError(f"there are no visits in {data_dir} or {state_dir}")
     store.compact()
     return store.rows.read().select(*COMPACTED_VISIT_COLUMNS)
 

@@ -124,15 +124,15 @@ class FeedStore:
             printouts = Printouts.parse(unentered, list(self.feed.printed), [self.feed], scratch)
             unskipped = with_outcomes(printouts.files).where(F.col("outcome") != "skipped")
             pending = number_rows(unskipped, ["run_no", "file_name"], "file_no", folder=scratch)
-            last_seq = self._store_records(printouts, pending, first_run)
+            self._store_records(printouts, pending, first_run)
 
             broken = pending.dropna(subset=["problem"]).select("run_no", "file_name", "problem")
             write_csv(broken, f"{self.ledger.path}/rejected/through_run={last_run}", replace=True)
             final = pending.where(F.col("outcome") == "final").select(*LEDGER)
-            self.ledger.replace(entered.union(final), last_run=last_run, last_seq=last_seq)
+            self.ledger.replace(entered.union(final), last_run=last_run)
 
-    def _store_records(self, printouts: Printouts, pending: DataFrame, first_run: int) -> int:
-        """Commit the pending files' records, and return the highest ``load_seq`` now given out."""
+    def _store_records(self, printouts: Printouts, pending: DataFrame, first_run: int) -> None:
+        """Commit the pending files' records, numbered in the order of run, file name and line."""
         first_active, last_active, file_count, broken_count, longest_file = pending.agg(
             F.min("run_no"),
             F.max("run_no"),
@@ -141,11 +141,11 @@ class FeedStore:
             F.zeroifnull(F.max("last_record")),
         ).first()
         log.info("%s: %d files pending, %d broken", self.feed.name, file_count, broken_count)
-        last_seq = self._last_seq()
         if not file_count:
             self._idle_run()
-            return last_seq
+            return
 
+        last_seq = self._last_seq(before_run=last_active)
         chosen = pending.where(F.col("outcome").isin(*LOADED)).select("delivery_id", "file_no")
         load_seq = last_seq + (F.col("file_no") - 1) * longest_file + F.col("line_no")
         stamps = {"load_seq": load_seq, "source_file": F.col("file_name")}
@@ -158,8 +158,15 @@ class FeedStore:
             # The idle runs before the first load compacted the store while it had provisional rows.
             stored = merge.without_repeats(stored, self.feed)
         merged = merge.merge_runs(stored, loaded, self.feed, provisional, last_active)
-        self.rows.replace(merged, months, compact=True, keep_planned=self.keep_planned)
-        return last_seq + file_count * longest_file
+        self.rows.replace(
+            merged,
+            months,
+            compact=True,
+            keep_planned=self.keep_planned,
+            run_no=last_active,
+            seq_before=last_seq,
+            seq_after=last_seq + file_count * longest_file,
+        )
 
     def _idle_run(self) -> None:
         if self.feed.key:
@@ -179,11 +186,14 @@ class FeedStore:
         retracted, day = self.rows.read(commit.changed).where(provisional), self.feed.event_date
         return self.rows.months_of(loaded.select(day).union(retracted.select(day)))
 
-    def _last_seq(self) -> int:
-        noted = self.ledger.latest().note.get("last_seq")
-        if noted is None and "load_seq" in self.rows.schema:
-            noted = self._stored().agg(F.max("load_seq")).first()[0]
-        return noted or 0
+    def _last_seq(self, before_run: int) -> int:
+        """The highest ``load_seq`` given out before a run, so a repeat numbers its rows alike."""
+        note = self.rows.latest().note
+        if "run_no" in note:
+            return note["seq_before" if note["run_no"] == before_run else "seq_after"]
+        if "load_seq" not in self.rows.schema:
+            return 0
+        return self._stored().agg(F.max("load_seq")).first()[0] or 0
 
 
 def refresh_feeds(

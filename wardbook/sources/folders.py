@@ -73,7 +73,7 @@ def line_blocks(files: DataFrame, text_format: TextFormat) -> DataFrame:
     source = "uri" if "uri" in files.columns else "content"
     if source == "uri":
         # A listing is tiny next to the files it names, so Spark would give it too few tasks.
-        files = files.repartition(_parallelism(files.sparkSession))
+        files = files.repartition(_parallelism(files.sparkSession), "uri")
     schema = StructType([*files.drop(source).schema, *from_arrow_schema(file_tasks.BLOCK)])
     blocks = files.mapInArrow(partial(file_tasks.read_blocks, text_format, source), schema)
     return blocks.repartition("delivery_id", "first_line_no")
