@@ -41,6 +41,12 @@ def odd_dir(odd_rows, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows)
 
 
+@pytest.fixture
+def eager_consolidation(monkeypatch):
+    """Have stores consolidate after two appends, so that a short test sees it happen."""
+    monkeypatch.setattr("wardbook.sources.store.MAX_FOLDERS_PER_MONTH", 2)
+
+
 @pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
 def data_dir(request):
     """Both the sample tables and the small, much dirtier ones that the tests make up."""

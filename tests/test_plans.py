@@ -15,9 +15,9 @@ from wardbook.plans.waiting import consults
 from wardbook.sources.schemas import TABLES
 
 READ_ONLY_QUERIES = [
-    name for name, query in QUERIES.items() if "output_dir" not in inspect.signature(
-        query
-    ).parameters
+    name
+    for name, query in QUERIES.items()
+    if "output_dir" not in inspect.signature(query).parameters
 ]
 AS_IF_EVERY_TABLE_WERE_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -48,12 +48,8 @@ def test_the_period_and_the_needed_columns_reach_the_scan(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", [
-        "finance_discharges",
-        "clinic_attendance",
-        "form_f09_admissions",
-        "forecast_clinic_demand",
-    ]
+    "name",
+    ["finance_discharges", "clinic_attendance", "form_f09_admissions", "forecast_clinic_demand"],
 )
 def test_sheets_lookups_and_totals_take_one_scan_and_no_join(plan_of, name):
     plan = plan_of(name)

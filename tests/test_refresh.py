@@ -26,11 +26,11 @@ def assert_holds(store, rows, ledger):
     assert sorted(row.file_name for row in store.ledger.read().collect()) == sorted(ledger)
 
 
-def scenario(spark, folder, feed, seed):
+def scenario(spark, folder, feed, seed, further_files=()):
     """A few stored rows and five runs of files, nearly all of them about the same few cases."""
     rng = random.Random(seed)
     opening = made_up.rows_of(feed.table, 30, rng, days=made_up.DAYS[:3], cases=3)
-    files = made_up.numbered(made_up.deliveries(feed, opening, rng))
+    files = made_up.numbered([*made_up.deliveries(feed, opening, rng), *further_files])
     tables = Tables(spark, write_tables(folder, **{feed.table: opening}, extract_files=files))
     return tables, opening, files
 
@@ -76,7 +76,7 @@ def test_a_backlog_at_once_equals_its_runs_in_turn(spark, tmp_path, seed):
 
 
 @pytest.mark.parametrize("feed", [FEEDS["soc"], FEEDS["discharges"]], ids=lambda feed: feed.name)
-def test_runs_over_a_folder(spark, tmp_path, feed):
+def test_runs_over_a_folder(spark, tmp_path, eager_consolidation, feed):
     tables, opening, files = scenario(spark, tmp_path / "data", feed, seed=11)
     store = FeedStore.under(spark, feed, str(tmp_path), opening=tables.read(feed.table))
     for run_no in range(1, 6):
@@ -94,6 +94,23 @@ def test_runs_over_a_folder(spark, tmp_path, feed):
         assert len(set(numbers) - {None}) == len(numbers)
 
 
+@pytest.mark.parametrize("feed", [PLANNED_VISITS, FEEDS["inflight"]], ids=lambda feed: feed.name)
+def test_a_later_run_that_stops_before_its_ledger_appends_nothing_twice(spark, tmp_path, feed):
+    new_case = {"feed": feed.name, "run_no": 3, "file_name": "new.zip", "prelim_flag": "N"}
+    new_case["content"] = made_up.zipped("Case No\n2800-new\nEnd")
+    tables, opening, files = scenario(spark, tmp_path / "data", feed, 4, [new_case])
+    store = FeedStore.under(spark, feed, str(tmp_path), opening=tables.read(feed.table))
+    store.catch_up(tables.read("extract_files").where("run_no <= 2"))
+    with stop_before_commit(1), pytest.raises(Stopped):
+        store.catch_up(tables.read("extract_files"))
+    appended = store.rows.latest()
+    assert appended.version == 2
+    assert set(appended.written) - {"provisional"}
+
+    store.catch_up(tables.read("extract_files"))
+    assert_holds(store, *brute_force.replay(feed, opening, files))
+
+
 @pytest.mark.parametrize("finished_commits", [0, 1])
 def test_restart_after_a_stop(spark, tmp_path, finished_commits):
     tables, opening, files = scenario(spark, tmp_path / "data", PLANNED_VISITS, seed=3)
@@ -133,22 +150,24 @@ class Inbox:
         return {row.case_no: row.prelim_flag for row in store.rows.read().collect()}
 
 
-def test_only_months_with_new_or_provisional_rows_are_rewritten(spark, tmp_path):
+def test_late_and_provisional_rows_never_rewrite_settled_ones(spark, tmp_path):
     store = FeedStore.under(spark, FEEDS["soc"], str(tmp_path))
     inbox = Inbox(spark, tmp_path / "inbox")
     inbox.put("jan.zip", "N", ("28001", "5.1.2021", "A"))
-    inbox.put("feb.zip", None, ("28002", "5.2.2021", "A"))
+    inbox.put("feb.zip", None, ("28002", "6.1.2021", "A"))
     assert inbox.load_into(store) == {"28001": "N", "28002": "Y"}
-    january = store.rows.latest().folders["2021-01"]
+    settled = set(store.rows.read(["2021-01"]).inputFiles())
 
     inbox.put("jan.zip", "N", ("28009", "5.1.2021", "A"))
-    inbox.put("feb.zip", "n", ("28003", "1.3.2021", "A"))
-    assert inbox.load_into(store) == {"28001": "N", "28003": "N"}
-    assert store.rows.latest().changed == ["2021-02", "2021-03"]
-    assert store.rows.latest().folders["2021-01"] == january
+    inbox.put("feb.zip", "n", ("28001", "5.1.2021", "A"), ("28003", "7.1.2021", "A"))
+    inbox.put("mar.zip", "Y", ("28001", "5.1.2021", "A"), ("28004", "1.3.2021", "A"))
+    assert inbox.load_into(store) == {"28001": "N", "28003": "N", "28004": "Y"}
+    assert store.rows.read().count() == 3
+    assert settled < set(store.rows.read(["2021-01"]).inputFiles())
+    assert [path.rpartition("=")[2] for path in store.rows.superseded()] == ["provisional"]
 
     march = Tables(spark, str(tmp_path)).read("soc_visits", Period(date(2021, 3, 1)))
-    assert [row.case_no for row in march.collect()] == ["28003"]
+    assert [row.case_no for row in march.collect()] == ["28004"]
     assert len(march.inputFiles()) == 1
 
 

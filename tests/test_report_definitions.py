@@ -108,11 +108,8 @@ def followup_rows(*gaps):
     discharge = {"dept_ou": "LSCHRO", "adm_type": "EM", "disch_date": JUNE}
     return {
         "discharges": [
-            discharge | {
-                "load_seq": gap,
-                "case_no": str(gap),
-                "ext_pat_no": str(gap),
-            } for gap in gaps
+            discharge | {"load_seq": gap, "case_no": str(gap), "ext_pat_no": str(gap)}
+            for gap in gaps
         ],
         "soc_visits": [
             FOLLOWUP_VISIT | {"ext_pat_id": str(gap), "visit_date": JUNE + timedelta(gap)}

@@ -101,14 +101,26 @@ def test_a_store_can_be_rewritten_from_itself_month_by_month(spark, tmp_path):
     assert [path.rpartition("=")[2] for path in store.superseded()] == months
 
 
-def test_a_stopped_or_mistaken_write_leaves_the_store_as_it_was(spark, tmp_path):
+def test_appends_add_up_and_only_crowded_months_are_consolidated(
+    spark, tmp_path, eager_consolidation
+):
+    store = Store(spark, str(tmp_path), columns(DATED), "day")
+    store.append(frame(spark, DATED, [("a", JANUARY), ("b", FEBRUARY)]))
+    store.append(frame(spark, DATED, [("a", JANUARY)]), run_no=2)
+    store.consolidate()
+    assert bag(store.read()) == {("a", JANUARY): 2, ("b", FEBRUARY): 1}
+    assert (store.latest().written, store.latest().note) == (["2021-01"], {"run_no": 2})
+    assert len(store.read().inputFiles()) == 2
+
+
+def test_a_stopped_write_leaves_the_store_as_it_was(spark, tmp_path):
     store = Store(spark, str(tmp_path), columns(DATED), "day")
     store.replace(frame(spark, DATED, [("a", JANUARY)]))
     other = frame(spark, DATED, [("b", FEBRUARY)])
     with stop_before_commit(0), pytest.raises(Stopped):
         store.replace(other)
-    with pytest.raises(ValueError, match="outside the replaced months"):
-        store.replace(other, ["2021-01"])
+    with stop_before_commit(0), pytest.raises(Stopped):
+        store.append(other)
     assert set(bag(store.read())) == {("a", JANUARY)}
 
 

@@ -37,13 +37,15 @@ def run_in_pieces(spark, tmp_path, query, rows_by_table, tables):
         for table in tables:
             deliver(inbox, table, shuffled[table][part::3], part)
         if finished_commits is not None:
-            with stop_before_commit(finished_commits), pytest.raises(StreamingQueryException):
+            stopped = pytest.raises(StreamingQueryException, match="Stopped")
+            with stop_before_commit(finished_commits), stopped:
                 query(spark, str(inbox), output)
         result = query(spark, str(inbox), output)
     assert bag(query(spark, str(inbox), output)) == bag(result)
     return result
 
 
+@pytest.mark.usefixtures("eager_consolidation")
 @pytest.mark.parametrize(
     ("query", "tables"),
     [
@@ -58,6 +60,16 @@ def test_shuffled_and_interrupted_stream(spark, odd_rows, odd_dir, tmp_path, que
     assert_matches_sql(result, odd_dir, sql_statement(query.__name__))
 
 
+def test_a_visit_is_taken_back_when_its_first_row_arrives_last(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "live")
+    visit = {"case_no": "28001", "visit_date": date(2021, 6, 1), "visit_type": "FV"}
+    deliver(inbox, "code_maps", [], 0)
+    for load_seq, status, visits in [(5, "A", [1]), (9, "P", [1]), (3, "P", []), (1, "A", [1])]:
+        deliver(inbox, "soc_visits", [visit | {"load_seq": load_seq, "status": status}], load_seq)
+        lines = queries.stream_clinic_attendance(spark, str(inbox), output).collect()
+        assert [line.visits for line in lines] == visits
+
+
 def test_a_running_stream_is_current_after_every_batch(spark, odd_rows, odd_dir, tmp_path):
     inbox, nights = tmp_path / "inbox", odd_rows["inflight"]
     deliver(inbox, "inflight", [], 0)
@@ -104,7 +116,7 @@ def test_shuffled_and_interrupted_extract_ingest(spark, odd_rows, tmp_path):
     )
 
 
-def test_a_late_row_reaches_across_the_longest_gap_and_no_further(spark, tmp_path):
+def test_a_late_row_reaches_across_the_longest_gap(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "live")
     discharge = {"dept_ou": "LSCHRO", "disch_date": date(2020, 10, 31)}
     visit = {
@@ -128,4 +140,4 @@ def test_a_late_row_reaches_across_the_longest_gap_and_no_further(spark, tmp_pat
     assert gaps() == {"b": 119}
     deliver(inbox, "soc_visits", [visits["a"]], 1)
     assert gaps() == {"a": 119, "b": 119}
-    assert FollowupMatches(spark, output).matches.latest().changed[0] == "2020-10"
+    assert FollowupMatches(spark, output).matches.latest().written == ["2020-10"]

@@ -6,12 +6,15 @@ version flagged final has been loaded.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.operators.crosstab import stack, sum_by
+from wardbook.operators.ranking import number_rows
 from wardbook.sources.printouts import Printouts, is_archive, is_preliminary
-from wardbook.sources.schemas import FEEDS
+from wardbook.sources.schemas import FEEDS, Feed
 
 FILE = ["feed", "file_name"]
 LOADED = ("preliminary", "final")
@@ -34,6 +37,52 @@ def with_outcomes(files: DataFrame) -> DataFrame:
     return files.withColumn("outcome", outcome)
 
 
+@dataclass(frozen=True)
+class PendingFiles:
+    """The archives that one or more runs of a feed have to read, parsed and put in load order."""
+
+    printouts: Printouts
+    files: DataFrame
+    first_run: int | None
+    last_run: int | None
+    file_count: int
+    broken_count: int
+    longest_file: int
+
+    @classmethod
+    def parse(cls, archives: DataFrame, feed: Feed, folder: str) -> PendingFiles:
+        printouts = Printouts.parse(archives, list(feed.printed), [feed], folder)
+        unskipped = with_outcomes(printouts.files).where(F.col("outcome") != "skipped")
+        files = number_rows(unskipped, ["run_no", "file_name"], "file_no", folder=folder)
+        figures = files.agg(
+            F.min("run_no").alias("first_run"),
+            F.max("run_no").alias("last_run"),
+            F.count("*").alias("file_count"),
+            F.count("problem").alias("broken_count"),
+            F.zeroifnull(F.max("last_record")).alias("longest_file"),
+        )
+        return cls(printouts, files, **figures.first().asDict())
+
+    @property
+    def broken(self) -> DataFrame:
+        return self.files.dropna(subset=["problem"]).select("run_no", "file_name", "problem")
+
+    @property
+    def final(self) -> DataFrame:
+        return self.files.where(F.col("outcome") == "final")
+
+    @property
+    def numbers_needed(self) -> int:
+        return self.file_count * self.longest_file
+
+    def records(self, numbered_after: int) -> DataFrame:
+        """The sound files' records, with a ``load_seq`` that rises by run, file name and line."""
+        sound = self.files.where(F.isnull("problem")).select("delivery_id", "file_no")
+        load_seq = numbered_after + (F.col("file_no") - 1) * self.longest_file + F.col("line_no")
+        stamps = {"load_seq": load_seq, "source_file": F.col("file_name")}
+        return self.printouts.records_of(sound).withColumns(stamps)
+
+
 def delivery_outcomes(files: DataFrame) -> DataFrame:
     """The outcome of every delivery when ledgers start empty, and the records of those loaded."""
     judged = with_outcomes(Printouts.parse(files.where(is_archive())).files)

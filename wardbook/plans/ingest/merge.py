@@ -2,7 +2,7 @@
 
 One run with files to load retracts the provisional rows, appends the new ones and removes repeats.
 These functions give the result of any number of such runs in one step, so a backlog costs a single
-rewrite of the store instead of one per run.
+write to the store instead of one per run.
 """
 
 from __future__ import annotations
@@ -55,3 +55,15 @@ def merge_runs(
         if name in rows.columns
     }
     return without_repeats(rows.withColumns(cuts), feed)
+
+
+def not_yet_stored(arrivals: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
+    """The arrivals that repeat no stored row.
+
+    The stored rows are first narrowed to those that arrive again. If the arrivals are few, Spark
+    does that while it scans, and the store is not shuffled.
+    """
+    identity = F.struct(*feed.key or [*feed.printed, "prelim_flag"]).alias("identity")
+    named = arrivals.select("*", identity)
+    repeated = stored.select(identity).join(named, "identity", "left_semi")
+    return named.join(repeated, "identity", "left_anti").drop("identity")

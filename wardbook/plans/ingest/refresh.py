@@ -10,23 +10,22 @@ from __future__ import annotations
 
 import logging
 import operator
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.operators.ranking import number_rows
 from wardbook.plans.ingest import merge
-from wardbook.plans.ingest.deliveries import LOADED, with_outcomes
+from wardbook.plans.ingest.deliveries import PendingFiles
 from wardbook.sources.csv_files import write_csv
 from wardbook.sources.filesystem import Location
 from wardbook.sources.folders import list_files, restore_files
-from wardbook.sources.printouts import PRELIMINARY, Printouts, is_archive, upper_flag
+from wardbook.sources.printouts import PRELIMINARY, is_archive, upper_flag
 from wardbook.sources.schemas import Feed
 from wardbook.sources.state import LEDGER, feed_rows, ledger_path, store_path
-from wardbook.sources.store import Store, empty_frame
+from wardbook.sources.store import PROVISIONAL, Store, empty_frame
 from wardbook.sources.tables import Tables
 from wardbook.workspace import concurrently, materialize, scratch_folder
 
@@ -111,8 +110,8 @@ class FeedStore:
         if not self.rows.exists():
             self.rows.replace(self._stored())
 
-    def _stored(self, months: Collection[str] | None = None) -> DataFrame:
-        stored = self.rows.read(months)
+    def _stored(self) -> DataFrame:
+        stored = self.rows.read()
         if self.opening is None or self.rows.exists():
             return stored
         return stored.unionByName(self.opening, allowMissingColumns=True)
@@ -121,71 +120,54 @@ class FeedStore:
         entered, archives = self.ledger.read(), files.where(is_archive())
         unentered = archives.join(entered.select("file_name"), "file_name", "left_anti")
         with scratch_folder(self.rows.spark, f"refresh-{self.feed.name}") as scratch:
-            printouts = Printouts.parse(unentered, list(self.feed.printed), [self.feed], scratch)
-            unskipped = with_outcomes(printouts.files).where(F.col("outcome") != "skipped")
-            pending = number_rows(unskipped, ["run_no", "file_name"], "file_no", folder=scratch)
-            self._store_records(printouts, pending, first_run)
-
-            broken = pending.dropna(subset=["problem"]).select("run_no", "file_name", "problem")
-            write_csv(broken, f"{self.ledger.path}/rejected/through_run={last_run}", replace=True)
-            final = pending.where(F.col("outcome") == "final").select(*LEDGER)
-            self.ledger.replace(entered.union(final), last_run=last_run)
-
-    def _store_records(self, printouts: Printouts, pending: DataFrame, first_run: int) -> None:
-        """Commit the pending files' records, numbered in the order of run, file name and line."""
-        first_active, last_active, file_count, broken_count, longest_file = pending.agg(
-            F.min("run_no"),
-            F.max("run_no"),
-            F.count("*"),
-            F.count("problem"),
-            F.zeroifnull(F.max("last_record")),
-        ).first()
-        log.info("%s: %d files pending, %d broken", self.feed.name, file_count, broken_count)
-        if not file_count:
-            self._idle_run()
-            return
+            pending = PendingFiles.parse(unentered, self.feed, scratch)
+            counts = pending.file_count, pending.broken_count
+            log.info("%s: %d files pending, %d broken", self.feed.name, *counts)
+            if pending.file_count:
+                self._store_records(pending, first_run, scratch)
+            elif self.feed.key:
+                self.compact()
+            else:
+                self._open()
+
+            rejected = f"{self.ledger.path}/rejected/through_run={last_run}"
+            write_csv(pending.broken, rejected, replace=True)
+            self.ledger.consolidate()
+            self.ledger.append(pending.final, last_run=last_run)
+
+    def _store_records(self, pending: PendingFiles, first_run: int, scratch: str) -> None:
+        """Replace the provisional rows, and append the others that the store does not have yet.
+
+        Only a store's first load rewrites it, as opening rows may have repeats and uncut codes.
+        """
+        last_seq = self._last_seq(before_run=pending.last_run)
+        provisional = merge.is_provisional(self.feed, self.keep_planned)
 
-        last_seq = self._last_seq(before_run=last_active)
-        chosen = pending.where(F.col("outcome").isin(*LOADED)).select("delivery_id", "file_no")
-        load_seq = last_seq + (F.col("file_no") - 1) * longest_file + F.col("line_no")
-        stamps = {"load_seq": load_seq, "source_file": F.col("file_name")}
-        loaded = printouts.records_of(chosen).withColumns(stamps)
+        def merged_with(stored: DataFrame) -> DataFrame:
+            loaded = pending.records(numbered_after=last_seq)
+            return merge.merge_runs(stored, loaded, self.feed, provisional, pending.last_run)
 
-        provisional = merge.is_provisional(self.feed, self.keep_planned)
-        months = self._months_to_rewrite(loaded, provisional)
-        stored = self._stored(months)
-        if self.feed.key and first_run < first_active:
+        if self.rows.latest().note.get("keep_planned") == self.keep_planned:
+            self.rows.consolidate()
+            arrivals = materialize(merged_with(self.rows.read(months=[])), scratch)
+            stored = self.rows.read(self.rows.months_of(arrivals))
+            rows, replaced = merge.not_yet_stored(arrivals, stored, self.feed), [PROVISIONAL]
+        elif self.feed.key and first_run < pending.first_run:
             # The idle runs before the first load compacted the store while it had provisional rows.
-            stored = merge.without_repeats(stored, self.feed)
-        merged = merge.merge_runs(stored, loaded, self.feed, provisional, last_active)
+            rows, replaced = merged_with(merge.without_repeats(self._stored(), self.feed)), None
+        else:
+            rows, replaced = merged_with(self._stored()), None
+
         self.rows.replace(
-            merged,
-            months,
+            rows.withColumn(PROVISIONAL, provisional),
+            replaced,
             compact=True,
             keep_planned=self.keep_planned,
-            run_no=last_active,
+            run_no=pending.last_run,
             seq_before=last_seq,
-            seq_after=last_seq + file_count * longest_file,
+            seq_after=last_seq + pending.numbers_needed,
         )
 
-    def _idle_run(self) -> None:
-        if self.feed.key:
-            self.compact()
-        else:
-            self._open()
-
-    def _months_to_rewrite(self, loaded: DataFrame, provisional: Column) -> set[str] | None:
-        """The months with new or provisional rows; None for all, unless a like merge went before.
-
-        Repeats share their event date, so other months cannot change. Provisional rows can only be
-        in the months of the latest merge, as it retracted all earlier ones.
-        """
-        commit = self.rows.latest()
-        if commit.note.get("keep_planned") != self.keep_planned:
-            return None
-        retracted, day = self.rows.read(commit.changed).where(provisional), self.feed.event_date
-        return self.rows.months_of(loaded.select(day).union(retracted.select(day)))
-
     def _last_seq(self, before_run: int) -> int:
         """The highest ``load_seq`` given out before a run, so a repeat numbers its rows alike."""
         note = self.rows.latest().note

@@ -1,8 +1,7 @@
 """Parquet tables that a job can update while it reads them, and that a stop cannot damage.
 
-Plain Parquet cannot overwrite its own input, and a half-done overwrite loses rows. So changed
-months are written to a new folder, and a small commit file then says which folder holds each
-month::
+Plain Parquet cannot overwrite its own input, and a half-done write loses or doubles rows. So every
+write goes to a new folder, and a small commit file then says which folders hold each month::
 
     <store>/commits/0000000002.json
     <store>/data/0000000001-<id>/store_month=2021-11/part-...parquet
@@ -16,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -30,6 +29,12 @@ from wardbook.sources.schemas import Schema, ddl
 PARTITION = "store_month"
 UNDATED = "undated"
 
+# Rows written with a true column of this name go to a partition of this name instead of their
+# month, so that retracting them rewrites nothing else.
+PROVISIONAL = "provisional"
+
+MAX_FOLDERS_PER_MONTH = 32
+
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     nulls = (f"cast(null as {data_type}) as `{name}`" for name, data_type in schema.items())
@@ -41,8 +46,8 @@ class Commit:
     """One state of a store. Version 0 is the store that does not exist yet."""
 
     version: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
-    changed: list[str] = field(default_factory=list)
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    written: list[str] = field(default_factory=list)
     note: dict[str, Any] = field(default_factory=dict)
 
 
@@ -69,60 +74,72 @@ class Store:
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The rows of the given months, or of all. Later commits do not disturb the result."""
-        paths = [
-            f"{self.path}/data/{folder}/{PARTITION}={month}"
-            for month, folder in self.latest().folders.items()
-            if months is None or month in months
-        ]
+        folders = self.latest().folders
+        if months is not None:
+            folders = {month: folders.get(month, []) for month in months}
+        return self.read_folders(folders)
+
+    def read_folders(self, folders: Mapping[str, list[str]]) -> DataFrame:
+        paths = [self._data(name, month) for month, names in folders.items() for name in names]
         if not paths:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
 
     def months_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into: one value per calendar month at most."""
-        return {month for (month,) in rows.select(self._month()).distinct().collect()}
+        return {month for (month,) in rows.select(self._month(rows)).distinct().collect()}
 
-    def replace(
-        self, rows: DataFrame, months: Collection[str] | None = None, **note: Any
-    ) -> Commit:
-        """Make ``rows`` the whole content of the given months, or of the store, in one step."""
+    def replace(self, rows: DataFrame, months: Collection[str] | None = None, **note: Any) -> None:
+        """Drop the given months, or everything, and add ``rows``, in one step."""
         before = self.latest()
         version = before.version + 1
         folder = f"{version:010d}-{uuid.uuid4().hex[:12]}"
-        target = Location(self.spark, f"{self.path}/data/{folder}")
         # Rebalancing gives each month few files, and splits a large month over many tasks.
-        by_month = rows.select(*self.schema, self._month()).hint("rebalance", PARTITION)
-        by_month.write.parquet(target.path, partitionBy=PARTITION, compression=self.compression)
-
-        written = set(self._months_in(target))
-        replaced = written | before.folders.keys() if months is None else set(months)
-        if written - replaced:
-            raise ValueError(f"rows lie outside the replaced months: {sorted(written - replaced)}")
-        kept = {month: old for month, old in before.folders.items() if month not in replaced}
-        folders = dict(sorted({**kept, **dict.fromkeys(written, folder)}.items()))
-        commit = Commit(version, folders, sorted(replaced), note)
+        by_month = rows.select(*self.schema, self._month(rows)).hint("rebalance", PARTITION)
+        writer = by_month.write.partitionBy(PARTITION).option("compression", self.compression)
+        writer.parquet(f"{self.path}/data/{folder}")
+
+        written = self._months_in(folder)
+        kept = set() if months is None else before.folders.keys() - months
+        folders = {month: before.folders[month] for month in sorted(kept)}
+        folders |= {month: [*folders.get(month, []), folder] for month in written}
+        commit = Commit(version, folders, written, note)
         self._record(version).create_text(json.dumps(asdict(commit), indent=1))
-        return commit
+
+    def append(self, rows: DataFrame, **note: Any) -> None:
+        self.replace(rows, months=[], **note)
+
+    def consolidate(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the months that appends have scattered over too many folders."""
+        commit = self.latest()
+        crowded = [
+            month for month, names in commit.folders.items() if len(names) >= MAX_FOLDERS_PER_MONTH
+        ]
+        if crowded:
+            self.replace(combine(self.read(crowded)), crowded, **commit.note)
 
     def superseded(self) -> list[str]:
         """Month folders that the store no longer uses, those of stopped runs included."""
-        data, commit = Location(self.spark, f"{self.path}/data"), self.latest()
+        commit = self.latest()
         return [
-            f"{data.path}/{folder}/{PARTITION}={month}"
-            for folder in data.names()
+            self._data(folder, month)
+            for folder in Location(self.spark, f"{self.path}/data").names()
             if int(folder.partition("-")[0]) <= commit.version
-            for month in self._months_in(data / folder)
-            if commit.folders.get(month) != folder
+            for month in self._months_in(folder)
+            if folder not in commit.folders.get(month, [])
         ]
 
     def _record(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/commits/{version:010d}.json")
 
-    def _month(self) -> Column:
+    def _data(self, folder: str, month: str) -> str:
+        return f"{self.path}/data/{folder}/{PARTITION}={month}"
+
+    def _month(self, rows: DataFrame) -> Column:
+        apart = [F.when(F.col(PROVISIONAL), PROVISIONAL)] if PROVISIONAL in rows.columns else []
         dated = [month_label(self.date_column)] if self.date_column else []
-        return F.coalesce(*dated, F.lit(UNDATED)).alias(PARTITION)
+        return F.coalesce(*apart, *dated, F.lit(UNDATED)).alias(PARTITION)
 
-    @staticmethod
-    def _months_in(folder: Location) -> list[str]:
-        prefix = f"{PARTITION}="
-        return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
+    def _months_in(self, folder: str) -> list[str]:
+        names, prefix = Location(self.spark, f"{self.path}/data/{folder}").names(), f"{PARTITION}="
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]

@@ -16,7 +16,7 @@ from wardbook.sources.code_maps import CodeMaps
 from wardbook.sources.csv_files import read_foreign_csv
 from wardbook.sources.filesystem import Location
 from wardbook.sources.schemas import EVENT_DATES, FEEDS, TABLES, Feed, Schema, conform, ddl
-from wardbook.sources.store import Store
+from wardbook.sources.store import PROVISIONAL, Store
 
 
 def _is_local_file_of(parquet: Location, schema: Schema) -> bool:
@@ -56,7 +56,7 @@ class Tables:
 
     def with_planned_visits(self) -> Tables:
         """These tables, with clinic visits taken from the planned-visit store if there is one."""
-        planned = self._kept_store(FEEDS["soc_plan"])
+        planned = "soc_visits" not in self._given and self._kept_store(FEEDS["soc_plan"])
         return self.replacing(soc_visits=planned) if planned else self
 
     def read(self, name: str, period: Period | None = None) -> DataFrame:
@@ -65,7 +65,7 @@ class Tables:
             self._sources[name] = self._find(name)
         source = self._sources[name]
         if isinstance(source, Store):
-            months = set(filter(period.touches, source.latest().folders)) if period else None
+            months = period and {PROVISIONAL, *filter(period.touches, source.latest().folders)}
             source = source.read(months)
         rows = conform(source, TABLES[name], name)
         return rows.where(period.covers(EVENT_DATES[name])) if period else rows
@@ -79,6 +79,8 @@ class Tables:
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The files of ``<folder>/<name>.parquet``, present and future, as a stream."""
+        if not Location(self.spark, f"{self.folder}/{name}.parquet").exists():
+            raise FileNotFoundError(f"there is no table {name} in {self.folder}")
         reader = self.spark.readStream.schema(ddl(TABLES[name]))
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

@@ -7,18 +7,26 @@ from pyspark.sql import functions as F
 
 from wardbook.functions import ambulatory_rules as rules
 from wardbook.functions.clock import month_start
-from wardbook.operators.crosstab import to_cells
+from wardbook.operators.crosstab import sum_by, to_cells
 from wardbook.operators.ranking import keep_first
 from wardbook.sources.code_maps import CodeMaps
 from wardbook.sources.schemas import FEEDS
-from wardbook.streaming.live_table import LiveTable, fold_into, restate
+from wardbook.streaming.live_table import LiveTable, fold_into, journal
 
-VISITS = "case_no visit_date:date visit_no visit_time load_seq:bigint clinical_dept visit_tag class"
+VISIT_KEY = FEEDS["soc"].key
+VISITS = """
+    case_no visit_date:date visit_no visit_time load_seq:bigint clinical_dept visit_tag pat_class
+"""
+LINE = ["month", "clinical_dept", "visit_tag", "pat_class"]
 ATTENDANCE = "month clinical_dept visit_tag pat_class visits:bigint"
 
 
 def _first_loaded(rows: DataFrame) -> DataFrame:
-    return keep_first(rows, FEEDS["soc"].key, "load_seq")
+    return keep_first(rows, VISIT_KEY, "load_seq")
+
+
+def _net_visits(lines: DataFrame) -> DataFrame:
+    return sum_by(lines, LINE, ["visits"]).where(F.col("visits") != 0)
 
 
 class ClinicAttendance(LiveTable):
@@ -34,17 +42,15 @@ class ClinicAttendance(LiveTable):
         self.attendance = self._store("attendance", ATTENDANCE)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        tag = F.when(rules.is_attended_visit(), rules.visit_tag())
-        arrivals = batch.where(F.isnotnull("visit_date")).withColumn("visit_tag", tag)
-        months = fold_into(self.visits, arrivals, batch_id, _first_loaded)
         labels = {
-            "month": month_start("visit_date"),
+            "visit_tag": F.when(rules.is_attended_visit(), rules.visit_tag()),
             "pat_class": rules.visit_class(self.maps.label("class_abc", "class")),
-            "visits": F.lit(1),
         }
-        counted = self.visits.read(months).where(F.isnotnull("visit_tag")).withColumns(labels)
-        lines = to_cells(counted, ["month", "clinical_dept", "visit_tag", "pat_class"], ["visits"])
-        restate(self.attendance, lines, F.col("month"), months)
+        arrivals = batch.where(F.isnotnull("visit_date")).withColumns(labels)
+        changes = journal(self.visits, arrivals, batch_id, VISIT_KEY, _first_loaded)
+        signed = {"month": month_start("visit_date"), "visits": F.col("sign")}
+        counted = changes.where(F.isnotnull("visit_tag")).withColumns(signed)
+        fold_into(self.attendance, to_cells(counted, LINE, ["visits"]), batch_id, _net_visits)
 
     def read(self) -> DataFrame:
         return self.attendance.read()

@@ -2,8 +2,9 @@
 
 Hospital rows arrive months late and may overturn earlier ones, so no watermark is safe and state
 never expires. It is therefore kept in stores partitioned by event month rather than in executor
-memory. A micro-batch reads and rewrites only the months it touches, and since state is merged by
-rules that ignore arrival order, batch boundaries do not show in the result.
+memory, and a micro-batch reads only the months it touches. State is merged by rules that ignore
+arrival order, so batch boundaries do not show in the result. Each commit notes its batch id, which
+is how a batch that Spark repeats after a stop is recognised.
 """
 
 from __future__ import annotations
@@ -11,12 +12,15 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.sources.schemas import columns
 from wardbook.sources.store import Store
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class LiveTable(ABC):
     """A result, its state and its stream's checkpoint, all kept below one folder."""
@@ -48,21 +52,36 @@ class LiveTable(ABC):
         return Store(self.spark, f"{self.folder}/{name}", columns(declaration), date_column)
 
 
-def fold_into(
-    state: Store, arrivals: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
-) -> list[str]:
-    """Merge a batch into ``state`` exactly once, and return the months that it touched.
-
-    The batch id is committed together with the rows, which is how a repeated batch is recognised.
-    """
-    commit = state.latest()
-    if commit.note.get("batch_id") != batch_id:
-        months = state.months_of(arrivals) if commit.folders else None
+def fold_into(state: Store, arrivals: DataFrame, batch_id: int, combine: Combine) -> list[str]:
+    """Merge a batch into a store of modest size by rewriting its months, and return them."""
+    if state.latest().note.get("batch_id") != batch_id:
+        months = state.months_of(arrivals) if state.date_column and state.exists() else None
         merged = combine(state.read(months).unionByName(arrivals.select(*state.schema)))
-        commit = state.replace(merged, months, batch_id=batch_id)
-    return commit.changed
+        state.replace(merged, months, batch_id=batch_id)
+    return state.latest().written
 
 
-def restate(summary: Store, lines: DataFrame, month: Column, months: Sequence[str]) -> None:
-    """Put ``lines`` in place of some months of a summary that is too small to be partitioned."""
-    summary.replace(summary.read().where(~month.isin(*months)).unionByName(lines))
+def journal(
+    state: Store, arrivals: DataFrame, batch_id: int, keys: Sequence[str], combine: Combine
+) -> DataFrame:
+    """Append a batch to a store too large to rewrite, and return what the batch has changed.
+
+    ``combine`` reduces rows to one per key. For each key in the batch, the result has its row as it
+    now stands with ``sign`` 1, and its row from before, if any, with ``sign`` -1. Only the batch is
+    written, and unless it is large only its own keys' rows are shuffled.
+    """
+    if state.latest().note.get("batch_id") != batch_id:
+        state.consolidate(combine)
+        state.append(combine(arrivals.select(*state.schema)), batch_id=batch_id)
+
+    commit = state.latest()
+    added = state.read_folders({month: commit.folders[month][-1:] for month in commit.written})
+    earlier = {month: commit.folders[month][:-1] for month in commit.written}
+    if not any(earlier.values()):
+        return added.withColumn("sign", F.lit(1))
+
+    key = F.struct(*keys).alias("key")
+    keyed = state.read_folders(earlier).select("*", key)
+    known = keyed.join(added.select(key), "key", "left_semi").drop("key")
+    after, before = combine(known.unionByName(added)), combine(known)
+    return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.clock import month_label
 from wardbook.sources.printouts import PRELIMINARY
-from wardbook.streaming.live_table import LiveTable, fold_into, restate
+from wardbook.streaming.live_table import LiveTable, fold_into, journal
 
 WARD_DAY = ["ward", "inflight_date"]
 NIGHTS = "ward inflight_date:date case_no census_rows:bigint preliminary:boolean"
@@ -23,6 +22,10 @@ def _per_night(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*WARD_DAY, "case_no").agg(*_tallies())
 
 
+def _per_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*WARD_DAY).agg(*_tallies(), F.sum("cases").alias("cases"))
+
+
 class WardCensus(LiveTable):
     """Remembers each case per ward and night, so that a copy counts once however late it comes."""
 
@@ -34,10 +37,9 @@ class WardCensus(LiveTable):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         counts = {"census_rows": F.lit(1), "preliminary": F.col("prelim_flag") == PRELIMINARY}
         arrivals = batch.dropna(subset=WARD_DAY).withColumns(counts)
-        months = fold_into(self.nights, arrivals, batch_id, _per_night)
-        by_day = self.nights.read(months).groupBy(*WARD_DAY)
-        lines = by_day.agg(*_tallies(), F.count("case_no").alias("cases"))
-        restate(self.census, lines, month_label("inflight_date"), months)
+        changes = journal(self.nights, arrivals, batch_id, [*WARD_DAY, "case_no"], _per_night)
+        signed = {"census_rows": F.col("sign") * F.col("census_rows"), "cases": F.col("sign")}
+        fold_into(self.census, changes.withColumns(signed), batch_id, _per_day)
 
     def read(self) -> DataFrame:
         return self.census.read()
