@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests import brute_force
-from tests.helpers import arrow_table, assert_matches_sql, bag, read_rows
+from tests import brute_force, made_up
+from tests.helpers import arrow_table, assert_matches_sql, bag, keyed, read_rows
 from tests.stops import stop_before_commit
 from wardbook import Tables
 from wardbook.plans.sql_statements import sql_statement
@@ -116,6 +116,19 @@ def test_shuffled_and_interrupted_extract_ingest(spark, odd_rows, tmp_path):
     )
 
 
+def test_each_version_replaces_the_rows_of_the_one_it_beats(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "live")
+    arrivals = [(2, "y", 2), (1, "Y", 2), (3, "Y", 3), (6, "N", 6), (7, "Y", 6), (5, "n", 5)]
+    for run_no, flag, in_force in arrivals:
+        # A made-up print-out with a record in the month of its run's number, and an undated one.
+        listing = f"Case No\tVisit Date\n28001\t1.{run_no}.2021\n28002\nEnd"
+        file = {"delivery_id": run_no, "feed": "ucc", "run_no": run_no, "file_name": "a.zip"}
+        file |= {"prelim_flag": flag, "content": made_up.zipped(listing)}
+        deliver(inbox, "extract_files", [file], run_no)
+        stored = queries.stream_extract_ingest(spark, str(inbox), output).collect()
+        assert [row.run_no for row in stored] == [in_force] * 2
+
+
 def test_a_late_row_reaches_across_the_longest_gap(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "live")
     discharge = {"dept_ou": "LSCHRO", "disch_date": date(2020, 10, 31)}
@@ -131,7 +144,7 @@ def test_a_late_row_reaches_across_the_longest_gap(spark, tmp_path):
 
     def gaps():
         matches = queries.stream_followup_matches(spark, str(inbox), output)
-        return {row.case_no: row.gap_days for row in matches.collect()}
+        return {case: row.gap_days for case, row in keyed(matches, "case_no").items()}
 
     deliver(inbox, "discharges", [discharges["a"]], 0)
     deliver(inbox, "soc_visits", [visits["b"]], 0)
@@ -141,3 +154,5 @@ def test_a_late_row_reaches_across_the_longest_gap(spark, tmp_path):
     deliver(inbox, "soc_visits", [visits["a"]], 1)
     assert gaps() == {"a": 119, "b": 119}
     assert FollowupMatches(spark, output).matches.latest().written == ["2020-10"]
+    deliver(inbox, "soc_visits", [visits["a"] | {"visit_date": date(2020, 11, 2)}], 2)
+    assert gaps() == {"a": 2, "b": 119}

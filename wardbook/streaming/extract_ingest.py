@@ -11,19 +11,26 @@ from wardbook.operators.ranking import keep_first
 from wardbook.plans.ingest.deliveries import FILE
 from wardbook.sources.csv_files import write_csv
 from wardbook.sources.printouts import Printouts, event_date, is_archive, is_preliminary
-from wardbook.streaming.live_table import LiveTable
+from wardbook.sources.store import PROVISIONAL
+from wardbook.streaming.live_table import LiveTable, append_to
 from wardbook.workspace import materialize, scratch_folder
 
 RECORDS = "feed file_name line_no:int run_no:int prelim_flag case_no event_date:date"
 VERSIONS = "feed file_name run_no:int prelim_flag months:array<struct<event_date:date>>"
 
 
+def _in_force(versions: DataFrame, *tie_break: str) -> DataFrame:
+    preliminary, run = is_preliminary(), F.col("run_no").cast("bigint")
+    rank = [preliminary, F.when(preliminary, -run).otherwise(run)]
+    return keep_first(versions, FILE, *rank, *tie_break)
+
+
 class ExtractIngest(LiveTable):
     """Of a file name's sound versions the earliest final one is in force, else the latest.
 
-    ``versions`` notes the months in which each version's records lie, so replacing a file rewrites
-    only those. It is committed last: a batch that is repeated after a stop finds the same versions
-    taking force, and writes the same records again.
+    Preliminary records are stored apart and final ones are appended. A month is rewritten only if a
+    final version gives way to an earlier one, for which ``versions`` notes each version's months.
+    It is committed last, so a batch that is repeated finds the same versions taking force.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -37,29 +44,28 @@ class ExtractIngest(LiveTable):
             printouts = Printouts.parse(batch.where(is_archive()), values, folder=scratch)
             broken_list = f"{self.folder}/broken_files/batch={batch_id}"
             write_csv(printouts.broken_files, broken_list, replace=True)
+
             taking_force = materialize(self._taking_force(printouts.sound_files), scratch)
-            self._replace(taking_force, printouts.records_of(taking_force.select("delivery_id")))
+            records = printouts.records_of(taking_force.select("delivery_id"))
+            if self.records.latest().note.get("batch_id") != batch_id:
+                self._replace_records(taking_force.select(*FILE), records, batch_id)
+
+            month = F.struct(month_start("event_date").alias("event_date"))
+            spans = records.groupBy(*FILE).agg(F.collect_set(month).alias("months"))
+            append_to(self.versions, taking_force.join(spans, FILE, "left"), batch_id, _in_force)
 
     def read(self) -> DataFrame:
         return self.records.read()
 
     def _taking_force(self, arrivals: DataFrame) -> DataFrame:
-        """The arrivals that beat the stored version. Having no delivery id, that one wins a tie."""
-        preliminary, run = is_preliminary(), F.col("run_no").cast("bigint")
-        rank = [preliminary, F.when(preliminary, -run).otherwise(run), "delivery_id"]
-        winners = keep_first(stack(self.versions.read(), arrivals), FILE, *rank)
+        """The arrivals that beat the stored versions. Having no delivery id, those win a tie."""
+        rivals = self.versions.read().join(arrivals, FILE, "left_semi")
+        winners = _in_force(stack(rivals, arrivals), "delivery_id")
         return winners.dropna(subset=["delivery_id"]).drop("months")
 
-    def _replace(self, taking_force: DataFrame, records: DataFrame) -> None:
-        names, versions = taking_force.select(*FILE), self.versions.read()
-        months = None
-        if self.records.exists():
-            vacated = versions.join(names, FILE, "left_semi").select(F.inline("months"))
-            months = self.records.months_of(vacated.union(records.select("event_date")))
-        staying = self.records.read(months).join(names, FILE, "left_anti")
-        self.records.replace(stack(staying, records), months)
-
-        month = F.struct(month_start("event_date").alias("event_date"))
-        spans = records.groupBy(*FILE).agg(F.collect_set(month).alias("months"))
-        noted = taking_force.join(spans, FILE, "left")
-        self.versions.replace(stack(versions.join(names, FILE, "left_anti"), noted))
+    def _replace_records(self, names: DataFrame, records: DataFrame, batch_id: int) -> None:
+        displaced = self.versions.read().where(~is_preliminary()).join(names, FILE, "left_semi")
+        rewritten = {PROVISIONAL, *self.records.months_of(displaced.select(F.inline("months")))}
+        staying = self.records.read(rewritten).join(names, FILE, "left_anti")
+        rows = stack(staying, records).withColumn(PROVISIONAL, is_preliminary())
+        self.records.replace(rows, rewritten, batch_id=batch_id)

@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.operators.joins import join_summary
 from wardbook.period import month_text, shift_month
 from wardbook.plans.scorecard import followup
-from wardbook.streaming.live_table import LiveTable, fold_into
+from wardbook.streaming.live_table import LiveTable, append_to, fold_into
 
 EVENTS = "is_visit:boolean ext_pat_no day:date case_no"
 MATCHES = "case_no ext_pat_no disch_date:date followup_date:date gap_days:int"
@@ -32,8 +33,13 @@ def _shifted(months: Collection[str], steps: Iterable[int]) -> set[str]:
     return {month_text(shift_month(first, step)) for step in steps for first in firsts}
 
 
+def _earliest(matches: DataFrame) -> DataFrame:
+    firsts = (F.min(name).alias(name) for name in ("followup_date", "gap_days"))
+    return matches.groupBy(*followup.CASE).agg(*firsts)
+
+
 class FollowupMatches(LiveTable):
-    """Takes ``patient_events``, and matches again the discharges within reach of each batch."""
+    """Takes ``patient_events``, and matches a batch's patients again in the months around it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -41,18 +47,22 @@ class FollowupMatches(LiveTable):
         self.matches = self._store("matches", MATCHES, "disch_date")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        touched = fold_into(self.events, batch, batch_id, lambda events: events.distinct())
-        discharge_months = _shifted(touched, range(-REACH_MONTHS, 1))
-        visit_months = _shifted(discharge_months, range(REACH_MONTHS + 1))
+        added = append_to(self.events, batch, batch_id, lambda events: events.distinct())
+        patients = added.select("ext_pat_no").distinct()
 
-        discharges = self.events.read(discharge_months).where(~F.col("is_visit"))
-        visits = self.events.read(visit_months).where("is_visit")
+        def events_of_patients(months: set[str]) -> DataFrame:
+            return join_summary(self.events.read(months), patients, ["ext_pat_no"], "left_semi")
+
+        discharge_months = _shifted(self.events.latest().written, range(-REACH_MONTHS, 1))
+        visit_months = _shifted(discharge_months, range(REACH_MONTHS + 1))
+        discharges = events_of_patients(discharge_months).where(~F.col("is_visit"))
+        visits = events_of_patients(visit_months).where("is_visit")
         matched = followup.followed_up(
             discharges.withColumnRenamed("day", "disch_date"),
             visits.select("ext_pat_no", F.col("day").alias("visit_date")),
         )
         gap_days = F.datediff("followup_date", "disch_date")
-        self.matches.replace(matched.withColumn("gap_days", gap_days), discharge_months)
+        fold_into(self.matches, matched.withColumn("gap_days", gap_days), batch_id, _earliest)
 
     def read(self) -> DataFrame:
         return self.matches.read()

@@ -61,21 +61,26 @@ def fold_into(state: Store, arrivals: DataFrame, batch_id: int, combine: Combine
     return state.latest().written
 
 
+def append_to(state: Store, arrivals: DataFrame, batch_id: int, combine: Combine) -> DataFrame:
+    """Add a batch, combined within itself, to a store too large to rewrite; return those rows."""
+    if state.latest().note.get("batch_id") != batch_id:
+        state.consolidate(combine)
+        state.append(combine(arrivals.select(*state.schema)), batch_id=batch_id)
+    commit = state.latest()
+    return state.read_folders({month: commit.folders[month][-1:] for month in commit.written})
+
+
 def journal(
     state: Store, arrivals: DataFrame, batch_id: int, keys: Sequence[str], combine: Combine
 ) -> DataFrame:
-    """Append a batch to a store too large to rewrite, and return what the batch has changed.
+    """As ``append_to``, but return what the batch has changed.
 
     ``combine`` reduces rows to one per key. For each key in the batch, the result has its row as it
     now stands with ``sign`` 1, and its row from before, if any, with ``sign`` -1. Only the batch is
     written, and unless it is large only its own keys' rows are shuffled.
     """
-    if state.latest().note.get("batch_id") != batch_id:
-        state.consolidate(combine)
-        state.append(combine(arrivals.select(*state.schema)), batch_id=batch_id)
-
+    added = append_to(state, arrivals, batch_id, combine)
     commit = state.latest()
-    added = state.read_folders({month: commit.folders[month][-1:] for month in commit.written})
     earlier = {month: commit.folders[month][:-1] for month in commit.written}
     if not any(earlier.values()):
         return added.withColumn("sign", F.lit(1))
