@@ -3,7 +3,7 @@
 import itertools
 from unittest import mock
 
-from wardbook.sources.filesystem import Location
+from wardbook.filesystem import Location
 
 
 class Stopped(Exception):

@@ -13,9 +13,9 @@ from tests import made_up
 from tests.helpers import arrow_table, bag, frame, physical_plan, settings
 from tests.stops import Stopped, stop_before_commit
 from wardbook import Tables
+from wardbook.filesystem import Location
 from wardbook.sources.code_maps import MAX_INLINED_CODES, CodeMaps
 from wardbook.sources.csv_files import CsvLog, export_csv
-from wardbook.sources.filesystem import Location
 from wardbook.sources.reports import publish
 from wardbook.sources.schemas import TABLES, columns
 from wardbook.sources.store import Store

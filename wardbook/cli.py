@@ -12,12 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.catalog import QUERIES
+from wardbook.filesystem import Location
 from wardbook.operators.crosstab import MONTH, reading_order, to_wide
 from wardbook.period import Period
 from wardbook.plans.ingest.refresh import FeedStore, refresh_feeds
 from wardbook.session import build_session
 from wardbook.sources.csv_files import read_foreign_csv, write_csv
-from wardbook.sources.filesystem import Location
 from wardbook.sources.schemas import FEEDS, Feed, columns
 from wardbook.sources.store import Store
 from wardbook.sources.tables import Tables

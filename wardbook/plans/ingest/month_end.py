@@ -10,7 +10,9 @@ from wardbook.plans.ingest.refresh import replay_archive
 from wardbook.plans.inpatient.pack import publish_inpatient_pack
 from wardbook.sources.bed_mails import CURRENT
 from wardbook.sources.schemas import FEEDS
+from wardbook.sources.store import Store
 from wardbook.sources.tables import Tables
+from wardbook.workspace import concurrently
 
 INPATIENT_FEEDS = [FEEDS["admissions"], FEEDS["discharges"], FEEDS["inflight"]]
 
@@ -22,10 +24,15 @@ def close_month(tables: Tables, month: str, state_dir: str, output_dir: str) ->
     Every step commits whole and skips what it has done before. After a stop, run it again.
     """
     period = Period.of_months(None, month)
-    stores = replay_archive(tables, INPATIENT_FEEDS, state_dir)
-    history = open_history(tables.spark, state_dir, tables.opening("bed_status"))
-    load_bed_mails(history, tables.read("bed_messages"), CURRENT)
 
-    refreshed = {store.feed.table: store.rows for store in stores}
-    current = tables.replacing(**refreshed, bed_status=history.read())
-    return publish_inpatient_pack(current, period, output_dir)
+    def load_extracts() -> dict[str, Store]:
+        stores = replay_archive(tables, INPATIENT_FEEDS, state_dir)
+        return {store.feed.table: store.rows for store in stores}
+
+    def load_beds() -> dict[str, DataFrame]:
+        history = open_history(tables.spark, state_dir, tables.opening("bed_status"))
+        load_bed_mails(history, tables.read("bed_messages"), CURRENT)
+        return {"bed_status": history.read()}
+
+    feeds, beds = concurrently(tables.spark, lambda load: load(), [load_extracts, load_beds])
+    return publish_inpatient_pack(tables.replacing(**feeds, **beds), period, output_dir)

@@ -17,10 +17,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.filesystem import Location
 from wardbook.plans.ingest import merge
 from wardbook.plans.ingest.deliveries import PendingFiles
 from wardbook.sources.csv_files import write_csv
-from wardbook.sources.filesystem import Location
 from wardbook.sources.folders import list_files, restore_files
 from wardbook.sources.printouts import PRELIMINARY, is_archive, upper_flag
 from wardbook.sources.schemas import Feed

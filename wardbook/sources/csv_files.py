@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.sources.filesystem import Location
+from wardbook.filesystem import Location
 from wardbook.sources.schemas import Schema, ddl
 from wardbook.sources.store import empty_frame
 

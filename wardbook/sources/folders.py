@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardbook.filesystem import Location
 from wardbook.operators.crosstab import blank_row
 from wardbook.sources import file_tasks
 from wardbook.sources.file_tasks import TextFormat
-from wardbook.sources.filesystem import Location
 
 
 def _parallelism(spark: SparkSession) -> int:

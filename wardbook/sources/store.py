@@ -22,8 +22,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.filesystem import Location
 from wardbook.functions.clock import month_label
-from wardbook.sources.filesystem import Location
 from wardbook.sources.schemas import Schema, ddl
 
 PARTITION = "store_month"

@@ -10,11 +10,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wardbook.filesystem import Location
 from wardbook.period import Period
 from wardbook.sources import state
 from wardbook.sources.code_maps import CodeMaps
 from wardbook.sources.csv_files import read_foreign_csv
-from wardbook.sources.filesystem import Location
 from wardbook.sources.schemas import EVENT_DATES, FEEDS, TABLES, Feed, Schema, conform, ddl
 from wardbook.sources.store import PROVISIONAL, Store
 

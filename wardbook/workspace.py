@@ -18,7 +18,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.sources.filesystem import Location
+from wardbook.filesystem import Location
 
 MAX_CONCURRENT_JOBS = 8
 
