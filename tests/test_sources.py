@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.helpers import arrow_table, bag, frame, physical_plan, settings
@@ -15,9 +16,10 @@ from tests.stops import Stopped, stop_before_commit
 from wardbook import Tables
 from wardbook.filesystem import Location
 from wardbook.sources.code_maps import MAX_INLINED_CODES, CodeMaps
-from wardbook.sources.csv_files import CsvLog, export_csv
+from wardbook.sources.csv_files import CsvLog, export_csv, read_foreign_csv, write_csv
 from wardbook.sources.reports import publish
-from wardbook.sources.schemas import TABLES, columns
+from wardbook.sources.schemas import TABLES, VISIT_FEEDS, columns
+from wardbook.sources.state import feed_rows, store_path
 from wardbook.sources.store import Store
 from wardbook.workspace import new_folder, scratch_folder
 
@@ -31,6 +33,24 @@ def test_a_missing_column_is_an_error(spark, odd_dir):
         Tables(spark, inflight=census).read("inflight")
 
 
+def test_a_missing_table_is_an_error_for_batches_and_streams_alike(spark, tmp_path):
+    tables = Tables(spark, str(tmp_path))
+    for read in (tables.read, tables.stream):
+        with pytest.raises(FileNotFoundError, match="no table inflight"):
+            read("inflight")
+
+
+def test_reports_read_the_attended_store_and_followups_the_planned_one(spark, odd_dir, tmp_path):
+    visit = Tables(spark, odd_dir).read("soc_visits").limit(1)
+    for feed in VISIT_FEEDS:
+        marked = visit.withColumns(dict.fromkeys(["comments", "source_file"], F.lit(feed.name)))
+        feed_rows(spark, feed, store_path(str(tmp_path), feed)).replace(marked)
+
+    tables = Tables(spark, str(tmp_path))
+    assert tables.read("soc_visits").first().comments == "soc"
+    assert tables.with_planned_visits().read("soc_visits").first().comments == "soc_plan"
+
+
 def test_columns_are_found_by_name_and_given_their_declared_types(spark):
     given = frame(
         spark, "exclusion_reason extra booking_date case_no:int", [(None, "", "2021-01-09", 7)]
@@ -149,6 +169,12 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
     assert sorted(as_others_read_it) == sorted(value or "" for value, _, _ in rows)
 
 
+def test_a_list_shares_one_csv_cell(spark, tmp_path):
+    reasons, path = ["arrival", "custody"], str(tmp_path / "lists")
+    write_csv(spark.range(1).select(F.lit(reasons).alias("reasons")), path)
+    assert read_foreign_csv(spark, path, columns("reasons:array<string>")).collect() == [(reasons,)]
+
+
 def test_a_csv_log_counts_older_files_and_finished_appends_only(spark, tmp_path):
     log = CsvLog(spark, str(tmp_path / "log"), columns(DATED))
     assert (log.exists(), log.read().count()) == (False, 0)
