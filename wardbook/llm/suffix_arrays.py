@@ -10,13 +10,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from wardbook.llm import ragged
 
 # Kasai's walk through the text is cut into stretches of this length, which advance side by side.
-_STRETCH = 64
+_STRETCH = 30
 
 
 def eight_bytes(text: np.ndarray) -> np.ndarray:
     """For each position and the end, the next eight bytes as a little-endian integer."""
     padded = np.append(text, np.zeros(8, np.uint8))
-    return np.ndarray(len(text) + 1, "<u8", padded, strides=(1,))
+    return np.ndarray(len(text) + 1, "<u8", padded, strides=(1,)).copy()
 
 
 def _first_keys(text: np.ndarray, bits: int) -> tuple[np.ndarray, int]:
@@ -54,7 +54,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     """
     bits = len(text).bit_length()
     keys, depth = _first_keys(text, 63 - bits)
-    order, rank = np.empty(len(text), np.int32), np.zeros(len(text) + 1, np.int32)
+    order, rank = np.empty(len(text), np.int64), np.zeros(len(text) + 1, np.int32)
     slots = suffixes = np.arange(len(text))
     while len(slots):
         keys, suffixes = _sort_by(keys, suffixes, bits)
@@ -76,21 +76,29 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     at most one from a position to the next, so each comparison resumes where the last one stopped.
     """
     words = eight_bytes(text)
-    previous, shared = np.empty_like(order), np.empty_like(order)
-    previous[order] = np.append(len(text), order)[:-1]
-    length = np.zeros(len(text) // _STRETCH + 1, np.int64)
-    for step in range(_STRETCH):
-        own, other = np.arange(step, len(text), _STRETCH), previous[step::_STRETCH].astype(np.int64)
+
+    def equal_bytes(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        difference = words.take(one, mode="clip") ^ words.take(other, mode="clip")
+        return np.bitwise_count(~difference & difference - np.uint64(1)) >> 3
+
+    starts = np.arange(0, len(text), _STRETCH)
+    previous = np.full(len(starts) * _STRETCH, len(text), np.int32)
+    previous[order[1:]] = order[:-1]
+    shared = np.empty((_STRETCH, len(starts)), np.min_scalar_type(limit))
+    length = np.zeros(len(starts), np.int64)
+    for step, other in enumerate(previous.reshape(-1, _STRETCH).T.astype(np.int64, order="C")):
+        own = np.minimum(starts + step, len(text))
         most = np.minimum(limit, len(text) - np.maximum(own, other))
-        length = np.clip(length[: len(own)] - 1, 0, most)
-        walks = np.arange(len(own))
+        length = np.maximum(length - 1, 0)
+        length += (found := equal_bytes(own + length, other + length))
+        walks = np.flatnonzero((found == 8) & (length < most))
         while len(walks):
-            known = length[walks]
-            difference = words[own[walks] + known] ^ words[other[walks] + known]
-            length[walks] = known + (np.bitwise_count(~difference & difference - np.uint64(1)) >> 3)
-            walks = walks[np.flatnonzero((difference == 0) & (known + 8 < most[walks]))]
-        shared[step::_STRETCH] = length = np.minimum(length, most)
-    return shared.take(order)
+            known = length.take(walks)
+            known += (found := equal_bytes(own.take(walks) + known, other.take(walks) + known))
+            length[walks] = known
+            walks = walks.compress((found == 8) & (known < most.take(walks)))
+        shared[step] = length = np.minimum(length, most)
+    return shared.T.ravel().take(order)
 
 
 def repeated_windows(
