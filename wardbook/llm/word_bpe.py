@@ -31,7 +31,7 @@ from wardbook.llm.tokenizer import (
 )
 from wardbook.workspace import scratch_folder
 
-WORDS_PER_BLOCK = 1 << 23
+BLOCK_BYTES = 32 << 20
 WORDS_PER_PORTION = 1 << 18
 
 # Where Spark splits: only at places where the tokenizer ends a word whatever the context.
@@ -40,51 +40,71 @@ _WORD_BOUNDARIES = {
     Splitting.KEEPS_SPACES: r"(?= [\p{L}!-~])|(?=[,.\n])(?<=[a-zA-Z])",
 }
 
-_BLOCKS = "block long, words array<binary>, doc_ids array<long>, n_words array<long>, slots binary"
+# Stands between the words of a text on their way to Python. UTF-8 has no such byte.
+_BETWEEN_WORDS = b"\xff"
 
+# Ids go through the piece join this many to a row, as a row costs far more than a look-up.
+IDS_ABREAST = 16
 
-def _pack_slots(slots: np.ndarray) -> bytes:
-    """Compress the four bytes of the slots apart, as the higher ones are mostly zero."""
-    planes = np.ascontiguousarray(slots.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return pa.compress(planes.ravel(), "zstd", asbytes=True)
+_BLOCKS = "block long, words array<binary>, doc_ids array<long>, n_words binary, slots binary"
+_ENCODED_BLOCKS = "block long, n_ids binary, ids binary"
 
 
-def _unpack_slots(packed: bytes, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 4 * count, "zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, count).T).ravel().view("<u4")
+def _compress(numbers: np.ndarray) -> bytes:
+    """Their count, then their four bytes compressed apart, as the higher ones are mostly zero."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.ravel(), "zstd", asbytes=True)
+
+
+def _decompress(cell: pa.Scalar) -> np.ndarray:
+    packed = cell.as_py()
+    count = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 4 * count, "zstd"), np.uint8)
+    return np.stack(planes.reshape(4, count), axis=1).ravel().view("<u4")
+
+
+def _block_row(block: int, doc_ids: pa.Array, word_lists: pa.Array) -> pa.RecordBatch:
+    words = word_lists.flatten().dictionary_encode()
+    codes = words.indices.to_numpy()
+    by_frequency = np.argsort(-np.bincount(codes), kind="stable")
+    slot_of = np.argsort(by_frequency).astype(np.uint32)
+    return pa.record_batch(
+        {
+            "block": [block],
+            "words": ragged.lists(words.dictionary.take(by_frequency), [0, len(slot_of)]),
+            "doc_ids": ragged.lists(doc_ids, [0, len(doc_ids)]),
+            "n_words": [_compress(word_lists.value_lengths().to_numpy())],
+            "slots": [_compress(slot_of[codes])],
+        }
+    )
 
 
 def _to_blocks(batches: Batches) -> Batches:
     numbers = itertools.count(TaskContext.get().partitionId() << 32)
-    for batch in batches:
-        offsets = ragged.offsets_of(batch["words"].value_lengths().to_numpy())
-        for rows in ragged.portions(offsets, WORDS_PER_BLOCK):
-            words = batch["words"][rows].flatten().dictionary_encode()
-            codes = words.indices.to_numpy()
-            by_frequency = np.argsort(-np.bincount(codes), kind="stable")
-            slot_of = np.argsort(by_frequency).astype(np.uint32)
-            listed = {
-                "words": words.dictionary.take(by_frequency).cast(pa.binary()),
-                "doc_ids": batch["doc_id"][rows],
-                "n_words": np.diff(offsets)[rows],
-            }
-            row = {name: ragged.lists(values, [0, len(values)]) for name, values in listed.items()}
-            slots = _pack_slots(slot_of[codes])
-            yield pa.record_batch({"block": [next(numbers)], **row, "slots": [slots]})
-
-
-def _from_blocks(batches: Batches, id_type: np.dtype) -> Batches:
+    for batch in ragged.smaller_batches(batches, "words", BLOCK_BYTES):
+        word_lists = pc.split_pattern(batch["words"], _BETWEEN_WORDS)
+        yield _block_row(next(numbers), batch["doc_id"], word_lists)
+
+
+def _gather_ids(slots: pa.Table, id_type: np.dtype) -> pa.Table:
+    """The ids of a block's words, in the order of their slots."""
+    ids, offsets = ragged.unpack(slots.sort_by("slot")["ids"], id_type)
+    packed = {"n_ids": [_compress(np.diff(offsets))], "ids": [_compress(ids)]}
+    return pa.table({"block": slots["block"][:1], **packed})
+
+
+def _from_blocks(batches: Batches) -> Batches:
     """Put each slot's ids at its positions, and give the block's documents back."""
-    for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        ids_of_slot = block["encoded"].flatten().sort(by="slot").field("ids")
-        doc_ids = block["doc_ids"].flatten()
-        offsets = ragged.offsets_of(block["n_words"].flatten().to_numpy())
-        slots = _unpack_slots(block["slots"][0].as_py(), int(offsets[-1]))
+    for block in (row for batch in batches for row in batch.to_struct_array()):
+        ids, n_ids, slots, n_words = (
+            _decompress(block[name]) for name in ("ids", "n_ids", "slots", "n_words")
+        )
+        ids_of_slot, offsets = ragged.pack(ids, ragged.offsets_of(n_ids)), ragged.offsets_of(n_words)
         for rows in ragged.portions(offsets, WORDS_PER_PORTION):
             bounds = offsets[rows.start : rows.stop + 1]
-            ids, starts = ragged.unpack(ids_of_slot.take(slots[bounds[0] : bounds[-1]]), id_type)
-            by_document = ragged.lists(ids.astype(np.int32), starts[bounds - bounds[0]])
-            yield pa.record_batch({"doc_id": doc_ids[rows], "ids": by_document})
+            placed, starts = ragged.unpack(ids_of_slot.take(slots[bounds[0] : bounds[-1]]), "<i4")
+            by_document = ragged.lists(placed, starts[bounds - bounds[0]])
+            yield pa.record_batch({"doc_id": block["doc_ids"].values[rows], "ids": by_document})
 
 
 def _word_table(words: DataFrame, definition: str, id_type: np.dtype) -> DataFrame:
@@ -113,21 +133,20 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         raise ValueError("this tokenizer's words cannot be encoded one by one")
     id_type = np.min_scalar_type(max(load_tokenizer(definition).get_vocab().values()))
 
-    text = jobs.text_bytes().cast("string")
-    words = F.split(text, _WORD_BOUNDARIES[splitting]).alias("words")
-    split = docs.select(F.col("doc_id").cast("long"), words)
+    words = F.split(jobs.text_bytes().cast("string"), _WORD_BOUNDARIES[splitting])
+    listed = F.call_function("array_join", words, F.lit(_BETWEEN_WORDS).cast("string"))
+    split = docs.select(F.col("doc_id").cast("long"), listed.cast("binary").alias("words"))
     blocks = jobs.stage(jobs.map_batches(split, _to_blocks, _BLOCKS))
 
     with scratch_folder(docs.sparkSession, "words") as scratch:
         uses = blocks.select("block", F.posexplode("words").alias("slot", "word"))
         table = jobs.stage(_word_table(uses, definition, id_type), scratch)
         joined = jobs.stage(uses.join(table, "word").drop("word"), scratch)
-        encoded = F.collect_list(F.struct("slot", "ids")).alias("encoded")
-        by_block = jobs.stage(joined.groupBy("block").agg(encoded))
+        gather = partial(_gather_ids, id_type=id_type)
+        by_block = jobs.stage(jobs.map_groups(joined, ["block"], gather, _ENCODED_BLOCKS))
 
-    filled = blocks.drop("words").join(by_block, "block", "left")
-    place = partial(_from_blocks, id_type=id_type)
-    return jobs.map_batches(filled, place, "doc_id long, ids array<int>")
+    filled = blocks.drop("words").join(by_block, "block")
+    return jobs.map_batches(filled, _from_blocks, "doc_id long, ids array<int>")
 
 
 def _piece_table(spark: SparkSession, definition: str) -> tuple[DataFrame, bytes]:
@@ -141,7 +160,8 @@ def _piece_table(spark: SparkSession, definition: str) -> tuple[DataFrame, bytes
         for piece, token_id in tokenizer.get_vocab().items()
     }
     table = pa.table({"id": pa.array(pieces.keys(), pa.int32()), "piece": list(pieces.values())})
-    return spark.createDataFrame(table), b"" if decoder else b" "
+    pieces = jobs.stage(spark.createDataFrame(table).coalesce(1))
+    return pieces.withColumn("piece", F.col("piece").cast("string")), b"" if decoder else b" "
 
 
 def _join_pieces(batches: Batches, between: bytes) -> Batches:
@@ -179,9 +199,19 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     rows = encoded.select(F.struct("*").alias("row"), "ids")
     rows = rows.select(F.struct(*carried or [F.lit(0)]).alias("head"), "ids")
 
-    tokens = rows.select("head", F.posexplode_outer("ids").alias("position", "id"))
-    on_first = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("head")).alias("head")
-    spelled = tokens.join(F.broadcast(pieces), "id", "left").select(on_first, "piece")
+    last = F.greatest(F.size("ids") - 1, F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(IDS_ABREAST)))
+    lanes, start = range(IDS_ABREAST), F.col("start")
+    abreast = rows.select("head", "ids", starts.alias("start")).select(
+        F.when(start == 0, F.col("head")).alias("head"),
+        *(F.get("ids", start + lane).alias(f"id{lane}") for lane in lanes),
+    )
+    for lane in lanes:
+        own_pieces = F.broadcast(pieces.toDF(f"id{lane}", f"piece{lane}"))
+        abreast = abreast.join(own_pieces, f"id{lane}", "left")
+    found = [f"piece{lane}" for lane in lanes]
+    piece = F.nullif(F.concat_ws(between.decode(), *found), F.lit("")).cast("binary")
+    spelled = abreast.select("head", piece.alias("piece"))
 
     schema = spelled.withColumnRenamed("piece", "decoded").schema
     joined = jobs.map_batches(spelled, partial(_join_pieces, between=between), schema)
