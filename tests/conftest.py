@@ -28,12 +28,23 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd_rows():
-    return made_up.tables(seed=7)
+    """Every map and list is padded to over a hundred codes, as in a large hospital group."""
+    tables = made_up.tables(seed=7)
+    entries = tables["code_maps"]
+    for map_name in sorted({entry["map_name"] for entry in entries}):
+        last = max(entry["entry_no"] for entry in entries)
+        entries += [
+            {"entry_no": last + n, "map_name": map_name, "code": f"spare {n}", "label": "Spare"}
+            for n in range(1, 121)
+        ]
+    return tables
 
 
 @pytest.fixture(scope="session")

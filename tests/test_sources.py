@@ -15,7 +15,7 @@ from tests.helpers import arrow_table, bag, frame, physical_plan, settings
 from tests.stops import Stopped, stop_before_commit
 from wardbook import Tables
 from wardbook.filesystem import Location
-from wardbook.sources.code_maps import MAX_INLINED_CODES, CodeMaps
+from wardbook.sources.code_maps import CodeMaps
 from wardbook.sources.csv_files import CsvLog, export_csv, read_foreign_csv, write_csv
 from wardbook.sources.reports import publish
 from wardbook.sources.schemas import TABLES, VISIT_FEEDS, columns
@@ -72,8 +72,7 @@ def test_a_hand_kept_table_can_be_csv(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("max_fetched", [1000, 0], ids=["inlined", "joined"])
-def test_lookups_use_the_first_entry_of_a_code(spark, max_fetched):
+def test_lookups_use_the_first_entry_of_a_code(spark):
     entries = made_up.code_entries(
         ("m", "a", "first"),
         ("m", "a", "second"),
@@ -82,30 +81,17 @@ def test_lookups_use_the_first_entry_of_a_code(spark, max_fetched):
         ("form", "L1", ["x", "y"]),
         ("form", "L1", ["z"]),
     )
-    maps = CodeMaps(
-        spark.createDataFrame(arrow_table(TABLES["code_maps"], entries[::-1])), max_fetched
-    )
+    maps = CodeMaps(spark.createDataFrame(arrow_table(TABLES["code_maps"], entries[::-1])))
     codes = frame(spark, "code", [("a",), ("b",), ("A",), (None,)])
-    found = codes.select(
-        "code", maps.label("m", "code"), maps.lists("m", "code"), maps.lists("absent", "code")
-    )
+    found = maps.with_membership(maps.with_labels(codes, "code", label="m"), "code", "m", "absent")
     assert set(bag(found)) == {
         ("a", "first", True, False),
         ("b", None, True, False),
         ("A", None, False, False),
         (None, None, False, False),
     }
-    assert ("Join" in physical_plan(found)) == (max_fetched == 0)
-    lines = codes.select(maps.lines("form"), maps.lines("absent"))
-    assert lines.first() == ({"L1": ["x", "y"]}, {})
-
-
-def test_a_long_map_is_joined_rather_than_inlined(spark):
-    entries = made_up.code_entries(*(("m", str(n), f"#{n}") for n in range(MAX_INLINED_CODES + 1)))
-    maps = CodeMaps(spark.createDataFrame(arrow_table(TABLES["code_maps"], entries)))
-    found = frame(spark, "code", [("7",)]).select(maps.label("m", "code"))
-    assert found.first()[0] == "#7"
-    assert "Join" in physical_plan(found)
+    assert maps.lines("form").collect() == [("L1", ["x", "y"])]
+    assert maps.lines("absent").collect() == []
 
 
 def test_a_store_can_be_rewritten_from_itself_month_by_month(spark, tmp_path):

@@ -1,6 +1,6 @@
 """Reports that must show a line even where nothing happened.
 
-All of these work on summed cells, never on facts, and generate the missing lines in place.
+All of these work on summed cells, never on facts.
 """
 
 from __future__ import annotations
@@ -57,20 +57,26 @@ def fill_days(
 
 
 def on_form_lines(
-    cells: DataFrame, line: str, lines: Column, key: Column, headings: Sequence[str], measure: str
+    cells: DataFrame,
+    line: str,
+    lines: DataFrame,
+    key: Column,
+    headings: Sequence[str],
+    measure: str,
 ) -> DataFrame:
     """Fit cells to the fixed lines of a form, under each occurring heading and a total heading.
 
-    ``lines`` maps each line's name to the ``key`` it counts. A line without cells shows null.
-    Cells that fit no line are not counted, but their heading still appears.
+    ``lines`` has each line's name and the ``key`` it counts. A form shows every line under every
+    heading, hence the product. A line without cells shows null. Cells that fit no line are not
+    counted, but their heading still appears.
     """
     own_and_total = F.explode(F.array(F.struct(*headings), F.lit(None)))
     entries = cells.select(key.alias("_key"), measure, own_and_total.alias("_heading"))
     counted = F.when(F.col("_key") == F.col("_counts"), F.col(measure))
     return (
         stack(entries, blank_row(cells.sparkSession))
-        .withColumn("_lines", lines)
-        .select(F.explode("_lines").alias(line, "_counts"), "_heading.*", "_key", measure)
+        .select("_heading.*", "_key", measure)
+        .crossJoin(lines.toDF(line, "_counts"))
         .groupBy(line, *headings)
         .agg(F.sum(counted).alias(measure))
     )

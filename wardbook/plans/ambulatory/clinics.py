@@ -74,13 +74,9 @@ def f04_referral_sources(visits: DataFrame, maps: CodeMaps, new_only: bool = Fal
     if new_only:
         visits = visits.where(F.col("visit_tag") == "New")
     by_type = rules.source_by_referral_type()
-    mapped_detail = maps.label("f04_specific", "referral_hospital")
-    sourced = visits.withColumns(
-        {
-            "source": F.coalesce(by_type, maps.label("f04_source", "referral_hospital")),
-            "detail": F.when(F.isnotnull(by_type), "Not Applicable").otherwise(mapped_detail),
-        }
-    )
+    detail = F.when(F.isnotnull(by_type), "Not Applicable").otherwise(F.col("f04_specific"))
+    sourced = maps.with_labels(visits, "referral_hospital", "f04_source", "f04_specific")
+    sourced = sourced.withColumns({"source": F.coalesce(by_type, "f04_source"), "detail": detail})
     levels = ["source", "detail", "pat_class", "telehealth"]
     return _fill_form(complete_cells(sourced, [*levels, MONTH], VISITS), maps, "f04_line", levels)
 

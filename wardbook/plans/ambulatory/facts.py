@@ -1,6 +1,6 @@
 """The classified rows behind the procedure, clinic and urgent-care reports.
 
-As with inpatient facts, the plain forms need no code maps and nothing here shuffles.
+As with inpatient facts, the plain forms need no code maps.
 """
 
 from __future__ import annotations
@@ -29,13 +29,9 @@ def procedures(tables: Tables, period: Period | None = None) -> DataFrame:
 
 
 def classified_procedures(tables: Tables, period: Period | None = None) -> DataFrame:
-    maps = tables.code_maps
-    return procedures(tables, period).withColumns(
-        {
-            "pat_class": rules.procedure_class(maps.label("class_abc", "cls")),
-            "resident_type": maps.label("resident_type", "cls"),
-        }
-    )
+    operated = procedures(tables, period)
+    labelled = tables.code_maps.with_labels(operated, "cls", "class_abc", "resident_type")
+    return labelled.withColumn("pat_class", rules.procedure_class(F.col("class_abc")))
 
 
 def attended_visits(tables: Tables, period: Period | None = None) -> DataFrame:
@@ -53,12 +49,11 @@ def attended_visits(tables: Tables, period: Period | None = None) -> DataFrame:
 
 def classified_visits(tables: Tables, period: Period | None = None) -> DataFrame:
     maps = tables.code_maps
-    specialists = maps.lists("cardiologist", "attn_mcr"), maps.lists("psychiatrist", "attn_mcr")
-    return attended_visits(tables, period).withColumns(
+    visits = maps.with_labels(attended_visits(tables, period), "class", "class_abc", "resident_moh")
+    return maps.with_membership(visits, "attn_mcr", "cardiologist", "psychiatrist").withColumns(
         {
-            "clinic": rules.clinic(*specialists),
-            "pat_class": rules.visit_class(maps.label("class_abc", "class")),
-            "resident_moh": maps.label("resident_moh", "class"),
+            "clinic": rules.clinic(F.col("cardiologist"), F.col("psychiatrist")),
+            "pat_class": rules.visit_class(F.col("class_abc")),
             "referral_group": rules.visit_referral_group(),
         }
     )

@@ -1,8 +1,8 @@
 """The classified rows behind the inpatient reports.
 
 Each kind of fact has a plain form, which needs no code maps, and a classified form with every label
-that reports group by. Neither shuffles, and Catalyst drops the labels that a report does not use.
-Rows with unmapped codes stay, with a null label.
+that reports group by. Catalyst drops the lookups that a report does not use. Rows with unmapped
+codes stay, with a null label.
 """
 
 from __future__ import annotations
@@ -48,15 +48,14 @@ def ward_admissions(tables: Tables, period: Period | None = None) -> DataFrame:
 
 def classified_admissions(tables: Tables, period: Period | None = None) -> DataFrame:
     maps = tables.code_maps
-    return ward_admissions(tables, period).withColumns(
+    admitted = maps.with_labels(ward_admissions(tables, period), "adm_cls", "resident_type")
+    admitted = maps.with_labels(admitted, "adm_dept_ou", "dept_name", moh_dept="moh_dept_adm")
+    admitted = maps.with_labels(admitted, "disch_dept_ou", discharging_moh_dept="moh_dept_disch")
+    return admitted.withColumns(
         {
             "admit_type": rules.admit_type(),
             "admit_sub_type": rules.admit_sub_type(),
             "care_class": rules.care_class("wish_cls", "adm_acmd_cat", "adm_trt_cat"),
-            "resident_type": maps.label("resident_type", "adm_cls"),
-            "dept_name": maps.label("dept_name", "adm_dept_ou"),
-            "moh_dept": maps.label("moh_dept_adm", "adm_dept_ou"),
-            "discharging_moh_dept": maps.label("moh_dept_disch", "disch_dept_ou"),
         }
     )
 
@@ -80,7 +79,7 @@ def ward_discharges(tables: Tables, period: Period | None = None) -> DataFrame:
 
 
 def classified_discharges(tables: Tables, period: Period | None = None) -> DataFrame:
-    labelled = ward_discharges(tables, period).withColumns(_labels(tables.code_maps, "disch_class"))
+    labelled = _labelled(ward_discharges(tables, period), tables.code_maps, "disch_class")
     return labelled.withColumns(
         {
             "care_class": rules.discharge_care_class("class_abc"),
@@ -110,14 +109,14 @@ def patient_days(tables: Tables, period: Period | None = None) -> DataFrame:
 
 def classified_patient_days(tables: Tables, period: Period | None = None) -> DataFrame:
     maps = tables.code_maps
-    ministry_class = maps.label("class_moh", "class")
     stated_bed_class = F.nullif("accom_category", F.lit("OTHER"))
-    labelled = patient_days(tables, period).withColumns(_labels(maps, "class"))
+    labelled = _labelled(patient_days(tables, period), maps, "class")
+    labelled = maps.with_labels(labelled, "ward", "ward_cls")
     return labelled.withColumns(
         {
             "care_class": rules.care_class("class_abc", "accom_category", "trt_cat"),
-            "care_class_moh": rules.care_class(ministry_class, "accom_category", "trt_cat"),
-            "bed_class": F.coalesce(stated_bed_class, maps.label("ward_cls", "ward")),
+            "care_class_moh": rules.care_class("class_moh", "accom_category", "trt_cat"),
+            "bed_class": F.coalesce(stated_bed_class, "ward_cls"),
         }
     )
 
@@ -130,16 +129,10 @@ def bed_days(tables: Tables, period: Period | None = None) -> DataFrame:
 
 def classified_bed_days(tables: Tables, period: Period | None = None) -> DataFrame:
     """Bed days with the ward's code in place of its spelling in messages."""
-    return bed_days(tables, period).withColumn("ward", tables.code_maps.label("nrs_ou", "ward"))
+    return tables.code_maps.with_labels(bed_days(tables, period), "ward", ward="nrs_ou")
 
 
-def _labels(maps: CodeMaps, paying_class: str) -> dict[str, Column]:
-    keys = {
-        "acuity": "trt_cat",
-        "dept_name": "dept_ou",
-        "program": "dept_ou",
-        "moh_dept": "dept_ou",
-        "class_abc": paying_class,
-        "resident_type": paying_class,
-    }
-    return {name: maps.label(name, key) for name, key in keys.items()}
+def _labelled(rows: DataFrame, maps: CodeMaps, paying_class: str) -> DataFrame:
+    rows = maps.with_labels(rows, paying_class, "class_abc", "class_moh", "resident_type")
+    rows = maps.with_labels(rows, "dept_ou", "dept_name", "program", "moh_dept")
+    return maps.with_labels(rows, "trt_cat", "acuity")

@@ -18,8 +18,7 @@ def _by_listed_specialty(
 ) -> DataFrame:
     """Every specialty on the ministry's list, and no other, under each heading that occurs."""
     cells = complete_cells(facts, ["moh_dept", MONTH, *headings], [measure])
-    specialties = F.map_keys(maps.lines("specialty"))
-    lines = F.map_from_arrays(specialties, specialties)
+    lines = maps.lines("specialty").select("code", "code")
     return on_form_lines(cells, "moh_dept", lines, F.col("moh_dept"), [MONTH, *headings], measure)
 
 

@@ -26,11 +26,11 @@ def irregularities(tables: Tables) -> DataFrame:
         F.col("inflight_date").alias("day"),
     )
     visits = tables.read("soc_visits").where(is_not("status", PLANNED))
-    referrals = visits.select(
+    referrals = tables.code_maps.with_labels(visits, "referral_hospital", "usual_type").select(
         F.lit("referral_mismatch").alias("rule"),
         "case_no",
         F.col("referral_type").alias("found"),
-        tables.code_maps.label("usual_type", "referral_hospital").alias("expected"),
+        F.col("usual_type").alias("expected"),
         F.col("visit_date").alias("day"),
     )
     offending = stack(in_day_ward, referrals.where(F.col("found") != F.col("expected")))
@@ -54,26 +54,31 @@ def _flagged(rows: DataFrame, feed: str, **reasons: Column) -> DataFrame:
 
 def feedback_exclusions(tables: Tables) -> DataFrame:
     maps = tables.code_maps
-    sensitive_referrer = maps.lists("sensitive_referrer", "referral_hospital")
+
+    def referred(table: str, referrer: str = "referral_hospital") -> DataFrame:
+        return maps.with_membership(tables.read(table), referrer, "sensitive_referrer")
+
+    sensitive_referrer = F.col("sensitive_referrer")
+    visits = maps.with_membership(referred("soc_visits"), "attn_mcr", "psychiatrist")
     psychologist = F.col("attn_mcr").startswith("LPSY")
     flagged = stack(
         _flagged(
-            tables.read("ucc_visits"),
+            referred("ucc_visits"),
             "ucc",
             arrival=F.col("arrival_mode") == "Police Vehicle",
             custody=F.col("case_end_type").isin(*CUSTODY_OUTCOMES),
             referrer=sensitive_referrer,
         ),
         _flagged(
-            tables.read("soc_visits").where(is_not("status", PLANNED)),
+            visits.where(is_not("status", PLANNED)),
             "soc",
-            clinician=maps.lists("psychiatrist", "attn_mcr") | psychologist,
+            clinician=F.col("psychiatrist") | psychologist,
             referrer=sensitive_referrer,
         ),
         _flagged(
-            tables.read("admissions").where(is_not("adm_status", PLANNED)),
+            referred("admissions", "ref_hosp_1").where(is_not("adm_status", PLANNED)),
             "admissions",
-            referrer=maps.lists("sensitive_referrer", "ref_hosp_1"),
+            referrer=sensitive_referrer,
         ),
     )
     found = F.array(*(F.when(F.bool_or(reason), reason) for reason in EXCLUSION_REASONS))

@@ -101,11 +101,10 @@ def publish_scorecard(
     """
     period, maps = look_back(run_date), tables.code_maps
     update_master(master, tables, period)
-    eligible = cohort(tables.read("discharges", period)).where(
-        has_inpatient_type()
-        & ~maps.lists("excluded_outcome", "discharge_type_text")
-        & ~maps.lists("excluded_referrer", "referring_hospital_text")
-    )
+    left = cohort(tables.read("discharges", period)).where(has_inpatient_type())
+    left = maps.with_membership(left, "discharge_type_text", "excluded_outcome")
+    left = maps.with_membership(left, "referring_hospital_text", "excluded_referrer")
+    eligible = left.where(~F.col("excluded_outcome") & ~F.col("excluded_referrer"))
     followed = master.read().where(period.covers("disch_date"))
     if restrict_numerator:
         followed = followed.join(eligible.select(*CASE).distinct(), CASE, "left_semi")

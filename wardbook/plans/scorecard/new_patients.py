@@ -34,9 +34,10 @@ _QUARTERS_PER_PASS = 63 - LOOK_BACK_QUARTERS
 
 
 def _contacts(tables: Tables, period: Period) -> DataFrame:
-    admitted = inpatient_admissions(tables, period).select(
+    admissions = inpatient_admissions(tables, period)
+    admitted = tables.code_maps.with_labels(admissions, "adm_dept_ou", "program").select(
         F.lit("inpatient").alias("setting"),
-        tables.code_maps.label("program", "adm_dept_ou").alias("program"),
+        "program",
         "ext_pat_id",
         F.col("adm_date").alias("day"),
         F.lit(True).alias("is_entry"),

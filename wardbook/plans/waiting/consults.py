@@ -42,15 +42,15 @@ def eligible_consults(steps: DataFrame) -> DataFrame:
 
 def reportable_consults(steps: DataFrame, maps: CodeMaps) -> DataFrame:
     """The eligible consultations of the units that have a code on the waiting-time return."""
-    code = maps.label("specialty_code", "unit")
-    coded = eligible_consults(steps).withColumn("specialty_code", code)
+    coded = maps.with_labels(eligible_consults(steps), "unit", "specialty_code")
     return coded.dropna(subset=["specialty_code"])
 
 
 def with_prior_investigation(consults: DataFrame, steps: DataFrame, maps: CodeMaps) -> DataFrame:
     """Code 1 if the ticket served for a listed service besides this consultation, else 2."""
     busy_tickets = (
-        steps.where(maps.lists("investigation", "service_type"))
+        maps.with_membership(steps, "service_type", "investigation")
+        .where("investigation")
         .groupBy(*TICKET)
         .agg(F.count("*").alias("services"))
         .where(F.col("services") > 1)

@@ -2,27 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.text import constant
-
-# A workbook is fetched only up to this many entries, and of it only short maps become literals.
-MAX_FETCHED_ENTRIES = 10_000
-MAX_INLINED_CODES = 100
-
 
 class CodeMaps:
-    """Lookups as column expressions. Of a code entered twice, the first entry counts.
+    """Lookups as left joins, whatever a map's size. Of a code entered twice, the first entry counts.
 
-    A short map is inlined, so a lookup needs no join and an unused one costs nothing. A long map,
-    or any map of an oversized workbook, stays a subquery that Catalyst turns into an ordinary join.
+    All maps of one column share a join. Spark broadcasts it while the workbook is small, and drops
+    it if nothing uses its labels.
     """
 
-    def __init__(self, entries: DataFrame, max_fetched: int = MAX_FETCHED_ENTRIES) -> None:
+    def __init__(self, entries: DataFrame) -> None:
         self.entries = entries
-        fetched = entries.limit(max_fetched + 1).collect()
-        self._fetched = fetched if len(fetched) <= max_fetched else None
 
     def first_entries(self) -> DataFrame:
         """One row per map and code, with its ``label`` and ``levels``."""
@@ -30,41 +22,31 @@ class CodeMaps:
         grouped = self.entries.groupBy("map_name", "code").agg(first)
         return grouped.select("map_name", "code", "first.*")
 
-    def label(self, map_name: str, column: str) -> Column:
-        """The label of the code in ``column``; null if the code is null, unknown or unlabelled."""
-        inlined = self._inlined(map_name)
-        if inlined is None:
-            return self._entries_for(map_name, column).select(F.min_by("_label", "_no")).scalar()
-        labels = {code: entry.label for code, entry in inlined.items()}
-        return F.try_element_at(constant(labels, "map<string,string>"), column)
-
-    def lists(self, map_name: str, column: str) -> Column:
-        """Whether the code in ``column`` is on a list; false for null."""
-        inlined = self._inlined(map_name)
-        if inlined is None:
-            return self._entries_for(map_name, column).exists()
-        return F.isnotnull(column) & F.col(column).isin(*inlined)
-
-    def lines(self, map_name: str) -> Column:
-        """A form's lines as a map from each code to its ``levels``."""
-        inlined = self._inlined(map_name)
-        if inlined is None:
-            own = self.first_entries().where(F.col("map_name") == map_name)
-            return own.agg(F.map_from_entries(F.collect_list(F.struct("code", "levels")))).scalar()
-        levels = {code: entry.levels for code, entry in inlined.items()}
-        return constant(levels, "map<string,array<string>>")
-
-    def _inlined(self, map_name: str) -> dict[str, Row] | None:
-        if self._fetched is None:
-            return None
-        first: dict[str, Row] = {}
-        own = (entry for entry in self._fetched if entry.map_name == map_name)
-        for entry in sorted(own, key=lambda entry: entry.entry_no):
-            first.setdefault(entry.code, entry)
-        return first if len(first) <= MAX_INLINED_CODES else None
-
-    def _entries_for(self, map_name: str, column: str) -> DataFrame:
-        own = self.entries.where(F.col("map_name") == map_name).select("code", "label", "entry_no")
-        # The alias hides the workbook's own columns, which could otherwise capture ``column``.
-        renamed = own.toDF("_code", "_label", "_no").alias("entries")
-        return renamed.where(F.col("_code") == F.col(column).outer())
+    def with_labels(self, rows: DataFrame, column: str, *maps: str, **renamed: str) -> DataFrame:
+        """Add each map's label for the code in ``column``, under the map's name or a keyword.
+
+        A label is null if the code is null, unknown or unlabelled.
+        """
+        named = {name: name for name in maps} | renamed
+        labels = {
+            name: F.min_by("label", F.when(F.col("map_name") == map_name, F.col("entry_no")))
+            for name, map_name in named.items()
+        }
+        return self._joined(rows, column, list(named.values()), labels)
+
+    def with_membership(self, rows: DataFrame, column: str, *lists: str) -> DataFrame:
+        """Add under each list's name whether the code in ``column`` is on it; false for null."""
+        listed = {name: F.bool_or(F.col("map_name") == name) for name in lists}
+        return self._joined(rows, column, list(lists), listed).fillna(False, lists)
+
+    def lines(self, map_name: str) -> DataFrame:
+        """The lines of a form: each ``code`` with its ``levels``."""
+        return self.first_entries().where(F.col("map_name") == map_name).select("code", "levels")
+
+    def _joined(
+        self, rows: DataFrame, column: str, maps: list[str], values: dict[str, Column]
+    ) -> DataFrame:
+        own = self.entries.where(F.col("map_name").isin(maps))
+        by_code = own.groupBy("code").agg(*values.values()).toDF("_code", *values)
+        keyed = rows.withColumn("_code", F.col(column)).drop(*values)
+        return keyed.join(by_code, "_code", "left").drop("_code")

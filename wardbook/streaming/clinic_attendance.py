@@ -44,9 +44,10 @@ class ClinicAttendance(LiveTable):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         labels = {
             "visit_tag": F.when(rules.is_attended_visit(), rules.visit_tag()),
-            "pat_class": rules.visit_class(self.maps.label("class_abc", "class")),
+            "pat_class": rules.visit_class(F.col("class_abc")),
         }
-        arrivals = batch.where(F.isnotnull("visit_date")).withColumns(labels)
+        dated = batch.where(F.isnotnull("visit_date"))
+        arrivals = self.maps.with_labels(dated, "class", "class_abc").withColumns(labels)
         changes = journal(self.visits, arrivals, batch_id, VISIT_KEY, _first_loaded)
         signed = {"month": month_start("visit_date"), "visits": F.col("sign")}
         counted = changes.where(F.isnotnull("visit_tag")).withColumns(signed)
