@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 import itertools
 import lzma
+import os
 import re
 import struct
 import sys
@@ -21,7 +22,7 @@ from typing import BinaryIO
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark import cloudpickle
 
 # Ship this module inside the tasks, so that executors need no copy of the library.
@@ -39,14 +40,17 @@ BLOCK = pa.schema(
     ]
 )
 BLOCKS_PER_BATCH = 64
+FILES_PER_BATCH = 10_000
 
-# What damaged content raises. An OSError is a failure to reach the file, and fails the task.
+# What the decoders raise on damaged content. A failure of the storage is none of these.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
     struct.error,
     EOFError,
+    OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -64,6 +68,47 @@ class TextFormat:
     block_size: int = 1 << 18
 
 
+class StorageError(Exception):
+    """A file could not be read from where it lies. The task fails, so that Spark tries again."""
+
+
+class _StoredFile(io.RawIOBase):
+    """Tells the failures of a file's storage from those of its content, by where they arise.
+
+    A damaged archive can ask for any position, so only reads within the file reach the storage.
+    """
+
+    def __init__(self, file: BinaryIO) -> None:
+        self._file, self._position = file, 0
+        self._size = file.seek(0, io.SEEK_END)
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("a position before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        if wanted <= 0:
+            return 0
+        try:
+            self._file.seek(self._position)
+            content = self._file.read(wanted)
+        except Exception as error:
+            raise StorageError(str(error)) from error
+        buffer[: len(content)] = content
+        self._position += len(content)
+        return len(content)
+
+
 def _connect(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
@@ -98,8 +143,9 @@ def _text_of(file: BinaryIO, text_format: TextFormat) -> io.TextIOWrapper:
 
 def file_blocks(file: BinaryIO, text_format: TextFormat) -> Iterator[dict]:
     """Stream a file as at least one block. Damage ends it with a block that is not ``readable``."""
+    stored = io.BufferedReader(_StoredFile(file), 1 << 20)
     try:
-        text = _text_of(file, text_format)
+        text = _text_of(stored, text_format)
         lines = list(itertools.islice(text, text_format.header_within))
         opening = enumerate(_bare(lines), 1)
         marked = ((number, line) for number, line in opening if text_format.header_marker in line)
@@ -140,19 +186,28 @@ def read_blocks(
             yield pa.record_batch(left.columns + right.columns, left.schema.names + BLOCK.names)
 
 
+def _file_names(folder: str) -> Iterator[str]:
+    """A mounted folder is streamed. Of any other, PyArrow can only fetch the whole listing."""
+    filesystem, path = _connect(folder)
+    if isinstance(filesystem, LocalFileSystem) and os.path.isdir(path):
+        with os.scandir(path) as entries:
+            yield from (entry.name for entry in entries if entry.is_file())
+    else:
+        entries = filesystem.get_file_info(FileSelector(path, allow_not_found=True))
+        yield from (entry.base_name for entry in entries if entry.is_file)
+
+
 def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``file_name`` and ``uri`` of the files in each ``folder``, but for hidden ones."""
-    for batch in batches:
-        for folder in batch["folder"].to_pylist():
-            filesystem, path = _connect(folder)
-            entries = filesystem.get_file_info(FileSelector(path, allow_not_found=True))
-            names = (entry.base_name for entry in entries if entry.is_file)
-            files = [
-                {"file_name": name, "uri": f"{folder}/{quote(name)}"}
-                for name in names
-                if not name.startswith(".")
-            ]
-            yield pa.RecordBatch.from_pylist(files, LISTING)
+    files = (
+        {"file_name": name, "uri": f"{folder}/{quote(name)}"}
+        for batch in batches
+        for folder in batch["folder"].to_pylist()
+        for name in _file_names(folder)
+        if not name.startswith(".")
+    )
+    while some := list(itertools.islice(files, FILES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, LISTING)
 
 
 def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
