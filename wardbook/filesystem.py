@@ -27,6 +27,10 @@ class Location:
     def exists(self) -> bool:
         return self.filesystem.exists(self.hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self.filesystem.getContentSummary(self.hadoop_path).getLength()
+
     def make_folder(self) -> None:
         self.filesystem.mkdirs(self.hadoop_path)
 
@@ -37,10 +41,14 @@ class Location:
         entries = self.filesystem.listStatus(self.hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted paths that match a glob below this folder."""
+        found = self.filesystem.globStatus((self / pattern).hadoop_path) or []
+        return sorted(match.getPath().toString() for match in found)
+
     def folders_of(self, pattern: str) -> list[str]:
-        """The sorted paths of the folders that hold a match of a glob below this folder."""
-        matches = self.filesystem.globStatus((self / pattern).hadoop_path) or []
-        return sorted(match.getPath().getParent().toString() for match in matches)
+        """The folders that hold these matches."""
+        return [path.rpartition("/")[0] for path in self.matches(pattern)]
 
     def read_text(self) -> str:
         stream = self.filesystem.open(self.hadoop_path)

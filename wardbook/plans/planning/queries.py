@@ -28,13 +28,12 @@ def predict_stay_length(
     """The period's stays beside the nights that earlier stays of their case mix suggest."""
     stays = stay_length.finished_stays(inpatient_admissions(Tables(spark, data_dir)))
     model = stay_length.StayModel.fit(stays.where(F.col("adm_date") < period.start))
-    expected = model.expected_nights().alias("expected_nights")
-    admitted = stays.where(period.covers("adm_date"))
-    return admitted.select("case_no", "adm_date", "adm_dept_ou", "nights", expected)
+    admitted = model.with_expected_nights(stays.where(period.covers("adm_date")))
+    return admitted.select("case_no", "adm_date", "adm_dept_ou", "nights", "expected_nights")
 
 
 def capacity_utilisation(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Monthly theatre and clinic use against capacity. Needs the table ``planned_sessions``."""
+    """Monthly theatre and clinic use against the roster, by discipline and by room."""
     return capacity.capacity_utilisation(Tables(spark, data_dir), period)

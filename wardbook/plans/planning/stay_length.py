@@ -3,88 +3,75 @@
 Stays are skewed and their causes multiply, so the model is a ridge regression of log(1 + nights)
 on the patient's traits. Turned back into nights it estimates the typical stay of the case mix,
 which a few year-long stays hardly move.
+
+It is fitted by backfitting: one trait at a time, each value takes the shrunken mean of what the
+other traits leave unexplained. The effects are tables that are joined, so every value that occurs
+has one, however many diagnoses there are.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.text import constant
-from wardbook.workspace import materialize, scratch_folder
-
-CODED_TRAITS = ["sex", "adm_type", "adm_dept_ou", "adm_trt_cat", "adm_cls", "diagnosis_code"]
+from wardbook.workspace import materialize_summary, scratch_folder
 
-# Only the commonest traits get an effect, which fixes the model's size whatever the data's.
-MAX_TRAITS = 500
-MIN_STAYS_PER_TRAIT = 10
+# From the broadest to the finest, so that a rare diagnosis explains only what the rest cannot.
+TRAITS = "adm_dept_ou adm_type adm_trt_cat age_decade adm_cls sex diagnosis_code".split()
+SWEEPS = 2
 
 # Each effect is drawn towards 0 as if this many average stays had that trait as well.
 PRIOR_STAYS = 5
 
+# Sums of decimals do not depend on the order of the tasks, so every run gives the same model.
+_EXACT = "decimal(28, 9)"
+
 
 def finished_stays(admissions: DataFrame) -> DataFrame:
     nights = F.datediff("disch_date", "adm_date")
-    return admissions.where(nights >= 0).withColumn("nights", nights)
-
-
-def _traits() -> Column:
-    """Traits such as ``adm_type=EM``. A null value gives none."""
-    values = {name: F.col(name) for name in CODED_TRAITS}
-    values["age_decade"] = F.floor(F.col("age") / 10).cast("string")
-    named = (F.concat(F.lit(f"{name}="), value) for name, value in values.items())
-    return F.array_compact(F.array(*named))
+    derived = {"nights": nights, "age_decade": F.floor(F.col("age") / 10)}
+    return admissions.where(nights >= 0).withColumns(derived)
 
 
 @dataclass(frozen=True)
 class StayModel:
-    """log(1 + nights) is the ``intercept`` plus the ``effects`` of the stay's known traits."""
+    """log(1 + nights) is the ``intercept`` plus, for each trait, the ``effect`` of its value."""
 
     intercept: float
-    effects: dict[str, float]
+    effects: dict[str, DataFrame]
 
     @classmethod
     def fit(cls, stays: DataFrame) -> StayModel:
-        """Learn from stays with ``nights``. Equal case mixes are merged into one weighted row."""
-        log_nights = F.log1p("nights")
+        """Learn from ``finished_stays``. Equal case mixes are merged into one weighted row."""
         with scratch_folder(stays.sparkSession, "stay-model") as scratch:
-            mixes = stays.groupBy(_traits().alias("traits")).agg(
-                F.count("*").alias("stays"), F.avg(log_nights).alias("label")
-            )
-            mixes = materialize(mixes, scratch)
-            weight = F.col("stays")
-            total, log_sum = mixes.agg(F.sum(weight), F.sum(weight * F.col("label"))).first()
-            traits = _common_traits(mixes)
-            if not traits:
-                return cls(round(log_sum / total, 6) if total else 0.0, {})
-
-            encoder = CountVectorizerModel.from_vocabulary(traits, "traits", "features")
-            ridge = LinearRegression(
-                weightCol="stays",
-                regParam=PRIOR_STAYS / total,
-                standardization=False,
-                solver="normal",
-            )
-            fitted = ridge.fit(encoder.transform(mixes))
-        # Rounding drops the last bits, which depend on the order in which tasks were summed.
-        effects = fitted.coefficients.toArray().round(6).tolist()
-        return cls(round(fitted.intercept, 6), dict(zip(traits, effects, strict=True)))
-
-    def expected_nights(self) -> Column:
-        effects = constant(self.effects, "map<string,double>")
-        log_nights = F.aggregate(
-            _traits(),
-            F.lit(self.intercept),
-            lambda total, trait: total + F.zeroifnull(F.try_element_at(effects, trait)),
-        )
-        return F.round(F.greatest(F.expm1(log_nights), F.lit(0.0)), 1)
-
-
-def _common_traits(mixes: DataFrame) -> list[str]:
-    counts = mixes.select(F.explode("traits").alias("trait"), "stays").groupBy("trait")
-    common = counts.agg(F.sum("stays").alias("stays")).where(F.col("stays") >= MIN_STAYS_PER_TRAIT)
-    return [row.trait for row in common.orderBy(F.desc("stays"), "trait").head(MAX_TRAITS)]
+            log_sum = F.sum(F.log1p("nights").cast(_EXACT)).alias("log_sum")
+            mixes = stays.groupBy(*TRAITS).agg(F.count("*").alias("stays"), log_sum)
+            mixes = materialize_summary(mixes, scratch)
+            mean = mixes.agg(F.sum("log_sum").cast("double") / F.sum("stays")).first()[0]
+            model = cls(mean or 0.0, {})
+            for folder in [scratch] * (SWEEPS - 1) + [None]:
+                for trait in TRAITS:
+                    model = model._refitted(trait, mixes, folder)
+        return model
+
+    def with_expected_nights(self, stays: DataFrame) -> DataFrame:
+        """A value that is null, or that the model has never seen, has no effect."""
+        nights = F.round(F.greatest(F.expm1("log_nights"), F.lit(0.0)), 1)
+        return self._with_log_nights(stays).withColumn("expected_nights", nights).drop("log_nights")
+
+    def _with_log_nights(self, rows: DataFrame) -> DataFrame:
+        for trait, effects in self.effects.items():
+            rows = rows.join(effects.toDF(trait, f"{trait}_effect"), trait, "left")
+        effects = [f"{trait}_effect" for trait in self.effects]
+        total = sum(map(F.zeroifnull, effects), F.lit(self.intercept))
+        return rows.withColumn("log_nights", total).drop(*effects)
+
+    def _refitted(self, trait: str, mixes: DataFrame, folder: str | None) -> StayModel:
+        others = {name: effects for name, effects in self.effects.items() if name != trait}
+        explained = StayModel(self.intercept, others)._with_log_nights(mixes)
+        rest = (F.col("log_sum") - F.col("stays") * F.col("log_nights")).cast(_EXACT)
+        effect = F.sum(rest).cast("double") / (F.sum("stays") + PRIOR_STAYS)
+        effects = explained.groupBy(trait).agg(effect.alias("effect"))
+        return StayModel(self.intercept, others | {trait: materialize_summary(effects, folder)})

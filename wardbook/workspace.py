@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardbook.filesystem import Location
 
 MAX_CONCURRENT_JOBS = 8
+ONE_PARTITION_BYTES = 1 << 20
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -66,6 +67,15 @@ def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_summary(frame: DataFrame, folder: str | None = None) -> DataFrame:
+    """As ``materialize``. A table that turns out small is read as one partition, so that grouping
+    and sorting it take no shuffle."""
+    path = f"{folder or new_folder(frame.sparkSession, 'summary')}/{uuid.uuid4().hex}"
+    table = materialize(frame, path)
+    small = Location(frame.sparkSession, path).size() <= ONE_PARTITION_BYTES
+    return table.coalesce(1) if small else table
+
+
 def concurrently(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run ``job`` on each item at the same time, so that small Spark jobs share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
