@@ -1,12 +1,13 @@
 """The monthly procedure, clinic and urgent-care job: four report sets and the headline volumes.
 
-Reports that group by the same few codes share one summary of their feed. Those by doctor, diagnosis
-or age have too many lines to share one, and scan just their own columns instead.
+Reports that group by the same few codes share one summary of their feed. Those by doctor or age have
+too many lines to join it, and scan just their own columns. No sum over a feed is computed twice.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,19 +19,22 @@ from wardbook.plans.ambulatory import clinics, surgery, workload
 from wardbook.plans.ambulatory.facts import Facts
 from wardbook.sources.reports import publish
 from wardbook.sources.tables import Tables
-from wardbook.workspace import concurrently, materialize, scratch_folder
+from wardbook.workspace import concurrently, materialize_summary, scratch_folder
 
 PROCEDURE_LABELS = ["month", "setting", "specialty", "operation_table"]
 VISIT_LABELS = """
     month visit_tag telehealth clinical_dept sub_specialty clinic pat_class resident_moh
     referral_type referral_hospital referral_group
 """.split()
+URGENT_LABELS = "month pacs arrival_mode case_end_type pri_diag_code pri_diag_desc".split()
 
 
 class Summaries(NamedTuple):
     procedures: DataFrame
     day_surgery: DataFrame
     visits: DataFrame
+    urgent: DataFrame
+    doctors: DataFrame
 
 
 def publish_ambulatory_pack(tables: Tables, run_date: date, output_dir: str) -> DataFrame:
@@ -46,15 +50,15 @@ def publish_ambulatory_pack(tables: Tables, run_date: date, output_dir: str) ->
         activity = {
             **_procedure_reports(rows, summaries),
             **_clinic_reports(rows, summaries, period),
-            **_urgent_care_reports(rows),
+            **_urgent_care_reports(summaries.urgent),
         }
-        doctors = workload.workload_sheets(*rows)
+        doctors = workload.workload_sheets(summaries.doctors)
         reports = {
             **{f"activity/{name}": report for name, report in activity.items()},
             **{f"doctor_workload/{name}": report for name, report in doctors.items()},
             "form_f12": clinics.f12_residency(activity["clinic_residency"], maps),
             "form_f04": clinics.f04_referral_sources(summaries.visits, maps),
-            "headline": _headline(rows, summaries),
+            "headline": _headline(summaries),
         }
         return publish(reports, output_dir, period.last_month().label)["headline"]
 
@@ -66,9 +70,11 @@ def _summarise(rows: Facts, scratch: str) -> Summaries:
         procedures=sum_by(rows.procedures, PROCEDURE_LABELS, ["procedure_count"]),
         day_surgery=sum_by(day_surgery, day_labels, ["procedure_count", "episodes"]),
         visits=sum_by(rows.visits, VISIT_LABELS, ["visits"]),
+        urgent=sum_by(rows.urgent, URGENT_LABELS, ["visits"]),
+        doctors=workload.doctor_workload(*rows),
     )
-    spark = day_surgery.sparkSession
-    return Summaries(*concurrently(spark, lambda plan: materialize(plan, scratch), planned))
+    keep = partial(materialize_summary, folder=scratch)
+    return Summaries(*concurrently(day_surgery.sparkSession, keep, planned))
 
 
 def _procedure_reports(rows: Facts, summaries: Summaries) -> dict[str, DataFrame]:
@@ -95,12 +101,12 @@ def _clinic_reports(rows: Facts, summaries: Summaries, period: Period) -> dict[s
     }
 
 
-def _urgent_care_reports(rows: Facts) -> dict[str, DataFrame]:
-    sheets, report = clinics.URGENT_CARE_SHEETS, clinics.urgent_care_attendance(rows.urgent)
+def _urgent_care_reports(urgent: DataFrame) -> dict[str, DataFrame]:
+    sheets, report = clinics.URGENT_CARE_SHEETS, clinics.urgent_care_attendance(urgent)
     return {f"urgent_care_{sheet}": sheets.pick(report, sheet) for sheet in sheets.sources}
 
 
-def _headline(rows: Facts, summaries: Summaries) -> DataFrame:
+def _headline(summaries: Summaries) -> DataFrame:
     """Rows with unmapped codes count here, although the reports leave them out."""
     procedures, visits = F.col("procedure_count"), F.col("visits")
     volumes = {
@@ -116,7 +122,7 @@ def _headline(rows: Facts, summaries: Summaries) -> DataFrame:
         summaries.procedures.dropna(subset=["setting"]),
         summaries.day_surgery.select(MONTH, "episodes"),
         summaries.visits,
-        rows.urgent.select(MONTH, visits.alias("urgent_visits")),
+        summaries.urgent.select(MONTH, visits.alias("urgent_visits")),
     )
     measures = list(volumes)
     cells = to_cells(activity.withColumns(volumes), [MONTH], measures)

@@ -47,12 +47,7 @@ def doctor_workload(procedures: DataFrame, visits: DataFrame, urgent: DataFrame)
     return THEATRE_SHEETS.totals(partial_sums, WORKLOAD)
 
 
-def workload_sheets(
-    procedures: DataFrame, visits: DataFrame, urgent: DataFrame
-) -> dict[str, DataFrame]:
-    """Each sheet as a table of its own, which reads only the feed it is about."""
-    return {
-        name: sheets.pick(sheets.crosstab(facts, WORKLOAD), name)
-        for sheets, facts in _sheets_with_facts(procedures, visits, urgent)
-        for name in sheets.sources
-    }
+def workload_sheets(report: DataFrame) -> dict[str, DataFrame]:
+    """Each sheet of ``doctor_workload`` as a table of its own."""
+    every = (THEATRE_SHEETS, ANAESTHESIA_SHEETS, CLINIC_SHEETS, URGENT_CARE_SHEETS)
+    return {name: sheets.pick(report, name) for sheets in every for name in sheets.sources}

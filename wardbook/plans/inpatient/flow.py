@@ -89,8 +89,12 @@ def patient_days_by_ward(days: DataFrame) -> DataFrame:
 
 
 def patient_days_by_ward_wide(days: DataFrame, period: Period) -> DataFrame:
-    """One column per month of the period, from ``m01`` on; rows are numbered, the total last."""
-    headings = {month: f"m{number:02d}" for number, month in enumerate(period.months, 1)}
+    """One column per calendar month, ``m01`` for January; rows are numbered, the total last.
+
+    A period of over twelve months names the year as well: ``m2021_01``.
+    """
+    named = slice(None) if len(period.months) > 12 else slice(-2, None)
+    headings = {month: f"m{month[named].replace('-', '_')}" for month in period.months}
     report = patient_days_by_ward(days)
     sheet = to_wide(report, ["ward"], "patient_days", {**headings, None: "total"})
     numbered = number_rows(sheet, reading_order(["ward"]), "position")

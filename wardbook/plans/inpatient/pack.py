@@ -1,12 +1,14 @@
 """The monthly inpatient job: 38 reports, a case list and the headline figures.
 
 Running each report on its own would scan the feeds dozens of times. Instead each kind of fact is
-summed once by every label that any report shows. These summaries grow with the number of codes, not
-of patients, and the reports are computed from them side by side.
+summed once by every label that any report shows. The reports are computed from these summaries side
+by side, and a cross-tab that several sheets show is computed once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,7 +21,7 @@ from wardbook.plans.inpatient import acuity, beds, facts, flow, forms
 from wardbook.sources.code_maps import CodeMaps
 from wardbook.sources.reports import publish
 from wardbook.sources.tables import Tables
-from wardbook.workspace import concurrently, materialize, scratch_folder
+from wardbook.workspace import concurrently, materialize_summary, scratch_folder
 
 ADMISSION_LABELS = """
     month ward paying_status adm_type admit_type admit_sub_type dept_name moh_dept
@@ -34,17 +36,22 @@ DAY_LABELS = """
     accom_category bed_class
 """.split()
 BED_LABELS = ["month", "ward", "class"]
+STAY_LABELS = ["month", "acuity", "dept_name", "case_no"]
+
+# Reports with a block for each month, which show the newest first.
+MONTHLY_BLOCKS = ["daily_discharges", "daily_census", "form_f10_patient_days"]
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 class Summaries(NamedTuple):
-    """All that the reports need. The acuity reports count distinct cases, so they come whole."""
+    """All that the reports need. The acuity reports count distinct cases, so ``stays`` has them."""
 
     admissions: DataFrame
     discharges: DataFrame
     days: DataFrame
     beds: DataFrame
-    acuity_mix: DataFrame
-    acuity_by_department: DataFrame
+    stays: DataFrame
 
 
 def publish_inpatient_pack(
@@ -58,22 +65,25 @@ def publish_inpatient_pack(
     """
     detail = period if all_months else period.last_month()
     with scratch_folder(tables.spark, "inpatient-pack") as scratch:
-        summaries = _summarise(tables, period, scratch)
+        keep = partial(materialize_summary, folder=scratch)
+        summaries = _summarise(tables, period, keep)
         sections = [
-            lambda: _flow_reports(summaries, period),
-            lambda: _acuity_reports(summaries),
-            lambda: _bed_reports(summaries, period),
-            lambda: _daily_reports(tables, detail),
-            lambda: _ministry_forms(summaries, tables.code_maps, detail),
+            lambda: _flow_reports(summaries, period, keep),
+            lambda: _acuity_reports(summaries, period, keep),
+            lambda: _bed_reports(summaries, period, keep),
+            lambda: daily_reports(tables, detail),
+            lambda: ministry_forms(*summaries[:3], tables.code_maps, detail),
         ]
-        concurrently(tables.spark, lambda plan: publish(plan(), output_dir, period.label), sections)
+        newest_first = dict.fromkeys(MONTHLY_BLOCKS, [F.desc(MONTH)])
+        write = partial(publish, folder=output_dir, stamp=period.label, order=newest_first)
+        concurrently(tables.spark, lambda section: write(section()), sections)
         if not all_months:
             flow.export_case_list(facts.inpatient_admissions(tables, detail), detail, output_dir)
         headline = {"headline": _headline(summaries, period)}
         return publish(headline, output_dir, period.label)["headline"]
 
 
-def _summarise(tables: Tables, period: Period, scratch: str) -> Summaries:
+def _summarise(tables: Tables, period: Period, keep: Keep) -> Summaries:
     admissions = facts.classified_admissions(tables, period)
     discharges = facts.classified_discharges(tables, period)
     days = facts.classified_patient_days(tables, period)
@@ -82,10 +92,9 @@ def _summarise(tables: Tables, period: Period, scratch: str) -> Summaries:
         discharges=sum_by(discharges, DISCHARGE_LABELS, ["discharges", "deaths"]),
         days=sum_by(days, DAY_LABELS, ["patient_days"]),
         beds=sum_by(facts.classified_bed_days(tables, period), BED_LABELS, ["bed_days"]),
-        acuity_mix=acuity.acuity_mix(days),
-        acuity_by_department=acuity.acuity_by_department(days, period),
+        stays=sum_by(days, STAY_LABELS, ["patient_days"]),
     )
-    return Summaries(*concurrently(tables.spark, lambda plan: materialize(plan, scratch), planned))
+    return Summaries(*concurrently(tables.spark, keep, planned))
 
 
 def _headline(summaries: Summaries, period: Period) -> DataFrame:
@@ -105,11 +114,15 @@ def _each_sheet(prefix: str, sheets: Sheets, report: DataFrame) -> dict[str, Dat
     return {f"{prefix}_{sheet}": sheets.pick(report, sheet) for sheet in sheets.sources}
 
 
-def _flow_reports(summaries: Summaries, period: Period) -> dict[str, DataFrame]:
-    admitted = flow.admissions_by_ward_and_payer(summaries.admissions)
-    discharged = flow.discharges_by_ward_and_outcome(summaries.discharges)
-    billed_discharges = flow.finance_discharges(summaries.discharges)
-    billed_days = flow.finance_patient_days(summaries.days)
+def _flow_reports(summaries: Summaries, period: Period, keep: Keep) -> dict[str, DataFrame]:
+    shared = [
+        flow.admissions_by_ward_and_payer(summaries.admissions),
+        flow.discharges_by_ward_and_outcome(summaries.discharges),
+        flow.finance_discharges(summaries.discharges),
+        flow.finance_patient_days(summaries.days),
+    ]
+    spark = summaries.days.sparkSession
+    admitted, discharged, billed_discharges, billed_days = concurrently(spark, keep, shared)
     return {
         **_each_sheet("admissions", flow.ADMISSION_SHEETS, admitted),
         **_each_sheet("discharges", flow.DISCHARGE_SHEETS, discharged),
@@ -120,8 +133,9 @@ def _flow_reports(summaries: Summaries, period: Period) -> dict[str, DataFrame]:
     }
 
 
-def _acuity_reports(summaries: Summaries) -> dict[str, DataFrame]:
-    mix, by_department = summaries.acuity_mix, summaries.acuity_by_department
+def _acuity_reports(summaries: Summaries, period: Period, keep: Keep) -> dict[str, DataFrame]:
+    mix = keep(acuity.acuity_mix(summaries.stays))
+    by_department = keep(acuity.acuity_by_department(summaries.stays, period))
     level, line = ["acuity", MONTH], ["acuity", "dept_name", MONTH]
     return {
         "acuity_patient_days": mix.select(*level, "patient_days"),
@@ -133,10 +147,10 @@ def _acuity_reports(summaries: Summaries) -> dict[str, DataFrame]:
     }
 
 
-def _bed_reports(summaries: Summaries, period: Period) -> dict[str, DataFrame]:
-    in_service = beds.beds_in_service(summaries.beds)
+def _bed_reports(summaries: Summaries, period: Period, keep: Keep) -> dict[str, DataFrame]:
+    in_service = keep(beds.beds_in_service(summaries.beds))
     averages = in_service.dropna(subset=[MONTH]).drop("bed_days")
-    stays = beds.stay_length_by_department(summaries.days, summaries.discharges)
+    stays = keep(beds.stay_length_by_department(summaries.days, summaries.discharges))
     return {
         **_each_sheet("bed_days", beds.BED_SHEETS, in_service.drop("avg_beds")),
         **_each_sheet("average_beds", beds.BED_SHEETS, averages),
@@ -147,7 +161,7 @@ def _bed_reports(summaries: Summaries, period: Period) -> dict[str, DataFrame]:
     }
 
 
-def _daily_reports(tables: Tables, detail: Period) -> dict[str, DataFrame]:
+def daily_reports(tables: Tables, detail: Period) -> dict[str, DataFrame]:
     discharges = facts.inpatient_discharges(tables, detail)
     return {
         "daily_discharges": flow.daily_counts(discharges, "disch_date", "nrs_ou"),
@@ -155,11 +169,12 @@ def _daily_reports(tables: Tables, detail: Period) -> dict[str, DataFrame]:
     }
 
 
-def _ministry_forms(summaries: Summaries, maps: CodeMaps, detail: Period) -> dict[str, DataFrame]:
+def ministry_forms(
+    admissions: DataFrame, discharges: DataFrame, days: DataFrame, maps: CodeMaps, detail: Period
+) -> dict[str, DataFrame]:
+    """The forms from the first month of ``detail`` on, from classified facts or their summaries."""
     reported = F.col(MONTH) >= detail.start.replace(day=1)
-    admissions = summaries.admissions.where(reported)
-    discharges = summaries.discharges.where(reported)
-    days = summaries.days.where(reported)
+    admissions, discharges, days = (rows.where(reported) for rows in (admissions, discharges, days))
     return {
         "form_f09_admissions": forms.f09_admissions(admissions, maps),
         "form_f09_discharges": forms.f09_discharges(discharges, maps),

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from wardbook.operators.crosstab import reading_order
 from wardbook.workspace import concurrently
@@ -15,20 +15,24 @@ def publish(
     folder: str,
     stamp: str,
     split_by: Mapping[str, str] | None = None,
+    order: Mapping[str, Sequence[Column]] | None = None,
 ) -> dict[str, DataFrame]:
     """Write each report to ``<folder>/<name>/period=<stamp>`` and return them as read back.
 
     Reading ``<folder>/<name>`` gives every period published so far, with the stamp in the column
     ``period``. Publishing a period again replaces that period only. A report named in ``split_by``
     gets one sub-folder per value of the given column.
+
+    Rows are sorted across all files: by a report's entry in ``order``, and then by its columns from
+    left to right, with totals last.
     """
     spark = next(iter(reports.values())).sparkSession
 
     def write(name: str) -> DataFrame:
         report, path = reports[name], f"{folder}/{name}/period={stamp}"
         split = [split_by[name]] if name in (split_by or {}) else []
-        gathered = report.hint("rebalance", *split) if split else report
-        in_order = gathered.sortWithinPartitions(*split, *reading_order(report.columns))
+        leading = (order or {}).get(name, [])
+        in_order = report.orderBy(*split, *leading, *reading_order(report.columns))
         writer = in_order.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(path, partitionBy=split)
         return spark.read.schema(report.schema).parquet(path).select(*report.columns)
