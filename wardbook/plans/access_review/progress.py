@@ -51,28 +51,22 @@ def summary(files: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def matrix(files: DataFrame) -> DataFrame:
-    """Every owner's status in every category.
-
-    Each owner generates its own row of numbered slots, which an equi-join then names. So neither
-    the owners nor the categories need to fit in one place.
-    """
+def matrix(files: DataFrame, folder: str | None = None) -> DataFrame:
+    """Every owner's status in every category, which is by definition their product."""
     pending = files.groupBy("owner").agg(F.sum("pending").alias("owner_pending"))
-    owners = number_rows(pending, [F.desc("owner_pending"), "owner"], "owner_position")
-    categories = number_rows(files.select("category").distinct(), ["category"], "slot")
-    slots = F.explode(F.sequence(F.lit(1), F.lit(categories.count())))
+    most_pending = [F.desc("owner_pending"), "owner"]
+    owners = number_rows(pending, most_pending, "owner_position", folder=folder)
     shown = keep_first(files, ["owner", "category"], "status", "file_name", "directory")
     return (
-        owners.withColumn("slot", slots)
-        .join(categories, "slot")
+        owners.crossJoin(files.select("category").distinct())
         .join(shown, ["owner", "category"], "left")
         .fillna(NO_FILE, ["status"])
         .select("owner", "category", "status", "url", "owner_pending", "owner_position")
     )
 
 
-def lists(files: DataFrame) -> DataFrame:
+def lists(files: DataFrame, folder: str | None = None) -> DataFrame:
     order = ["status", "owner", "file_name", "directory"]
-    return number_rows(files, order, "position", groups=["category"]).select(
+    return number_rows(files, order, "position", ["category"], folder).select(
         "category", "position", "owner", "status", "created_at", "modified_at", "url"
     )

@@ -10,7 +10,7 @@ from wardbook.period import DEFAULT_RUN_DATE
 from wardbook.plans.access_review import progress
 from wardbook.sources.reports import publish
 from wardbook.sources.tables import Tables
-from wardbook.workspace import concurrently, new_folder
+from wardbook.workspace import concurrently, materialize_summary, new_folder, scratch_folder
 
 
 def access_review_report(
@@ -21,15 +21,19 @@ def access_review_report(
 ) -> DataFrame:
     """Publish the review's summary, matrix and per-category lists; return the summary."""
     files = progress.owner_files(Tables(spark, data_dir).read("review_files"))
-    matrix, lists = concurrently(spark, lambda view: view(files), [progress.matrix, progress.lists])
-    reports = {
-        "access_review_summary": progress.summary(files, run_date),
-        "access_review_matrix": matrix,
-        "access_review_lists": lists,
-    }
     folder = output_dir or new_folder(spark, "access-review")
-    split_by = {"access_review_lists": "category"}
-    return publish(reports, folder, run_date.isoformat(), split_by)["access_review_summary"]
+    with scratch_folder(spark, "review-files") as scratch:
+        files, views = materialize_summary(files, scratch), [progress.matrix, progress.lists]
+        matrix, lists = concurrently(spark, lambda view: view(files, scratch), views)
+        reports = {
+            "access_review_summary": progress.summary(files, run_date),
+            "access_review_matrix": matrix,
+            "access_review_lists": lists,
+        }
+        split_by = {"access_review_lists": "category"}
+        order = {"access_review_matrix": [matrix["owner_position"]]}
+        published = publish(reports, folder, run_date.isoformat(), split_by, order)
+    return published["access_review_summary"]
 
 
 def access_review_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

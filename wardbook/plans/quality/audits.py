@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.clock import month_label, month_start
@@ -59,10 +59,8 @@ def _code_counts(rows: DataFrame, table: str) -> DataFrame:
 
 def unmapped_codes(tables: Tables) -> DataFrame:
     """The values without a label. Rows are counted per value first; only the counts are joined."""
-    feeds = {table: tables.read(table) for table in MAPPED_COLUMNS}
-    counts = stack(*(_code_counts(rows, table) for table, rows in feeds.items()))
-    names = (rows.select(F.lit(table).alias("table_name")) for table, rows in feeds.items())
-    sizes = stack(*names).groupBy("table_name").agg(F.count("*").alias("table_rows"))
+    counts = stack(*(_code_counts(tables.read(table), table) for table in MAPPED_COLUMNS))
+    table_rows = F.sum("row_count").over(Window.partitionBy("table_name", "column_name"))
     entries = tables.code_maps.first_entries().withColumn("entered", F.lit(True))
     reason = (
         F.when(F.isnull("code"), "null_code")
@@ -70,9 +68,9 @@ def unmapped_codes(tables: Tables) -> DataFrame:
         .otherwise("no_label")
     )
     return (
-        counts.join(entries, ["map_name", "code"], "left")
+        counts.withColumn("table_rows", table_rows)
+        .join(entries, ["map_name", "code"], "left")
         .where(F.isnull("label"))
-        .join(sizes, "table_name")
         .withColumns({"reason": reason, "row_share": F.try_divide("row_count", "table_rows")})
         .select("table_name", "column_name", "code", "map_name", "reason", "row_count", "row_share")
     )

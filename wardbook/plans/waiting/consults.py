@@ -9,7 +9,7 @@ from wardbook.functions.ambulatory_rules import subsidy_code
 from wardbook.functions.clock import clock_minutes, month_start
 from wardbook.functions.inpatient_rules import PLANNED
 from wardbook.functions.text import all_known, is_not
-from wardbook.operators.crosstab import MONTH, crosstab
+from wardbook.operators.crosstab import MONTH, crosstab, stack
 from wardbook.operators.joins import join_summary
 from wardbook.operators.percentiles import histogram_percentiles
 from wardbook.operators.sampling import sample_per_group
@@ -91,20 +91,26 @@ def visit_matches(steps: DataFrame, visits: DataFrame) -> DataFrame:
     return joined.select("step_id", F.zeroifnull("visit_count").alias("visit_count"), "first.*")
 
 
-def waiting_time_lines(
-    steps: DataFrame, visits: DataFrame, maps: CodeMaps, sample_size: int, seed: int
+def draw_consults(
+    steps: DataFrame, maps: CodeMaps, sample_size: int, seed: int, scratch: str
 ) -> DataFrame:
-    """Form F41: one line per drawn consultation and matching visit, or one if none matches.
-
-    The sample is drawn first. Being tiny, it then filters the queue and the visits as they are
-    scanned, and neither is shuffled.
-    """
+    """Each unit's sample, coded. It is written to ``scratch``, so that Spark knows it to be small
+    and has it filter the queue and the visits as they are scanned."""
     consults = reportable_consults(steps, maps)
     sample = sample_per_group(consults, ["unit"], sample_size, "step_id", seed, "sample_no")
-    drawn = materialize(sample)
+    drawn = materialize(sample, scratch)
     own_steps = steps.join(drawn.select(*TICKET), TICKET, "left_semi")
-    own_visits = billed_visits(visits).join(drawn.select(*VISIT), VISIT, "left_semi")
-    lines = with_prior_investigation(drawn, own_steps, maps).join(own_visits, VISIT, "left")
+    return materialize(with_prior_investigation(drawn, own_steps, maps), scratch)
+
+
+def waiting_time_lines(drawn: DataFrame, visits: DataFrame) -> DataFrame:
+    """Form F41: one line per drawn consultation and matching visit, or one if none matches.
+
+    This is no left join, because Spark cannot split a much-used id on the right of one.
+    """
+    billed = billed_visits(visits)
+    matched = billed.select(*VISIT).join(drawn.select(*VISIT), VISIT, "left_semi").distinct()
+    lines = stack(billed.join(drawn, VISIT), drawn.join(matched, VISIT, "left_anti"))
     return lines.withColumnRenamed("ic_number", "ext_pat_id").select(*RETURN_COLUMNS)
 
 

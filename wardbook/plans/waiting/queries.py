@@ -11,7 +11,7 @@ from wardbook.plans.waiting import consults, surgery_waits
 from wardbook.sources.queue_exports import queue_steps_in
 from wardbook.sources.reports import publish
 from wardbook.sources.tables import Tables
-from wardbook.workspace import materialize, new_folder
+from wardbook.workspace import materialize, new_folder, scratch_folder
 
 
 def consult_waits(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
@@ -48,13 +48,16 @@ def waiting_time_return(
     With ``exports_dir``, the steps come from the queue system's exports in that folder.
     """
     tables = Tables(spark, data_dir)
-    if exports_dir:
-        tables = tables.replacing(queue_steps=materialize(queue_steps_in(spark, exports_dir)))
-    steps, visits = tables.read("queue_steps", period), tables.read("soc_visits", period)
-    lines = consults.waiting_time_lines(steps, visits, tables.code_maps, sample_size, seed)
     folder = output_dir or new_folder(spark, "form-f41")
     stamp = period.label if period else run_date.isoformat()
-    return consults.drawn_steps(publish({"form_f41": lines}, folder, stamp)["form_f41"])
+    with scratch_folder(spark, "consult-sample") as scratch:
+        if exports_dir:
+            exported = materialize(queue_steps_in(spark, exports_dir), scratch)
+            tables = tables.replacing(queue_steps=exported)
+        steps, visits = tables.read("queue_steps", period), tables.read("soc_visits", period)
+        drawn = consults.draw_consults(steps, tables.code_maps, sample_size, seed, scratch)
+        published = publish({"form_f41": consults.waiting_time_lines(drawn, visits)}, folder, stamp)
+    return consults.drawn_steps(published["form_f41"])
 
 
 def approx_wait_percentiles(
