@@ -14,6 +14,7 @@ from wardbook.functions.inpatient_rules import PLANNED
 from wardbook.operators.ranking import keep_first
 from wardbook.sources.printouts import PRELIMINARY
 from wardbook.sources.schemas import Feed
+from wardbook.workspace import materialize
 
 # Codes that some print-outs pad, and the length they are cut back to.
 CODE_LENGTHS = {"postal": 6, "postal_code": 6, "disch_type": 2, "case_end_type_code": 2}
@@ -27,10 +28,19 @@ def is_provisional(feed: Feed, keep_planned: bool = False) -> Column:
     return preliminary
 
 
-def without_repeats(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The first-loaded row per key; without a key, the first of rows that are all alike."""
+def without_repeats(rows: DataFrame, feed: Feed, scratch: str) -> DataFrame:
+    """The first-loaded row per key; without a key, the first of rows that are all alike.
+
+    Repeated keys are found from the key columns alone and written to ``scratch``. While they are
+    few, Spark then drops their later rows as it scans, and the wide rows are not shuffled.
+    """
     if feed.key:
-        return keep_first(rows, feed.key, "load_seq")
+        key, first = F.struct(*feed.key).alias("key"), F.min("load_seq").alias("first")
+        counted = rows.groupBy(*feed.key).agg(first, F.count("*").alias("copies"))
+        repeated = materialize(counted.where("copies > 1").select(key, "first"), scratch)
+        marked = rows.select("*", key).join(repeated, "key", "left")
+        is_first = F.isnull("first") | (F.col("load_seq") == F.col("first"))
+        return marked.where(is_first).select(*rows.columns)
     if "load_seq" not in rows.columns:
         return rows.distinct()
     values = [name for name in rows.columns if name != "load_seq"]
@@ -38,7 +48,12 @@ def without_repeats(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def merge_runs(
-    stored: DataFrame, loaded: DataFrame, feed: Feed, provisional: Column, last_run: int
+    stored: DataFrame,
+    loaded: DataFrame,
+    feed: Feed,
+    provisional: Column,
+    last_run: int,
+    scratch: str,
 ) -> DataFrame:
     """The store after loading all runs in ``loaded``, of which ``last_run`` is the latest.
 
@@ -46,7 +61,7 @@ def merge_runs(
     though: while it held its key, it shut out the rows that came after it in the same run.
     """
     if feed.key:
-        loaded = keep_first(loaded, [*feed.key, "run_no"], "load_seq")
+        loaded = materialize(keep_first(loaded, [*feed.key, "run_no"], "load_seq"), scratch)
     surviving = loaded.where(~provisional | (F.col("run_no") == last_run)).select(*stored.columns)
     rows = stored.where(~provisional).union(surviving)
     cuts = {
@@ -54,7 +69,7 @@ def merge_runs(
         for name, length in CODE_LENGTHS.items()
         if name in rows.columns
     }
-    return without_repeats(rows.withColumns(cuts), feed)
+    return without_repeats(rows.withColumns(cuts), feed, scratch)
 
 
 def not_yet_stored(arrivals: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:

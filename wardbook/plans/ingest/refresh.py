@@ -93,7 +93,9 @@ class FeedStore:
     def compact(self) -> None:
         """Leave one row per visit, retracting nothing. A compact store is not rewritten."""
         if not self.rows.latest().note.get("compact"):
-            self.rows.replace(merge.without_repeats(self._stored(), self.feed), compact=True)
+            with scratch_folder(self.rows.spark, f"compact-{self.feed.name}") as scratch:
+                unique = merge.without_repeats(self._stored(), self.feed, scratch)
+                self.rows.replace(unique, compact=True)
 
     def copy_to_csv(self, csv_dir: str) -> None:
         """Write the whole store to ``<csv_dir>/<feed>.csv``, replacing the previous copy."""
@@ -144,8 +146,8 @@ class FeedStore:
         provisional = merge.is_provisional(self.feed, self.keep_planned)
 
         def merged_with(stored: DataFrame) -> DataFrame:
-            loaded = pending.records(numbered_after=last_seq)
-            return merge.merge_runs(stored, loaded, self.feed, provisional, pending.last_run)
+            loaded, last_run = pending.records(numbered_after=last_seq), pending.last_run
+            return merge.merge_runs(stored, loaded, self.feed, provisional, last_run, scratch)
 
         if self.rows.latest().note.get("keep_planned") == self.keep_planned:
             self.rows.consolidate()
@@ -154,7 +156,8 @@ class FeedStore:
             rows, replaced = merge.not_yet_stored(arrivals, stored, self.feed), [PROVISIONAL]
         elif self.feed.key and first_run < pending.first_run:
             # The idle runs before the first load compacted the store while it had provisional rows.
-            rows, replaced = merged_with(merge.without_repeats(self._stored(), self.feed)), None
+            compacted = merge.without_repeats(self._stored(), self.feed, scratch)
+            rows, replaced = merged_with(compacted), None
         else:
             rows, replaced = merged_with(self._stored()), None
 
