@@ -39,6 +39,8 @@ OPTIONS: dict[str, dict] = {
     "restrict_numerator": {"action": "store_true", "help": "count eligible discharges only"},
     "sample_size": {"type": int, "help": "rows to draw"},
     "seed": {"type": int, "help": "seed of the draw"},
+    "files_per_batch": {"type": int, "help": "the most files that one batch takes in"},
+    "every": {"help": "keep running at this interval, such as '5 minutes'"},
     "horizon_days": {"type": int, "help": "days to forecast"},
 }
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions.clock import month_label
 from wardbook.operators.crosstab import stack
 from wardbook.operators.joins import join_summary
 from wardbook.sources.bed_mails import Layout, bed_lines
@@ -32,7 +33,8 @@ def load_bed_mails(history: CsvLog, messages: DataFrame, layout: Layout) -> Data
     mails = messages.where(F.col("layout") == layout.name)
     dated = mails.withColumn("msg_date", F.col("sent_at").cast("date"))
     first_id = F.min_by("message_id", F.struct("sent_at", "message_id")).alias("first_id")
-    stored_days = history.read().select(*SITE_DAY).distinct()
+    months = {month for (month,) in dated.select(month_label("msg_date")).distinct().collect()}
+    stored_days = history.read(lambda month: month in months).select(*SITE_DAY).distinct()
     new_days = dated.groupBy(*SITE_DAY).agg(first_id).join(stored_days, SITE_DAY, "left_anti")
     lines = join_summary(dated, new_days, SITE_DAY).select(
         "message_id",

@@ -32,7 +32,7 @@ def close_month(tables: Tables, month: str, state_dir: str, output_dir: str) ->
     def load_beds() -> dict[str, DataFrame]:
         history = open_history(tables.spark, state_dir, tables.opening("bed_status"))
         load_bed_mails(history, tables.read("bed_messages"), CURRENT)
-        return {"bed_status": history.read()}
+        return {"bed_status": history.read(period.touches)}
 
     feeds, beds = concurrently(tables.spark, lambda load: load(), [load_extracts, load_beds])
     return publish_inpatient_pack(tables.replacing(**feeds, **beds), period, output_dir)

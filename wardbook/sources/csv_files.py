@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.filesystem import Location
+from wardbook.functions.clock import month_label
 from wardbook.sources.schemas import Schema, ddl
 from wardbook.sources.store import empty_frame
 
@@ -33,6 +34,8 @@ _READING = {
     "charToEscapeQuoteEscaping": '"',
 }
 
+_MONTH = "log_month"
+
 
 def _lists(schema: Schema) -> list[str]:
     """The list columns. CSV has no lists, so their items share a cell, separated by ``|``."""
@@ -73,36 +76,51 @@ class CsvLog:
     """An append-only list, kept as a folder of CSV. A missing folder is an empty list.
 
     Each append is a sub-folder, which counts only once Spark has marked it ``_SUCCESS``: a stopped
-    job appends all of its rows or none. CSV files placed directly in the folder are older history.
+    job appends all of its rows or none. With a ``date_column``, an append is laid out by month, so
+    that readers can skip months. CSV files placed directly in the folder are older history.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
+    date_column: str | None = None
 
     def exists(self) -> bool:
-        return any(self._contents())
+        folder = Location(self.spark, self.path)
+        return bool(self._older_files() or folder.matches("added-*/_SUCCESS"))
 
-    def read(self) -> DataFrame:
-        older, appended = self._contents()
-        rows = empty_frame(self.spark, self.schema)
-        if older:
+    def read(self, wanted: Callable[[str], bool] = lambda month: True) -> DataFrame:
+        """At least the rows of the ``wanted`` months, which are asked for as ``yyyy-MM``."""
+        rows = self._read_appends("added-*", wanted)
+        if older := self._older_files():
             rows = rows.union(read_foreign_csv(self.spark, older, self.schema))
-        if appended:
-            rows = rows.union(read_csv(self.spark, appended, self.schema))
         return rows
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the list, and return them as read back."""
-        batch = Location(self.spark, f"{self.path}/added-{uuid.uuid4().hex}")
-        added = export_csv(rows.select(*self.schema), batch.path)
+        name = f"added-{uuid.uuid4().hex}"
+        batch, rows = Location(self.spark, self.path) / name, rows.select(*self.schema)
+        if self.date_column:
+            dated = rows.withColumn(_MONTH, month_label(self.date_column))
+            write_csv(dated.hint("rebalance", _MONTH), batch.path, partition_by=[_MONTH])
+        else:
+            write_csv(rows, batch.path)
         marker = batch / "_SUCCESS"
         if not marker.exists():
             marker.create_text("")
-        return added
-
-    def _contents(self) -> tuple[list[str], list[str]]:
-        """The paths of the older files, and of the appends that were finished."""
-        folder = Location(self.spark, self.path)
-        older = [f"{self.path}/{name}" for name in folder.names() if name.endswith(".csv")]
-        return older, folder.folders_of("added-*/_SUCCESS")
+        return self._read_appends(name, lambda month: True)
+
+    def _older_files(self) -> list[str]:
+        names = Location(self.spark, self.path).names()
+        return [f"{self.path}/{name}" for name in names if name.endswith(".csv")]
+
+    def _read_appends(self, pattern: str, wanted: Callable[[str], bool]) -> DataFrame:
+        folder, paths = Location(self.spark, self.path), []
+        finished = set(folder.folders_of(f"{pattern}/_SUCCESS"))
+        for path in folder.matches(f"{pattern}/{{*.csv,{_MONTH}=*}}"):
+            append, _, name = path.rpartition("/")
+            if append in finished and (name.endswith(".csv") or wanted(name.partition("=")[2])):
+                paths.append(path)
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        return read_csv(self.spark, paths, self.schema)

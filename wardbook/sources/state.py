@@ -28,4 +28,4 @@ def feed_rows(spark: SparkSession, feed: Feed, path: str) -> Store:
 
 
 def bed_history(spark: SparkSession, folder: str) -> CsvLog:
-    return CsvLog(spark, f"{folder}/bed_history", BED_HISTORY)
+    return CsvLog(spark, f"{folder}/bed_history", BED_HISTORY, "msg_date")

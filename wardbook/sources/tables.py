@@ -8,16 +8,28 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from wardbook.filesystem import Location
 from wardbook.period import Period
 from wardbook.sources import state
 from wardbook.sources.code_maps import CodeMaps
-from wardbook.sources.csv_files import read_foreign_csv
+from wardbook.sources.csv_files import CsvLog, read_foreign_csv
 from wardbook.sources.schemas import EVENT_DATES, FEEDS, TABLES, Feed, Schema, conform, ddl
 from wardbook.sources.store import PROVISIONAL, Store
 
+# What a streamed file yields, in place of nulls, for a column that it lacks. No real row has these.
+_ABSENT = {
+    "string": "'(absent from the file)'",
+    "binary": "X'00FF00FF00FF00FF'",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "date": "DATE'9871-03-05'",
+    "timestamp_ntz": "TIMESTAMP_NTZ'9871-03-05 00:00:00'",
+}
+
 
 def _is_local_file_of(parquet: Location, schema: Schema) -> bool:
     """Whether this is one local file with just that schema, so that no job need infer it."""
@@ -67,6 +79,8 @@ class Tables:
         if isinstance(source, Store):
             months = period and {PROVISIONAL, *filter(period.touches, source.latest().folders)}
             source = source.read(months)
+        elif isinstance(source, CsvLog):
+            source = source.read(period.touches) if period else source.read()
         rows = conform(source, TABLES[name], name)
         return rows.where(period.covers(EVENT_DATES[name])) if period else rows
 
@@ -78,20 +92,31 @@ class Tables:
         return None if filed is None else conform(filed, TABLES[name], name)
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """The files of ``<folder>/<name>.parquet``, present and future, as a stream."""
+        """The files of ``<folder>/<name>.parquet``, present and future, as a stream.
+
+        A file that lacks a column which the job uses fails its batch, and stays unread.
+        """
         if not Location(self.spark, f"{self.folder}/{name}.parquet").exists():
             raise FileNotFoundError(f"there is no table {name} in {self.folder}")
-        reader = self.spark.readStream.schema(ddl(TABLES[name]))
+        schema = StructType.fromDDL(ddl(TABLES[name]))
+        checked = []
+        for field in schema:
+            absent = _ABSENT[field.dataType.simpleString()]
+            field.metadata = {"EXISTS_DEFAULT": absent}
+            error = F.raise_error(f"a file of table {name} lacks the column {field.name}")
+            value = F.when(F.col(field.name) == F.expr(absent), error).otherwise(F.col(field.name))
+            checked.append(value.alias(field.name))
+        reader = self.spark.readStream.schema(schema)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # A stream takes a single file only by way of a pattern, hence the braces.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}").select(*checked)
 
     @cached_property
     def code_maps(self) -> CodeMaps:
         return CodeMaps(self.read("code_maps"))
 
-    def _find(self, name: str) -> DataFrame | Store:
+    def _find(self, name: str) -> DataFrame | Store | CsvLog:
         if self.folder is None:
             raise ValueError(f"table {name} was not given, and there is no folder to read it from")
         feed = next((feed for feed in FEEDS.values() if feed.table == name), None)
@@ -99,7 +124,7 @@ class Tables:
             return store
         history = state.bed_history(self.spark, self.folder)
         if name == "bed_status" and history.exists():
-            return history.read()
+            return history
         filed = self._filed(name)
         if filed is None:
             raise FileNotFoundError(f"there is no table {name} in {self.folder}")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.sources.schemas import columns
-from wardbook.sources.store import Store
+from wardbook.sources.store import UNDATED, Store
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -43,9 +43,12 @@ class LiveTable(ABC):
         writer = stream.writeStream.foreachBatch(self.absorb).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Take in what has arrived since the last call, and return the result."""
-        self.start(stream).awaitTermination()
+    def catch_up(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Take in what has arrived since the last call, and return the result.
+
+        With ``every``, go on at that interval until the query is stopped.
+        """
+        self.start(stream, every).awaitTermination()
         return self.read()
 
     def _store(self, name: str, declaration: str, date_column: str | None = None) -> Store:
@@ -55,7 +58,8 @@ class LiveTable(ABC):
 def fold_into(state: Store, arrivals: DataFrame, batch_id: int, combine: Combine) -> list[str]:
     """Merge a batch into a store of modest size by rewriting its months, and return them."""
     if state.latest().note.get("batch_id") != batch_id:
-        months = state.months_of(arrivals) if state.date_column and state.exists() else None
+        by_month = state.date_column and state.exists() and UNDATED not in state.latest().folders
+        months = state.months_of(arrivals) if by_month else None
         merged = combine(state.read(months).unionByName(arrivals.select(*state.schema)))
         state.replace(merged, months, batch_id=batch_id)
     return state.latest().written

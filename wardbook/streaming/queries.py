@@ -1,7 +1,8 @@
 """Named streaming queries.
 
 Each takes in the files that have arrived in its tables and returns the stored result. Name the same
-``output_dir`` again to resume with only the files that are new.
+``output_dir`` again to resume with only the files that are new. A backlog is taken
+``files_per_batch`` at a time. With ``every``, such as ``5 minutes``, the job keeps running.
 """
 
 from __future__ import annotations
@@ -16,45 +17,67 @@ from wardbook.streaming.followup_matches import FollowupMatches, patient_events
 from wardbook.streaming.ward_census import WardCensus
 from wardbook.workspace import new_folder
 
+FILES_PER_BATCH = 1000
+
 
 def stream_ward_census(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep every ward's daily census current while rows arrive late and repeated."""
     census = WardCensus(spark, output_dir or new_folder(spark, "ward-census"))
-    return census.catch_up(Tables(spark, data_dir).stream("inflight"))
+    return census.catch_up(Tables(spark, data_dir).stream("inflight", files_per_batch), every)
 
 
 def stream_clinic_attendance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep monthly clinic attendance current, counting each visit once by its first-loaded row."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "clinic-attendance")
-    return ClinicAttendance(spark, folder, tables.code_maps).catch_up(tables.stream("soc_visits"))
+    attendance = ClinicAttendance(spark, folder, tables.code_maps)
+    return attendance.catch_up(tables.stream("soc_visits", files_per_batch), every)
 
 
 def stream_bed_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each site's daily beds and patients per class current as bed mails arrive."""
     counts = BedCounts(spark, output_dir or new_folder(spark, "bed-counts"))
-    return counts.catch_up(Tables(spark, data_dir).stream("bed_messages"))
+    return counts.catch_up(Tables(spark, data_dir).stream("bed_messages", files_per_batch), every)
 
 
 def stream_followup_matches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Pair discharges with their earliest follow-up visit, whichever of the two arrives first."""
     tables = Tables(spark, data_dir)
     matches = FollowupMatches(spark, output_dir or new_folder(spark, "followup-matches"))
-    return matches.catch_up(
-        patient_events(tables.stream("discharges"), tables.stream("soc_visits"))
-    )
+    streams = (tables.stream(name, files_per_batch) for name in ("discharges", "soc_visits"))
+    return matches.catch_up(patient_events(*streams), every)
 
 
 def stream_extract_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Load extracts as they arrive, each version replacing the last until a final one is in."""
     ingest = ExtractIngest(spark, output_dir or new_folder(spark, "extract-ingest"))
-    return ingest.catch_up(Tables(spark, data_dir).stream("extract_files"))
+    return ingest.catch_up(Tables(spark, data_dir).stream("extract_files", files_per_batch), every)

@@ -32,7 +32,7 @@ class WardCensus(LiveTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.nights = self._store("nights", NIGHTS, "inflight_date")
-        self.census = self._store("census", CENSUS)
+        self.census = self._store("census", CENSUS, "inflight_date")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         counts = {"census_rows": F.lit(1), "preliminary": F.col("prelim_flag") == PRELIMINARY}
