@@ -94,7 +94,7 @@ def rows_of(table, count, rng, **pools):
         if "disch_date" in row and row["adm_date"] and rng.random() < 0.8:
             row["disch_date"] = row["adm_date"] + timedelta(rng.choice([0, 0, 1, 2, 31]))
     rows += [dict(row) for row in rng.sample(rows, count // 10)]
-    for unique in {"load_seq", "step_id"} & schema.keys():
+    for unique in ("load_seq", "step_id", "booking_id") & schema.keys():
         for row, number in zip(rows, rng.sample(range(10 * count), len(rows))):
             row[unique] = number
     return rows
@@ -308,10 +308,11 @@ def planned_sessions(rng):
     places = [
         ("theatre", "Day Surgery OT", "one", "General Surgery", 240),
         ("theatre", "Main Operating Theatre", "idle", None, 0),
-        ("clinic", "Chronic Program", "LCRHM", "Eye", 16),
+        ("clinic ", "lcrhm", "one", "Eye", 16),
     ]
     names = ["resource", "unit", "room", "discipline", "capacity"]
-    return [dict(zip(names, rng.choice(places)), session_date=day) for day in DAYS]
+    sessions = (dict(zip(names, rng.choice(places)), session_date=day) for day in DAYS)
+    return [session | {"session_id": number} for number, session in enumerate(sessions)]
 
 
 def tables(seed):

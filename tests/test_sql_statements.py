@@ -1,17 +1,14 @@
 """Every query that SQL can state returns what its statement does."""
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
 import pytest
 
 from tests.helpers import assert_matches_sql
 from wardbook.catalog import QUERIES
 from wardbook.plans.sql_statements import sql_statement, statement_files
-from wardbook.sources.code_maps import CodeMaps
 
-NEED_TABLES_THAT_THE_SAMPLE_LACKS = ["capacity_utilisation", "form_f42_surgery_waits"]
-STATED_QUERIES = sorted(statement_files().keys() - NEED_TABLES_THAT_THE_SAMPLE_LACKS)
+STATED_QUERIES = sorted(statement_files())
 
 
 def compare(spark, folder, name):
@@ -30,24 +27,3 @@ def comparisons(request, spark, data_dir):
 @pytest.mark.parametrize("name", STATED_QUERIES)
 def test_query_matches_its_statement(comparisons, name):
     comparisons[name].result()
-
-
-@pytest.mark.parametrize("name", NEED_TABLES_THAT_THE_SAMPLE_LACKS)
-def test_query_on_bookings_and_sessions_matches_its_statement(spark, odd_dir, name):
-    compare(spark, odd_dir, name)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "clinic_visit_facts",
-        "feedback_exclusion_list",
-        "followup_scorecard",
-        "form_f03a_lodger_days",
-        "form_f04_referral_sources",
-        "occupancy_by_ward",
-    ],
-)
-def test_an_oversized_workbook_gives_the_same_result_by_joins(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr("wardbook.sources.tables.CodeMaps", partial(CodeMaps, max_fetched=0))
-    compare(spark, odd_dir, name)

@@ -2,41 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions import ambulatory_rules as rules
 from wardbook.functions.clock import month_start
 from wardbook.operators.crosstab import MONTH, margins, stack, sums, to_cells
+from wardbook.operators.ranking import keep_first
 from wardbook.period import Period
-from wardbook.plans.ambulatory import facts, surgery
+from wardbook.plans.ambulatory import facts
 from wardbook.sources.tables import Tables
 
 UNASSIGNED = "(unassigned)"
+NAMES = ["unit", "room", "discipline"]
+PLACE = ["resource", *NAMES, MONTH]
+
+
+def _tidy(name: str) -> Column:
+    """The roster is typed by hand, so names are matched without regard to case and outer spaces."""
+    return F.coalesce(F.upper(F.trim(name)), F.lit(UNASSIGNED))
+
+
+def _theatre_use(procedures: DataFrame) -> DataFrame:
+    """A case's procedures of one day in one unit share the room, so the first-loaded counts."""
+    spelled = _tidy("sub_specialty")
+    rostered_as = (
+        F.when(spelled.isin(*map(str.upper, rules.GENERAL_SURGERY)), "GENERAL SURGERY")
+        .when(spelled.isin(*map(str.upper, rules.ORTHOPAEDIC)), "ORTHOPAEDIC")
+        .otherwise(spelled)
+    )
+    in_unit = procedures.withColumn("unit", _tidy("treatment_ou"))
+    turns = keep_first(in_unit, ["case_no", "operation_date", "unit"], "load_seq")
+    place = [F.lit("theatre"), "unit", "treatment_rm", rostered_as, MONTH]
+    return turns.select(*place, rules.theatre_seconds()).toDF(*PLACE, "seconds")
 
 
 def capacity_utilisation(tables: Tables, period: Period) -> DataFrame:
-    """Monthly use of each ``resource``, on one sheet by discipline and on one by room, with totals.
+    """Monthly use of each ``resource`` and unit, by discipline and for theatres by room, with totals.
 
-    The table ``planned_sessions`` has a row per session. Its ``capacity`` is in minutes for the
-    resource ``theatre`` and in slots for ``clinic``, whose rooms are the clinic units. Work outside
-    any session has no ``planned`` figure but counts in the totals, and work without a unit, room or
-    discipline shows as unassigned: an overrun must not go missing from this report.
+    Theatres, endoscopy and procedure rooms count minutes, turnaround included. Clinics count slots
+    against attended visits, which name no room. An idle session shows 0 used. Work outside any
+    session has no ``planned`` figure but counts in the totals, and work without a unit, room or
+    discipline shows as unassigned: an overrun must not go missing. Sessions that look alike all
+    count, because all sites use the same names.
     """
-    place = ["resource", "unit", "room", "discipline", MONTH]
-    operations = surgery.theatre_cases(facts.procedures(tables, period)).select(
-        F.lit("theatre"), "treatment_ou", "treatment_rm", "specialty", MONTH, "seconds"
-    )
     visits = facts.attended_visits(tables, period).select(
-        F.lit("clinic"), "clinical_dept", "trt_ou_id", "sub_specialty", MONTH, "visits"
+        F.lit("clinic"), "trt_ou_id", F.lit(None), "sub_specialty", MONTH, "visits"
+    )
+    sessions = tables.read("planned_sessions", period).withColumns(
+        {"resource": F.lower(F.trim("resource")), MONTH: month_start("session_date")}
+    )
+    activity = stack(
+        _theatre_use(facts.procedures(tables, period)),
+        visits.toDF(*PLACE, "visits"),
+        sessions.where(F.col("resource").isin("theatre", "clinic")),
     )
-    roster = tables.read("planned_sessions", period)
-    sessions = roster.withColumn(MONTH, month_start("session_date"))
-    activity = stack(operations.toDF(*place, "seconds"), visits.toDF(*place, "visits"), sessions)
 
     measures = ["seconds", "visits", "capacity"]
+    cells = to_cells(activity, PLACE, measures).withColumns({name: _tidy(name) for name in NAMES})
     sheets = F.create_map(F.lit("discipline"), "discipline", F.lit("room"), "room")
-    cells = to_cells(activity, place, measures).fillna(UNASSIGNED)
     lines = cells.select("*", F.explode(sheets).alias("sheet", "label"))
+    lines = lines.where((F.col("resource") == "theatre") | (F.col("sheet") == "discipline"))
     report = margins(lines, ["unit", "label"], [MONTH], ["resource", "sheet"]).agg(*sums(measures))
     used = F.coalesce(F.col("seconds") / 60, F.col("visits").cast("double"), F.lit(0.0))
     return report.withColumns(

@@ -1,11 +1,17 @@
 WITH activity (resource, unit, room, discipline, month, used, planned) AS (
-    SELECT 'theatre', treatment_ou, treatment_rm, specialty, month, theatre_seconds, NULL
-    FROM in_theatre WHERE month LIKE '2021-%'
-    QUALIFY load_seq = min(load_seq) OVER (PARTITION BY case_no)
+    SELECT 'theatre', treatment_ou, treatment_rm,
+           CASE WHEN upper(trim(sub_specialty)) IN ('FAST GENERAL SURGERY', 'CHRONIC GENERAL SURGERY')
+                THEN 'General Surgery'
+                WHEN upper(trim(sub_specialty)) IN ('HA GENERAL ORTHOPAEDIC', 'HA ADULT RECONSTRUCTION')
+                THEN 'Orthopaedic'
+                ELSE sub_specialty END,
+           month, theatre_seconds, NULL
+    FROM operated
+    QUALIFY load_seq = min(load_seq) OVER (PARTITION BY case_no, operation_date, upper(trim(treatment_ou)))
     UNION ALL
-    SELECT 'clinic', clinical_dept, trt_ou_id, sub_specialty, month, 1, NULL FROM attended
+    SELECT 'clinic', trt_ou_id, NULL, sub_specialty, month, 1, NULL FROM attended
     UNION ALL
-    SELECT resource, unit, room, discipline, strftime(session_date, '%Y-%m'), NULL, capacity
+    SELECT lower(trim(resource)), unit, room, discipline, strftime(session_date, '%Y-%m'), NULL, capacity
     FROM planned_sessions
 )
 SELECT *, used / nullif(planned, 0) AS utilisation
@@ -13,10 +19,11 @@ FROM (
     SELECT resource, sheet, unit, label, month, sum(planned)::BIGINT AS planned,
            coalesce(sum(used), 0) / CASE resource WHEN 'theatre' THEN 60 ELSE 1 END AS used
     FROM (
-        SELECT * REPLACE (coalesce(unit, '(unassigned)') AS unit),
+        SELECT * REPLACE (coalesce(upper(trim(unit)), '(unassigned)') AS unit),
                unnest(['discipline', 'room']) AS sheet,
-               coalesce(unnest([discipline, room]), '(unassigned)') AS label
+               coalesce(upper(trim(unnest([discipline, room]))), '(unassigned)') AS label
         FROM activity WHERE month LIKE '2021-%'
     )
+    WHERE resource = 'theatre' OR resource = 'clinic' AND sheet = 'discipline'
     GROUP BY resource, sheet, CUBE ((unit, label), month)
 )

@@ -67,7 +67,10 @@ def approx_wait_percentiles(
     return consults.wait_percentiles(Tables(spark, data_dir).read("queue_steps", period))
 
 
-def form_f42_surgery_waits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ministry form F42: each elective case's wait. Needs the table ``surgery_bookings``."""
+def form_f42_surgery_waits(
+    spark: SparkSession, data_dir: str, period: Period | None = None
+) -> DataFrame:
+    """Ministry form F42: each elective case's wait for surgery, with its quarter's percentiles."""
     tables = Tables(spark, data_dir)
-    return surgery_waits.surgery_waits(tables.read("surgeries"), tables.read("surgery_bookings"))
+    surgeries, bookings = tables.read("surgeries"), tables.read("surgery_bookings")
+    return surgery_waits.surgery_waits(surgeries, bookings, period)

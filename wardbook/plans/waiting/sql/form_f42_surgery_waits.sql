@@ -2,12 +2,13 @@ WITH waits AS (
     SELECT case_no, year(operation_date)::INT AS year, quarter(operation_date)::INT AS quarter,
            specialty, booking_date, operation_date, (operation_date - booking_date)::INT AS wait_days
     FROM (
-        SELECT * FROM operated WHERE adm_type IN ('EL', 'SD', 'DS') AND operation_date IS NOT NULL
+        SELECT * FROM operated
+        WHERE adm_type IN ('EL', 'SD', 'DS', 'ES', 'DO') AND operation_date IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY case_no ORDER BY operation_date, load_seq) = 1
     )
     JOIN (
         SELECT case_no, min(booking_date) AS booking_date FROM surgery_bookings
-        WHERE exclusion_reason IS NULL GROUP BY case_no
+        GROUP BY case_no HAVING last(exclusion_reason ORDER BY booking_id) IS NULL
     ) USING (case_no)
     WHERE booking_date <= operation_date
 )

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.ambulatory_rules import specialty
+from wardbook.functions.ambulatory_rules import DAY_PROCEDURE_TYPES, specialty
 from wardbook.operators.joins import join_summary
 from wardbook.operators.percentiles import histogram_percentiles
 from wardbook.operators.ranking import keep_first
+from wardbook.period import Period
 
-# Planned surgery: elective and same-day admissions, and day surgery.
-ELECTIVE_SURGERY_TYPES = ("EL", "SD", "DS")
+# Planned surgery: elective and same-day admissions, and day procedures.
+ELECTIVE_SURGERY_TYPES = ("EL", "SD", *DAY_PROCEDURE_TYPES)
 
 
 def elective_operations(surgeries: DataFrame) -> DataFrame:
@@ -21,15 +22,18 @@ def elective_operations(surgeries: DataFrame) -> DataFrame:
     return keep_first(dated, ["case_no"], "operation_date", "load_seq")
 
 
-def surgery_waits(surgeries: DataFrame, bookings: DataFrame) -> DataFrame:
+def surgery_waits(
+    surgeries: DataFrame, bookings: DataFrame, period: Period | None = None
+) -> DataFrame:
     """One row per elective case: its wait, beside the percentiles of its specialty and quarter.
 
-    ``bookings`` is the table ``surgery_bookings``. A case waits from its earliest booking that has
-    no ``exclusion_reason``, such as a delay the patient asked for. Cases without such a booking on
-    or before the operation are left out.
+    A case belongs to the period of its operation, and waits from its earliest booking. Of a rebooked
+    case, the last entry says whether the checking team has excluded it, as for a delay that the
+    patient asked for. Cases that were not booked on or before their operation are left out too.
     """
-    counted = bookings.where(F.isnull("exclusion_reason"))
-    booked = counted.groupBy("case_no").agg(F.min("booking_date").alias("booking_date"))
+    excluded = F.isnotnull(F.max_by("exclusion_reason", "booking_id")).alias("excluded")
+    cases = bookings.groupBy("case_no").agg(F.min("booking_date").alias("booking_date"), excluded)
+    booked = cases.where(~F.col("excluded"))
     peers = F.struct(
         F.year("operation_date").alias("year"),
         F.quarter("operation_date").alias("quarter"),
@@ -37,6 +41,7 @@ def surgery_waits(surgeries: DataFrame, bookings: DataFrame) -> DataFrame:
     )
     waits = (
         elective_operations(surgeries)
+        .where(period.covers("operation_date") if period else F.lit(True))
         .join(booked, "case_no")
         .withColumns({"peers": peers, "wait_days": F.datediff("operation_date", "booking_date")})
         .where(F.col("wait_days") >= 0)

@@ -78,8 +78,10 @@ TABLES: dict[str, Schema] = {
         directory file_name created_at:timestamp_ntz modified_at:timestamp_ntz
     """),
     "code_maps": columns("entry_no:bigint map_name code label levels:array<string>"),
-    "surgery_bookings": columns("case_no booking_date:date exclusion_reason"),
-    "planned_sessions": columns("resource unit room discipline session_date:date capacity:bigint"),
+    "surgery_bookings": columns("booking_id:bigint case_no booking_date:date exclusion_reason"),
+    "planned_sessions": columns("""
+        session_id:bigint resource unit room discipline session_date:date capacity:int
+    """),
 }
 
 # The date by which a table's rows belong to a reporting period.
