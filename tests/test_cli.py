@@ -42,6 +42,10 @@ def test_refreshed_stores_feed_the_reports(spark, tmp_path, capsys):
     sheet = capsys.readouterr().out.replace(" ", "").splitlines()
     assert {"|sheet|code|detail|2023-05|Total|", "|diagnosis|DX2|Cough|1|1|"} <= set(sheet)
 
+    across = ["--wide", "visits", "--across", "month", "code"]
+    main(["urgent_care_attendance", str(data), "--end", "12/2023", *across])
+    assert "2023-05 / DX2" in capsys.readouterr().out
+
     main(["superseded", str(data)])
     assert "stores/ucc/data/0000000001" in capsys.readouterr().out
 

@@ -92,6 +92,7 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable) -> None
             flag = "--" + name.replace("_", "-")
             parser.add_argument(flag, **{"default": parameter.default, **OPTIONS[name]})
     parser.add_argument("--wide", metavar="MEASURE", help="show one measure, a column per month")
+    parser.add_argument("--across", nargs="+", default=[MONTH], help="other labels for --wide")
     parser.add_argument("--save", metavar="PATH", help="write the result to this new folder")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--rows", type=int, default=40, help="rows to show if it is not saved")
@@ -113,28 +114,32 @@ def _run_query(
     given = {name: value for name, value in vars(arguments).items() if name in accepted}
     result = query(spark, **given)
     if arguments.wide:
-        result = _as_sheet(result, arguments.wide)
+        result = _as_sheet(result, arguments.wide, arguments.across)
+    result = result.orderBy(*reading_order([f"`{name}`" for name in result.columns]))
     if not arguments.save:
-        result.orderBy(*reading_order(result.columns)).show(arguments.rows, truncate=False)
+        result.show(arguments.rows, truncate=False)
     elif arguments.format == "csv":
         write_csv(result, arguments.save)
     else:
         result.write.parquet(arguments.save)
 
 
-def _as_sheet(report: DataFrame, measure: str) -> DataFrame:
-    """A report with its months side by side. Counts, ratios and their texts are its measures."""
+def _as_sheet(report: DataFrame, measure: str, across: Sequence[str]) -> DataFrame:
+    """A report with some labels ``across``. Counts, ratios and their texts are its measures."""
     measures = [
         name
         for name, data_type in report.dtypes
         if data_type in ("bigint", "double") or name.endswith("_text")
     ]
-    if MONTH not in report.columns or measure not in measures:
-        raise SystemExit(f"--wide needs a monthly report and one of: {', '.join(measures)}")
-    labels = [name for name in report.columns if name not in (MONTH, *measures)]
+    if not set(across) <= set(report.columns) or measure not in measures:
+        needed = f"a report by {', '.join(across)} and one of: {', '.join(measures)}"
+        raise SystemExit(f"--wide needs {needed}")
+    labels = [name for name in report.columns if name not in (*across, *measures)]
     report = materialize(report)
-    months = report.select(MONTH).distinct().orderBy(*reading_order([MONTH])).collect()
-    return to_wide(report, labels, measure, {month: month or "Total" for (month,) in months})
+    keys = map(tuple, report.select(*across).distinct().orderBy(*reading_order(across)).collect())
+    names = {key: " / ".join(str(part) for part in key if part is not None) for key in keys}
+    headings = {key: name or "Total" for key, name in names.items()}
+    return to_wide(report, labels, measure, headings, across)
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -10,6 +10,7 @@ faster than they format. It becomes ``yyyy-MM`` text once the rows are summed in
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -135,14 +136,18 @@ def to_wide(
     report: DataFrame,
     rows: Sequence[str],
     measure: str,
-    headings: Mapping[str | None, str],
-    column: str = MONTH,
+    headings: Mapping[object, str],
+    columns: Sequence[str] = (MONTH,),
 ) -> DataFrame:
-    """Lay a cross-tab out as a sheet. ``headings`` names each value's column; None is the total."""
-    heading, value = F.col(column), F.col(measure)
-    spread = [
-        F.max(F.when(heading.eqNullSafe(key), value)).alias(name) for key, name in headings.items()
-    ]
+    """Lay a cross-tab out as a sheet. ``headings`` names the column for each value of ``columns``,
+    or for each tuple of values if these are several. None stands for a total."""
+
+    def cell(key: object) -> Column:
+        values = zip(columns, key if isinstance(key, tuple) else [key], strict=True)
+        matches = reduce(operator.and_, (F.col(name).eqNullSafe(value) for name, value in values))
+        return F.max(F.when(matches, F.col(measure)))
+
+    spread = [cell(key).alias(name) for key, name in headings.items()]
     return report.groupBy(*rows).agg(*spread)
 
 

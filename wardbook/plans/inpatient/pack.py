@@ -66,7 +66,7 @@ def publish_inpatient_pack(
     detail = period if all_months else period.last_month()
     with scratch_folder(tables.spark, "inpatient-pack") as scratch:
         keep = partial(materialize_summary, folder=scratch)
-        summaries = _summarise(tables, period, keep)
+        summaries = Summaries(*concurrently(tables.spark, keep, summaries_of(tables, period)))
         sections = [
             lambda: _flow_reports(summaries, period, keep),
             lambda: _acuity_reports(summaries, period, keep),
@@ -83,18 +83,17 @@ def publish_inpatient_pack(
         return publish(headline, output_dir, period.label)["headline"]
 
 
-def _summarise(tables: Tables, period: Period, keep: Keep) -> Summaries:
+def summaries_of(tables: Tables, period: Period) -> Summaries:
     admissions = facts.classified_admissions(tables, period)
     discharges = facts.classified_discharges(tables, period)
     days = facts.classified_patient_days(tables, period)
-    planned = Summaries(
+    return Summaries(
         admissions=sum_by(admissions, ADMISSION_LABELS, ["admissions"]),
         discharges=sum_by(discharges, DISCHARGE_LABELS, ["discharges", "deaths"]),
         days=sum_by(days, DAY_LABELS, ["patient_days"]),
         beds=sum_by(facts.classified_bed_days(tables, period), BED_LABELS, ["bed_days"]),
         stays=sum_by(days, STAY_LABELS, ["patient_days"]),
     )
-    return Summaries(*concurrently(tables.spark, keep, planned))
 
 
 def _headline(summaries: Summaries, period: Period) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.period import DEFAULT_PERIOD, Period
-from wardbook.plans.inpatient import acuity, beds, facts, flow, forms, pack
+from wardbook.plans.inpatient import acuity, beds, facts, flow, forms, pack, sheets, transfers
 from wardbook.sources.tables import Tables
 from wardbook.workspace import new_folder
 
@@ -40,6 +40,28 @@ def inpatient_report_pack(
     return pack.publish_inpatient_pack(Tables(spark, data_dir), period, output_dir, all_months)
 
 
+def publish_report_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period | None = None,
+    output_dir: str | None = None,
+    all_months: bool = False,
+) -> DataFrame:
+    """Publish the ministry forms and daily ward reports as ordered sheets; return their cells.
+
+    They cover the period's last month, or with ``all_months`` all of it. Without a period they
+    cover all twelve months before the default run date.
+    """
+    shown = DEFAULT_PERIOD if period is None else period if all_months else period.last_month()
+    folder = output_dir or new_folder(spark, "report-sheets")
+    return sheets.publish_sheets(Tables(spark, data_dir), shown, folder)
+
+
+def ward_transfer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stay's spells in the wards, showing who moved where and when."""
+    return transfers.ward_spells(Tables(spark, data_dir).read("inflight"))
+
+
 def admission_facts(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Every admission into a ward, with the labels that reports and forms group by."""
     return facts.classified_admissions(Tables(spark, data_dir), period).select(*ADMISSION_FACTS)

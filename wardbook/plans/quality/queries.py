@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.operators.crosstab import MONTH, stack
 from wardbook.period import DEFAULT_RUN_DATE
-from wardbook.plans.quality import audits, case_lists
+from wardbook.plans.quality import audits, case_lists, records
 from wardbook.sources.reports import publish
 from wardbook.sources.tables import Tables
 from wardbook.workspace import new_folder
@@ -58,6 +58,28 @@ def census_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def discharge_record_mismatches(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish, for checking by hand, the cases whose discharge and admission records disagree."""
+    name, tables = "discharge_mismatches", Tables(spark, data_dir)
+    cases = records.discharge_mismatches(tables.read("discharges"), tables.read("admissions"))
+    folder = output_dir or new_folder(spark, "audits")
+    return publish({name: cases}, folder, run_date.isoformat())[name]
+
+
+def bed_history_gaps(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The days missing from each site's bed history, and how many of them have a mail to load."""
+    tables = Tables(spark, data_dir)
+    history, messages = tables.read("bed_status"), tables.read("bed_messages")
+    return records.bed_history_gaps(history, messages, run_date)
+
+
 def irregularity_report(
     spark: SparkSession,
     data_dir: str,
