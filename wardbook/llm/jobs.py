@@ -26,6 +26,7 @@ PORTION_BYTES = 2 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ZSTD_LEVEL = "parquet.compression.codec.zstd.level"
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
@@ -74,7 +75,7 @@ def unboxed(docs: DataFrame, *added: str) -> DataFrame:
 def stage(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``frame`` once into the shared work folder, and read it from there.
 
-    Tables on the scale of a corpus are compressed hard, and the shuffle files behind them are
+    Tables on the scale of a corpus are compressed with zstd, and the shuffle files behind them are
     released as soon as they are written, since nothing can need those again.
     """
     spark = frame.sparkSession
@@ -82,7 +83,7 @@ def stage(frame: DataFrame, folder: str | None = None) -> DataFrame:
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        frame.write.parquet(path, compression="zstd")
+        frame.write.option(_ZSTD_LEVEL, 1).parquet(path, compression="zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardbook.filesystem import Location
 from wardbook.llm import jobs, ragged, stream_vbyte
@@ -27,30 +28,30 @@ from wardbook.llm.jobs import PORTION_BYTES, Batches
 from wardbook.llm.tokenizer import ID_TYPE, load_tokenizer, read_definition, worker_encoder
 from wardbook.workspace import scratch_folder
 
+_TOKENIZED = pa.schema(
+    {"doc_id": pa.int64(), "ids": pa.binary(), "occurrences": pa.list_(pa.int64())}
+)
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, control binary, data binary"
-_RANKS = "rank long, token_id long, occurrences long"
+_RANKS = "rank long, token_id int, occurrences long"
 _SHARDS = "shard int, n_tokens long, start long"
 
 
-def _tokenize(batches: Batches, definition: str, end_id: int, id_type: np.dtype) -> Batches:
+def _tokenize(batches: Batches, definition: str, end_id: int, highest: int) -> Batches:
+    """A row of ``ids`` for each document, then one with the ``occurrences`` of every id in them."""
+    occurrences = np.zeros(highest + 1, np.int64)
     for batch in ragged.smaller_batches(batches, "text", 2 * PORTION_BYTES):
         ids, offsets = worker_encoder(definition).encode(batch["text"], end_id)
-        narrow = ragged.pack(ids.astype(id_type), offsets)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": narrow})
+        occurrences += np.bincount(ids, minlength=len(occurrences))
+        narrow = ragged.pack(ids.astype(np.min_scalar_type(highest)), offsets)
+        uncounted = pa.nulls(len(batch), pa.list_(pa.int64()))
+        yield pa.record_batch([batch["doc_id"], narrow, uncounted], _TOKENIZED)
+    yield pa.RecordBatch.from_pylist([{"occurrences": occurrences}], _TOKENIZED)
 
 
-def _ranked_ids(tokenized: DataFrame, id_type: np.dtype, n_ids: int) -> pa.Table:
+def _ranked_ids(tokenized: DataFrame) -> pa.Table:
     """The table ``ranks``, which the vocabulary bounds. Equally frequent ids ascend."""
-
-    def count(batches: Batches) -> Batches:
-        occurrences = np.zeros(n_ids, np.int64)
-        for batch in ragged.smaller_batches(batches, "ids", PORTION_BYTES):
-            occurrences += np.bincount(ragged.unpack(batch["ids"], id_type)[0], minlength=n_ids)
-        seen = np.flatnonzero(occurrences)
-        yield pa.record_batch({"token_id": seen, "occurrences": occurrences[seen]})
-
-    counted = jobs.map_batches(tokenized.select("ids"), count, "token_id long, occurrences long")
-    totals = counted.groupBy("token_id").agg(F.sum("occurrences").alias("occurrences")).toArrow()
+    counted = tokenized.select(F.posexplode("occurrences").alias("token_id", "n")).where("n > 0")
+    totals = counted.groupBy("token_id").agg(F.sum("n").alias("occurrences")).toArrow()
     ranked = totals.sort_by([("occurrences", "descending"), ("token_id", "ascending")])
     return ranked.add_column(0, "rank", pa.array(np.arange(ranked.num_rows)))
 
@@ -95,14 +96,13 @@ def write_token_files(
         raise FileExistsError(f"{path} is not empty")
     definition = read_definition(tokenizer_file)
     highest = max(end_id, *load_tokenizer(definition).get_vocab().values())
-    id_type = np.min_scalar_type(highest)
 
     with scratch_folder(spark, "tokens") as scratch:
-        tokenize = partial(_tokenize, definition=definition, end_id=end_id, id_type=id_type)
-        tokenized = jobs.map_batches(jobs.ids_and_texts(docs), tokenize, "doc_id long, ids binary")
-        tokenized = jobs.stage(tokenized, scratch)
+        tokenize = partial(_tokenize, definition=definition, end_id=end_id, highest=highest)
+        texts, schema = jobs.ids_and_texts(docs), from_arrow_schema(_TOKENIZED)
+        tokenized = jobs.stage(jobs.map_batches(texts, tokenize, schema), scratch)
 
-        ranks = _ranked_ids(tokenized, id_type, highest + 1)
+        ranks = _ranked_ids(tokenized)
         spark.createDataFrame(ranks, _RANKS).coalesce(1).write.parquet(f"{path}/ranks")
         rank_of = np.zeros(highest + 1, ID_TYPE)
         rank_of[ranks["token_id"].to_numpy()] = ranks["rank"].to_numpy()
@@ -110,14 +110,15 @@ def write_token_files(
         n_shards = max(1, math.ceil(ranks["occurrences"].to_numpy().sum() / shard_tokens))
         order = ["doc_id", "digest"]
         in_order = (
-            tokenized.withColumn("digest", F.xxhash64("ids"))
+            tokenized.where(F.isnotnull("ids"))
+            .withColumn("digest", F.xxhash64("ids"))
             .repartitionByRange(n_shards, *order)
             .sortWithinPartitions(*order)
             .select("doc_id", F.spark_partition_id().alias("shard"), "ids")
         )
-        code = partial(_code_shard, rank_of=rank_of, id_type=id_type)
+        code = partial(_code_shard, rank_of=rank_of, id_type=np.min_scalar_type(highest))
         coded = jobs.map_batches(in_order, code, _TOKENS)
-        coded.write.parquet(f"{path}/tokens", compression="zstd")
+        coded.write.parquet(f"{path}/tokens", compression="none")
     _write_shard_starts(spark, path)
 
 
