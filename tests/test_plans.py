@@ -2,9 +2,11 @@
 
 import inspect
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import arrow_table, physical_plan, settings
@@ -13,12 +15,18 @@ from wardbook.catalog import QUERIES
 from wardbook.plans.scorecard import followup, patients
 from wardbook.plans.waiting import consults
 from wardbook.sources.schemas import TABLES
+from wardbook.workspace import new_folder
 
 READ_ONLY_QUERIES = [
     name
     for name, query in QUERIES.items()
     if "output_dir" not in inspect.signature(query).parameters
 ]
+# Forms that show every fixed line under every heading, and every owner in every category.
+PRODUCTS_BY_DEFINITION = """
+    form_f09_admissions form_f09_discharges form_f09_deaths form_f03_lodger_admissions
+    form_f03a_lodger_days form_f04_referral_sources access_review_matrix
+""".split()
 AS_IF_EVERY_TABLE_WERE_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.maxMetadataStringLength": "10000",
@@ -34,8 +42,9 @@ def plan_of(spark, odd_dir):
 @pytest.mark.parametrize("name", READ_ONLY_QUERIES)
 def test_nothing_is_forced_through_one_place(plan_of, name):
     plan = plan_of(name)
-    for operator in ("CartesianProduct", "Broadcast", "EvalPython", "FlatMapGroups"):
+    for operator in ("Broadcast", "EvalPython", "FlatMapGroups"):
         assert operator not in plan
+    assert plan.count("CartesianProduct") == (name in PRODUCTS_BY_DEFINITION)
     assert not re.search(r"Window \[.*windowspecdefinition\([^,]* (ASC|DESC) ", plan)
 
 
@@ -51,15 +60,57 @@ def test_the_period_and_the_needed_columns_reach_the_scan(plan_of):
     "name",
     ["finance_discharges", "clinic_attendance", "form_f09_admissions", "forecast_clinic_demand"],
 )
-def test_sheets_lookups_and_totals_take_one_scan_and_no_join(plan_of, name):
+def test_sheets_and_totals_take_one_scan_and_join_only_lookups(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("FileScan") == 1
-    assert "Join" not in plan
+    lookups = plan.count("code_maps.parquet")
+    assert plan.count("FileScan") == lookups + 1
+    assert plan.count("Join") + plan.count("CartesianProduct") == lookups
+
+
+def test_lookups_that_a_report_does_not_use_are_not_joined(plan_of):
+    assert plan_of("acuity_mix").count("Join") == 1
 
 
 @pytest.mark.parametrize("name", ["patient_day_facts", "clinic_visit_facts", "discharge_facts"])
-def test_facts_need_no_shuffle(plan_of, name):
-    assert "Exchange" not in plan_of(name)
+def test_facts_need_no_shuffle_while_the_workbook_is_small(spark, odd_dir, name):
+    plan = physical_plan(QUERIES[name](spark, odd_dir))
+    assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"code"}
+
+
+@pytest.fixture
+def written_plans(spark, odd_dir, monkeypatch):
+    """The plans of all Parquet tables that a job writes, its intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    def run(name):
+        QUERIES[name](spark, odd_dir)
+        return "\n".join(plans)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        yield run
+
+
+@pytest.mark.parametrize(
+    "name, scans",
+    [
+        ("inpatient_report_pack", dict(admissions=3, discharges=2, inflight=3, bed_status=1)),
+        ("ambulatory_report_pack", {"surgeries": 6, "soc_visits": 3, "ucc_visits": 2}),
+        ("access_review_report", {"review_files": 1}),
+    ],
+)
+def test_a_job_scans_a_feed_only_once_for_each_different_sum(written_plans, name, scans):
+    scanned = Counter(re.findall(r"/(\w+)\.parquet\]", written_plans(name)))
+    assert {table: n for table, n in scanned.items() if table != "code_maps"} == scans
+
+
+def test_compacting_shuffles_whole_visits_only_into_their_months(written_plans):
+    _, wide = re.split(r"\n(?=AdaptiveSparkPlan)", written_plans("compact_visit_store"))
+    assert re.findall(r"hashpartitioning\((\w+)", wide) == ["store_month"]
 
 
 HOT_ROWS = 4000
@@ -106,7 +157,15 @@ def one_hot_case(spark, _):
     return patients.link_patient_ids(pairs)
 
 
-@pytest.mark.parametrize("job", [one_hot_ticket, one_hot_visit, one_hot_patient, one_hot_case])
+def one_hot_drawn_visit(spark, tables):
+    visit = {"visit_date": date(2021, 7, 1), "ext_pat_id": "UNREGISTERED", "trt_ou_id": "LCRHM"}
+    drawn = consults.draw_consults(hot_steps(spark), tables.code_maps, 1, 1, new_folder(spark, "x"))
+    return consults.waiting_time_lines(drawn, hot(spark, "soc_visits", "load_seq", **visit))
+
+
+@pytest.mark.parametrize(
+    "job", [one_hot_ticket, one_hot_visit, one_hot_drawn_visit, one_hot_patient, one_hot_case]
+)
 def test_a_hot_join_key_is_split_over_tasks_and_multiplies_no_rows(spark, odd_dir, job):
     with settings(spark, SPLIT_EVEN_SMALL_PARTITIONS):
         result = job(spark, Tables(spark, odd_dir))

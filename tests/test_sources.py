@@ -52,11 +52,11 @@ def test_reports_read_the_attended_store_and_followups_the_planned_one(spark, od
 
 
 def test_columns_are_found_by_name_and_given_their_declared_types(spark):
-    given = frame(
-        spark, "exclusion_reason extra booking_date case_no:int", [(None, "", "2021-01-09", 7)]
-    )
+    declaration = "exclusion_reason extra booking_date case_no:int booking_id"
+    given = frame(spark, declaration, [(None, "", "2021-01-09", 7, "1")])
     bookings = Tables(spark, surgery_bookings=given).read("surgery_bookings")
     assert bookings.first().asDict() == {
+        "booking_id": 1,
         "case_no": "7",
         "booking_date": JANUARY,
         "exclusion_reason": None,

@@ -22,7 +22,7 @@ GRID = "sheet block_no block_month line_no line_label column_no heading cell".sp
 def sheet_cells(
     report: DataFrame, sheet: str, line: str, levels: Sequence[str], measure: str, monthly: bool
 ) -> DataFrame:
-    """A cross-tab's cells, headed by month and ``levels``. If ``monthly``, each month is a block."""
+    """A cross-tab's cells, headed by month and ``levels``. With ``monthly``, a block a month."""
     headings, types = [MONTH, *levels], dict(report.dtypes)
     shown = [F.col(name).cast("string") for name in headings]
     sortable = [

@@ -1,7 +1,7 @@
 """The monthly procedure, clinic and urgent-care job: four report sets and the headline volumes.
 
-Reports that group by the same few codes share one summary of their feed. Those by doctor or age have
-too many lines to join it, and scan just their own columns. No sum over a feed is computed twice.
+Reports that group by the same few codes share one summary of their feed. Those by doctor or age
+have too many lines to join it, and scan just their own columns. No sum is computed twice.
 """
 
 from __future__ import annotations

@@ -34,7 +34,7 @@ def _review_grid(matrix: DataFrame) -> DataFrame:
 
 
 def publish_sheets(tables: Tables, period: Period, output_dir: str) -> DataFrame:
-    """Write each sheet as CSV to ``<output_dir>/<sheet>/period=<stamp>``; return the reports' grid."""
+    """Write each sheet as CSV to ``<output_dir>/<sheet>/period=<stamp>``; return their grid."""
     spark = tables.spark
     with scratch_folder(spark, "sheets") as scratch:
 

@@ -20,7 +20,7 @@ PLACE = ["resource", *NAMES, MONTH]
 
 def _tidy(name: str) -> Column:
     """The roster is typed by hand, so names are matched without regard to case and outer spaces."""
-    return F.coalesce(F.upper(F.trim(name)), F.lit(UNASSIGNED))
+    return F.upper(F.trim(name))
 
 
 def _theatre_use(procedures: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def _theatre_use(procedures: DataFrame) -> DataFrame:
 
 
 def capacity_utilisation(tables: Tables, period: Period) -> DataFrame:
-    """Monthly use of each ``resource`` and unit, by discipline and for theatres by room, with totals.
+    """Monthly use of each ``resource`` and unit, by discipline and by theatre room, with totals.
 
     Theatres, endoscopy and procedure rooms count minutes, turnaround included. Clinics count slots
     against attended visits, which name no room. An idle session shows 0 used. Work outside any
@@ -61,7 +61,7 @@ def capacity_utilisation(tables: Tables, period: Period) -> DataFrame:
     measures = ["seconds", "visits", "capacity"]
     cells = to_cells(activity, PLACE, measures).withColumns({name: _tidy(name) for name in NAMES})
     sheets = F.create_map(F.lit("discipline"), "discipline", F.lit("room"), "room")
-    lines = cells.select("*", F.explode(sheets).alias("sheet", "label"))
+    lines = cells.fillna(UNASSIGNED).select("*", F.explode(sheets).alias("sheet", "label"))
     lines = lines.where((F.col("resource") == "theatre") | (F.col("sheet") == "discipline"))
     report = margins(lines, ["unit", "label"], [MONTH], ["resource", "sheet"]).agg(*sums(measures))
     used = F.coalesce(F.col("seconds") / 60, F.col("visits").cast("double"), F.lit(0.0))

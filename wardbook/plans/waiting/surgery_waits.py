@@ -27,7 +27,7 @@ def surgery_waits(
 ) -> DataFrame:
     """One row per elective case: its wait, beside the percentiles of its specialty and quarter.
 
-    A case belongs to the period of its operation, and waits from its earliest booking. Of a rebooked
+    A case counts in the period of its operation, and waits from its earliest booking. Of a rebooked
     case, the last entry says whether the checking team has excluded it, as for a delay that the
     patient asked for. Cases that were not booked on or before their operation are left out too.
     """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 class CodeMaps:
-    """Lookups as left joins, whatever a map's size. Of a code entered twice, the first entry counts.
+    """Lookups as left joins, at any size. Of a code entered twice, the first entry counts.
 
     All maps of one column share a join. Spark broadcasts it while the workbook is small, and drops
     it if nothing uses its labels.
