@@ -23,7 +23,9 @@ def test_suffixes_are_sorted_with_their_common_prefixes(text):
     assert order.tolist() == expected
     neighbours = zip([len(text), *expected], expected)
     shared = [len(os.path.commonprefix([text[a : a + 20], text[b:]])) for a, b in neighbours]
-    assert common_prefixes(np.frombuffer(text, np.uint8), order, 20).tolist() == shared
+    for every in (1, 50):
+        found = common_prefixes(np.frombuffer(text, np.uint8), order, np.sort(order)[::every], 20)
+        assert found.tolist() == shared[::every]
 
 
 def test_a_text_too_long_for_packed_keys_is_sorted_too():

@@ -52,6 +52,12 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(*columns)), len(columns[0]))
 
 
+def true_ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of true flags begins, and where it has ended."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2].copy(), edges[1::2].copy()
+
+
 def among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
     """Whether each value is a member. On wide integers this is much faster than ``np.isin``."""
     members = np.sort(members)

@@ -69,8 +69,10 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return order
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """How many bytes, up to ``limit``, each suffix in ``order`` shares with the one before it.
+def common_prefixes(
+    text: np.ndarray, order: np.ndarray, slots: np.ndarray, limit: int
+) -> np.ndarray:
+    """How many bytes, up to ``limit``, the suffixes at ``slots`` share with the ones before them.
 
     After Kasai, Lee, Arimura, Arikawa and Park (2001): going through the text, the length falls by
     at most one from a position to the next, so each comparison resumes where the last one stopped.
@@ -81,12 +83,15 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
         difference = words.take(one, mode="clip") ^ words.take(other, mode="clip")
         return np.bitwise_count(~difference & difference - np.uint64(1)) >> 3
 
-    starts = np.arange(0, len(text), _STRETCH)
-    previous = np.full(len(starts) * _STRETCH, len(text), np.int32)
-    previous[order[1:]] = order[:-1]
+    previous = np.full((len(text) // _STRETCH + 1, _STRETCH), len(text), np.int32)
+    previous.ravel()[order[1:]] = order[:-1]
+    stretch_of, step_of = np.divmod(order[slots], _STRETCH)
+    walked = np.bincount(stretch_of, minlength=len(previous)) > 0
+    starts = np.flatnonzero(walked) * _STRETCH
+
     shared = np.empty((_STRETCH, len(starts)), np.min_scalar_type(limit))
     length = np.zeros(len(starts), np.int64)
-    for step, other in enumerate(previous.reshape(-1, _STRETCH).T.astype(np.int64, order="C")):
+    for step, other in enumerate(previous[walked].T.astype(np.int64, order="C")):
         own = np.minimum(starts + step, len(text))
         most = np.minimum(limit, len(text) - np.maximum(own, other))
         length = np.maximum(length - 1, 0)
@@ -98,14 +103,17 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
             length[walks] = known
             walks = walks.compress((found == 8) & (known < most.take(walks)))
         shared[step] = length = np.minimum(length, most)
-    return shared.T.ravel().take(order)
+    return shared[step_of, np.cumsum(walked)[stretch_of] - 1]
 
 
 def repeated_windows(
     text: np.ndarray, order: np.ndarray, is_window: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Which of the marked windows equal another, and which are the first with their content."""
-    tied = common_prefixes(text, order, length) == length
+    # Only neighbours whose windows end alike can have the whole window in common.
+    tied = ~ragged.changes(eight_bytes(text[length - 8 :]).take(order, mode="clip"))
+    alike = np.flatnonzero(tied)
+    tied[alike] = common_prefixes(text, order, alike, length) == length
     slots = np.flatnonzero(tied | np.append(tied[1:], False))
     contents, positions = np.cumsum(~tied[slots]), order[slots]
     inside = is_window[positions]

@@ -105,11 +105,12 @@ def _shared_anchors(slices: DataFrame, length: int, scratch: str) -> DataFrame:
             new = ragged.changes(anchors, shards)
             yield pa.record_batch({"anchor": anchors[new], "shard": shards[new]})
 
-    listed = jobs.map_batches(slices, list_anchors, "anchor long, shard long")
-    listed = jobs.stage(listed, scratch)
-    spread = listed.groupBy("anchor").agg((F.min("shard") < F.max("shard")).alias("shared"))
-    shared = jobs.stage(spread.where("shared").select("anchor"), scratch)
-    return jobs.stage(listed.join(shared, "anchor", "left_semi"), scratch)
+    with scratch_folder(slices.sparkSession, "anchors") as briefly:
+        listed = jobs.map_batches(slices, list_anchors, "anchor long, shard long")
+        listed = jobs.stage(listed, briefly)
+        spread = listed.groupBy("anchor").agg((F.min("shard") < F.max("shard")).alias("shared"))
+        shared = jobs.stage(spread.where("shared").select("anchor"), briefly)
+        return jobs.stage(listed.join(shared, "anchor", "left_semi"), scratch)
 
 
 def _search_shard(slices: pa.Table, shared: pa.Table, length: int) -> pa.Table:
@@ -120,14 +121,13 @@ def _search_shard(slices: pa.Table, shared: pa.Table, length: int) -> pa.Table:
     anchors, starts, sizes = laid.anchors()
     is_shared = ragged.among(anchors, shared["anchor"].to_numpy())
     anchors, starts, sizes = anchors[is_shared], starts[is_shared], sizes[is_shared]
-
-    edges = np.flatnonzero(np.diff(repeated, prepend=False))
-    marks = laid.locate(np.append(edges[::2], starts))
-    marks["end"] = marks["start"] + np.append(edges[1::2] - edges[::2], sizes)
-    marks["weight"] = np.ones_like(marks["end"])
-
     run_of = np.full(len(order), -1, np.int32)
     run_of[ragged.ranges(starts, sizes)] = np.repeat(np.arange(len(starts)), sizes)
+
+    begins, ends = np.hstack([ragged.true_ranges(repeated), ragged.true_ranges(run_of >= 0)])
+    marks = laid.locate(begins)
+    marks |= {"end": marks["start"] + ends - begins, "weight": np.ones_like(ends)}
+
     sent = order[np.flatnonzero(((run_of >= 0) & first).take(order))]
     sent = sent[np.argsort(run_of[sent], kind="stable")]
     offsets = ragged.run_offsets(run_of[sent])
@@ -187,14 +187,14 @@ def _merge_runs(runs: pa.Table, length: int) -> pa.Table:
 
     cleared = np.zeros(len(text), bool)
     cleared[windows] = ~matched & (runs["copies"].to_numpy() == 1)[run_of]
-    edges = np.flatnonzero(np.diff(cleared, prepend=False))
-    origin = np.searchsorted(excerpts, edges[::2], "right") - 1
+    begins, ends = ragged.true_ranges(cleared)
+    origin = np.searchsorted(excerpts, begins, "right") - 1
     shift = runs["start"].to_numpy()[origin] - excerpts[origin]
     return pa.table(
         {
             "row": runs["row"].to_numpy()[origin],
-            "start": edges[::2] + shift,
-            "end": edges[1::2] + shift,
+            "start": begins + shift,
+            "end": ends + shift,
             "weight": np.full(len(origin), -1),
         }
     )
@@ -271,8 +271,8 @@ def remove_repeated_passages(
     Null texts become empty, and texts shorter than a window stay whole. A very long text is spread
     over many shards. Rows are told apart by position rather than id, so repeated rows are copies of
     each other and null ids do no harm. An empty table stays empty. Other columns are kept, unless
-    they have one of the names above. ``shard_bytes`` sets a task's memory, about 100 bytes for each,
-    and never changes the result.
+    they have one of the names above. ``shard_bytes`` sets a task's memory, about 100 bytes for
+    each, and never changes the result.
     """
     if length < 8 or shard_bytes < length:
         raise ValueError("a window must have at least 8 bytes, and fit in a shard")

@@ -75,8 +75,7 @@ class Texts:
         self._bytes = np.insert(text, offsets[1:], ord("\n"))
         self._offsets = offsets + np.arange(len(offsets))
         self._in_word = (self._bytes != 0x20) & ((self._bytes < 0x09) | (self._bytes > 0x0D))
-        edges = np.flatnonzero(np.diff(self._in_word, prepend=False))
-        self._word_starts, self._word_ends = edges[::2].copy(), edges[1::2].copy()
+        self._word_starts, self._word_ends = ragged.true_ranges(self._in_word)
 
     @cached_property
     def word_offsets(self) -> np.ndarray:
