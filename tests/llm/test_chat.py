@@ -51,7 +51,7 @@ def test_the_machine_flags_misplaced_turns_also_across_parts(spark):
         3: "user assistant assistant user user system",
         4: "user narrator",
     }
-    rows = [(key, *turn, "hi") for key, roles in orders.items() for turn in enumerate(roles.split())]
+    rows = [(key, *turn, "hi") for key, who in orders.items() for turn in enumerate(who.split())]
     parts = keyed(format_conversations(turns(spark, rows), part_turns=2), "conv_id", "part")
     misplaced = {key: row.misplaced for key, row in parts.items() if row.misplaced}
     assert misplaced == {(2, 0): [1], (3, 1): [3], (3, 2): [5, 6], (4, 0): [2]}
@@ -84,7 +84,7 @@ def test_hostile_texts_and_odd_rows_are_read_back_exactly(spark, template, learn
 
     assert found.keys() == {row[0] for row in rows}
     for conv_id, digests in found.items():
-        own = sorted((n is None, n or 0, r or "", t or "") for key, n, r, t in rows if key == conv_id)
+        own = sorted((n is None, n or 0, r or "", t or "") for c, n, r, t in rows if c == conv_id)
         spelled = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         learnt = "".join(text + ending for *_, role, text in own if role == learner)
         assert (digests.n_turns, digests.loss_chars) == (len(own), len(learnt))

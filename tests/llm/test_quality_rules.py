@@ -59,7 +59,8 @@ def test_measures_match_their_statement(spark):
 
 
 def test_measures_of_a_text_worked_by_hand(spark):
-    (row,) = apply_quality_rules(documents(spark, ["a b é#\n\na b é#\n \n \nz a b"]), PRIOR).collect()
+    docs = documents(spark, ["a b é#\n\na b é#\n \n \nz a b"])
+    (row,) = apply_quality_rules(docs, PRIOR).collect()
     assert row[2:9] == (9, 11, 2, 1, 6, True, False)
 
 

@@ -183,7 +183,7 @@ def _read_back(conv_id: int | None, parts: Iterable[dict], template: ChatTemplat
 def conversation_digests(formatted: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFrame:
     """Read formatted conversations back, for comparison with their source. One row for each.
 
-    ``turns_sha256`` digests the role and text of each of the ``n_turns`` parsed turns, both ended by
+    ``turns_sha256`` digests the role and text of the ``n_turns`` parsed turns, each ended by
     a line feed. ``loss_sha256`` digests the ``loss_chars`` characters under the loss, unescaped.
     ``valid`` tells that no turn is misplaced. A digest cannot be split, so a conversation's parts
     stream through one task, which holds a batch of them at a time.

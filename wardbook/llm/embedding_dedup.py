@@ -71,7 +71,7 @@ def _nearest_cells(units: np.ndarray, centroids: np.ndarray, count: int) -> np.n
 
 
 def _without_twins(centroids: np.ndarray, threshold: float) -> np.ndarray:
-    """Drop centroids that nearly repeat an earlier one. They would tear a cluster of copies apart."""
+    """Drop centroids that nearly repeat an earlier one, as they would tear a cluster apart."""
     step, twins = max(1, _COSINES_PER_STEP // len(centroids)), []
     for first in range(0, len(centroids), step):
         near = centroids[first : first + step] @ centroids[: first + step].T >= threshold
@@ -162,7 +162,8 @@ def _findings(
     compared = jobs.map_groups(tiles, linking.TILE, compare, _FINDINGS)
 
     central = placed.where(F.isnotnull("family"))
-    families = central.groupBy("family").agg(F.sum("copies").alias("n"), F.min("node").alias("root"))
+    by_family = central.groupBy("family")
+    families = by_family.agg(F.sum("copies").alias("n"), F.min("node").alias("root"))
     relatives = (F.col("n") - F.col("copies")).alias("n_links")
     counted = join_summary(central, families, ["family"]).select("node", relatives, "root")
     return jobs.stage(compared.unionByName(counted), scratch)

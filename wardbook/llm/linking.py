@@ -67,7 +67,7 @@ def lowest_connected(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.nda
 def with_leaders(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Add each node's ``leader``: the lowest ``first_id`` in its component, and the node with it.
 
-    A node that ``components`` lacks leads itself. Null ids come last, and the ``digest`` breaks ties.
+    A node that ``components`` lacks leads itself. Null ids come last; the ``digest`` breaks ties.
     """
     rank = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "digest", "node")
     linked = nodes.join(components, "node").select("node", "component", rank.alias("rank"))

@@ -244,7 +244,7 @@ def near_duplicate_classes(
     """Each row's ``doc_id``, its ``class_id``, and whether it is the one to be ``kept``.
 
     A class is what links of at least the threshold's similarity connect. Its id is its lowest
-    ``doc_id``, and that document is kept. Case and spacing make no difference. Null, empty and blank
+    ``doc_id``, and that document is kept. Case and spacing do not matter. Null, empty and blank
     texts are one class, and a text shorter than a shingle matches only the same words. Texts of any
     length are compared whole. Repeated rows get the same answer, and a null id leads only a class
     that has no other. An empty table gives no rows. Other columns are ignored.

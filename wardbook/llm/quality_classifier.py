@@ -142,7 +142,7 @@ def _fit(examples: DataFrame, n_features: int, penalty: float, seed: int) -> Qua
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, n_features: int = 256, penalty: float = 0.1, seed: int = 0
 ) -> QualityModel:
-    """Learn from every document for which ``labels`` has the ``doc_id`` and a ``quality`` of 0 or 1.
+    """Learn from every document whose ``doc_id`` is in ``labels`` with a ``quality`` of 0 or 1.
 
     Only the text is an input. Labels with a null or another value are ignored, and an id labelled
     several times counts with its mean. With one class only, that class gets every score; without

@@ -184,7 +184,7 @@ def _judge(column: pa.Array, model: crf.ChainModel, min_content_share: float) ->
 def apply_quality_rules(
     docs: DataFrame, model: crf.ChainModel, min_content_share: float = 0.5
 ) -> DataFrame:
-    """Add each whole text's measures, its ``boilerplate_lines`` by number, and the verdict ``kept``.
+    """Add each whole text's measures, its ``boilerplate_lines``, and the verdict ``kept``.
 
     The measures are ``n_words``, the characters in them (``word_chars``), ``n_symbols``, the lines
     that repeat an earlier one (``n_dup_lines``), and the words in repeated windows of three

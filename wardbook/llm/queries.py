@@ -1,7 +1,7 @@
 """Named queries over a data folder's ``documents``, ``labels`` and ``embeddings``.
 
-Each applies one operator to a whole table, and reports sizes and checksums in place of bulky output,
-so that two runs or two implementations can be compared.
+Each applies one operator to a whole table, and reports sizes and checksums in place of bulky
+output, so that two runs or two implementations can be compared.
 """
 
 from __future__ import annotations
@@ -53,8 +53,8 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     width = ID_TYPE.itemsize
     ids = F.substring("ids", F.col("offset") * width + 1, F.col("length") * width)
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
-    checked = pieces.withColumn("ids_crc32", F.crc32(ids))
-    return checked.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    checksum = F.crc32(ids).alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
 def token_file_index(
