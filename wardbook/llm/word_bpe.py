@@ -2,8 +2,9 @@
 
 A corpus has far fewer distinct words than words, so only those are encoded. To keep the other
 occurrences out of the shuffles, documents are gathered in blocks, and each block is reduced to its
-own distinct words and the slot among them that stands at each position. The join to the word table
-then sees even the most frequent word once per block.
+own distinct words and the slot among them that stands at each position. These uses of words are
+partitioned by word, and each task builds its share of the word table and joins it to them, so one
+shuffle serves both. Even the most frequent word has just one use per block.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from wardbook.llm.tokenizer import (
 from wardbook.workspace import scratch_folder
 
 BLOCK_BYTES = 32 << 20
-WORDS_PER_PORTION = 1 << 18
+WORDS_PER_PORTION = 1 << 21
 
 # Where Spark splits: only at places where the tokenizer ends a word whatever the context.
 _WORD_BOUNDARIES = {
@@ -47,6 +48,7 @@ _BETWEEN_WORDS = b"\xff"
 IDS_ABREAST = 16
 
 _BLOCKS = "block long, words array<binary>, doc_ids array<long>, n_words binary, slots binary"
+_USES = "block long, slot int, ids binary"
 _ENCODED_BLOCKS = "block long, n_ids binary, ids binary"
 
 
@@ -99,7 +101,8 @@ def _from_blocks(batches: Batches) -> Batches:
         ids, n_ids, slots, n_words = (
             _decompress(block[name]) for name in ("ids", "n_ids", "slots", "n_words")
         )
-        ids_of_slot, offsets = ragged.pack(ids, ragged.offsets_of(n_ids)), ragged.offsets_of(n_words)
+        ids_of_slot = ragged.pack(ids, ragged.offsets_of(n_ids))
+        offsets = ragged.offsets_of(n_words)
         for rows in ragged.portions(offsets, WORDS_PER_PORTION):
             bounds = offsets[rows.start : rows.stop + 1]
             placed, starts = ragged.unpack(ids_of_slot.take(slots[bounds[0] : bounds[-1]]), "<i4")
@@ -107,17 +110,18 @@ def _from_blocks(batches: Batches) -> Batches:
             yield pa.record_batch({"doc_id": block["doc_ids"].values[rows], "ids": by_document})
 
 
-def _word_table(words: DataFrame, definition: str, id_type: np.dtype) -> DataFrame:
-    """Each distinct ``word`` with its ``ids``."""
-
-    def encode_words(batches: Batches) -> Batches:
-        encoder = worker_encoder(definition)
-        for batch in batches:
-            ids, offsets = encoder.encode_fragments(batch["word"].to_pylist())
-            yield batch.append_column("ids", ragged.pack(ids.astype(id_type), offsets))
-
-    distinct = words.select("word").distinct()
-    return jobs.map_batches(distinct, encode_words, "word binary, ids binary")
+def _join_to_word_table(batches: Batches, definition: str, id_type: np.dtype) -> Batches:
+    """Build the word table as the sorted uses pass, and give each use its word's ``ids``."""
+    table = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+    for uses in batches:
+        # Only the last word of the batch before can come again.
+        table, words = table[-1:], uses["word"].unique()
+        words = words.filter(pc.invert(pc.is_in(words, table["word"])))
+        ids, offsets = worker_encoder(definition).encode_fragments(words.to_pylist())
+        new = pa.table([words, ragged.pack(ids.astype(id_type), offsets)], schema=table.schema)
+        table = pa.concat_tables([table, new])
+        found = table["ids"].take(pc.index_in(uses["word"], table["word"]))
+        yield uses.drop_columns("word").append_column("ids", ragged.whole(found))
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -136,16 +140,19 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     words = F.split(jobs.text_bytes().cast("string"), _WORD_BOUNDARIES[splitting])
     listed = F.call_function("array_join", words, F.lit(_BETWEEN_WORDS).cast("string"))
     split = docs.select(F.col("doc_id").cast("long"), listed.cast("binary").alias("words"))
-    blocks = jobs.stage(jobs.map_batches(split, _to_blocks, _BLOCKS))
 
-    with scratch_folder(docs.sparkSession, "words") as scratch:
-        uses = blocks.select("block", F.posexplode("words").alias("slot", "word"))
-        table = jobs.stage(_word_table(uses, definition, id_type), scratch)
-        joined = jobs.stage(uses.join(table, "word").drop("word"), scratch)
+    with scratch_folder(docs.sparkSession, "word-ids") as for_ids:
+        with scratch_folder(docs.sparkSession, "words") as for_words:
+            blocks = jobs.stage(jobs.map_batches(split, _to_blocks, _BLOCKS), for_words)
+            uses = blocks.select("block", F.posexplode("words").alias("slot", "word"))
+            uses = uses.repartition("word").sortWithinPartitions(F.xxhash64("word"))
+            join = partial(_join_to_word_table, definition=definition, id_type=id_type)
+            joined = jobs.map_batches(uses, join, _USES)
+            joined, positions = jobs.stage(joined, for_ids), jobs.stage(blocks.drop("words"))
         gather = partial(_gather_ids, id_type=id_type)
         by_block = jobs.stage(jobs.map_groups(joined, ["block"], gather, _ENCODED_BLOCKS))
 
-    filled = blocks.drop("words").join(by_block, "block")
+    filled = positions.join(by_block, "block")
     return jobs.map_batches(filled, _from_blocks, "doc_id long, ids array<int>")
 
 
