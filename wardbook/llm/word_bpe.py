@@ -220,8 +220,11 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     piece = F.nullif(F.concat_ws(between.decode(), *found), F.lit("")).cast("binary")
     spelled = abreast.select("head", piece.alias("piece"))
 
+    def into_texts(batches: Batches) -> Batches:
+        return jobs.held_back(_join_pieces(batches, between))
+
     schema = spelled.withColumnRenamed("piece", "decoded").schema
-    joined = jobs.map_batches(spelled, partial(_join_pieces, between=between), schema)
+    joined = jobs.map_batches(spelled, into_texts, schema)
     restored = [F.col(f"head.c{index}").alias(name) for index, name in enumerate(others)]
     text = F.make_valid_utf8(F.col("decoded").cast("string"))
     return joined.select(*restored, text.alias("decoded"))
