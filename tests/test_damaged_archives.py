@@ -1,6 +1,7 @@
 """The archives here are made up, and damaged on purpose."""
 
 import io
+import itertools
 import zipfile
 
 import pytest
@@ -20,6 +21,25 @@ def archive(method=zipfile.ZIP_DEFLATED):
     return bytearray(content.getvalue())
 
 
+def mislabelled():
+    """A deflated archive whose directory says, by one flipped bit, that it holds bzip2."""
+    damaged = archive()
+    damaged[damaged.rfind(b"PK\x01\x02") + 10] ^= 4
+    return bytes(damaged)
+
+
+@pytest.fixture
+def damage_in_every_feed(tmp_path):
+    feeds = "admissions discharges inflight surgeries ucc soc soc_plan".split()
+    versions = [{"run_no": 1, "prelim_flag": "Y"}, {"run_no": 2, "prelim_flag": "N"}]
+    damaged = {"file_name": "damaged.zip", "content": mislabelled()}
+    files = [
+        damaged | version | {"delivery_id": number, "feed": feed}
+        for number, (feed, version) in enumerate(itertools.product(feeds, versions))
+    ]
+    return write_tables(tmp_path, extract_files=files)
+
+
 @pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2])
 def test_any_flipped_bit_gives_the_true_lines_or_an_unreadable_file(method):
     for bit in range(8 * len(archive(method))):
@@ -39,14 +59,30 @@ def test_a_failure_of_the_storage_is_not_taken_for_damage():
 
 
 def test_an_archive_that_names_the_wrong_compression_is_rejected_alone(spark, tmp_path):
-    damaged = archive()
-    damaged[damaged.rfind(b"PK\x01\x02") + 10] ^= 4
     delivery = {"feed": "soc", "run_no": 1, "prelim_flag": "N"}
     files = [
         delivery | {"delivery_id": 1, "file_name": "sound.zip", "content": bytes(archive())},
-        delivery | {"delivery_id": 2, "file_name": "damaged.zip", "content": bytes(damaged)},
+        delivery | {"delivery_id": 2, "file_name": "damaged.zip", "content": mislabelled()},
     ]
     folder = write_tables(tmp_path, extract_files=files)
     ledger = keyed(QUERIES["extract_file_ledger"](spark, folder), "delivery_id")
     assert "unreadable" in tuple(ledger[2])
     assert QUERIES["refresh_visit_stores"](spark, folder).count() == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "parse_zipped_extracts",
+        "refresh_activity_stores",
+        "preliminary_restatement",
+        "stream_extract_ingest",
+    ],
+)
+def test_a_load_finishes_and_takes_no_row_from_damaged_archives(spark, damage_in_every_feed, name):
+    assert QUERIES[name](spark, damage_in_every_feed).collect() == []
+
+
+def test_a_month_closes_in_spite_of_damaged_archives(spark, damage_in_every_feed):
+    headline = QUERIES["month_end_close"](spark, damage_in_every_feed).collect()
+    assert {(row.admissions, row.discharges, row.patient_days) for row in headline} == {(0, 0, 0)}
