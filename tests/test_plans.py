@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.helpers import arrow_table, physical_plan, settings
+from tests.helpers import arrow_table, bag, physical_plan, settings
 from wardbook import Tables
 from wardbook.catalog import QUERIES
 from wardbook.plans.scorecard import followup, patients
@@ -74,7 +74,19 @@ def test_lookups_that_a_report_does_not_use_are_not_joined(plan_of):
 @pytest.mark.parametrize("name", ["patient_day_facts", "clinic_visit_facts", "discharge_facts"])
 def test_facts_need_no_shuffle_while_the_workbook_is_small(spark, odd_dir, name):
     plan = physical_plan(QUERIES[name](spark, odd_dir))
-    assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"code"}
+    assert not re.search(r"\bExchange", plan)
+
+
+def test_a_large_workbook_stays_spread_out_and_gives_the_same_rows(spark, odd_dir, monkeypatch):
+    expected = bag(QUERIES["stay_length_by_department"](spark, odd_dir))
+    monkeypatch.setattr("wardbook.workspace.ONE_PARTITION_BYTES", 0)
+    report = QUERIES["stay_length_by_department"](spark, odd_dir)
+    assert "Coalesce" not in physical_plan(report)
+    assert bag(report) == expected
+
+
+def test_a_small_workbook_does_not_draw_the_facts_into_its_one_partition(plan_of):
+    assert "SinglePartition" not in plan_of("patient_day_facts")
 
 
 @pytest.fixture

@@ -21,7 +21,7 @@ from wardbook.plans.inpatient import acuity, beds, facts, flow, forms
 from wardbook.sources.code_maps import CodeMaps
 from wardbook.sources.reports import publish
 from wardbook.sources.tables import Tables
-from wardbook.workspace import concurrently, materialize_summary, scratch_folder
+from wardbook.workspace import concurrently, materialize_summary, scratch_folder, side_by_side
 
 ADMISSION_LABELS = """
     month ward paying_status adm_type admit_type admit_sub_type dept_name moh_dept
@@ -63,24 +63,31 @@ def publish_inpatient_pack(
     admission case list. With ``all_months`` they cover the whole period and there is no list.
     The headline is written last.
     """
-    detail = period if all_months else period.last_month()
-    with scratch_folder(tables.spark, "inpatient-pack") as scratch:
-        keep = partial(materialize_summary, folder=scratch)
-        summaries = Summaries(*concurrently(tables.spark, keep, summaries_of(tables, period)))
-        sections = [
-            lambda: _flow_reports(summaries, period, keep),
-            lambda: _acuity_reports(summaries, period, keep),
-            lambda: _bed_reports(summaries, period, keep),
-            lambda: daily_reports(tables, detail),
-            lambda: ministry_forms(*summaries[:3], tables.code_maps, detail),
-        ]
-        newest_first = dict.fromkeys(MONTHLY_BLOCKS, [F.desc(MONTH)])
-        write = partial(publish, folder=output_dir, stamp=period.label, order=newest_first)
-        concurrently(tables.spark, lambda section: write(section()), sections)
+    spark, detail = tables.spark, period if all_months else period.last_month()
+    newest_first = dict.fromkeys(MONTHLY_BLOCKS, [F.desc(MONTH)])
+    write = partial(publish, folder=output_dir, stamp=period.label, order=newest_first)
+
+    def write_monthly_reports(keep: Keep) -> DataFrame:
+        summaries = Summaries(*concurrently(spark, keep, summaries_of(tables, period)))
+        headline, *_ = side_by_side(
+            spark,
+            lambda: keep(_headline(summaries, period)),
+            lambda: write(_flow_reports(summaries, period, keep)),
+            lambda: write(_acuity_reports(summaries, period, keep)),
+            lambda: write(_bed_reports(summaries, period, keep)),
+            lambda: write(ministry_forms(*summaries[:3], tables.code_maps, detail)),
+        )
+        return headline
+
+    def write_daily_reports() -> None:
+        write(daily_reports(tables, detail))
         if not all_months:
             flow.export_case_list(facts.inpatient_admissions(tables, detail), detail, output_dir)
-        headline = {"headline": _headline(summaries, period)}
-        return publish(headline, output_dir, period.label)["headline"]
+
+    with scratch_folder(spark, "inpatient-pack") as scratch:
+        keep = partial(materialize_summary, folder=scratch)
+        headline, _ = side_by_side(spark, lambda: write_monthly_reports(keep), write_daily_reports)
+        return write({"headline": headline})["headline"]
 
 
 def summaries_of(tables: Tables, period: Period) -> Summaries:
@@ -133,8 +140,9 @@ def _flow_reports(summaries: Summaries, period: Period, keep: Keep) -> dict[str,
 
 
 def _acuity_reports(summaries: Summaries, period: Period, keep: Keep) -> dict[str, DataFrame]:
-    mix = keep(acuity.acuity_mix(summaries.stays))
-    by_department = keep(acuity.acuity_by_department(summaries.stays, period))
+    stays = summaries.stays
+    shared = [acuity.acuity_mix(stays), acuity.acuity_by_department(stays, period)]
+    mix, by_department = concurrently(stays.sparkSession, keep, shared)
     level, line = ["acuity", MONTH], ["acuity", "dept_name", MONTH]
     return {
         "acuity_patient_days": mix.select(*level, "patient_days"),
@@ -147,9 +155,12 @@ def _acuity_reports(summaries: Summaries, period: Period, keep: Keep) -> dict[st
 
 
 def _bed_reports(summaries: Summaries, period: Period, keep: Keep) -> dict[str, DataFrame]:
-    in_service = keep(beds.beds_in_service(summaries.beds))
+    shared = [
+        beds.beds_in_service(summaries.beds),
+        beds.stay_length_by_department(summaries.days, summaries.discharges),
+    ]
+    in_service, stays = concurrently(summaries.beds.sparkSession, keep, shared)
     averages = in_service.dropna(subset=[MONTH]).drop("bed_days")
-    stays = keep(beds.stay_length_by_department(summaries.days, summaries.discharges))
     return {
         **_each_sheet("bed_days", beds.BED_SHEETS, in_service.drop("avg_beds")),
         **_each_sheet("average_beds", beds.BED_SHEETS, averages),

@@ -19,6 +19,7 @@ from wardbook.sources.code_maps import CodeMaps
 from wardbook.sources.csv_files import CsvLog, read_foreign_csv
 from wardbook.sources.schemas import EVENT_DATES, FEEDS, TABLES, Feed, Schema, conform, ddl
 from wardbook.sources.store import PROVISIONAL, Store
+from wardbook.workspace import unsplit_if_small
 
 # What a streamed file yields, in place of nulls, for a column that it lacks. No real row has these.
 _ABSENT = {
@@ -114,7 +115,7 @@ class Tables:
 
     @cached_property
     def code_maps(self) -> CodeMaps:
-        return CodeMaps(self.read("code_maps"))
+        return CodeMaps(unsplit_if_small(self.read("code_maps")))
 
     def _find(self, name: str) -> DataFrame | Store | CsvLog:
         if self.folder is None:

@@ -67,13 +67,19 @@ def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's figure for ``frame``: a table's size on disk, or vast if it is unknown."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def unsplit_if_small(table: DataFrame) -> DataFrame:
+    """Read a small table as one partition, so that grouping and sorting it take no shuffle."""
+    return table.coalesce(1) if estimated_bytes(table) <= ONE_PARTITION_BYTES else table
+
+
 def materialize_summary(frame: DataFrame, folder: str | None = None) -> DataFrame:
-    """As ``materialize``. A table that turns out small is read as one partition, so that grouping
-    and sorting it take no shuffle."""
-    path = f"{folder or new_folder(frame.sparkSession, 'summary')}/{uuid.uuid4().hex}"
-    table = materialize(frame, path)
-    small = Location(frame.sparkSession, path).size() <= ONE_PARTITION_BYTES
-    return table.coalesce(1) if small else table
+    """As ``materialize``, for a table that is likely to turn out small."""
+    return unsplit_if_small(materialize(frame, folder))
 
 
 def concurrently(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
@@ -81,3 +87,8 @@ def concurrently(spark: SparkSession, job: Callable[[T], R], items: Iterable[T])
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], R]) -> list[R]:
+    """As ``concurrently``, for different jobs."""
+    return concurrently(spark, lambda job: job(), jobs)
