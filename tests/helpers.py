@@ -27,6 +27,11 @@ def arrow_table(schema, rows):
     return pa.Table.from_pylist(rows, fields)
 
 
+def named_rows(names, *values, **common):
+    """Dicts from tuples of the columns in ``names``, each with the ``common`` values too."""
+    return [common | dict(zip(names.split(), row, strict=True)) for row in values]
+
+
 def frame(spark, declaration, rows):
     """A DataFrame from tuples, with columns declared like ``ward day:date``."""
     schema = columns(declaration)

@@ -13,7 +13,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests import made_up
-from tests.helpers import bag, keyed, write_tables
+from tests.helpers import bag, keyed, named_rows, write_tables
 from wardbook import Period
 from wardbook.catalog import QUERIES
 
@@ -24,10 +24,6 @@ def june(day):
     return date(2021, 6, day)
 
 
-def rows(names, *values, **common):
-    return [common | dict(zip(names.split(), row, strict=True)) for row in values]
-
-
 MAPS = {
     "acuity": {"GEN": "Level 1"},
     "class_abc": {"c": "C", "a": "A1"},
@@ -49,7 +45,7 @@ HOSPITAL = {
     "code_maps": made_up.code_entries(
         *((name, code, label) for name, labels in MAPS.items() for code, label in labels.items())
     ),
-    "admissions": rows(
+    "admissions": named_rows(
         """case_no ext_pat_id adm_type adm_date disch_date adm_nrs_ou adm_dept_ou adm_cls
         disch_nrs_ou disch_dept_ou disch_cls wish_cls adm_acmd_cat ref_hosp_1""",
         (*STAYS[0], "LW2", "g", "c", "C", "B1", "gp "),
@@ -57,7 +53,7 @@ HOSPITAL = {
         (*STAYS[2], "LW8", "f", "a", "A1", "A1", None),
         adm_trt_cat="GEN",
     ),
-    "discharges": rows(
+    "discharges": named_rows(
         """load_seq case_no ext_pat_no adm_type adm_date disch_date nrs_ou dept_ou disch_class
         discharge_type_text discharge_w_in_24_hrs""",
         (1, *STAYS[0], "Home", None),
@@ -66,27 +62,27 @@ HOSPITAL = {
         referring_hospital_text="GP",
         discharge_physician_name="Dr D",
     ),
-    "inflight": rows(
+    "inflight": named_rows(
         "case_no inflight_date ward dept_ou class accom_category",
         *(("1", june(day), "LW2", "g", "c", "B1") for day in (1, 2, 3)),
         *[("3", june(10), "LW8", "f", "a", "A1")] * 2,
         ("3", june(11), "LW2", "f", "a", "A1"),
         trt_cat="GEN",
     ),
-    "bed_status": rows(
+    "bed_status": named_rows(
         "msg_date class bis rep_index",
         *[(june(1), "B1", 8, 0), (june(1), "B1", 99, 1), (june(4), "B1", 8, 0)],
         site_id=1,
         ward="Ward 2",
     ),
-    "bed_messages": rows(
+    "bed_messages": named_rows(
         "message_id sent_at body",
         (1, datetime(2021, 6, 2, 8), "beds"),
         (2, datetime(2021, 6, 2, 9), "beds"),
         (3, datetime(2021, 6, 3, 8), None),
         site_id=1,
     ),
-    "surgeries": rows(
+    "surgeries": named_rows(
         "load_seq case_no adm_type ot_begin_time ot_end_time",
         (1, "4", "DS", "08:00:00", "08:45:00"),
         (2, "4", "DS", "08:00:00", "08:45:00"),
@@ -102,11 +98,11 @@ HOSPITAL = {
         surgeon_mcr_no="S1",
         anaesthetist_mcr_no="N1",
     ),
-    "surgery_bookings": rows(
+    "surgery_bookings": named_rows(
         "booking_id case_no booking_date exclusion_reason",
         *[(1, "3", june(1), "Not fit"), (2, "3", june(8), None), (3, "4", june(2), "Own choice")],
     ),
-    "planned_sessions": rows(
+    "planned_sessions": named_rows(
         "session_id unit room",
         *[(1, "day surgery ot", "RM1 "), (2, "Day Surgery OT", "RM2")],
         resource="theatre",
@@ -114,7 +110,7 @@ HOSPITAL = {
         session_date=june(11),
         capacity=240,
     ),
-    "soc_visits": rows(
+    "soc_visits": named_rows(
         "load_seq visit_type status class",
         *[(1, "FV", "A", "a"), (2, "RV", "A", "a"), (3, "RV", None, "a"), (4, "RV", "P", "a")],
         visit_date=june(25),
@@ -124,7 +120,7 @@ HOSPITAL = {
         attn_phy="Dr C",
         attn_mcr="C1",
     ),
-    "ucc_visits": rows(
+    "ucc_visits": named_rows(
         "att_phy_name",
         *[["Dr U"], ["CANCELLATION"]],
         visit_date=june(1),
@@ -294,7 +290,7 @@ def test_a_whole_result(results, name):
 def test_sheets_keep_their_order_and_show_every_heading_level(spark, tmp_path):
     census = [*HOSPITAL["inflight"], {"inflight_date": date(2021, 7, 9), "ward": "LW3"}]
     moment = datetime(2021, 6, 1)
-    files = rows(
+    files = named_rows(
         "directory file_name modified_at",
         ("//share/Pay", "Ann.xlsx", moment + timedelta(1)),
         ("//share/Lab", "Bob.xlsx", moment),
