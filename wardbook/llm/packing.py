@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from wardbook.llm import jobs, ragged
 from wardbook.llm.jobs import PORTION_BYTES, Batches
 from wardbook.llm.tokenizer import ID_TYPE, read_definition, worker_encoder
+from wardbook.workspace import estimated_bytes
 
 # Partitions are merged up to this much input, so that their last sequences hardly matter.
 MIN_TASK_BYTES = 4 << 20
@@ -148,6 +149,5 @@ def pack_documents(
             next_id += len(sequences)
 
     texts = jobs.ids_and_texts(docs)
-    estimated_bytes = int(str(texts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    most_tasks = min(max(1, estimated_bytes // MIN_TASK_BYTES), 1 << 30)
+    most_tasks = min(max(1, estimated_bytes(texts) // MIN_TASK_BYTES), 1 << 30)
     return jobs.map_batches(texts.coalesce(most_tasks), pack, _SEQUENCES)
