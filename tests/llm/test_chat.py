@@ -2,11 +2,12 @@
 
 import hashlib
 import random
+import re
 from dataclasses import replace
 
 import pytest
 
-from tests.helpers import keyed
+from tests.helpers import keyed, physical_plan
 from wardbook.llm.chat import (
     CHAT_ML,
     START,
@@ -56,6 +57,31 @@ def test_the_machine_flags_misplaced_turns_also_across_parts(spark):
     misplaced = {key: row.misplaced for key, row in parts.items() if row.misplaced}
     assert misplaced == {(2, 0): [1], (3, 1): [3], (3, 2): [5, 6], (4, 0): [2]}
     assert len(parts) == 9
+    assert [key for key, row in parts.items() if row.whole] == [(4, 0)]
+
+
+def test_the_length_of_parts_changes_no_digest_and_no_verdict(spark):
+    rng = random.Random(2)
+    roles = ["user", "assistant", "tool", "odd role", None]
+    rows = [
+        (rng.choice([None, *range(12)]), rng.choice([None, *range(4)]), rng.choice(roles), str(n))
+        for n in range(60)
+    ]
+    rows += [(99, turn, roles[turn % 2], "in turn") for turn in range(6)]
+
+    def digests(part_turns):
+        formatted = format_conversations(turns(spark, rows), part_turns=part_turns)
+        return keyed(conversation_digests(formatted), "conv_id")
+
+    uncut = digests(100)
+    assert uncut[99].valid
+    assert digests(1) == digests(4) == uncut
+
+
+def test_a_conversation_that_fits_one_part_crosses_one_shuffle(spark):
+    formatted = format_conversations(turns(spark, [(1, 0, "user", "hi")]))
+    plan = physical_plan(conversation_digests(formatted.where("whole")))
+    assert len(re.findall(r"\bExchange", plan)) == 1
 
 
 @pytest.mark.parametrize(

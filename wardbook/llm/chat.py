@@ -2,8 +2,9 @@
 
 A template declares how a turn is spelled, which of its segments the model learns from, and a
 finite-state machine over the roles: the state is who spoke last, and the transitions are who may
-speak next. Formatting is all in Spark's own functions. A conversation is numbered by a range sort
-and put out in parts of bounded length, so even one that holds most of the table is spread out.
+speak next. Formatting is all in Spark's own functions, a part of bounded length at a time. Nearly
+every conversation fits in one part, and its texts cross a single shuffle. A longer one is numbered
+by a range sort and then cut, so even one that holds most of the table is spread out.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from dataclasses import dataclass
 from urllib.parse import unquote_plus
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardbook.llm import jobs
 from wardbook.llm.jobs import Batches
 from wardbook.operators.ranking import number_rows
+from wardbook.workspace import materialize
 
 # The state before the first turn. No role is spelled like it, as roles are percent-encoded.
 START = "(start)"
@@ -128,6 +130,54 @@ CHAT_ML = ChatTemplate(
 )
 
 
+def _whole_conversations(turns: DataFrame) -> DataFrame:
+    """Each conversation's ``roles`` and ``texts`` in order, as its only ``part``."""
+    turn = F.struct(F.isnull("turn"), "turn", "role", "text")
+    gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return gathered.select(
+        "conv_id",
+        F.lit(0).cast("long").alias("part"),
+        F.lit(True).alias("whole"),
+        F.lit(START).alias("state"),
+        F.col("turns.role").alias("roles"),
+        F.col("turns.text").alias("texts"),
+    )
+
+
+def _cut_conversations(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The ``roles`` and ``texts`` of each ``part`` in order, and the ``state`` it starts in."""
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+    numbered = number_rows(turns, order, "position", groups=["conv_id"])
+
+    # A part's last turn also goes to the next part, as the state that it starts in.
+    own_part, next_part = (F.floor((F.col("position") - back) / part_turns) for back in (1, 0))
+    dealt = numbered.withColumn("part", F.explode(F.sequence(own_part, next_part)))
+    is_own, turn = F.col("part") == own_part, F.struct("position", "role", "text")
+    gathered = dealt.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list(F.when(is_own, turn))).alias("turns"),
+        F.max(F.when(~is_own, F.url_encode("role"))).alias("state"),
+    )
+    return gathered.where(F.size("turns") > 0).select(
+        "conv_id",
+        "part",
+        F.lit(False).alias("whole"),
+        F.coalesce("state", F.lit(START)).alias("state"),
+        F.col("turns.role").alias("roles"),
+        F.col("turns.text").alias("texts"),
+    )
+
+
+def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Whole and cut conversations. Those to be cut are found first, from the ids alone."""
+    key = F.struct("conv_id").alias("key")
+    sizes = turns.groupBy("conv_id").count()
+    long = materialize(sizes.where(F.col("count") > part_turns).select(key))
+    fitting, overlong = (
+        turns.select("*", key).join(long, "key", how).drop("key") for how in ("anti", "semi")
+    )
+    return _whole_conversations(fitting).unionByName(_cut_conversations(overlong, part_turns))
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = CHAT_ML, part_turns: int = 256
 ) -> DataFrame:
@@ -136,32 +186,30 @@ def format_conversations(
     There is one row per ``conv_id`` and ``part``, counted from 0, of at most ``part_turns`` turns.
     It has the formatted ``text``, the same as ``segments`` with loss flags, and as ``misplaced``
     the positions, from 1 in the conversation, of turns that the machine has no transition for. Such
-    turns are still formatted, and the machine goes on from their role.
+    turns are still formatted, and the machine goes on from their role. ``whole`` tells that a part
+    is its conversation's only one.
 
     A null text or role is empty, and texts of any length stay whole. Roles are percent-encoded.
     Turns without a number come last, and those with the same number in the order of role and text.
     Repeated rows are repeated turns. Rows without an id form one conversation. An empty table gives
     no rows. Other columns are ignored.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    clean = turns.select("conv_id", "turn", role, text)
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    numbered = number_rows(clean, order, "position", groups=["conv_id"])
-
-    # A part's last turn also goes to the next part, as the state that it starts in.
-    own_part, next_part = (F.floor((F.col("position") - back) / part_turns) for back in (1, 0))
-    dealt = numbered.withColumn("role", F.url_encode("role"))
-    dealt = dealt.withColumn("part", F.explode(F.sequence(own_part, next_part)))
-    in_part = Window.partitionBy("conv_id", "part").orderBy("position")
-    stepped = dealt.withColumn("state", F.lag("role", 1, START).over(in_part))
-
-    role = F.col("role")
-    turn = F.struct("position", template.spell(role, F.col("text")).alias("segments"))
-    misplaced = F.when(~template.allows(F.col("state"), role), F.col("position"))
-    parts = stepped.where(F.col("part") == own_part).groupBy("conv_id", "part")
-    return parts.agg(
-        F.flatten(F.sort_array(F.collect_list(turn))["segments"]).alias("segments"),
-        F.sort_array(F.collect_list(misplaced)).alias("misplaced"),
+    if part_turns < 1:
+        raise ValueError("a part must hold at least one turn")
+
+    def position_if_misplaced(role: Column, index: Column) -> Column:
+        state = F.coalesce(F.get("roles", index - 1), "state")
+        return F.when(~template.allows(state, role), F.col("part") * part_turns + index + 1)
+
+    filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    parts = _parts(turns.select("conv_id", "turn", *filled), part_turns)
+    encoded = parts.withColumn("roles", F.transform("roles", F.url_encode))
+    return encoded.select(
+        "conv_id",
+        "part",
+        "whole",
+        F.flatten(F.zip_with("roles", "texts", template.spell)).alias("segments"),
+        F.array_compact(F.transform("roles", position_if_misplaced)).alias("misplaced"),
     ).withColumn("text", F.array_join("segments.text", ""))
 
 
@@ -185,8 +233,8 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = CHAT_ML)
 
     ``turns_sha256`` digests the role and text of the ``n_turns`` parsed turns, each ended by
     a line feed. ``loss_sha256`` digests the ``loss_chars`` characters under the loss, unescaped.
-    ``valid`` tells that no turn is misplaced. A digest cannot be split, so a conversation's parts
-    stream through one task, which holds a batch of them at a time.
+    ``valid`` tells that no turn is misplaced. Whole conversations are read where they lie. A digest
+    cannot be split, so the parts of a cut one stream through one task, a batch at a time.
     """
 
     def digest(batches: Batches) -> Batches:
@@ -197,6 +245,8 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = CHAT_ML)
             yield pa.RecordBatch.from_pylist(some, _DIGEST)
 
     under_loss = F.filter("segments", lambda segment: segment["loss"])["text"].alias("under_loss")
-    parts = formatted.select(F.col("conv_id").cast("long"), "part", "text", "misplaced", under_loss)
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return jobs.map_batches(in_order, digest, from_arrow_schema(_DIGEST))
+    needed = [F.col("conv_id").cast("long"), "part", "text", "misplaced", under_loss]
+    whole, cut = (formatted.where(F.col("whole") == flag).select(needed) for flag in (True, False))
+    in_order = cut.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    schema = from_arrow_schema(_DIGEST)
+    return jobs.map_batches(whole, digest, schema).union(jobs.map_batches(in_order, digest, schema))
