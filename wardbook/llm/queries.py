@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.llm import (
+    collocations,
     embedding_dedup,
     minhash,
     packing,
+    personal_data,
+    prefix_trie,
     quality_classifier,
     quality_rules,
     suffix_dedup,
@@ -57,6 +60,13 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def trie_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' prefix trie, with one token reckoned per code point."""
+    trie = prefix_trie.build_prefix_trie(turns, conversations)
+    nodes = prefix_trie.nodes_with_ending_digests(trie)
+    return nodes.withColumnRenamed("saved_chars", "saved_tokens")
+
+
 def token_file_index(
     spark: SparkSession,
     data_dir: str,
@@ -136,3 +146,29 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together best."""
+    phrases = collocations.frequent_phrases(read_table(spark, data_dir, "documents"))
+    return collocations.top_collocations(phrases)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data. Counts and digest cover the undisguised spans."""
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span.kind == kind)).cast("long")
+
+    plain = F.filter("spans", lambda span: ~span.disguised)
+    return personal_data.find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(plain)).cast("long").alias("n_disguised"),
+    )
