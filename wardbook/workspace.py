@@ -67,6 +67,12 @@ def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Enough tasks to keep the cluster busy."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's figure for ``frame``: a table's size on disk, or vast if it is unknown."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
