@@ -89,7 +89,7 @@ def test_blocks_may_cut_texts_and_pieces_anywhere(spark, block_words, max_words)
     assert bag(phrases) == Counter(
         (lang, " ".join(words), len(words), count)
         for (lang, words), count in counts.items()
-        if count >= 3 or not words
+        if count >= 3
     )
     assert bag(top_collocations(phrases, 25)) == plain_ranking(counts, 3, 25)
 

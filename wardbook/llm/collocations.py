@@ -6,9 +6,10 @@ merge-joins what is left with itself at adjacent positions to get the next lengt
 counted only where both of its shorter parts are frequent, which loses none that is frequent.
 
 The relation is persisted in blocks, each holding its columns in one value. A block needs no other
-for its merge-join, so occurrences are never shuffled or sorted one by one. Spark counts and joins
-the blocks' groups, of which a hot phrase has one per block. Phrases are told apart by their bytes
-and by ids, never by hashes.
+for its merge-join, so occurrences are never shuffled or sorted one by one. Blocks count their own
+groups first, which leaves a hot phrase one entry per block. Spark shuffles these entries into
+buckets, where they are summed, and the frequent ones back to their blocks; nothing is broadcast.
+Phrases are told apart by their bytes and by ids, never by hashes.
 """
 
 from __future__ import annotations
@@ -21,15 +22,17 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm import jobs, ragged
-from wardbook.operators.crosstab import stack, sum_by
+from wardbook.operators.crosstab import stack
 from wardbook.operators.joins import join_summary
 from wardbook.operators.ranking import first_rows
-from wardbook.workspace import scratch_folder
+from wardbook.sources.schemas import ddl
+from wardbook.workspace import parallelism, scratch_folder
 
 UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1_000_000
@@ -38,8 +41,9 @@ SCORE_SCALE = 1_000_000
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
 
-BLOCK_WORDS = 2 << 20
-GROUPS_PER_BATCH = 1 << 16
+BLOCK_WORDS = 1 << 20
+BUCKET_GROUPS = 1 << 19
+BUCKETS_PER_TASK = 4
 
 _IS_BREAK = bytes(byte in BREAKS for byte in range(256))
 _IN_WORD = bytes(byte not in BREAKS + BLANKS for byte in range(256))
@@ -47,15 +51,15 @@ _WORD_END = re.compile(b"(?<![%s])[%s]" % ((re.escape(BREAKS + BLANKS),) * 2))
 
 # A word is grouped by its language and bytes. A longer phrase is grouped by the ids of its
 # ``head``, all words but the last, and of its ``tail``, all but the first.
-_WORD_KEY = {"lang": "string", "word": "binary"}
+_WORD_KEY = {"word": "binary", "lang": "string"}
 _PHRASE_KEY = {"head": "long", "tail": "long"}
-_BLOCK = "occurrences binary, groups binary, n_borrowed long"
+_BLOCK = "occurrences binary, groups binary, n_groups long, n_borrowed long"
 
 
-def _packed(columns: dict) -> pa.Array:
-    rising = {name: "DELTA_BINARY_PACKED" for name in ("piece", "position") if name in columns}
+def _packed(table: pa.Table) -> pa.Array:
+    rising = dict.fromkeys({"piece", "position"} & set(table.column_names), "DELTA_BINARY_PACKED")
     sink, options = pa.BufferOutputStream(), {"use_dictionary": False, "write_statistics": False}
-    pq.write_table(pa.table(columns), sink, compression="zstd", column_encoding=rising, **options)
+    pq.write_table(table, sink, compression="zstd", column_encoding=rising, **options)
     return pa.array([sink.getvalue().to_pybytes()], pa.binary())
 
 
@@ -63,19 +67,32 @@ def _unpacked(value: pa.Scalar) -> pa.Table:
     return pq.ParquetFile(pa.BufferReader(value.as_buffer())).read(use_threads=False)
 
 
+def _bundled(table: pa.Table, by: str, destinations: np.ndarray) -> pa.Table:
+    """One row of lists for each destination, which is far cheaper to shuffle than single rows."""
+    codes, distinct = pd.factorize(destinations)
+    in_order = table.take(pc.sort_indices(pa.array(codes)))
+    offsets = ragged.offsets_of(np.bincount(codes))
+    lists = [ragged.lists(ragged.whole(column), offsets) for column in in_order.columns]
+    return pa.table([distinct, *lists], [by, *table.column_names])
+
+
+def _unbundled(bundles: pa.Table, *names: str) -> pa.Table:
+    return pa.table({name: ragged.whole(bundles[name]).flatten() for name in names})
+
+
+def _counts(position: np.ndarray, code: np.ndarray, n_borrowed: int) -> np.ndarray:
+    """The first words of a block repeat the end of the one before, which counts what ends there."""
+    own = code[np.searchsorted(position, n_borrowed) :]
+    return np.bincount(own, minlength=code.max(initial=-1) + 1)
+
+
 def _block(
-    piece: np.ndarray, position: np.ndarray, code: np.ndarray, keys: dict, n_borrowed: int
+    piece: np.ndarray, position: np.ndarray, code: np.ndarray, groups: pa.Table, n_borrowed: int
 ) -> dict:
-    """Occurrences, each at the position of its last word, with the ``keys`` of their groups.
-
-    The first ``n_borrowed`` words repeat the end of the block before, which counts what ends there.
-    """
-    counts = np.bincount(code[position >= n_borrowed], minlength=code.max(initial=-1) + 1)
-    return {
-        "occurrences": _packed({"piece": piece, "position": position, "code": code.astype("i4")}),
-        "groups": _packed({**keys, "count": counts}),
-        "n_borrowed": [n_borrowed],
-    }
+    """Occurrences, each at the position of its last word and with the number of its group."""
+    occurrences = pa.table({"piece": piece, "position": position, "code": code.astype(np.int32)})
+    sizes = {"n_groups": [len(groups)], "n_borrowed": [n_borrowed]}
+    return {"occurrences": _packed(occurrences), "groups": _packed(groups), **sizes}
 
 
 def _words(batches: jobs.Batches, portion_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -104,14 +121,18 @@ def _words(batches: jobs.Batches, portion_bytes: int) -> Iterator[pa.RecordBatch
 
 
 def _word_block(words: pa.RecordBatch, n_borrowed: int) -> pa.RecordBatch:
-    langs, spellings = (words[name].dictionary_encode() for name in _WORD_KEY)
+    spellings, langs = (words[name].dictionary_encode() for name in _WORD_KEY)
     pairs = langs.indices.to_numpy().astype(np.int64) << 32 | spellings.indices.to_numpy()
     code, distinct = pd.factorize(pairs, size_hint=len(spellings.dictionary))
     lang, word = np.divmod(distinct, 1 << 32)
-    keys = {"lang": langs.dictionary.take(lang), "word": spellings.dictionary.take(word)}
     piece = np.cumsum(words["opens"].to_numpy(zero_copy_only=False), dtype=np.int32)
     position = np.arange(len(words), dtype=np.int32)
-    return pa.record_batch(_block(piece, position, code, keys, n_borrowed))
+    keys = {"word": spellings.dictionary.take(word), "lang": langs.dictionary.take(lang)}
+    groups = pa.table({**keys, "count": _counts(position, code, n_borrowed)})
+    no_word = {"word": pa.repeat(b"", len(langs.dictionary)), "lang": langs.dictionary}
+    totals = pa.table({**no_word, "count": _counts(position, langs.indices.to_numpy(), n_borrowed)})
+    groups = pa.concat_tables([groups, totals])
+    return pa.record_batch(_block(piece, position, code, groups, n_borrowed))
 
 
 def _word_blocks(block_words: int, overlap: int, batches: jobs.Batches) -> jobs.Batches:
@@ -128,47 +149,66 @@ def _word_blocks(block_words: int, overlap: int, batches: jobs.Batches) -> jobs.
         yield _word_block(pa.concat_batches(held), n_borrowed)
 
 
-def _groups(relation: DataFrame, key: dict[str, str]) -> DataFrame:
-    """One row per ``block`` and group, with its key, its ``count`` and its ``code`` there."""
-
-    def unpack(batches: jobs.Batches) -> jobs.Batches:
-        for batch in batches:
-            for block, packed in zip(batch["block"], batch["groups"], strict=True):
-                groups = _unpacked(packed)
-                groups = groups.append_column("block", pa.repeat(block, len(groups)))
-                groups = groups.append_column("code", pa.array(np.arange(len(groups))))
-                yield from groups.to_batches(GROUPS_PER_BATCH)
-
-    columns = key | dict.fromkeys(["count", "block", "code"], "long")
-    schema = ", ".join(map(" ".join, columns.items()))
-    return jobs.map_batches(relation.select("block", "groups"), unpack, schema)
-
-
-def _extended(blocks: pa.Table, frequent: pa.Table) -> pa.Table:
+def _dealt_groups(n_buckets: int, batches: jobs.Batches) -> jobs.Batches:
+    for batch in batches:
+        for block, packed in zip(batch["block"], batch["groups"], strict=True):
+            groups = _unpacked(packed)
+            keys = groups.drop_columns("count").to_pandas(use_threads=False)
+            hashes = pd.util.hash_pandas_object(keys, index=False, categorize=False).to_numpy()
+            coded = groups.append_column("code", pa.array(np.arange(len(groups), dtype=np.int32)))
+            dealt = _bundled(coded, "bucket", (hashes % n_buckets).astype(np.int64))
+            yield from dealt.append_column("block", pa.repeat(block, len(dealt))).to_batches()
+
+
+def _count_bucket(key: list[str], min_count: int, bundles: pa.Table) -> pa.Table:
+    blocks = bundles["block"].take(pc.list_parent_indices(ragged.whole(bundles["code"])))
+    groups = _unbundled(bundles, *key, "count", "code").append_column("block", blocks)
+    counted = groups.group_by(key, use_threads=False).aggregate([("count", "sum")])
+    frequent = counted.filter(pc.greater_equal(counted["count_sum"], min_count))
+    ids = (bundles["bucket"][0].as_py() << 32) + np.arange(len(frequent))
+    frequent = frequent.rename_columns({"count_sum": "count"}).append_column("id", pa.array(ids))
+
+    kept = groups.drop_columns("count").join(frequent, key, join_type="inner", use_threads=False)
+    listed = pa.table({"codes": kept["code"], "ids": kept["id"]})
+    answers = _bundled(listed, "block", kept["block"].to_numpy())
+    return pa.concat_tables([frequent, answers], promote_options="default")
+
+
+def _counted(
+    relation: DataFrame, key: dict[str, str], min_count: int, scratch: str
+) -> tuple[DataFrame, DataFrame]:
+    """The frequent phrases with ``count`` and ``id``, and their ``codes`` and ``ids`` by block."""
+    n_groups = relation.agg(F.sum("n_groups")).first()[0] or 0
+    at_least = BUCKETS_PER_TASK * parallelism(relation.sparkSession)
+    deal = partial(_dealt_groups, max(n_groups // BUCKET_GROUPS, at_least))
+    group = key | {"count": "long"}
+    lists = ", ".join(f"{name} array<{data_type}>" for name, data_type in group.items())
+    schema = f"bucket long, {lists}, code array<int>, block long"
+    bundles = jobs.map_batches(relation.select("block", "groups"), deal, schema)
+
+    count = partial(_count_bucket, list(key), min_count)
+    schema = f"{ddl(group)}, id long, block long, codes array<int>, ids array<long>"
+    both = jobs.stage(jobs.map_groups(bundles, ["bucket"], count, schema), scratch)
+    return both.select("id", *group).dropna(), both.select("block", "codes", "ids").dropna()
+
+
+def _extended(blocks: pa.Table, answers: pa.Table) -> pa.Table:
     """Keep the occurrences of a block's frequent groups, and join each to the one that follows."""
     piece, position, code = (c.to_numpy() for c in _unpacked(blocks["occurrences"][0]).columns)
-    found = np.full(code.max(initial=-1) + 1, -1)
-    found[frequent["code"].to_numpy()] = np.arange(len(frequent))
-    kept = (found >= 0)[code]
-    piece, position, phrase = piece[kept], position[kept], found[code[kept]]
+    codes, ids = (column.to_numpy() for column in _unbundled(answers, "codes", "ids").columns)
+    found = np.full(blocks["n_groups"][0].as_py(), -1, np.int32)
+    found[codes] = np.arange(len(codes))
+    phrase = found[code]
+    piece, position, phrase = (column[phrase >= 0] for column in (piece, position, phrase))
 
     # Both sides of the merge-join are this sorted relation, so a row can only match the next.
-    left = np.flatnonzero((piece[1:] == piece[:-1]) & (position[1:] == position[:-1] + 1))
-    right = left + 1
-    pairs, code = np.unique(phrase[left] << 32 | phrase[right], return_inverse=True)
-    ids = frequent["id"].to_numpy()
+    adjacent = (piece[1:] == piece[:-1]) & (position[1:] == position[:-1] + 1)
+    piece, position, tail = (column[1:][adjacent] for column in (piece, position, phrase))
+    code, pairs = pd.factorize(phrase[:-1][adjacent].astype(np.int64) << 32 | tail)
     keys = {name: ids[part] for name, part in zip(_PHRASE_KEY, np.divmod(pairs, 1 << 32))}
-    longer = _block(piece[right], position[right], code, keys, blocks["n_borrowed"][0].as_py())
-    return pa.table({**longer, "block": blocks["block"]})
-
-
-def _next_relation(relation: DataFrame, frequent: DataFrame, key: dict[str, str]) -> DataFrame:
-    # Frequent phrases grow with the corpus, so they are never broadcast.
-    asked = _groups(relation, key).join(frequent.select(*key, "id").hint("merge"), list(key))
-    tasks = max(relation.count(), 1)
-    blocks = relation.drop("groups").repartition(tasks, "block")
-    answers = asked.select("block", "code", "id").repartition(tasks, "block")
-    return jobs.map_group_pairs(blocks, answers, "block", _extended, f"{_BLOCK}, block long")
+    n_borrowed = blocks["n_borrowed"][0].as_py()
+    groups = pa.table({**keys, "count": _counts(position, code, n_borrowed)})
+    return pa.table({**_block(piece, position, code, groups, n_borrowed), "block": blocks["block"]})
 
 
 def _spelled_out(frequent: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -206,29 +246,26 @@ def frequent_phrases(
         F.concat(F.lit(BREAKS[:1]), jobs.text_bytes()).alias("text"),
     )
     blocks = jobs.map_batches(texts, partial(_word_blocks, block_words, max_words - 1), _BLOCK)
-    new_id = F.monotonically_increasing_id()
-    relation, key, found = blocks.withColumn("block", new_id), _WORD_KEY, []
+    relation = blocks.withColumn("block", F.monotonically_increasing_id())
 
+    found = []
     with ExitStack() as folders:
         for n_words in range(1, max_words + 1):
             with folders.pop_all():  # The shorter relation goes as soon as this one is written.
                 scratch = folders.enter_context(scratch_folder(spark, "occurrences"))
                 relation = jobs.stage(relation, scratch)
-            groups = _groups(relation, key)
-            counted = sum_by(groups, list(key), ["count"]).where(F.col("count") >= min_count)
-            frequent = jobs.stage(counted.withColumn("id", new_id), scratch)
+            key = _WORD_KEY if n_words == 1 else _PHRASE_KEY
+            phrases, answers = _counted(relation, key, min_count, scratch)
             if n_words == 1:
-                totals = sum_by(groups, ["lang"], ["count"]).withColumn("phrase", F.lit(""))
-                found.append(jobs.stage(totals, folder))
-                phrases = frequent.withColumn("phrase", F.col("word").cast("string")).drop("word")
+                phrases = phrases.withColumn("phrase", F.col("word").cast("string")).drop("word")
             else:
-                phrases = _spelled_out(frequent, found[-1])
-            found.append(jobs.stage(phrases, folder))
-            if n_words < max_words:
-                relation, key = _next_relation(relation, frequent, key), _PHRASE_KEY
+                phrases = _spelled_out(phrases, found[-1])
+            found.append(jobs.stage(phrases, folder).withColumn("n_words", F.lit(n_words)))
+            occurrences, schema = relation.drop("groups"), f"{_BLOCK}, block long"
+            relation = jobs.map_group_pairs(occurrences, answers, "block", _extended, schema)
 
-    sized = (phrases.withColumn("n_words", F.lit(n)) for n, phrases in enumerate(found))
-    return stack(*sized).select("lang", "phrase", "n_words", "count")
+    n_words = F.when(F.col("phrase") == "", 0).otherwise(F.col("n_words")).alias("n_words")
+    return stack(*found).select("lang", "phrase", n_words, "count")
 
 
 def _part(first: Column | int, n_words: Column) -> Column:
