@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.text import ColumnOrName, constant
 from wardbook.operators.joins import join_summary
-from wardbook.workspace import materialize
+from wardbook.workspace import is_small, materialize
 
 
 def first_rows(
@@ -66,3 +66,20 @@ def number_rows(
         within_group = F.col(position) - F.col("_start") + 1
         numbered = join_summary(numbered, starts, ["_group"]).withColumn(position, within_group)
     return numbered.select(*frame.columns, position)
+
+
+def number_summary_rows(
+    frame: DataFrame,
+    source: DataFrame,
+    order: Sequence[ColumnOrName],
+    position: str,
+    folder: str | None = None,
+) -> DataFrame:
+    """As ``number_rows``, for a ``frame`` that has hardly more rows than the table ``source``.
+
+    While that table is small, the rows are numbered in passing, with no job of their own.
+    """
+    if not is_small(source):
+        return number_rows(frame, order, position, folder=folder)
+    in_order = frame.coalesce(1).sortWithinPartitions(*order)
+    return in_order.withColumn(position, F.monotonically_increasing_id() + 1)

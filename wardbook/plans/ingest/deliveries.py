@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.operators.crosstab import stack, sum_by
-from wardbook.operators.ranking import number_rows
+from wardbook.operators.ranking import number_summary_rows
 from wardbook.sources.printouts import Printouts, is_archive, is_preliminary
 from wardbook.sources.schemas import FEEDS, Feed
+from wardbook.workspace import materialize_summary
 
 FILE = ["feed", "file_name"]
 LOADED = ("preliminary", "final")
 
+# Up to this many files, their numbers are broadcast to the records. Beyond it, the two are joined.
+MAX_BROADCAST_FILES = 1_000_000
+
 
 def _over_versions(aggregate: Column) -> Column:
     """Aggregate over a file name's versions, of which there is at most one per run."""
@@ -52,8 +56,9 @@ class PendingFiles:
     @classmethod
     def parse(cls, archives: DataFrame, feed: Feed, folder: str) -> PendingFiles:
         printouts = Printouts.parse(archives, list(feed.printed), [feed], folder)
-        unskipped = with_outcomes(printouts.files).where(F.col("outcome") != "skipped")
-        files = number_rows(unskipped, ["run_no", "file_name"], "file_no", folder=folder)
+        parsed = materialize_summary(printouts.files, folder)
+        unskipped = with_outcomes(parsed).where(F.col("outcome") != "skipped")
+        files = number_summary_rows(unskipped, parsed, ["run_no", "file_name"], "file_no", folder)
         figures = files.agg(
             F.min("run_no").alias("first_run"),
             F.max("run_no").alias("last_run"),
@@ -78,6 +83,8 @@ class PendingFiles:
     def records(self, numbered_after: int) -> DataFrame:
         """The sound files' records, with a ``load_seq`` that rises by run, file name and line."""
         sound = self.files.where(F.isnull("problem")).select("delivery_id", "file_no")
+        if self.file_count <= MAX_BROADCAST_FILES:
+            sound = F.broadcast(sound)
         load_seq = numbered_after + (F.col("file_no") - 1) * self.longest_file + F.col("line_no")
         stamps = {"load_seq": load_seq, "source_file": F.col("file_name")}
         return self.printouts.records_of(sound).withColumns(stamps)

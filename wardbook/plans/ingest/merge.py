@@ -3,22 +3,33 @@
 One run with files to load retracts the provisional rows, appends the new ones and removes repeats.
 These functions give the result of any number of such runs in one step, so a backlog costs a single
 write to the store instead of one per run.
+
+Whole rows are shuffled once, into the buckets from which the store is written. All copies of a row
+meet there in the order of their loading, and one pass over them settles which one stays.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.inpatient_rules import PLANNED
+from wardbook.operators.crosstab import stack
 from wardbook.operators.ranking import keep_first
+from wardbook.sources.month_buckets import BUCKET, MonthBuckets
 from wardbook.sources.printouts import PRELIMINARY
 from wardbook.sources.schemas import Feed
-from wardbook.workspace import materialize
+from wardbook.sources.store import PROVISIONAL, UNDATED, Store
 
 # Codes that some print-outs pad, and the length they are cut back to.
 CODE_LENGTHS = {"postal": 6, "postal_code": 6, "disch_type": 2, "case_end_type_code": 2}
 
+# Up to this many loaded rows, their 8-byte hashes are broadcast to pick out the stored rows that
+# they may repeat. Beyond it, the identities of all stored rows in their months are shuffled.
+MAX_BROADCAST_HASHES = 2_000_000
+
 
 def is_provisional(feed: Feed, keep_planned: bool = False) -> Column:
     """Rows that the next load retracts: preliminary ones, and visits that were only planned."""
@@ -28,57 +39,86 @@ def is_provisional(feed: Feed, keep_planned: bool = False) -> Column:
     return preliminary
 
 
-def without_repeats(rows: DataFrame, feed: Feed, scratch: str) -> DataFrame:
-    """The first-loaded row per key; without a key, the first of rows that are all alike.
+def _measured(rows: DataFrame, feed: Feed) -> MonthBuckets:
+    return MonthBuckets.measure(rows, feed.event_date, feed.key or ["case_no"])
+
+
+def _first_loaded(rows: DataFrame, feed: Feed, buckets: MonthBuckets, *within: str) -> DataFrame:
+    """Rows that were never numbered are copies only if they are all alike, so any will do."""
+    order = "load_seq" if "load_seq" in rows.columns else feed.event_date
+
+    def first(rows: DataFrame, *bucket: str) -> DataFrame:
+        return keep_first(rows, [*feed.identity, *bucket, *within], order)
+
+    return first(buckets.deal(buckets.thinned(rows, first), feed.identity), BUCKET)
+
 
-    Repeated keys are found from the key columns alone and written to ``scratch``. While they are
-    few, Spark then drops their later rows as it scans, and the wide rows are not shuffled.
+def without_repeats(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The first-loaded row per key; without a key, the first of rows that are all alike."""
+    return _first_loaded(rows, feed, _measured(rows, feed))
+
+
+def partitions_with_repeats(store: Store, rows: DataFrame, feed: Feed) -> set[str]:
+    """Where ``store`` holds the copies of any repeated one of its ``rows``.
+
+    Only a hash of each row's identity is shuffled. Two hashes that are equal by chance cost a
+    needless rewrite of their month, and nothing more.
     """
-    if feed.key:
-        key, first = F.struct(*feed.key).alias("key"), F.min("load_seq").alias("first")
-        counted = rows.groupBy(*feed.key).agg(first, F.count("*").alias("copies"))
-        repeated = materialize(counted.where("copies > 1").select(key, "first"), scratch)
-        marked = rows.select("*", key).join(repeated, "key", "left")
-        is_first = F.isnull("first") | (F.col("load_seq") == F.col("first"))
-        return marked.where(is_first).select(*rows.columns)
-    if "load_seq" not in rows.columns:
-        return rows.distinct()
-    values = [name for name in rows.columns if name != "load_seq"]
-    return rows.groupBy(*values).agg(F.min("load_seq").alias("load_seq"))
-
-
-def merge_runs(
-    stored: DataFrame,
-    loaded: DataFrame,
-    feed: Feed,
-    provisional: Column,
-    last_run: int,
-    scratch: str,
-) -> DataFrame:
-    """The store after loading all runs in ``loaded``, of which ``last_run`` is the latest.
+    marked = rows.groupBy(feed.event_date, F.xxhash64(*feed.identity)).agg(
+        F.count("*").alias("copies"), F.array(F.min(PROVISIONAL), F.max(PROVISIONAL)).alias("both")
+    )
+    return store.months_of(marked.where("copies > 1").withColumn(PROVISIONAL, F.explode("both")))
+
+
+@dataclass(frozen=True)
+class Load:
+    """The ``records`` of one or more runs, of which ``last_run`` is the latest.
 
     Only the last run's provisional rows are still there at the end. An earlier one leaves a trace,
     though: while it held its key, it shut out the rows that came after it in the same run.
     """
-    if feed.key:
-        loaded = materialize(keep_first(loaded, [*feed.key, "run_no"], "load_seq"), scratch)
-    surviving = loaded.where(~provisional | (F.col("run_no") == last_run)).select(*stored.columns)
-    rows = stored.where(~provisional).union(surviving)
-    cuts = {
-        name: F.substring(name, 1, length)
-        for name, length in CODE_LENGTHS.items()
-        if name in rows.columns
-    }
-    return without_repeats(rows.withColumns(cuts), feed, scratch)
-
-
-def not_yet_stored(arrivals: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
-    """The arrivals that repeat no stored row.
-
-    The stored rows are first narrowed to those that arrive again. If the arrivals are few, Spark
-    does that while it scans, and the store is not shuffled.
-    """
-    identity = F.struct(*feed.key or [*feed.printed, "prelim_flag"]).alias("identity")
-    named = arrivals.select("*", identity)
-    repeated = stored.select(identity).join(named, "identity", "left_semi")
-    return named.join(repeated, "identity", "left_anti").drop("identity")
+
+    feed: Feed
+    records: DataFrame
+    last_run: int
+    keep_planned: bool = False
+
+    def merged_with(self, stored: DataFrame, compacted_first: bool = False) -> DataFrame:
+        """The whole store after this load. ``stored`` may have repeats and uncut codes.
+
+        If an idle run has ``compacted_first``, its provisional rows have shut out others too.
+        """
+        if not compacted_first:
+            stored = stored.where(~self._provisional)
+        rows = self._with_cut_codes(stack(stored, self.records))
+        return self._survivors(rows, _measured(rows, self.feed))
+
+    def additions_to(self, store: Store) -> DataFrame:
+        """The rows to add to a store without repeats, in place of its provisional ones."""
+        identity, records = self.feed.identity, self._with_cut_codes(self.records)
+        buckets = _measured(records, self.feed)
+        settled = store.read([label or UNDATED for label in buckets.labels])
+        rivals = settled.select(*identity, F.lit(True).alias("_stored"))
+        if buckets.row_count <= MAX_BROADCAST_HASHES:
+            hashes = records.select(F.xxhash64(*identity).alias("_hash"))
+            arrives_again = F.xxhash64(*identity) == F.col("_hash")
+            rows = stack(records, rivals.join(F.broadcast(hashes), arrives_again, "left_semi"))
+        else:
+            rows = stack(records, rivals)
+            buckets = _measured(rows, self.feed)
+        return self._survivors(rows, buckets).where(F.isnull("_stored"))
+
+    @property
+    def _provisional(self) -> Column:
+        return is_provisional(self.feed, self.keep_planned)
+
+    def _with_cut_codes(self, rows: DataFrame) -> DataFrame:
+        padded = CODE_LENGTHS.keys() & self.feed.printed.keys()
+        return rows.withColumns({name: F.substring(name, 1, CODE_LENGTHS[name]) for name in padded})
+
+    def _survivors(self, rows: DataFrame, buckets: MonthBuckets) -> DataFrame:
+        """Stored rows have no ``run_no``, and so come before all others."""
+        holders = _first_loaded(rows, self.feed, buckets, "run_no")
+        lasting = holders.where(~self._provisional | F.col("run_no").eqNullSafe(self.last_run))
+        first = keep_first(lasting, [*self.feed.identity, BUCKET], "run_no", "load_seq")
+        return first.withColumn(PROVISIONAL, self._provisional)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.filesystem import Location
+from wardbook.operators.crosstab import stack
 from wardbook.plans.ingest import merge
 from wardbook.plans.ingest.deliveries import PendingFiles
 from wardbook.sources.csv_files import write_csv
@@ -91,11 +92,21 @@ class FeedStore:
         return own if finished is None else own & (F.col("run_no") > finished)
 
     def compact(self) -> None:
-        """Leave one row per visit, retracting nothing. A compact store is not rewritten."""
-        if not self.rows.latest().note.get("compact"):
-            with scratch_folder(self.rows.spark, f"compact-{self.feed.name}") as scratch:
-                unique = merge.without_repeats(self._stored(), self.feed, scratch)
-                self.rows.replace(unique, compact=True)
+        """Leave one copy of each row, retracting nothing.
+
+        Only the months that have changed since the store was last compact are searched, and only
+        those that hold a repeat are rewritten. The files of all others stay as they are.
+        """
+        if not self.rows.exists():
+            self.rows.replace(merge.without_repeats(self._stored(), self.feed), compact=True)
+        elif changed := self.rows.changed_since("compact"):
+            if PROVISIONAL in changed:
+                changed |= self.rows.months_of(self.rows.read([PROVISIONAL]))
+            searched = self._partitions({*changed, PROVISIONAL})
+            rewritten = merge.partitions_with_repeats(self.rows, searched, self.feed)
+            log.info("%s: %d months hold repeats", self.feed.name, len(rewritten - {PROVISIONAL}))
+            unique = merge.without_repeats(self._partitions(rewritten), self.feed)
+            self.rows.replace(unique, rewritten, compact=True)
 
     def copy_to_csv(self, csv_dir: str) -> None:
         """Write the whole store to ``<csv_dir>/<feed>.csv``, replacing the previous copy."""
@@ -118,6 +129,11 @@ class FeedStore:
             return stored
         return stored.unionByName(self.opening, allowMissingColumns=True)
 
+    def _partitions(self, names: set[str]) -> DataFrame:
+        """Their rows, marked so that writing them back puts each where it was."""
+        apart = self.rows.read(names & {PROVISIONAL}).withColumn(PROVISIONAL, F.lit(True))
+        return stack(self.rows.read(names - {PROVISIONAL}), apart).fillna(False, PROVISIONAL)
+
     def _load(self, files: DataFrame, first_run: int, last_run: int) -> None:
         entered, archives = self.ledger.read(), files.where(is_archive())
         unentered = archives.join(entered.select("file_name"), "file_name", "left_anti")
@@ -126,7 +142,7 @@ class FeedStore:
             counts = pending.file_count, pending.broken_count
             log.info("%s: %d files pending, %d broken", self.feed.name, *counts)
             if pending.file_count:
-                self._store_records(pending, first_run, scratch)
+                self._store_records(pending, first_run)
             elif self.feed.key:
                 self.compact()
             else:
@@ -137,32 +153,23 @@ class FeedStore:
             self.ledger.consolidate()
             self.ledger.append(pending.final, last_run=last_run)
 
-    def _store_records(self, pending: PendingFiles, first_run: int, scratch: str) -> None:
+    def _store_records(self, pending: PendingFiles, first_run: int) -> None:
         """Replace the provisional rows, and append the others that the store does not have yet.
 
         Only a store's first load rewrites it, as opening rows may have repeats and uncut codes.
         """
         last_seq = self._last_seq(before_run=pending.last_run)
-        provisional = merge.is_provisional(self.feed, self.keep_planned)
-
-        def merged_with(stored: DataFrame) -> DataFrame:
-            loaded, last_run = pending.records(numbered_after=last_seq), pending.last_run
-            return merge.merge_runs(stored, loaded, self.feed, provisional, last_run, scratch)
-
+        records = pending.records(numbered_after=last_seq)
+        load = merge.Load(self.feed, records, pending.last_run, self.keep_planned)
         if self.rows.latest().note.get("keep_planned") == self.keep_planned:
             self.rows.consolidate()
-            arrivals = materialize(merged_with(self.rows.read(months=[])), scratch)
-            stored = self.rows.read(self.rows.months_of(arrivals))
-            rows, replaced = merge.not_yet_stored(arrivals, stored, self.feed), [PROVISIONAL]
-        elif self.feed.key and first_run < pending.first_run:
-            # The idle runs before the first load compacted the store while it had provisional rows.
-            compacted = merge.without_repeats(self._stored(), self.feed, scratch)
-            rows, replaced = merged_with(compacted), None
+            rows, replaced = load.additions_to(self.rows), [PROVISIONAL]
         else:
-            rows, replaced = merged_with(self._stored()), None
+            after_idle_runs = bool(self.feed.key) and first_run < pending.first_run
+            rows, replaced = load.merged_with(self._stored(), after_idle_runs), None
 
         self.rows.replace(
-            rows.withColumn(PROVISIONAL, provisional),
+            rows,
             replaced,
             compact=True,
             keep_planned=self.keep_planned,

@@ -120,6 +120,12 @@ class Feed:
         stamped = ("load_seq", "prelim_flag")
         return {name: kind for name, kind in TABLES[self.table].items() if name not in stamped}
 
+    @property
+    def identity(self) -> list[str]:
+        """The columns in which two copies of a row agree, the event date first."""
+        names = self.key or (*self.printed, "prelim_flag")
+        return sorted(names, key=lambda name: name != self.event_date)
+
 
 ACTIVITY_FEEDS = (
     Feed("admissions", "admissions"),

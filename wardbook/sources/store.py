@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from wardbook.filesystem import Location
 from wardbook.functions.clock import month_label
+from wardbook.sources.month_buckets import BUCKET
 from wardbook.sources.schemas import Schema, ddl
 
 PARTITION = "store_month"
@@ -67,7 +68,15 @@ class Store:
         while self._record(beyond).exists():
             beyond *= 2
         version = bisect_left(range(1, beyond), True, key=lambda v: not self._record(v).exists())
-        return Commit(**json.loads(self._record(version).read_text())) if version else Commit()
+        return self._commit(version)
+
+    def changed_since(self, mark: str) -> set[str]:
+        """The months that have changed since the last commit whose note has ``mark`` set."""
+        latest = marked = self.latest()
+        while marked.version and not marked.note.get(mark):
+            marked = self._commit(marked.version - 1)
+        now, then = latest.folders, marked.folders
+        return {month for month in now if now[month] != then.get(month)}
 
     def exists(self) -> bool:
         return self._record(1).exists()
@@ -81,23 +90,25 @@ class Store:
 
     def read_folders(self, folders: Mapping[str, list[str]]) -> DataFrame:
         paths = [self._data(name, month) for month, names in folders.items() for name in names]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+        return self._read_files(paths) if paths else empty_frame(self.spark, self.schema)
 
     def months_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into: one value per calendar month at most."""
         return {month for (month,) in rows.select(self._month(rows)).distinct().collect()}
 
     def replace(self, rows: DataFrame, months: Collection[str] | None = None, **note: Any) -> None:
-        """Drop the given months, or everything, and add ``rows``, in one step."""
+        """Drop the given months, or everything, and add ``rows``, in one step.
+
+        Rows that ``MonthBuckets`` has dealt out are written from where they are.
+        """
         before = self.latest()
         version = before.version + 1
         folder = f"{version:010d}-{uuid.uuid4().hex[:12]}"
-        # Rebalancing gives each month few files, and splits a large month over many tasks.
-        by_month = rows.select(*self.schema, self._month(rows)).hint("rebalance", PARTITION)
-        writer = by_month.write.partitionBy(PARTITION).option("compression", self.compression)
-        writer.parquet(f"{self.path}/data/{folder}")
+        by_month = rows.select(*self.schema, self._month(rows))
+        if BUCKET not in rows.columns:
+            # Rebalancing gives each month few files, and splits a large month over many tasks.
+            by_month = by_month.hint("rebalance", PARTITION)
+        self._write_files(by_month, f"{self.path}/data/{folder}")
 
         written = self._months_in(folder)
         kept = set() if months is None else before.folders.keys() - months
@@ -129,6 +140,15 @@ class Store:
             if folder not in commit.folders.get(month, [])
         ]
 
+    def _read_files(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+
+    def _write_files(self, by_month: DataFrame, path: str) -> None:
+        by_month.write.partitionBy(PARTITION).option("compression", self.compression).parquet(path)
+
+    def _commit(self, version: int) -> Commit:
+        return Commit(**json.loads(self._record(version).read_text())) if version else Commit()
+
     def _record(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/commits/{version:010d}.json")
 

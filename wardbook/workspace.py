@@ -78,9 +78,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= ONE_PARTITION_BYTES
+
+
 def unsplit_if_small(table: DataFrame) -> DataFrame:
     """Read a small table as one partition, so that grouping and sorting it take no shuffle."""
-    return table.coalesce(1) if estimated_bytes(table) <= ONE_PARTITION_BYTES else table
+    return table.coalesce(1) if is_small(table) else table
 
 
 def materialize_summary(frame: DataFrame, folder: str | None = None) -> DataFrame:
