@@ -54,12 +54,29 @@ def _with_month_text(cells: DataFrame) -> DataFrame:
     return cells.withColumn(MONTH, month_label(MONTH)) if MONTH in cells.columns else cells
 
 
+def levels_of(
+    cells: DataFrame, levels: Sequence[Sequence[str]], keys: Sequence[str]
+) -> GroupedData:
+    """Group by each of ``levels``, with null in the ``keys`` that it leaves out.
+
+    Grouping sets would do the same, but make Spark forget that a small summary lies in a single
+    partition. Every report on it would then shuffle, and shuffle again to be sorted.
+    """
+
+    def shown(key: str) -> str:
+        using = ",".join(str(number) for number, level in enumerate(levels) if key in level)
+        return f"CASE WHEN _level IN ({using}) THEN `{key}` END AS `{key}`"
+
+    copies = cells.selectExpr("*", f"explode(sequence(0, {len(levels) - 1})) AS _level")
+    return copies.groupBy(*(F.expr(shown(key)) for key in keys))
+
+
 def margins(
     cells: DataFrame, rows: Sequence[str], columns: Sequence[str], within: Sequence[str] = ()
 ) -> GroupedData:
     """Group by cell, row, column and overall, separately for each value of ``within``."""
     parts = [[*rows, *columns], rows, columns, []]
-    return cells.groupingSets([[*within, *part] for part in parts], *within, *rows, *columns)
+    return levels_of(cells, [[*within, *part] for part in parts], [*within, *rows, *columns])
 
 
 def crosstab(

@@ -1,40 +1,52 @@
 """The monthly procedure, clinic and urgent-care job: four report sets and the headline volumes.
 
-Reports that group by the same few codes share one summary of their feed. Those by doctor or age
-have too many lines to join it, and scan just their own columns. No sum is computed twice.
+Each feed is scanned once, for all the sums that any report needs. Procedures are scanned a second
+time, to find the first of each case. The reports are then computed from these summaries.
 """
 
 from __future__ import annotations
 
+from collections import ChainMap
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.crosstab import MONTH, stack, sum_by, to_cells, with_grand_total
+from wardbook.operators.crosstab import MONTH, stack, to_cells, with_grand_total
+from wardbook.operators.summaries import Sum, summarise
 from wardbook.period import Period
-from wardbook.plans.ambulatory import clinics, surgery, workload
-from wardbook.plans.ambulatory.facts import Facts
+from wardbook.plans.ambulatory import clinics, facts, surgery, workload
+from wardbook.sources.code_maps import CodeMaps
 from wardbook.sources.reports import publish
 from wardbook.sources.tables import Tables
-from wardbook.workspace import concurrently, materialize_summary, scratch_folder
+from wardbook.workspace import scratch_folder, side_by_side
 
 PROCEDURE_LABELS = ["month", "setting", "specialty", "operation_table"]
+DAY_SURGERY_LABELS = ["month", *surgery.DAY_SURGERY_LABELS]
+THEATRE_LABELS = ["month", "treatment_ou", "specialty", "treatment_rm"]
 VISIT_LABELS = """
     month visit_tag telehealth clinical_dept sub_specialty clinic pat_class resident_moh
     referral_type referral_hospital referral_group
 """.split()
+PERSON_LABELS = ["month", "visit_tag", "telehealth", "age_group", "sex", "race"]
 URGENT_LABELS = "month pacs arrival_mode case_end_type pri_diag_code pri_diag_desc".split()
 
+PROCEDURES, VISITS = ["procedure_count"], ["visits"]
+
 
 class Summaries(NamedTuple):
     procedures: DataFrame
-    day_surgery: DataFrame
+    day_procedures: DataFrame
+    surgeons: DataFrame
+    anaesthetists: DataFrame
+    episodes: DataFrame
+    theatre_cases: DataFrame
     visits: DataFrame
+    visitors: DataFrame
+    clinic_doctors: DataFrame
     urgent: DataFrame
-    doctors: DataFrame
+    urgent_doctors: DataFrame
 
 
 def publish_ambulatory_pack(tables: Tables, run_date: date, output_dir: str) -> DataFrame:
@@ -43,60 +55,85 @@ def publish_ambulatory_pack(tables: Tables, run_date: date, output_dir: str) ->
     The sets are the folders ``activity``, ``doctor_workload``, ``form_f12`` and ``form_f04``. Every
     table is stamped with the report month, the last complete one.
     """
-    period = Period.before(run_date)
-    rows, maps = Facts.of(tables, period), tables.code_maps
+    period, maps = Period.before(run_date), tables.code_maps
+
+    def write(folder: str, reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return publish(reports, f"{output_dir}{folder}", period.last_month().label)
+
     with scratch_folder(tables.spark, "ambulatory-pack") as scratch:
-        summaries = _summarise(rows, scratch)
-        activity = {
-            **_procedure_reports(rows, summaries),
-            **_clinic_reports(rows, summaries, period),
-            **_urgent_care_reports(summaries.urgent),
-        }
-        doctors = workload.workload_sheets(summaries.doctors)
-        reports = {
-            **{f"activity/{name}": report for name, report in activity.items()},
-            **{f"doctor_workload/{name}": report for name, report in doctors.items()},
-            "form_f12": clinics.f12_residency(activity["clinic_residency"], maps),
-            "form_f04": clinics.f04_referral_sources(summaries.visits, maps),
-            "headline": _headline(summaries),
-        }
-        return publish(reports, output_dir, period.last_month().label)["headline"]
-
-
-def _summarise(rows: Facts, scratch: str) -> Summaries:
-    day_surgery = surgery.day_procedures_and_episodes(rows.procedures)
-    day_labels = [MONTH, *surgery.DAY_SURGERY_LABELS]
-    planned = Summaries(
-        procedures=sum_by(rows.procedures, PROCEDURE_LABELS, ["procedure_count"]),
-        day_surgery=sum_by(day_surgery, day_labels, ["procedure_count", "episodes"]),
-        visits=sum_by(rows.visits, VISIT_LABELS, ["visits"]),
-        urgent=sum_by(rows.urgent, URGENT_LABELS, ["visits"]),
-        doctors=workload.doctor_workload(*rows),
+        sums = _summaries_of(tables, period, scratch)
+        doctors = (sums.surgeons, sums.anaesthetists, sums.clinic_doctors, sums.urgent_doctors)
+        written, *_ = side_by_side(
+            tables.spark,
+            lambda: write("", {"headline": _headline(sums)}),
+            lambda: write("", clinic_forms(sums.visits, maps)),
+            lambda: write("/activity", _procedure_reports(sums)),
+            lambda: write("/activity", _clinic_reports(sums, period)),
+            lambda: write("/activity", _urgent_care_reports(sums.urgent)),
+            lambda: write("/doctor_workload", workload.workload_sheets(*doctors)),
+        )
+    return written["headline"]
+
+
+def _summaries_of(tables: Tables, period: Period, folder: str) -> Summaries:
+    """Procedures and urgent care run on into the current month; clinic visits do not."""
+    procedures = facts.classified_procedures(tables, period.open_ended())
+    of_procedures = {
+        "procedures": Sum(PROCEDURE_LABELS, PROCEDURES),
+        "day_procedures": Sum(DAY_SURGERY_LABELS, PROCEDURES, F.col("setting") == "day"),
+        "surgeons": Sum([MONTH, "setting", "surgeon", "surgeon_mcr_no"], PROCEDURES),
+        "anaesthetists": Sum([MONTH, "anaesthetist_mcr_no", "pat_class"], PROCEDURES),
+    }
+    of_cases = {
+        "episodes": Sum(DAY_SURGERY_LABELS, ["episodes"], F.isnotnull("episodes")),
+        "theatre_cases": Sum(THEATRE_LABELS, ["seconds"], F.isnotnull("seconds")),
+    }
+    of_visits = {
+        "visits": Sum(VISIT_LABELS, VISITS),
+        "visitors": Sum(PERSON_LABELS, VISITS),
+        "clinic_doctors": Sum([MONTH, "attn_phy", "attn_mcr", "visit_tag"], VISITS),
+    }
+    of_urgent = {
+        "urgent": Sum(URGENT_LABELS, VISITS),
+        "urgent_doctors": Sum([MONTH, "att_phy_name", "att_phy_mcr_no"], VISITS),
+    }
+    parts = side_by_side(
+        tables.spark,
+        lambda: summarise(facts.classified_visits(tables, period), of_visits, folder),
+        lambda: summarise(surgery.episodes_and_theatre_cases(procedures), of_cases, folder),
+        lambda: summarise(procedures, of_procedures, folder),
+        lambda: summarise(facts.urgent_visits(tables, period.open_ended()), of_urgent, folder),
     )
-    keep = partial(materialize_summary, folder=scratch)
-    return Summaries(*concurrently(day_surgery.sparkSession, keep, planned))
+    return Summaries(**ChainMap(*parts))
+
+
+def clinic_forms(visits: DataFrame, maps: CodeMaps) -> dict[str, DataFrame]:
+    return {
+        "form_f12": clinics.f12_residency(clinics.residency(visits), maps),
+        "form_f04": clinics.f04_referral_sources(visits, maps),
+    }
 
 
-def _procedure_reports(rows: Facts, summaries: Summaries) -> dict[str, DataFrame]:
-    volume = surgery.day_surgery_volume(summaries.day_surgery)
+def _procedure_reports(summaries: Summaries) -> dict[str, DataFrame]:
+    volume = surgery.day_surgery_volume(stack(summaries.day_procedures, summaries.episodes))
     by_table = surgery.operation_tables(summaries.procedures)
     return {
         "day_surgery_procedures": volume.drop("episodes"),
         "day_surgery_episodes": volume.drop("procedure_count"),
-        "theatre_minutes": surgery.theatre_minutes(surgery.theatre_cases(rows.procedures)),
+        "theatre_minutes": surgery.theatre_minutes(summaries.theatre_cases),
         "inpatient_operation_tables": by_table.where(F.col("form") == "F14"),
         "day_operation_tables": by_table.where(F.col("form") == "F15"),
     }
 
 
-def _clinic_reports(rows: Facts, summaries: Summaries, period: Period) -> dict[str, DataFrame]:
+def _clinic_reports(summaries: Summaries, period: Period) -> dict[str, DataFrame]:
     visits = summaries.visits
     last_month = visits.where(period.last_month().covers(MONTH))
     return {
         "clinic_attendance": clinics.ATTENDANCE_SHEETS.pick(clinics.attendance(visits), "dept"),
         "clinic_referral_groups": clinics.referral_groups(visits),
         "clinic_residency": clinics.residency(visits),
-        "clinic_demographics": clinics.demographics(rows.visits),
+        "clinic_demographics": clinics.demographics(summaries.visitors),
         "clinic_referral_detail": clinics.referral_detail(last_month),
     }
 
@@ -120,7 +157,7 @@ def _headline(summaries: Summaries) -> DataFrame:
     }
     activity = stack(
         summaries.procedures.dropna(subset=["setting"]),
-        summaries.day_surgery.select(MONTH, "episodes"),
+        summaries.episodes.select(MONTH, "episodes"),
         summaries.visits,
         summaries.urgent.select(MONTH, visits.alias("urgent_visits")),
     )

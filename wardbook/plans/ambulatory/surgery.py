@@ -50,6 +50,20 @@ def theatre_cases(procedures: DataFrame) -> DataFrame:
     return keep_first(timed.where(rules.uses_theatre()), ["case_no"], "load_seq")
 
 
+def episodes_and_theatre_cases(procedures: DataFrame) -> DataFrame:
+    """Both kinds of first procedure from one shuffle: a day case's has ``episodes``, and a theatre
+    case's has ``seconds``, as in ``theatre_cases``."""
+    kinds = [F.when(F.col("setting") == "day", "day"), F.when(rules.uses_theatre(), "theatre")]
+    entered = procedures.withColumn("kind", F.explode(F.array(*kinds))).where(F.isnotnull("kind"))
+    is_day = F.col("kind") == "day"
+    return keep_first(entered, ["case_no", "kind"], "load_seq").withColumns(
+        {
+            "episodes": F.when(is_day, 1),
+            "seconds": F.when(~is_day, F.zeroifnull(rules.theatre_seconds())),
+        }
+    )
+
+
 def theatre_minutes(cases: DataFrame) -> DataFrame:
     report = crosstab(cases, ["treatment_ou", "specialty", "treatment_rm"], ["seconds"])
     return report.withColumn("minutes", F.col("seconds") / 60).drop("seconds")

@@ -23,10 +23,10 @@ URGENT_CARE_SHEETS = Sheets(LABELS, {"urgent_care": ["att_phy_name", "att_phy_mc
 
 
 def _sheets_with_facts(
-    procedures: DataFrame, visits: DataFrame, urgent: DataFrame
+    surgeons: DataFrame, anaesthetists: DataFrame, visits: DataFrame, urgent: DataFrame
 ) -> list[tuple[Sheets, DataFrame]]:
     """Surgeons and anaesthetists are summed apart, as summing by pairs would hardly shrink."""
-    operated = procedures.withColumnRenamed("procedure_count", "workload").withColumns(
+    operated = surgeons.withColumnRenamed("procedure_count", "workload").withColumns(
         {
             f"{setting}_surgeon": F.when(F.col("setting") == setting, F.col("surgeon"))
             for setting in ("inpatient", "day")
@@ -34,7 +34,7 @@ def _sheets_with_facts(
     )
     return [
         (THEATRE_SHEETS, operated),
-        (ANAESTHESIA_SHEETS, operated),
+        (ANAESTHESIA_SHEETS, anaesthetists.withColumnRenamed("procedure_count", "workload")),
         (CLINIC_SHEETS, visits.withColumnRenamed("visits", "workload")),
         (URGENT_CARE_SHEETS, urgent.withColumnRenamed("visits", "workload")),
     ]
@@ -42,12 +42,17 @@ def _sheets_with_facts(
 
 def doctor_workload(procedures: DataFrame, visits: DataFrame, urgent: DataFrame) -> DataFrame:
     """All five sheets in one table."""
-    parts = _sheets_with_facts(procedures, visits, urgent)
+    parts = _sheets_with_facts(procedures, procedures, visits, urgent)
     partial_sums = stack(*(sheets.partial_sums(facts, WORKLOAD) for sheets, facts in parts))
     return THEATRE_SHEETS.totals(partial_sums, WORKLOAD)
 
 
-def workload_sheets(report: DataFrame) -> dict[str, DataFrame]:
-    """Each sheet of ``doctor_workload`` as a table of its own."""
-    every = (THEATRE_SHEETS, ANAESTHESIA_SHEETS, CLINIC_SHEETS, URGENT_CARE_SHEETS)
-    return {name: sheets.pick(report, name) for sheets in every for name in sheets.sources}
+def workload_sheets(
+    surgeons: DataFrame, anaesthetists: DataFrame, visits: DataFrame, urgent: DataFrame
+) -> dict[str, DataFrame]:
+    """Each sheet of ``doctor_workload`` as a table of its own, from sums by each kind of doctor."""
+    tables = {}
+    for sheets, facts in _sheets_with_facts(surgeons, anaesthetists, visits, urgent):
+        report = sheets.crosstab(facts, WORKLOAD)
+        tables |= {name: sheets.pick(report, name) for name in sheets.sources}
+    return tables

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.clock import month_label
 from wardbook.functions.ratios import one_decimal_ratio, percent_text
-from wardbook.operators.crosstab import MONTH, margins, sum_by, sums, total_over
+from wardbook.operators.crosstab import MONTH, levels_of, margins, sum_by, sums, total_over
 from wardbook.operators.grids import fill_months
 from wardbook.period import Period
 
@@ -53,7 +53,7 @@ def acuity_by_department(days: DataFrame, period: Period) -> DataFrame:
         .withColumn(MONTH, month_label(MONTH))
     )
     levels = [[*line, *month] for line in (lines, ["acuity"], []) for month in ([MONTH], [])]
-    grid = fill_months(cells, period, measures).groupingSets(levels, *lines, MONTH)
+    grid = levels_of(fill_months(cells, period, measures), levels, [*lines, MONTH])
     return (
         _with_share_and_stay(grid.agg(*sums(measures)).fillna(0, ["patient_days"]))
         .where(F.col("all_days") > 0)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardbook.functions import inpatient_rules as rules
 from wardbook.functions.clock import month_start
 from wardbook.functions.text import is_not
+from wardbook.operators.crosstab import stack
 from wardbook.period import Period
 from wardbook.sources.code_maps import CodeMaps
 from wardbook.sources.tables import Tables
@@ -34,21 +35,32 @@ def inpatient_admissions(tables: Tables, period: Period | None = None) -> DataFr
     return tables.read("admissions", period).where(rules.is_inpatient("adm_status"))
 
 
+def as_admissions(admitted: DataFrame) -> DataFrame:
+    return admitted.withColumns(
+        {
+            "ward": rules.admitting_ward(),
+            "paying_status": rules.paying_status(),
+            "month": month_start("adm_date"),
+            "admissions": F.lit(1),
+        }
+    )
+
+
 def ward_admissions(tables: Tables, period: Period | None = None) -> DataFrame:
     """Inpatient admissions into a ward, as opposed to a short-stay unit."""
-    derived = {
-        "ward": rules.admitting_ward(),
-        "paying_status": rules.paying_status(),
-        "month": month_start("adm_date"),
-        "admissions": F.lit(1),
-    }
-    admitted = inpatient_admissions(tables, period).withColumns(derived)
-    return admitted.where(rules.is_inpatient_ward("ward"))
+    return as_admissions(inpatient_admissions(tables, period)).where(is_in_ward())
+
+
+def is_in_ward() -> Column:
+    return rules.is_inpatient_ward("ward")
 
 
 def classified_admissions(tables: Tables, period: Period | None = None) -> DataFrame:
-    maps = tables.code_maps
-    admitted = maps.with_labels(ward_admissions(tables, period), "adm_cls", "resident_type")
+    return classify_admissions(ward_admissions(tables, period), tables.code_maps)
+
+
+def classify_admissions(admitted: DataFrame, maps: CodeMaps) -> DataFrame:
+    admitted = maps.with_labels(admitted, "adm_cls", "resident_type")
     admitted = maps.with_labels(admitted, "adm_dept_ou", "dept_name", moh_dept="moh_dept_adm")
     admitted = maps.with_labels(admitted, "disch_dept_ou", discharging_moh_dept="moh_dept_disch")
     return admitted.withColumns(
@@ -64,9 +76,7 @@ def inpatient_discharges(tables: Tables, period: Period | None = None) -> DataFr
     return tables.read("discharges", period).where(rules.is_inpatient("disch_status"))
 
 
-def ward_discharges(tables: Tables, period: Period | None = None) -> DataFrame:
-    """Inpatient discharges from a ward, as opposed to a short-stay unit."""
-    discharged = inpatient_discharges(tables, period).where(rules.is_inpatient_ward("nrs_ou"))
+def as_discharges(discharged: DataFrame) -> DataFrame:
     return discharged.withColumns(
         {
             "ward": F.col("nrs_ou"),
@@ -78,9 +88,17 @@ def ward_discharges(tables: Tables, period: Period | None = None) -> DataFrame:
     )
 
 
+def ward_discharges(tables: Tables, period: Period | None = None) -> DataFrame:
+    """Inpatient discharges from a ward, as opposed to a short-stay unit."""
+    return as_discharges(inpatient_discharges(tables, period)).where(is_in_ward())
+
+
 def classified_discharges(tables: Tables, period: Period | None = None) -> DataFrame:
-    labelled = _labelled(ward_discharges(tables, period), tables.code_maps, "disch_class")
-    return labelled.withColumns(
+    return classify_discharges(ward_discharges(tables, period), tables.code_maps)
+
+
+def classify_discharges(discharged: DataFrame, maps: CodeMaps) -> DataFrame:
+    return _labelled(discharged, maps, "disch_class").withColumns(
         {
             "care_class": rules.discharge_care_class("class_abc"),
             "referral_group": rules.discharge_referral_group(),
@@ -88,31 +106,41 @@ def classified_discharges(tables: Tables, period: Period | None = None) -> DataF
     )
 
 
-def patient_days(tables: Tables, period: Period | None = None) -> DataFrame:
-    """Census nights, plus one day for each stay that ended before the midnight census saw it."""
-    nights = (
-        tables.read("inflight", period)
-        .withColumnRenamed("inflight_date", "stay_date")
-        .select(*SAME_DAY_COLUMNS, "los", F.lit("census").alias("origin"))
-    )
-    same_day = (
-        inpatient_admissions(tables, period)
-        .where(F.col("adm_date") == F.col("disch_date"))
-        .select(*SAME_DAY_COLUMNS.values(), F.lit(1), F.lit("same_day"))
+def as_days(census: DataFrame, admitted: DataFrame, *carried: Column) -> DataFrame:
+    """Every census row and admission in the shape of a patient day, be it one or not.
+
+    An admission keeps the ``carried`` columns, and has an ``origin`` only if it ended that day.
+    """
+    nights = census.withColumnRenamed("inflight_date", "stay_date").select(
+        *SAME_DAY_COLUMNS, "los", F.lit("census").alias("origin")
     )
-    return (
-        nights.union(same_day)
-        .where(is_not("ward", *rules.WARDS_WITHOUT_PATIENT_DAYS))
-        .withColumns({"month": month_start("stay_date"), "patient_days": F.lit(1)})
+    stays = admitted.select(
+        *(F.col(source).alias(name) for name, source in SAME_DAY_COLUMNS.items()),
+        F.lit(1).alias("los"),
+        F.when(F.col("adm_date") == F.col("disch_date"), "same_day").alias("origin"),
+        *carried,
     )
+    counted = {"month": month_start("stay_date"), "patient_days": F.lit(1)}
+    return stack(nights, stays).withColumns(counted)
+
+
+def is_patient_day() -> Column:
+    return F.isnotnull("origin") & is_not("ward", *rules.WARDS_WITHOUT_PATIENT_DAYS)
+
+
+def patient_days(tables: Tables, period: Period | None = None) -> DataFrame:
+    """Census nights, plus one day for each stay that ended before the midnight census saw it."""
+    days = as_days(tables.read("inflight", period), inpatient_admissions(tables, period))
+    return days.where(is_patient_day())
 
 
 def classified_patient_days(tables: Tables, period: Period | None = None) -> DataFrame:
-    maps = tables.code_maps
+    return classify_days(patient_days(tables, period), tables.code_maps)
+
+
+def classify_days(days: DataFrame, maps: CodeMaps) -> DataFrame:
     stated_bed_class = F.nullif("accom_category", F.lit("OTHER"))
-    labelled = _labelled(patient_days(tables, period), maps, "class")
-    labelled = maps.with_labels(labelled, "ward", "ward_cls")
-    return labelled.withColumns(
+    return maps.with_labels(_labelled(days, maps, "class"), "ward", "ward_cls").withColumns(
         {
             "care_class": rules.care_class("class_abc", "accom_category", "trt_cat"),
             "care_class_moh": rules.care_class("class_moh", "accom_category", "trt_cat"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardbook.functions import inpatient_rules as rules
 from wardbook.functions.clock import month_start
 from wardbook.operators.crosstab import MONTH, Sheets, crosstab, reading_order, to_wide
-from wardbook.operators.ranking import number_rows
+from wardbook.operators.ranking import number_summary_rows
 from wardbook.period import Period
 from wardbook.sources.csv_files import export_csv
 
@@ -97,16 +97,19 @@ def patient_days_by_ward_wide(days: DataFrame, period: Period) -> DataFrame:
     headings = {month: f"m{month[named].replace('-', '_')}" for month in period.months}
     report = patient_days_by_ward(days)
     sheet = to_wide(report, ["ward"], "patient_days", {**headings, None: "total"})
-    numbered = number_rows(sheet, reading_order(["ward"]), "position")
+    numbered = number_summary_rows(sheet, days, reading_order(["ward"]), "position")
     return numbered.select(F.col("position").cast("int"), *sheet.columns)
 
 
-def daily_counts(rows: DataFrame, day: str, ward: str) -> DataFrame:
-    """Rows per ward and day of the month, each month with totals of its own."""
+def daily_counts(rows: DataFrame, day: str, ward: str, count: str | None = None) -> DataFrame:
+    """Rows per ward and day of the month, each month with totals of its own.
+
+    Rows that are sums already name the column with their ``count``.
+    """
     daily = rows.select(
         month_start(day).alias(MONTH),
         F.col(ward).alias("ward"),
         F.dayofmonth(day).alias("day"),
-        F.lit(1).alias("row_count"),
+        (F.col(count) if count else F.lit(1)).alias("row_count"),
     )
     return crosstab(daily, ["ward"], ["row_count"], ["day"], within=[MONTH])

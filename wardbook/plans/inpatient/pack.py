@@ -1,8 +1,8 @@
 """The monthly inpatient job: 38 reports, a case list and the headline figures.
 
-Running each report on its own would scan the feeds dozens of times. Instead each kind of fact is
-summed once by every label that any report shows. The reports are computed from these summaries side
-by side, and a cross-tab that several sheets show is computed once.
+Running each report on its own would scan the feeds dozens of times. Instead each feed is scanned
+once, for all the sums that any report needs; only the case list reads its month of admissions
+again. The reports are then computed from these summaries side by side.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.crosstab import MONTH, Sheets, stack, sum_by, to_cells, with_grand_total
 from wardbook.operators.grids import month_spine
+from wardbook.operators.summaries import Sum, summarise
 from wardbook.period import Period
 from wardbook.plans.inpatient import acuity, beds, facts, flow, forms
 from wardbook.sources.code_maps import CodeMaps
@@ -45,13 +46,17 @@ Keep = Callable[[DataFrame], DataFrame]
 
 
 class Summaries(NamedTuple):
-    """All that the reports need. The acuity reports count distinct cases, so ``stays`` has them."""
+    """All that the reports need. The acuity reports count distinct cases, so ``stays`` has them.
+
+    The daily reports leave out no ward, and count no same-day stays.
+    """
 
     admissions: DataFrame
     discharges: DataFrame
     days: DataFrame
-    beds: DataFrame
     stays: DataFrame
+    daily_discharges: DataFrame
+    daily_census: DataFrame
 
 
 def publish_inpatient_pack(
@@ -67,47 +72,75 @@ def publish_inpatient_pack(
     newest_first = dict.fromkeys(MONTHLY_BLOCKS, [F.desc(MONTH)])
     write = partial(publish, folder=output_dir, stamp=period.label, order=newest_first)
 
-    def write_monthly_reports(keep: Keep) -> DataFrame:
-        summaries = Summaries(*concurrently(spark, keep, summaries_of(tables, period)))
-        headline, *_ = side_by_side(
-            spark,
-            lambda: keep(_headline(summaries, period)),
-            lambda: write(_flow_reports(summaries, period, keep)),
-            lambda: write(_acuity_reports(summaries, period, keep)),
-            lambda: write(_bed_reports(summaries, period, keep)),
-            lambda: write(ministry_forms(*summaries[:3], tables.code_maps, detail)),
-        )
-        return headline
-
-    def write_daily_reports() -> None:
-        write(daily_reports(tables, detail))
+    def write_case_list() -> None:
         if not all_months:
             flow.export_case_list(facts.inpatient_admissions(tables, detail), detail, output_dir)
 
     with scratch_folder(spark, "inpatient-pack") as scratch:
         keep = partial(materialize_summary, folder=scratch)
-        headline, _ = side_by_side(spark, lambda: write_monthly_reports(keep), write_daily_reports)
+        summaries, bed_days, _ = side_by_side(
+            spark,
+            lambda: summaries_of(tables, period, detail, scratch),
+            lambda: keep(_bed_summary(tables, period)),
+            write_case_list,
+        )
+        headline, *_ = side_by_side(
+            spark,
+            lambda: keep(_headline(summaries, bed_days, period)),
+            lambda: write(_acuity_reports(summaries, period, keep)),
+            lambda: write(_flow_reports(summaries, period, keep)),
+            lambda: write(_bed_reports(summaries, bed_days, period, keep)),
+            lambda: write(ministry_forms(summaries, tables.code_maps, detail)),
+            lambda: write(daily_reports(summaries)),
+        )
         return write({"headline": headline})["headline"]
 
 
-def summaries_of(tables: Tables, period: Period) -> Summaries:
-    admissions = facts.classified_admissions(tables, period)
-    discharges = facts.classified_discharges(tables, period)
-    days = facts.classified_patient_days(tables, period)
-    return Summaries(
-        admissions=sum_by(admissions, ADMISSION_LABELS, ["admissions"]),
-        discharges=sum_by(discharges, DISCHARGE_LABELS, ["discharges", "deaths"]),
-        days=sum_by(days, DAY_LABELS, ["patient_days"]),
-        beds=sum_by(facts.classified_bed_days(tables, period), BED_LABELS, ["bed_days"]),
-        stays=sum_by(days, STAY_LABELS, ["patient_days"]),
-    )
+def summaries_of(
+    tables: Tables, period: Period, detail: Period, folder: str, by_case: bool = True
+) -> Summaries:
+    """Scan the three feeds once each. The daily sums cover ``detail``.
+
+    A job that needs no ``stays``, by far the largest summary, turns ``by_case`` off to get none.
+    """
+    maps = tables.code_maps
+
+    def of_admissions_and_census() -> dict[str, DataFrame]:
+        # An admission can be a patient day too, under other labels, so it carries its own along.
+        admitted = facts.as_admissions(facts.inpatient_admissions(tables, period))
+        own = F.when(facts.is_in_ward(), F.struct(*ADMISSION_LABELS, "admissions")).alias("own")
+        census = tables.read("inflight", period)
+        days = facts.as_days(census, facts.classify_admissions(admitted, maps), own)
+        own_labels, counted = [f"own.{label}" for label in ADMISSION_LABELS], ["patient_days"]
+        is_night = (F.col("origin") == "census") & detail.covers("stay_date")
+        sums = {
+            "admissions": Sum(own_labels, ["own.admissions"], F.isnotnull("own")),
+            "days": Sum(DAY_LABELS, counted, facts.is_patient_day()),
+            "stays": Sum(STAY_LABELS, counted, facts.is_patient_day() & F.lit(by_case)),
+            "daily_census": Sum(["stay_date", "ward"], counted, is_night),
+        }
+        return summarise(facts.classify_days(days, maps), sums, folder)
 
+    def of_discharges() -> dict[str, DataFrame]:
+        left = facts.as_discharges(facts.inpatient_discharges(tables, period))
+        daily = Sum(["disch_date", "ward"], ["discharges"], detail.covers("disch_date"))
+        monthly = Sum(DISCHARGE_LABELS, ["discharges", "deaths"], facts.is_in_ward())
+        sums = {"discharges": monthly, "daily_discharges": daily}
+        return summarise(facts.classify_discharges(left, maps), sums, folder)
 
-def _headline(summaries: Summaries, period: Period) -> DataFrame:
+    stayed, left = side_by_side(tables.spark, of_admissions_and_census, of_discharges)
+    return Summaries(**stayed, **left)
+
+
+def _bed_summary(tables: Tables, period: Period) -> DataFrame:
+    return sum_by(facts.classified_bed_days(tables, period), BED_LABELS, ["bed_days"])
+
+
+def _headline(summaries: Summaries, bed_days: DataFrame, period: Period) -> DataFrame:
     measures = ["admissions", "discharges", "deaths", "patient_days", "bed_days"]
     every_month = month_spine(summaries.days.sparkSession, period)
     days = summaries.days.dropna(subset=["ward"])
-    activity = stack(every_month, summaries.admissions, summaries.discharges, days, summaries.beds)
+    activity = stack(every_month, summaries.admissions, summaries.discharges, days, bed_days)
     return with_grand_total(to_cells(activity, [MONTH], measures), MONTH, measures).withColumns(
         {
             "occupancy": F.try_divide("patient_days", "bed_days"),
@@ -154,37 +187,38 @@ def _acuity_reports(summaries: Summaries, period: Period, keep: Keep) -> dict[st
     }
 
 
-def _bed_reports(summaries: Summaries, period: Period, keep: Keep) -> dict[str, DataFrame]:
+def _bed_reports(
+    summaries: Summaries, bed_days: DataFrame, period: Period, keep: Keep
+) -> dict[str, DataFrame]:
     shared = [
-        beds.beds_in_service(summaries.beds),
+        beds.beds_in_service(bed_days),
         beds.stay_length_by_department(summaries.days, summaries.discharges),
     ]
-    in_service, stays = concurrently(summaries.beds.sparkSession, keep, shared)
+    in_service, stays = concurrently(bed_days.sparkSession, keep, shared)
     averages = in_service.dropna(subset=[MONTH]).drop("bed_days")
     return {
         **_each_sheet("bed_days", beds.BED_SHEETS, in_service.drop("avg_beds")),
         **_each_sheet("average_beds", beds.BED_SHEETS, averages),
         **_each_sheet("stay_length", beds.STAY_SHEETS, stays),
         "stay_length_ward": beds.stay_length_by_ward(summaries.days, summaries.discharges),
-        "occupancy_ward": beds.occupancy_by_ward(summaries.days, summaries.beds),
-        "occupancy_class": beds.occupancy_by_class(summaries.days, summaries.beds, period),
+        "occupancy_ward": beds.occupancy_by_ward(summaries.days, bed_days),
+        "occupancy_class": beds.occupancy_by_class(summaries.days, bed_days, period),
     }
 
 
-def daily_reports(tables: Tables, detail: Period) -> dict[str, DataFrame]:
-    discharges = facts.inpatient_discharges(tables, detail)
+def daily_reports(summaries: Summaries) -> dict[str, DataFrame]:
+    left, stayed = summaries.daily_discharges, summaries.daily_census
     return {
-        "daily_discharges": flow.daily_counts(discharges, "disch_date", "nrs_ou"),
-        "daily_census": flow.daily_counts(tables.read("inflight", detail), "inflight_date", "ward"),
+        "daily_discharges": flow.daily_counts(left, "disch_date", "ward", "discharges"),
+        "daily_census": flow.daily_counts(stayed, "stay_date", "ward", "patient_days"),
     }
 
 
-def ministry_forms(
-    admissions: DataFrame, discharges: DataFrame, days: DataFrame, maps: CodeMaps, detail: Period
-) -> dict[str, DataFrame]:
-    """The forms from the first month of ``detail`` on, from classified facts or their summaries."""
+def ministry_forms(summaries: Summaries, maps: CodeMaps, detail: Period) -> dict[str, DataFrame]:
+    """The forms from the first month of ``detail`` on."""
     reported = F.col(MONTH) >= detail.start.replace(day=1)
-    admissions, discharges, days = (rows.where(reported) for rows in (admissions, discharges, days))
+    monthly = (summaries.admissions, summaries.discharges, summaries.days)
+    admissions, discharges, days = (rows.where(reported) for rows in monthly)
     return {
         "form_f09_admissions": forms.f09_admissions(admissions, maps),
         "form_f09_discharges": forms.f09_discharges(discharges, maps),

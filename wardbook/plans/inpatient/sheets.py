@@ -41,9 +41,9 @@ def publish_sheets(tables: Tables, period: Period, output_dir: str) -> DataFrame
         def keep(frame: DataFrame) -> DataFrame:
             return materialize_summary(frame, scratch)
 
-        summaries = concurrently(spark, keep, pack.summaries_of(tables, period)[:3])
-        reports = pack.ministry_forms(*summaries, tables.code_maps, period)
-        reports |= pack.daily_reports(tables, period)
+        summaries = pack.summaries_of(tables, period, period, scratch, by_case=False)
+        reports = pack.ministry_forms(summaries, tables.code_maps, period)
+        reports |= pack.daily_reports(summaries)
         cells = concurrently(spark, lambda name: keep(_cells(name, reports[name])), reports)
         grid = materialize_summary(layout.to_grid(stack(*cells)))
 
