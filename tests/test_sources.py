@@ -11,12 +11,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.helpers import arrow_table, bag, frame, physical_plan, settings
+from tests.helpers import arrow_table, bag, frame, settings
 from tests.stops import Stopped, stop_before_commit
 from wardbook import Tables
 from wardbook.filesystem import Location
 from wardbook.sources.code_maps import CodeMaps
-from wardbook.sources.csv_files import CsvLog, export_csv, read_foreign_csv, write_csv
+from wardbook.sources.csv_files import export_csv, read_foreign_csv, write_csv
+from wardbook.sources.csv_log import CsvLog
 from wardbook.sources.reports import publish
 from wardbook.sources.schemas import TABLES, VISIT_FEEDS, columns
 from wardbook.sources.state import feed_rows, store_path

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.clock import month_label
-from wardbook.operators.crosstab import stack
 from wardbook.operators.joins import join_summary
 from wardbook.sources.bed_mails import Layout, bed_lines
-from wardbook.sources.csv_files import CsvLog
+from wardbook.sources.csv_log import CsvLog
+from wardbook.sources.month_buckets import MonthBuckets
 from wardbook.sources.state import BED_HISTORY, MAIL_LINE, bed_history
-from wardbook.sources.store import empty_frame
 
 SITE_DAY = ["site_id", "msg_date"]
 
@@ -20,7 +19,10 @@ def open_history(spark: SparkSession, folder: str, opening: DataFrame | None = N
     """The bed history in ``folder``. If there is none yet, it starts as ``opening``."""
     history = bed_history(spark, folder)
     if opening is not None and not history.exists():
-        history.append(stack(empty_frame(spark, BED_HISTORY), opening.withColumns(_date_parts())))
+        rows = MonthBuckets.measure(opening, "msg_date").deal(opening, opening.columns)
+        absent = BED_HISTORY.keys() - opening.columns
+        unknown = {name: F.lit(None).cast(BED_HISTORY[name]) for name in absent}
+        history.append(rows.withColumns(unknown | _date_parts()))
     return history
 
 
@@ -28,12 +30,16 @@ def load_bed_mails(history: CsvLog, messages: DataFrame, layout: Layout) -> Data
     """Append the bed lines of the mails whose site and day are not stored yet, and return them.
 
     Reports use only a day's first mail, which has ``rep_index`` 0. A stored day is never touched
-    again, so a rerun appends nothing.
+    again, so a rerun appends nothing. The history notes a checksum of each month's mails, so that
+    a mailbox that keeps old mails costs only their scan: their months are not looked at again.
     """
     mails = messages.where(F.col("layout") == layout.name)
     dated = mails.withColumn("msg_date", F.col("sent_at").cast("date"))
+    checksums, notes = _checksums(dated), history.note()
+    months = {month for month, _ in checksums.items() - notes.get(layout.name, {}).items()}
+    dated = dated.where(month_label("msg_date").isin(months))
+
     first_id = F.min_by("message_id", F.struct("sent_at", "message_id")).alias("first_id")
-    months = {month for (month,) in dated.select(month_label("msg_date")).distinct().collect()}
     stored_days = history.read(lambda month: month in months).select(*SITE_DAY).distinct()
     new_days = dated.groupBy(*SITE_DAY).agg(first_id).join(stored_days, SITE_DAY, "left_anti")
     lines = join_summary(dated, new_days, SITE_DAY).select(
@@ -43,7 +49,15 @@ def load_bed_mails(history: CsvLog, messages: DataFrame, layout: Layout) -> Data
         F.hour("sent_at").alias("hour"),
         F.inline(bed_lines("body", layout)),
     )
-    return history.append(lines.withColumns(_date_parts())).select(*MAIL_LINE)
+    history.append(lines.withColumns(_date_parts()), **notes | {layout.name: checksums})
+    return history.last_appended().select(*MAIL_LINE)
+
+
+def _checksums(mails: DataFrame) -> dict[str, str]:
+    """By calendar month, a figure that changes whenever a mail comes, goes or is edited."""
+    one = F.xxhash64("message_id", "site_id", "sent_at", "body").cast("decimal(20)")
+    by_month = mails.dropna(subset="msg_date").groupBy(month_label("msg_date"))
+    return dict(by_month.agg(F.sum(one).cast("string")).collect())
 
 
 def _date_parts() -> dict[str, Column]:

@@ -17,7 +17,7 @@ from wardbook.operators.crosstab import stack, sums
 from wardbook.operators.lookahead import look_ahead
 from wardbook.operators.ranking import keep_first
 from wardbook.period import Period
-from wardbook.sources.csv_files import CsvLog
+from wardbook.sources.csv_log import CsvLog
 from wardbook.sources.reports import publish
 from wardbook.sources.schemas import columns
 from wardbook.sources.tables import Tables
@@ -75,16 +75,28 @@ def update_master(
 
     Of a patient's discharges on one day only the first-loaded is tested, and a case that passes
     more than once is listed at its earliest date.
+
+    The last run's number is committed with the list. Unless it is given one, a run over the same
+    period keeps that number, and any other takes the next.
     """
-    listed = master.read()
+    listed, covered = master.read(), f"{period.start}/{period.end}"
     if run_no is None:
-        run_no = (listed.agg(F.max("added_in_run")).first()[0] or 0) + 1
+        run_no = _run_number(master, covered)
     discharges = cohort(tables.read("discharges", period)).select(*CASE, "load_seq")
     tested = keep_first(discharges, ["ext_pat_no", "disch_date"], "load_seq")
     unlisted = tested.join(listed.select("case_no"), "case_no", "left_anti")
     passed = followed_up(unlisted, qualifying_visits(tables.read("soc_visits", period)))
     added = keep_first(passed, ["case_no"], "disch_date", "load_seq")
-    master.append(added.withColumn("added_in_run", F.lit(run_no)))
+    master.append(added.withColumn("added_in_run", F.lit(run_no)), run_no=run_no, period=covered)
+
+
+def _run_number(master: CsvLog, period: str) -> int:
+    if last := master.note():
+        return last["run_no"] + (last["period"] != period)
+    if not master.exists():
+        return 1
+    # Only a list that was brought in from elsewhere has to be searched.
+    return (master.read().agg(F.max("added_in_run")).first()[0] or 0) + 1
 
 
 def publish_scorecard(

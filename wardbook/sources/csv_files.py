@@ -1,18 +1,22 @@
-"""CSV that reads back exactly as it was written, and CSV lists that only grow."""
+"""CSV that reads back exactly as it was written, from files of any size.
+
+Spark gives a whole file to one task if its cells may hold line breaks. That suits small files. One
+that is larger than ``spark.sql.files.maxPartitionBytes`` is instead cut at the borders of records,
+which many tasks find side by side, and Spark parses these records.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardbook.filesystem import Location
-from wardbook.functions.clock import month_label
+from wardbook.sources import csv_tasks
 from wardbook.sources.schemas import Schema, ddl
-from wardbook.sources.store import empty_frame
+from wardbook.workspace import estimated_bytes, materialize, scan_bytes_per_task
 
 # RFC 4180 quoting, with spaces and line breaks kept. Null is an empty cell and empty text is "".
 _DIALECT = {
@@ -34,7 +38,9 @@ _READING = {
     "charToEscapeQuoteEscaping": '"',
 }
 
-_MONTH = "log_month"
+# The endings of compressed files, which cannot be read from the middle.
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_STRETCH = "uri string, start long, end long"
 
 
 def _lists(schema: Schema) -> list[str]:
@@ -42,17 +48,59 @@ def _lists(schema: Schema) -> list[str]:
     return [name for name, data_type in schema.items() if data_type == "array<string>"]
 
 
+def _with_beginnings(stretches: DataFrame) -> DataFrame:
+    """Add whether each stretch begins ``inside`` quotes, from the transitions before it."""
+    in_file = Window.partitionBy("uri").orderBy("start")
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    reset = F.when(outside == inside, outside.cast("int") + F.col("swaps"))
+    ends_inside = (F.zeroifnull(F.last(reset, True).over(in_file)) + F.col("swaps")) % 2 == 1
+    return (
+        stretches.withColumn("swaps", F.count_if(outside & ~inside).over(in_file))
+        .withColumn("ends_inside", ends_inside)
+        .select("uri", "start", "end", F.lag("ends_inside", 1, False).over(in_file).alias("inside"))
+    )
+
+
+def _records_of(files: DataFrame, names: list[str], step: int, tasks: int) -> DataFrame:
+    """Each ``record`` of ``files``, in stretches of ``step`` bytes. Borders are sought once."""
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(step))).alias("start")
+    stretches = files.select("uri", starts).withColumn("end", F.col("start") + step)
+    schema = f"{_STRETCH}, from_outside boolean, from_inside boolean"
+    transitions = stretches.repartition(tasks).mapInArrow(csv_tasks.add_transitions, schema)
+    resolved = materialize(_with_beginnings(transitions)).repartition(tasks)
+    return resolved.mapInArrow(partial(csv_tasks.read_records, names), "record binary")
+
+
+def _is_cut(step: int) -> Column:
+    return (F.col("_metadata.file_size") > step) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+
+
+def _read(spark: SparkSession, paths: str | list[str], schema: Schema, options: dict) -> DataFrame:
+    whole = spark.read.schema(ddl(schema)).options(**options).csv(paths)
+    size, step = estimated_bytes(whole), scan_bytes_per_task(spark)
+    if size <= step:
+        return whole
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    large = listing.where(_is_cut(step)).select(F.col("_metadata.file_path").alias("uri"), "length")
+    if large.isEmpty():
+        return whole
+    record = F.col("record").cast("string")
+    parsing = {**_READING, "header": False, "multiLine": False}
+    records = _records_of(large, list(schema), step, size // step + 1)
+    parsed = records.select(F.from_csv(record, ddl(schema), parsing).alias("row")).select("row.*")
+    return whole.where(~_is_cut(step)).union(parsed)
+
+
 def read_csv(spark: SparkSession, paths: str | list[str], schema: Schema) -> DataFrame:
     """Read a flat table written by ``write_csv``, with every value as it was."""
-    return spark.read.schema(ddl(schema)).options(**_READING).csv(paths)
+    return _read(spark, paths, schema, _READING)
 
 
 def read_foreign_csv(spark: SparkSession, paths: str | list[str], schema: Schema) -> DataFrame:
     """Read files from other tools, whose lines may end in CRLF."""
     options = {name: value for name, value in _READING.items() if name != "lineSep"}
     lists = _lists(schema)
-    flat = ddl(schema | dict.fromkeys(lists, "string"))
-    rows = spark.read.schema(flat).options(**options).csv(paths)
+    rows = _read(spark, paths, schema | dict.fromkeys(lists, "string"), options)
     return rows.withColumns({name: F.split(name, r"\|") for name in lists})
 
 
@@ -69,58 +117,3 @@ def export_csv(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write ``rows`` as CSV and return them as read back, so that they are computed only once."""
     write_csv(rows, path, replace)
     return read_csv(rows.sparkSession, path, dict(rows.dtypes))
-
-
-@dataclass(frozen=True)
-class CsvLog:
-    """An append-only list, kept as a folder of CSV. A missing folder is an empty list.
-
-    Each append is a sub-folder, which counts only once Spark has marked it ``_SUCCESS``: a stopped
-    job appends all of its rows or none. With a ``date_column``, an append is laid out by month, so
-    that readers can skip months. CSV files placed directly in the folder are older history.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: Schema
-    date_column: str | None = None
-
-    def exists(self) -> bool:
-        folder = Location(self.spark, self.path)
-        return bool(self._older_files() or folder.matches("added-*/_SUCCESS"))
-
-    def read(self, wanted: Callable[[str], bool] = lambda month: True) -> DataFrame:
-        """At least the rows of the ``wanted`` months, which are asked for as ``yyyy-MM``."""
-        rows = self._read_appends("added-*", wanted)
-        if older := self._older_files():
-            rows = rows.union(read_foreign_csv(self.spark, older, self.schema))
-        return rows
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the list, and return them as read back."""
-        name = f"added-{uuid.uuid4().hex}"
-        batch, rows = Location(self.spark, self.path) / name, rows.select(*self.schema)
-        if self.date_column:
-            dated = rows.withColumn(_MONTH, month_label(self.date_column))
-            write_csv(dated.hint("rebalance", _MONTH), batch.path, partition_by=[_MONTH])
-        else:
-            write_csv(rows, batch.path)
-        marker = batch / "_SUCCESS"
-        if not marker.exists():
-            marker.create_text("")
-        return self._read_appends(name, lambda month: True)
-
-    def _older_files(self) -> list[str]:
-        names = Location(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name.endswith(".csv")]
-
-    def _read_appends(self, pattern: str, wanted: Callable[[str], bool]) -> DataFrame:
-        folder, paths = Location(self.spark, self.path), []
-        finished = set(folder.folders_of(f"{pattern}/_SUCCESS"))
-        for path in folder.matches(f"{pattern}/{{*.csv,{_MONTH}=*}}"):
-            append, _, name = path.rpartition("/")
-            if append in finished and (name.endswith(".csv") or wanted(name.partition("=")[2])):
-                paths.append(path)
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        return read_csv(self.spark, paths, self.schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from wardbook.sources.csv_files import CsvLog
+from wardbook.sources.csv_log import CsvLog
 from wardbook.sources.schemas import TABLES, Feed, columns
 from wardbook.sources.store import Store
 

@@ -16,7 +16,8 @@ from wardbook.filesystem import Location
 from wardbook.period import Period
 from wardbook.sources import state
 from wardbook.sources.code_maps import CodeMaps
-from wardbook.sources.csv_files import CsvLog, read_foreign_csv
+from wardbook.sources.csv_files import read_foreign_csv
+from wardbook.sources.csv_log import CsvLog
 from wardbook.sources.schemas import EVENT_DATES, FEEDS, TABLES, Feed, Schema, conform, ddl
 from wardbook.sources.store import PROVISIONAL, Store
 from wardbook.workspace import unsplit_if_small

@@ -73,6 +73,10 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def scan_bytes_per_task(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's figure for ``frame``: a table's size on disk, or vast if it is unknown."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
