@@ -73,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--flags", required=True, help=f"CSV with {', '.join(FILE_FLAGS)}")
     refresh.add_argument("--feeds", nargs="+", choices=FEEDS, default=list(FEEDS))
     refresh.add_argument("--run-no", type=int, required=True, help="rises from run to run")
+    refresh.add_argument("--depth", type=int, default=0, help="levels of sub-folders to load")
     refresh.add_argument("--csv-dir", help="also copy each store to CSV here")
     refresh.add_argument("--keep-planned", action="store_true", help="retract no planned visits")
     add("superseded", _superseded, _superseded)
@@ -157,7 +158,9 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
     stores = [store_of(FEEDS[name]) for name in arguments.feeds]
     flags = read_foreign_csv(spark, arguments.flags, FILE_FLAGS)
-    refresh_feeds(stores, arguments.inbox, flags, arguments.run_no, arguments.csv_dir)
+    refresh_feeds(
+        stores, arguments.inbox, flags, arguments.run_no, arguments.csv_dir, arguments.depth
+    )
 
 
 def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,13 @@ class Location:
         entries = self.filesystem.listStatus(self.hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def entries(self) -> Iterator[tuple[str, bool]]:
+        """Each entry's name and whether it is a folder, fetched as the storage pages them out."""
+        found = self.filesystem.listStatusIterator(self.hadoop_path)
+        while found.hasNext():
+            entry = found.next()
+            yield entry.getPath().getName(), entry.isDirectory()
+
     def matches(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob below this folder."""
         found = self.filesystem.globStatus((self / pattern).hadoop_path) or []

@@ -57,11 +57,12 @@ class FeedStore:
         store, ledger = store_path(state_dir, feed), ledger_path(state_dir, feed)
         return cls.at(spark, feed, store, ledger, **options)
 
-    def refresh(self, folder: str, flags: DataFrame, run_no: int) -> None:
+    def refresh(self, folder: str, flags: DataFrame, run_no: int, depth: int = 0) -> None:
         """One run over the files in ``folder``. Run numbers rise; a finished run is not repeated.
 
         ``flags`` has the ``prelim_flag`` of each ``file_name``. A file is final only if it is
-        flagged N and nothing else; until then it is loaded as preliminary.
+        flagged N and nothing else; until then it is loaded as preliminary. Files in ``depth``
+        levels of sub-folders are loaded too, and go by their path from ``folder``.
         """
         finished = self._finished_run()
         if finished is not None and run_no <= finished:
@@ -73,7 +74,7 @@ class FeedStore:
             "run_no": F.lit(run_no),
             "prelim_flag": F.when(F.col("is_final"), "N").otherwise(PRELIMINARY),
         }
-        files = list_files(self.rows.spark, folder, missing_ok=True)
+        files = list_files(self.rows.spark, folder, missing_ok=True, depth=depth)
         flagged = files.join(flags.groupBy("file_name").agg(is_final), "file_name", "left")
         self._load(flagged.withColumns(delivery), run_no, run_no)
 
@@ -194,6 +195,7 @@ def refresh_feeds(
     flags: DataFrame,
     run_no: int,
     csv_dir: str | None = None,
+    depth: int = 0,
 ) -> None:
     """One run of several feeds side by side, each from ``<inbox>/<feed>``.
 
@@ -206,7 +208,7 @@ def refresh_feeds(
 
     def run(store: FeedStore) -> None:
         name = store.feed.name
-        store.refresh(f"{inbox}/{name}", flags.where(F.col("feed") == name), run_no)
+        store.refresh(f"{inbox}/{name}", flags.where(F.col("feed") == name), run_no, depth)
         if csv_dir:
             store.copy_to_csv(csv_dir)
 

@@ -1,4 +1,4 @@
-"""The only Python that runs on executors: listing, unzipping and writing files.
+"""Listing, unzipping and writing files on the executors.
 
 Spark has no reader for zip archives, and its text reader cannot number a file's lines. These tasks
 do just that and hand blocks of lines back to Spark, which does all the parsing.
@@ -16,19 +16,20 @@ import sys
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 # Ship this module inside the tasks, so that executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LISTING = pa.schema([("file_name", pa.string()), ("uri", pa.string())])
+LISTING = pa.schema([("file_name", pa.string()), ("uri", pa.string()), ("is_folder", pa.bool_())])
 BLOCK = pa.schema(
     [
         ("readable", pa.bool_()),
@@ -40,7 +41,7 @@ BLOCK = pa.schema(
     ]
 )
 BLOCKS_PER_BATCH = 64
-FILES_PER_BATCH = 10_000
+FILES_PER_PAGE = 10_000
 
 # What the decoders raise on damaged content. A failure of the storage is none of these.
 _DAMAGE = (
@@ -113,7 +114,7 @@ def _connect(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
-class _FileSystems:
+class FileSystems:
     """Resolves URIs, connecting once per folder."""
 
     def __init__(self) -> None:
@@ -171,7 +172,7 @@ def read_blocks(
     text_format: TextFormat, source: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace the column ``source``, a file's bytes or URI, by the columns of its blocks."""
-    filesystems = _FileSystems()
+    filesystems = FileSystems()
 
     def blocks_of(batch: pa.RecordBatch) -> Iterator[tuple[int, dict]]:
         for row, value in enumerate(batch[source]):
@@ -186,28 +187,27 @@ def read_blocks(
             yield pa.record_batch(left.columns + right.columns, left.schema.names + BLOCK.names)
 
 
-def _file_names(folder: str) -> Iterator[str]:
-    """A mounted folder is streamed. Of any other, PyArrow can only fetch the whole listing."""
-    filesystem, path = _connect(folder)
-    if isinstance(filesystem, LocalFileSystem) and os.path.isdir(path):
-        with os.scandir(path) as entries:
-            yield from (entry.name for entry in entries if entry.is_file())
-    else:
-        entries = filesystem.get_file_info(FileSelector(path, allow_not_found=True))
-        yield from (entry.base_name for entry in entries if entry.is_file)
-
-
-def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``file_name`` and ``uri`` of the files in each ``folder``, but for hidden ones."""
-    files = (
-        {"file_name": name, "uri": f"{folder}/{quote(name)}"}
-        for batch in batches
-        for folder in batch["folder"].to_pylist()
-        for name in _file_names(folder)
+def listing_pages(folder: dict, entries: Iterable[tuple[str, bool]]) -> Iterator[list[dict]]:
+    """Rows of ``LISTING`` for a folder's ``(name, is_folder)`` entries, but for hidden ones."""
+    prefix = folder["file_name"] and f"{folder['file_name']}/"
+    rows = (
+        {"file_name": prefix + name, "uri": f"{folder['uri']}/{quote(name)}", "is_folder": nested}
+        for name, nested in entries
         if not name.startswith(".")
     )
-    while some := list(itertools.islice(files, FILES_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, LISTING)
+    while page := list(itertools.islice(rows, FILES_PER_PAGE)):
+        yield page
+
+
+def open_mounted_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder of a listing by its entries, page by page. Files pass through."""
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["is_folder"])).cast(LISTING)
+        for folder in batch.filter(batch["is_folder"]).to_pylist():
+            with os.scandir(_connect(folder["uri"])[1]) as found:
+                usable = (entry for entry in found if entry.is_file() or entry.is_dir())
+                for page in listing_pages(folder, ((one.name, one.is_dir()) for one in usable)):
+                    yield pa.RecordBatch.from_pylist(page, LISTING)
 
 
 def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +215,7 @@ def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A lost or duplicate attempt at the task can thus never leave half a file under the real name.
     """
-    filesystems = _FileSystems()
+    filesystems = FileSystems()
     for batch in batches:
         for uri, content in zip(batch["uri"], batch["content"], strict=True):
             filesystem, path = filesystems.resolve(uri.as_py())

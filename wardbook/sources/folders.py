@@ -7,7 +7,10 @@ that were loaded long ago costs nothing to read.
 
 from __future__ import annotations
 
+import json
+import uuid
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,28 +21,60 @@ from wardbook.filesystem import Location
 from wardbook.operators.crosstab import blank_row
 from wardbook.sources import file_tasks
 from wardbook.sources.file_tasks import TextFormat
+from wardbook.workspace import concurrently, new_folder, parallelism
 
+_LISTING = from_arrow_schema(file_tasks.LISTING)
 
-def _parallelism(spark: SparkSession) -> int:
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
+def _mounted_listing(root: Location, depth: int) -> DataFrame:
+    """Tasks stream the folders of each level side by side."""
+    top = [F.lit(""), F.lit(root.uri), F.lit(root.exists())]
+    listing = blank_row(root.spark).select(*top).toDF(*_LISTING.names).where("is_folder")
+    for level in range(depth + 1):
+        spread = listing.repartition(parallelism(root.spark)) if level else listing
+        listing = spread.mapInArrow(file_tasks.open_mounted_folders, _LISTING)
+    return listing
 
-def _listing(folders: DataFrame) -> DataFrame:
-    return folders.mapInArrow(file_tasks.list_folders, from_arrow_schema(file_tasks.LISTING))
 
+def _remote_listing(root: Location, depth: int) -> DataFrame:
+    """A task could only fetch a remote listing whole, but the session's connectors get it in pages.
 
-def list_files(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
+    They list several folders at a time, and each page goes straight to the work folder.
+    """
+    pages = Location(root.spark, new_folder(root.spark, "listing"))
+    pages.make_folder()
+
+    def sub_folders_after_listing(folder: dict) -> list[dict]:
+        location, below = root / folder["file_name"], []
+        for page in file_tasks.listing_pages(folder, location.entries()):
+            (pages / f"{uuid.uuid4().hex}.json").create_text("\n".join(map(json.dumps, page)))
+            below += [entry for entry in page if entry["is_folder"]]
+        return below
+
+    folders = [{"file_name": "", "uri": root.uri}] if root.exists() else []
+    for _ in range(depth + 1):
+        folders = chain.from_iterable(concurrently(root.spark, sub_folders_after_listing, folders))
+    return root.spark.read.json(pages.path, _LISTING)
+
+
+def list_files(
+    spark: SparkSession, folder: str, missing_ok: bool = False, depth: int = 0
+) -> DataFrame:
     """``file_name`` and ``uri`` of each file, without opening any. The name is its ``delivery_id``.
 
+    One folder can only be listed in sequence, so a large inbox is best split, say by day. Files in
+    ``depth`` levels of sub-folders count too, under their path from ``folder``. No listing is ever
+    held whole.
+
     Names that start with a dot are taken for unfinished uploads and left out. Spark's own listing
     is not used because it also hides empty files, which have to be reported as broken.
     """
-    location = Location(spark, folder)
-    if not missing_ok and not location.exists():
+    root = Location(spark, folder)
+    if not missing_ok and not root.exists():
         raise FileNotFoundError(f"there is no folder {folder}")
-    files = _listing(blank_row(spark).select(F.lit(location.uri).alias("folder")))
-    return files.withColumn("delivery_id", F.col("file_name"))
+    walk = _mounted_listing if root.uri.startswith("file:") else _remote_listing
+    files = walk(root, depth).where(~F.col("is_folder"))
+    return files.select("file_name", "uri", F.col("file_name").alias("delivery_id"))
 
 
 def restore_files(archive: DataFrame, folder: str) -> DataFrame:
@@ -50,13 +85,13 @@ def restore_files(archive: DataFrame, folder: str) -> DataFrame:
     sub-folders so that none grows too long to list.
     """
     spark = archive.sparkSession
-    root, shelves = F.lit(Location(spark, folder).uri), _parallelism(spark)
+    root, shelves = F.lit(Location(spark, folder).uri), parallelism(spark)
     uri = F.concat_ws("/", root, F.pmod(F.xxhash64("delivery_id"), F.lit(shelves)), "delivery_id")
     files = archive.select(uri.alias("uri"), "content")
     files.mapInArrow(file_tasks.write_files, "uri string").write.save(format="noop", mode="append")
 
-    found = _listing(spark.range(shelves).select(F.concat_ws("/", root, "id").alias("folder")))
-    uris = found.select(F.col("file_name").cast("bigint").alias("delivery_id"), "uri")
+    delivery_id = F.substring_index("file_name", "/", -1).cast("bigint").alias("delivery_id")
+    uris = list_files(spark, folder, missing_ok=True, depth=1).select(delivery_id, "uri")
     lost = F.raise_error(f"files were lost in {folder}; do all executors share it?")
     restored = archive.drop("content").join(uris, "delivery_id", "left")
     return restored.withColumn("uri", F.coalesce("uri", lost))
@@ -73,7 +108,7 @@ def line_blocks(files: DataFrame, text_format: TextFormat) -> DataFrame:
     source = "uri" if "uri" in files.columns else "content"
     if source == "uri":
         # A listing is tiny next to the files it names, so Spark would give it too few tasks.
-        files = files.repartition(_parallelism(files.sparkSession), "uri")
+        files = files.repartition(parallelism(files.sparkSession), "uri")
     schema = StructType([*files.drop(source).schema, *from_arrow_schema(file_tasks.BLOCK)])
     blocks = files.mapInArrow(partial(file_tasks.read_blocks, text_format, source), schema)
     return blocks.repartition("delivery_id", "first_line_no")
