@@ -245,18 +245,25 @@ WHOLE_RESULTS = {
         (1, june(2), june(3), 2, 8, 16, 1),
         (1, june(5), date(2022, 1, 14), 224, 8, 1792, 0),
     ],
-    "form_f42_surgery_waits": [("3", 2021, 2, "General Surgery", june(1), june(11), 10, 1, 10, 10)],
+    "form_f42_surgery_waits": [
+        (case, 2021, 2, "General Surgery", booked, june(11), *verdict, 1, 10.0, 10.0)
+        for case, booked, *verdict in [
+            ("3", june(1), None, "reported", 10),
+            ("4", june(2), "Own choice", "excluded", None),
+        ]
+    ],
     "capacity_utilisation": [
-        (resource, sheet, unit, label, month, *figures)
-        for month in (JUNE, None)
-        for resource, sheet, unit, label, *figures in [
-            ("theatre", "discipline", "DAY SURGERY OT", "GENERAL SURGERY", 480, 180.0, 0.375),
-            ("theatre", "discipline", None, None, 480, 180.0, 0.375),
-            ("theatre", "room", "DAY SURGERY OT", "RM1", 240, 180.0, 0.75),
-            ("theatre", "room", "DAY SURGERY OT", "RM2", 240, 0.0, 0.0),
-            ("theatre", "room", None, None, 480, 180.0, 0.375),
-            ("clinic", "discipline", "(unassigned)", "(unassigned)", None, 3.0, None),
-            ("clinic", "discipline", None, None, None, 3.0, None),
+        (f"theatre_{sheet}", unit, detail, JUNE, sessions, capacity, used, 0, utilisation)
+        for sheet, unit, detail, sessions, capacity, used, utilisation in [
+            ("discipline", "Day Surgery OT", "General Surgery", 1, 240, 180.0, 0.75),
+            ("discipline", "Day Surgery OT", None, 1, 240, 180.0, 0.75),
+            ("discipline", "day surgery ot", "General Surgery", 1, 240, 0.0, 0.0),
+            ("discipline", "day surgery ot", None, 1, 240, 0.0, 0.0),
+            ("room", "Day Surgery OT", "RM1", 0, 0, 180.0, None),
+            ("room", "Day Surgery OT", "RM2", 1, 240, 0.0, 0.0),
+            ("room", "Day Surgery OT", None, 1, 240, 180.0, 0.75),
+            ("room", "day surgery ot", "RM1 ", 1, 240, 0.0, 0.0),
+            ("room", "day surgery ot", None, 1, 240, 0.0, 0.0),
         ]
     ],
 }
@@ -327,6 +334,11 @@ def test_sheets_keep_their_order_and_show_every_heading_level(spark, tmp_path):
         ". Bob Pending Review -",
         ". Ann - Reviewed",
     ]
+    assert page("access_review_links") == [
+        ". . Lab Pay",
+        ". Bob https://share/Lab/Bob.xlsx .",
+        ". Ann . https://share/Pay/Ann.xlsx",
+    ]
     cells = keyed(grid, "sheet", "block_no", "line_no", "column_no")
     assert cells["daily_census", 2, 2, 4] == ("daily_census", 2, JUNE, 2, "LW8", 4, [JUNE, "10"], 2)
     assert cells["form_f10_patient_days", 1, 3, 3][2:] == (JUNE, 3, None, 3, [], 7)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,8 +24,12 @@ THEATRE_UNITS = ("Day Surgery OT", "Main Operating Theatre")
 TURNAROUND_MINUTES = 15
 
 # Sub-specialties that are one discipline run by two programs.
-GENERAL_SURGERY = ("Fast General Surgery", "Chronic General Surgery")
-ORTHOPAEDIC = ("HA General Orthopaedic", "HA Adult Reconstruction")
+SURGICAL_DISCIPLINES = {
+    "General Surgery": ("Fast General Surgery", "Chronic General Surgery"),
+    "Orthopaedic": ("HA General Orthopaedic", "HA Adult Reconstruction"),
+}
+# Reports keep the two medical ones apart, but a doctor may well work in both.
+RELATED_DEPARTMENTS = SURGICAL_DISCIPLINES | {"Fast Medicine": ("Chronic Medicine",)}
 
 # Referral types of family doctors, cut to length as the source system prints them.
 GP_TYPE_PARTS = ("GP", "CommHlth Assist", "Pte Practitione")
@@ -35,8 +41,12 @@ def is_charged_visit() -> Column:
     return is_not("status", PLANNED) & is_not("trt_cat", "NC")
 
 
+def is_consultation() -> Column:
+    return is_not("trt_cat", "NC") & F.col("visit_type").isin(*CONSULTATION_TYPES)
+
+
 def is_attended_visit() -> Column:
-    return is_charged_visit() & F.col("visit_type").isin(*CONSULTATION_TYPES)
+    return is_not("status", PLANNED) & is_consultation()
 
 
 def is_uncancelled() -> Column:
@@ -125,13 +135,10 @@ def uses_theatre() -> Column:
     return F.col("treatment_ou").isin(*THEATRE_UNITS) & is_not("adm_type", *NON_THEATRE_TYPES)
 
 
-def specialty() -> Column:
+def specialty(groups: Mapping[str, Sequence[str]] = SURGICAL_DISCIPLINES) -> Column:
+    """The sub-specialty, or the name of the first of ``groups`` that lists it."""
     name = F.col("sub_specialty")
-    return (
-        F.when(name.isin(*GENERAL_SURGERY), "General Surgery")
-        .when(name.isin(*ORTHOPAEDIC), "Orthopaedic")
-        .otherwise(name)
-    )
+    return F.coalesce(*(F.when(name.isin(*own), group) for group, own in groups.items()), name)
 
 
 def operation_table() -> Column:

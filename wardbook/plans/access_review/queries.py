@@ -36,9 +36,16 @@ def access_review_report(
     return published["access_review_summary"]
 
 
-def access_review_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each owner's status and link in every category, those with most pending files first."""
-    return progress.matrix(progress.owner_files(Tables(spark, data_dir).read("review_files")))
+def access_review_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Print and return each owner's status and link in every category, most pending files first."""
+    matrix = progress.matrix(progress.owner_files(Tables(spark, data_dir).read("review_files")))
+    print_matrix(matrix, output_dir or new_folder(spark, "access-review"), run_date.isoformat())
+    return matrix
 
 
 def access_review_lists(spark: SparkSession, data_dir: str) -> DataFrame:

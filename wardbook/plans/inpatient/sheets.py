@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators import layout
 from wardbook.operators.crosstab import MONTH, stack
 from wardbook.period import Period
 from wardbook.plans.access_review import progress
+from wardbook.plans.access_review.printed_grid import print_matrix
 from wardbook.plans.inpatient import pack
 from wardbook.sources.csv_files import write_csv
 from wardbook.sources.tables import Tables
@@ -21,18 +22,6 @@ def _cells(name: str, report: DataFrame) -> DataFrame:
     return layout.sheet_cells(report, name, line, levels, measure, name in pack.MONTHLY_BLOCKS)
 
 
-def _review_grid(matrix: DataFrame) -> DataFrame:
-    return matrix.select(
-        F.lit(1).alias("block_no"),
-        F.lit(None).cast("string").alias("block_month"),
-        F.col("owner_position").alias("line_no"),
-        F.col("owner").alias("line_label"),
-        F.row_number().over(Window.partitionBy("owner").orderBy("category")).alias("column_no"),
-        F.array("category").alias("heading"),
-        F.col("status").alias("cell"),
-    )
-
-
 def publish_sheets(tables: Tables, period: Period, output_dir: str) -> DataFrame:
     """Write each sheet as CSV to ``<output_dir>/<sheet>/period=<stamp>``; return their grid."""
     spark = tables.spark
@@ -47,13 +36,11 @@ def publish_sheets(tables: Tables, period: Period, output_dir: str) -> DataFrame
         cells = concurrently(spark, lambda name: keep(_cells(name, reports[name])), reports)
         grid = materialize_summary(layout.to_grid(stack(*cells)))
 
-        matrix = progress.matrix(progress.owner_files(tables.read("review_files")), scratch)
-        grids = {name: grid.where(F.col("sheet") == name) for name in reports}
-        grids["access_review_matrix"] = keep(_review_grid(matrix))
-
         def write(name: str) -> None:
-            path = f"{output_dir}/{name}/period={period.label}"
-            write_csv(layout.to_page(grids[name]), path, replace=True)
+            page = layout.to_page(grid.where(F.col("sheet") == name))
+            write_csv(page, f"{output_dir}/{name}/period={period.label}", replace=True)
 
-        concurrently(spark, write, grids)
+        concurrently(spark, write, reports)
+        matrix = progress.matrix(progress.owner_files(tables.read("review_files")), scratch)
+        print_matrix(matrix, output_dir, period.label)
     return grid

@@ -2,69 +2,76 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions import ambulatory_rules as rules
 from wardbook.functions.clock import month_start
-from wardbook.operators.crosstab import MONTH, margins, stack, sums, to_cells
-from wardbook.operators.ranking import keep_first
-from wardbook.period import Period
-from wardbook.plans.ambulatory import facts
+from wardbook.functions.inpatient_rules import PLANNED
+from wardbook.operators.crosstab import MONTH, Sheets, levels_of, stack, sums
+from wardbook.plans.ambulatory import facts, surgery
 from wardbook.sources.tables import Tables
 
-UNASSIGNED = "(unassigned)"
-NAMES = ["unit", "room", "discipline"]
-PLACE = ["resource", *NAMES, MONTH]
+SHEETS = Sheets(
+    ["unit", "detail"],
+    {
+        "theatre_discipline": ["theatre", "discipline"],
+        "theatre_room": ["theatre", "room"],
+        "clinic_discipline": ["clinic", "discipline"],
+    },
+)
+MEASURES = ["sessions", "capacity", "seconds", "visits", "no_shows"]
 
 
-def _tidy(name: str) -> Column:
-    """The roster is typed by hand, so names are matched without regard to case and outer spaces."""
-    return F.upper(F.trim(name))
+def _sessions(roster: DataFrame) -> DataFrame:
+    resource, unit = F.col("resource"), F.col("unit")
+    return roster.withColumns(
+        {
+            "theatre": F.when((resource == "theatre") & unit.isin(*rules.THEATRE_UNITS), unit),
+            "clinic": F.when(resource == "clinic", unit),
+            MONTH: month_start("session_date"),
+            "sessions": F.lit(1),
+        }
+    )
 
 
 def _theatre_use(procedures: DataFrame) -> DataFrame:
-    """A case's procedures of one day in one unit share the room, so the first-loaded counts."""
-    spelled = _tidy("sub_specialty")
-    rostered_as = (
-        F.when(spelled.isin(*map(str.upper, rules.GENERAL_SURGERY)), "GENERAL SURGERY")
-        .when(spelled.isin(*map(str.upper, rules.ORTHOPAEDIC)), "ORTHOPAEDIC")
-        .otherwise(spelled)
+    as_rostered = {"treatment_ou": "theatre", "treatment_rm": "room", "specialty": "discipline"}
+    cases = surgery.theatre_cases(procedures).select(*as_rostered, MONTH, "seconds")
+    return cases.withColumnsRenamed(as_rostered)
+
+
+def _clinic_use(visits: DataFrame) -> DataFrame:
+    missed = F.col("status").eqNullSafe(PLANNED).cast("int")
+    return visits.where(rules.is_consultation()).select(
+        F.col("trt_ou_id").alias("clinic"),
+        F.col("sub_specialty").alias("discipline"),
+        month_start("visit_date").alias(MONTH),
+        (1 - missed).alias("visits"),
+        missed.alias("no_shows"),
     )
-    in_unit = procedures.withColumn("unit", _tidy("treatment_ou"))
-    turns = keep_first(in_unit, ["case_no", "operation_date", "unit"], "load_seq")
-    place = [F.lit("theatre"), "unit", "treatment_rm", rostered_as, MONTH]
-    return turns.select(*place, rules.theatre_seconds()).toDF(*PLACE, "seconds")
 
 
-def capacity_utilisation(tables: Tables, period: Period) -> DataFrame:
-    """Monthly use of each ``resource`` and unit, by discipline and by theatre room, with totals.
+def capacity_utilisation(tables: Tables, before: date) -> DataFrame:
+    """Each unit's monthly use up to a day, by discipline and by theatre room, with its totals.
 
-    Theatres, endoscopy and procedure rooms count minutes, turnaround included. Clinics count slots
-    against attended visits, which name no room. An idle session shows 0 used. Work outside any
-    session has no ``planned`` figure but counts in the totals, and work without a unit, room or
-    discipline shows as unassigned: an overrun must not go missing. Sessions that look alike all
-    count, because all sites use the same names.
+    Theatres count minutes, turnaround included, and clinics count attended consultations. One that
+    is still only planned on a past day is a no-show. Work outside any session and sessions without
+    work both show. Sessions that look alike all count, because all sites use the same names.
     """
-    visits = facts.attended_visits(tables, period).select(
-        F.lit("clinic"), "trt_ou_id", F.lit(None), "sub_specialty", MONTH, "visits"
-    )
-    sessions = tables.read("planned_sessions", period).withColumns(
-        {"resource": F.lower(F.trim("resource")), MONTH: month_start("session_date")}
-    )
     activity = stack(
-        _theatre_use(facts.procedures(tables, period)),
-        visits.toDF(*PLACE, "visits"),
-        sessions.where(F.col("resource").isin("theatre", "clinic")),
+        _sessions(tables.read("planned_sessions").where(F.col("session_date") < before)),
+        _theatre_use(facts.procedures(tables).where(F.col("operation_date") < before)),
+        _clinic_use(tables.read("soc_visits").where(F.col("visit_date") < before)),
+    )
+    line, unit = ["sheet", "unit", "detail", MONTH], ["sheet", "unit", MONTH]
+    report = levels_of(SHEETS.partial_sums(activity, MEASURES), [line, unit], line)
+    used = F.col("seconds") / 60 + F.col("visits")
+    return (
+        report.agg(*sums(MEASURES))
+        .fillna(0, MEASURES)
+        .withColumns({"used": used, "utilisation": F.try_divide(used, "capacity")})
+        .select(*line, "sessions", "capacity", "used", "no_shows", "utilisation")
     )
-
-    measures = ["seconds", "visits", "capacity"]
-    cells = to_cells(activity, PLACE, measures).withColumns({name: _tidy(name) for name in NAMES})
-    sheets = F.create_map(F.lit("discipline"), "discipline", F.lit("room"), "room")
-    lines = cells.fillna(UNASSIGNED).select("*", F.explode(sheets).alias("sheet", "label"))
-    lines = lines.where((F.col("resource") == "theatre") | (F.col("sheet") == "discipline"))
-    report = margins(lines, ["unit", "label"], [MONTH], ["resource", "sheet"]).agg(*sums(measures))
-    used = F.coalesce(F.col("seconds") / 60, F.col("visits").cast("double"), F.lit(0.0))
-    return report.withColumns(
-        {"planned": F.col("capacity"), "used": used, "utilisation": F.try_divide(used, "capacity")}
-    ).drop(*measures)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def predict_stay_length(
 
 
 def capacity_utilisation(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Monthly theatre and clinic use against the roster, by discipline and by room."""
-    return capacity.capacity_utilisation(Tables(spark, data_dir), period)
+    """Theatre and clinic use against the roster in every finished month, by discipline and room."""
+    return capacity.capacity_utilisation(Tables(spark, data_dir), run_date.replace(day=1))

@@ -68,9 +68,15 @@ def approx_wait_percentiles(
 
 
 def form_f42_surgery_waits(
-    spark: SparkSession, data_dir: str, period: Period | None = None
+    spark: SparkSession,
+    data_dir: str,
+    period: Period | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Ministry form F42: each elective case's wait for surgery, with its quarter's percentiles."""
+    """Publish ministry form F42, the waits for elective surgery; return its cases."""
     tables = Tables(spark, data_dir)
     surgeries, bookings = tables.read("surgeries"), tables.read("surgery_bookings")
-    return surgery_waits.surgery_waits(surgeries, bookings, period)
+    cases = surgery_waits.elective_cases(surgeries, bookings, period)
+    stamp = period.label if period else run_date.isoformat()
+    return surgery_waits.publish_return(cases, output_dir or new_folder(spark, "form-f42"), stamp)

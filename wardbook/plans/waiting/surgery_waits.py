@@ -5,49 +5,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.ambulatory_rules import DAY_PROCEDURE_TYPES, specialty
-from wardbook.operators.joins import join_summary
-from wardbook.operators.percentiles import histogram_percentiles
+from wardbook.functions.ambulatory_rules import specialty
 from wardbook.operators.ranking import keep_first
 from wardbook.period import Period
+from wardbook.sources.reports import publish
+from wardbook.workspace import materialize
 
-# Planned surgery: elective and same-day admissions, and day procedures.
-ELECTIVE_SURGERY_TYPES = ("EL", "SD", *DAY_PROCEDURE_TYPES)
+QUARTER = ["year", "quarter"]
+REPORTED = "reported"
 
 
-def elective_operations(surgeries: DataFrame) -> DataFrame:
-    """Each case's earliest elective procedure, which is the one that ends its wait."""
-    elective = surgeries.where(F.col("adm_type").isin(*ELECTIVE_SURGERY_TYPES))
-    dated = elective.where(F.isnotnull("operation_date"))
-    return keep_first(dated, ["case_no"], "operation_date", "load_seq")
-
-
-def surgery_waits(
+def elective_cases(
     surgeries: DataFrame, bookings: DataFrame, period: Period | None = None
 ) -> DataFrame:
-    """One row per elective case: its wait, beside the percentiles of its specialty and quarter.
+    """One row per case that was booked and operated on, with its ``status`` and ``wait_days``.
 
-    A case counts in the period of its operation, and waits from its earliest booking. Of a rebooked
-    case, the last entry says whether the checking team has excluded it, as for a delay that the
-    patient asked for. Cases that were not booked on or before their operation are left out too.
+    A case waits from its earliest booking, so rebooking never restarts the wait, until its earliest
+    procedure, in whose period it counts. Its last entry says whether the checking team has
+    ``excluded`` it. One that was not booked on or before that day is ``invalid``.
     """
-    excluded = F.isnotnull(F.max_by("exclusion_reason", "booking_id")).alias("excluded")
-    cases = bookings.groupBy("case_no").agg(F.min("booking_date").alias("booking_date"), excluded)
-    booked = cases.where(~F.col("excluded"))
-    peers = F.struct(
+    booked = bookings.groupBy("case_no").agg(
+        F.min("booking_date").alias("booking_date"),
+        F.max_by("exclusion_reason", "booking_id").alias("exclusion_reason"),
+    )
+    dated = surgeries.where(F.isnotnull("operation_date"))
+    operated = keep_first(dated, ["case_no"], "operation_date", "load_seq")
+    if period:
+        operated = operated.where(period.covers("operation_date"))
+    days = F.datediff("operation_date", "booking_date")
+    status = F.when(F.isnotnull("exclusion_reason"), "excluded").when(days >= 0, REPORTED)
+    return operated.join(booked, "case_no").select(
+        "case_no",
         F.year("operation_date").alias("year"),
         F.quarter("operation_date").alias("quarter"),
         specialty().alias("specialty"),
+        "booking_date",
+        "operation_date",
+        "exclusion_reason",
+        status.otherwise("invalid").alias("status"),
+        F.when(status == REPORTED, days).alias("wait_days"),
     )
-    waits = (
-        elective_operations(surgeries)
-        .where(period.covers("operation_date") if period else F.lit(True))
-        .join(booked, "case_no")
-        .withColumns({"peers": peers, "wait_days": F.datediff("operation_date", "booking_date")})
-        .where(F.col("wait_days") >= 0)
-    )
-    histogram = waits.groupBy("peers", "wait_days").agg(F.count("*").alias("cases"))
-    percentiles = histogram_percentiles(histogram, ["peers"], "wait_days", "cases", [50, 95])
-    return join_summary(waits, percentiles, ["peers"]).select(
-        "case_no", "peers.*", "booking_date", "operation_date", "wait_days", "cases", "p50", "p95"
+
+
+def quarterly_percentiles(cases: DataFrame) -> DataFrame:
+    """Exact and interpolated. They are taken from a count per day waited, however many cases."""
+    histogram = cases.groupBy(*QUARTER, "wait_days").agg(F.count("wait_days").alias("cases"))
+    shares = {"p50_days": 0.5, "p95_days": 0.95}
+    return histogram.groupBy(*QUARTER).agg(
+        F.sum("cases").alias("quarter_cases"),
+        *(F.percentile("wait_days", p, F.col("cases")).alias(name) for name, p in shares.items()),
     )
+
+
+def publish_return(cases: DataFrame, output_dir: str, stamp: str) -> DataFrame:
+    """Write each quarter's list and percentiles, and the cases that someone has to verify.
+
+    Returns all ``elective_cases`` beside the figures of their quarter.
+    """
+    cases, is_reported = materialize(cases), F.col("status") == REPORTED
+    listed = cases.where(is_reported).drop("status", "exclusion_reason")
+    reports = {
+        "form_f42_cases": listed.withColumn("return_for", F.concat_ws("-Q", *QUARTER)),
+        "form_f42_percentiles": quarterly_percentiles(cases),
+        "form_f42_to_verify": cases.where(~is_reported).drop("wait_days"),
+    }
+    published = publish(reports, output_dir, stamp, split_by={"form_f42_cases": "return_for"})
+    figures = published["form_f42_percentiles"]
+    return cases.join(figures, QUARTER).select(*cases.columns, *figures.drop(*QUARTER).columns)
