@@ -4,10 +4,12 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from wardbook.sources.schemas import TABLES, columns
 
@@ -114,3 +116,21 @@ def settings(spark, values):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def written_plans(spark):
+    """By path, the plans of all tables written in this context, intermediate ones included."""
+    plans = {}
+
+    def recording(write):
+        def record(writer, path, *arguments, **options):
+            plans[path] = physical_plan(writer._df)
+            write(writer, path, *arguments, **options)
+
+        return record
+
+    writers = {name: recording(getattr(DataFrameWriter, name)) for name in ("parquet", "csv")}
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        with mock.patch.multiple(DataFrameWriter, **writers):
+            yield plans

@@ -63,8 +63,9 @@ def test_a_stop_during_or_after_a_merge_loses_and_doubles_nothing(
 
 def test_a_list_of_plain_append_folders_is_taken_in_once(spark, log, tmp_path):
     for name, number in (("added-a", 1), ("added-stopped", 9)):
-        (tmp_path / name / "log_month=2021-01").mkdir(parents=True)
-        (tmp_path / name / "log_month=2021-01/0.csv").write_text(f"number,day\n{number},{JANUARY}\n")
+        month = tmp_path / name / "log_month=2021-01"
+        month.mkdir(parents=True)
+        (month / "part-0.csv").write_text(f"number,day\n{number},{JANUARY}\n")
     (tmp_path / "added-a" / "_SUCCESS").touch()
     assert log.exists() and numbers(log.read()) == [1]
     log.append(entry(spark, 2))

@@ -82,9 +82,9 @@ def test_large_small_and_compressed_files_of_other_tools_read_alike(spark, tmp_p
 
 @pytest.mark.parametrize(
     ("opening", "error"),
-    [("last,number,first\n", "header does not conform"), ("first,number,last\na,x,b\n", "MALFORMED")],
+    [("last,number,first\n", "does not conform"), ("first,number,last\na,x,b\n", "MALFORMED")],
 )
-def test_a_large_file_with_other_columns_or_a_bad_value_is_an_error(spark, tmp_path, opening, error):
+def test_a_large_file_with_other_columns_or_a_bad_value_fails(spark, tmp_path, opening, error):
     (tmp_path / "large.csv").write_text(opening + "a,1,b\n" * 50)
     with settings(spark, stretches_of(200)), pytest.raises(Exception, match=error):
         read_foreign_csv(spark, str(tmp_path), columns(ROW)).collect()

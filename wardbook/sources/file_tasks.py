@@ -11,6 +11,7 @@ import itertools
 import lzma
 import os
 import re
+import string
 import struct
 import sys
 import uuid
@@ -111,7 +112,7 @@ class _StoredFile(io.RawIOBase):
 
 
 def _connect(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe=string.punctuation)))
 
 
 class FileSystems:
