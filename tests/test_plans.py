@@ -6,10 +6,9 @@ from collections import Counter
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.helpers import arrow_table, bag, physical_plan, settings
+from tests.helpers import arrow_table, bag, physical_plan, settings, written_plans
 from wardbook import Tables
 from wardbook.catalog import QUERIES
 from wardbook.plans.scorecard import followup, patients
@@ -20,7 +19,7 @@ from wardbook.workspace import new_folder
 READ_ONLY_QUERIES = [
     name
     for name, query in QUERIES.items()
-    if "output_dir" not in inspect.signature(query).parameters
+    if "output_dir" not in inspect.signature(query).parameters or name == "access_review_matrix"
 ]
 # Forms that show every fixed line under every heading, and every owner in every category.
 PRODUCTS_BY_DEFINITION = """
@@ -89,40 +88,34 @@ def test_a_small_workbook_does_not_draw_the_facts_into_its_one_partition(plan_of
     assert "SinglePartition" not in plan_of("patient_day_facts")
 
 
-@pytest.fixture
-def written_plans(spark, odd_dir, monkeypatch):
-    """The plans of all Parquet tables that a job writes, its intermediate ones included."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record(writer, *arguments, **options):
-        plans.append(physical_plan(writer._df))
-        write(writer, *arguments, **options)
-
-    def run(name):
-        QUERIES[name](spark, odd_dir)
-        return "\n".join(plans)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-        yield run
-
-
 @pytest.mark.parametrize(
     "name, scans",
     [
-        ("inpatient_report_pack", dict(admissions=3, discharges=2, inflight=3, bed_status=1)),
-        ("ambulatory_report_pack", {"surgeries": 6, "soc_visits": 3, "ucc_visits": 2}),
+        ("inpatient_report_pack", dict(admissions=2, discharges=1, inflight=1, bed_status=1)),
+        ("ambulatory_report_pack", {"surgeries": 2, "soc_visits": 1, "ucc_visits": 1}),
         ("access_review_report", {"review_files": 1}),
+        ("discharge_referral_checks", {"discharges": 1}),
+        ("form_f42_surgery_waits", {"surgeries": 1, "surgery_bookings": 1}),
     ],
 )
-def test_a_job_scans_a_feed_only_once_for_each_different_sum(written_plans, name, scans):
-    scanned = Counter(re.findall(r"/(\w+)\.parquet\]", written_plans(name)))
+def test_a_job_scans_a_feed_once_for_all_of_its_sums(spark, odd_dir, name, scans):
+    with written_plans(spark) as plans:
+        QUERIES[name](spark, odd_dir)
+    scanned = Counter(re.findall(r"/(\w+)\.parquet\]", "\n".join(plans.values())))
     assert {table: n for table, n in scanned.items() if table != "code_maps"} == scans
 
 
-def test_compacting_shuffles_whole_visits_only_into_their_months(written_plans):
-    _, wide = re.split(r"\n(?=AdaptiveSparkPlan)", written_plans("compact_visit_store"))
-    assert re.findall(r"hashpartitioning\((\w+)", wide) == ["store_month"]
+@pytest.mark.parametrize(
+    "name, most_jobs", [("inpatient_report_pack", 75), ("ambulatory_report_pack", 40)]
+)
+def test_a_pack_takes_about_one_job_per_small_report(spark, odd_dir, name, most_jobs):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        QUERIES[name](spark, odd_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 20 < len(context.statusTracker().getJobIdsForGroup(name)) <= most_jobs
 
 
 HOT_ROWS = 4000

@@ -2,12 +2,15 @@
 
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import made_up
-from tests.helpers import bag, keyed, write_tables
-from wardbook import Period
+from tests.helpers import arrow_table, bag, keyed, named_rows, write_tables
+from wardbook import Period, Tables
 from wardbook.catalog import QUERIES
+from wardbook.plans.quality import discharge_referrals
+from wardbook.sources.schemas import TABLES
 from wardbook.sources.state import bed_history
 
 JUNE = date(2021, 6, 10)
@@ -198,3 +201,77 @@ def test_a_bed_mail_is_parsed_and_appended_once(spark, run, tmp_path):
     assert run("load_bed_messages", kept, bed_messages=mails).count() == 0
     history = bed_history(spark, str(tmp_path)).read()
     assert bag(history.select("year", "month", "day", "hour")) == {(2021, 6, 10, 8): 5}
+
+
+def test_surgery_waits_interpolate_and_leave_doubtful_cases_to_be_verified(run, tmp_path):
+    waits = {"a": 0, "b": 10, "c": 20, "d": 40, "early": -1}
+    bookings = [
+        {"booking_id": days, "case_no": case, "booking_date": JUNE - timedelta(days)}
+        for case, days in waits.items()
+    ]
+    bookings.append({"booking_id": 99, "case_no": "undated"})
+    surgeries = [{"case_no": case, "operation_date": JUNE} for case in [*waits, "unbooked"]]
+    surgeries.append({"case_no": "undated", "operation_date": date(2021, 7, 1)})
+    options = {"output_dir": str(tmp_path)}
+    result = run("form_f42_surgery_waits", options, surgeries=surgeries, surgery_bookings=bookings)
+    cases = keyed(result, "case_no")
+    assert cases["early"][-5:] == ("invalid", None, 4, 15.0, pytest.approx(37.0))
+    assert cases["undated"][-5:] == ("invalid", None, 0, None, None) and len(cases) == 6
+
+    def written(pattern):
+        return sorted(pq.read_table(next(tmp_path.glob(pattern)))[0].to_pylist())
+
+    assert written("form_f42_cases/*/return_for=2021-Q2") == ["a", "b", "c", "d"]
+    assert written("form_f42_to_verify/*") == ["early", "undated"]
+    assert written("form_f42_percentiles/*") == [2021, 2021]
+
+
+def test_a_planned_consultation_of_a_finished_month_is_a_no_show(run):
+    visit = {"visit_type": "FV", "trt_ou_id": "LC1", "sub_specialty": "Eye", "visit_date": JUNE}
+    others = [{"status": "P"}, {"trt_cat": "NC"}, {"status": "P", "visit_date": date(2022, 1, 1)}]
+    session = {"resource": "clinic", "unit": "LC1", "discipline": "Eye", "session_date": JUNE}
+    report = run(
+        "capacity_utilisation",
+        soc_visits=[visit, visit, *(visit | other for other in others)],
+        planned_sessions=[session | {"capacity": slots} for slots in (8, 0, None)],
+    )
+    assert set(bag(report)) == {
+        ("clinic_discipline", "LC1", detail, "2021-06", 3, 8, 2.0, 1, 0.25)
+        for detail in ("Eye", None)
+    }
+
+
+def test_referral_checks_use_the_workbook_and_any_recorded_type_or_destination(spark):
+    institute = " Made-up Mental Health Institute"
+    types = {" Board": "Public Hospital", "Intra-Dept referral SOC": "Internal", institute: "Agency"}
+    entries = made_up.code_entries(*(("usual_type", *entry) for entry in types.items()))
+    discharges = named_rows(
+        "case_no referring_hospital_text discharge_type_text referral_type post_discharge_hospital",
+        ("fine", "Intra-Dept referral SOC ", "Home", "Internal", None),
+        ("lower", "intra-dept referral soc", "Home", None, None),
+        ("board", "Board", "Home", None, None),
+        ("entered", "Intra-Dept referral SOC", "Transfer", "Self", institute),
+        ("back", institute, "Home", None, None),
+        ("died", institute, "Death Coroner", None, None),
+        ("elsewhere", institute, "Transfer", None, "Made-up Hospice"),
+        ("unknown", "New Hospital", "To psychiatric ward", None, None),
+        adm_type="EM",
+        disch_date=JUNE,
+    )
+    optional = discharge_referrals.OPTIONAL_COLUMNS
+    tables = Tables(
+        spark,
+        discharges=spark.createDataFrame(arrow_table(TABLES["discharges"] | optional, discharges)),
+        code_maps=spark.createDataFrame(arrow_table(TABLES["code_maps"], entries)),
+    )
+    rows = tables.read("discharges", optional=optional)
+    found = discharge_referrals.referral_findings(rows, tables.code_maps)
+    assert set(bag(found.select("case_no", "reason", "found", "expected"))) == {
+        ("lower", "misspelt_referrer", "Others", "Intra-SOC"),
+        ("board", "misleading_name", "Others", "Other inter-Hosp trf"),
+        ("entered", "type_mismatch", "Self", "Internal"),
+        ("entered", "destination", institute, None),
+        ("back", "referrer", "Home", None),
+        ("unknown", "unknown_referrer", "Other inter-Hosp trf", None),
+        ("unknown", "outcome", "To psychiatric ward", None),
+    }

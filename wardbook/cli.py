@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -41,6 +42,7 @@ OPTIONS: dict[str, dict] = {
     "seed": {"type": int, "help": "seed of the draw"},
     "files_per_batch": {"type": int, "help": "the most files that one batch takes in"},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
+    "related": {"type": json.loads, "help": 'related departments, as {"Group": ["Member", ...]}'},
     "horizon_days": {"type": int, "help": "days to forecast"},
 }
 
@@ -165,6 +167,6 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """List what the stores of a data folder, or of a stream's output folder, no longer use."""
-    for store in Location(spark, arguments.data_dir).folders_of("{*,stores/*,ledgers/*}/commits"):
+    for store in Location(spark, arguments.data_dir).folders_of("{*,*/*}/commits"):
         for path in Store(spark, store, schema={}).superseded():
             print(path)

@@ -27,6 +27,7 @@ SUBSIDISED_CLASSES = ("B2", "B2P", "C", "CP")
 # The one outside hospital that finance reports as a referrer of its own.
 PARTNER_HOSPITAL = "Tarnwick University Hospital"
 PARTNER_LABEL = "TUH"
+OTHER_HOSPITALS, OTHER_REFERRERS = "Other inter-Hosp trf", "Others"
 
 
 def has_inpatient_type() -> Column:
@@ -94,14 +95,14 @@ def is_death() -> Column:
     return F.coalesce(F.col("discharge_type_text").startswith("Death"), F.lit(False))
 
 
-def discharge_referral_group() -> Column:
-    referrer = F.col("referring_hospital_text")
+def discharge_referral_group(column: str = "referring_hospital_text") -> Column:
+    referrer = F.col(column)
     return (
         F.when(referrer.contains("Intra-Dept referral A&E"), "Intra-A&E")
         .when(referrer.contains("Intra-Dept referral SOC"), "Intra-SOC")
         .when(referrer.contains(PARTNER_HOSPITAL), PARTNER_LABEL)
-        .when(referrer.contains("Hospital"), "Other inter-Hosp trf")
-        .otherwise("Others")
+        .when(referrer.contains("Hospital"), OTHER_HOSPITALS)
+        .otherwise(OTHER_REFERRERS)
     )
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.crosstab import stack
-from wardbook.period import DEFAULT_RUN_DATE
+from wardbook.period import DEFAULT_PERIOD, DEFAULT_RUN_DATE, Period
 from wardbook.plans.ingest import bed_history, deliveries, export, month_end, refresh
+from wardbook.plans.ingest.form_restatement import FormFiling
 from wardbook.sources import bed_mails, printouts
 from wardbook.sources.csv_files import write_csv
 from wardbook.sources.folders import restore_files
@@ -112,6 +113,24 @@ def month_end_close(
     return month_end.close_month(Tables(spark, data_dir), month, folder, f"{folder}/reports")
 
 
+def restate_ministry_forms(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load all extracts and reissue the monthly forms that they change; return the changed cells.
+
+    Forms that have not been submitted yet are first written from the tables as they are.
+    """
+    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "state")
+    filing = FormFiling(spark, f"{folder}/ministry_forms", period)
+    filing.submit(tables)
+    feeds = [*month_end.INPATIENT_FEEDS, FEEDS["surgeries"], FEEDS["soc"]]
+    stores = refresh.replay_archive(tables, feeds, folder)
+    return filing.restate(refresh.over_stores(tables, stores))
+
+
 def export_visits_csv(
     spark: SparkSession,
     data_dir: str,

@@ -64,7 +64,7 @@ class FeedStore:
         flagged N and nothing else; until then it is loaded as preliminary. Files in ``depth``
         levels of sub-folders are loaded too, and go by their path from ``folder``.
         """
-        finished = self._finished_run()
+        finished = self.finished_run()
         if finished is not None and run_no <= finished:
             log.warning("%s: nothing to do, as run %d has finished", self.feed.name, finished)
             return
@@ -89,7 +89,7 @@ class FeedStore:
 
     def awaits(self) -> Column:
         """Whether a delivery belongs to a run of this feed that has not finished."""
-        own, finished = F.col("feed") == self.feed.name, self._finished_run()
+        own, finished = F.col("feed") == self.feed.name, self.finished_run()
         return own if finished is None else own & (F.col("run_no") > finished)
 
     def compact(self) -> None:
@@ -113,7 +113,7 @@ class FeedStore:
         """Write the whole store to ``<csv_dir>/<feed>.csv``, replacing the previous copy."""
         write_csv(self.rows.read(), f"{csv_dir}/{self.feed.name}.csv", replace=True)
 
-    def _finished_run(self) -> int | None:
+    def finished_run(self) -> int | None:
         """The last run in the ledger. The ledger of a store that has gone missing is emptied."""
         if not self.rows.exists() and self.ledger.latest().note:
             self.ledger.replace(empty_frame(self.ledger.spark, LEDGER))
@@ -231,3 +231,8 @@ def replay_archive(tables: Tables, feeds: Sequence[Feed], state_dir: str) -> lis
         files = materialize(restore_files(archive, f"{inbox}/files"), inbox)
         concurrently(spark, lambda store: store.catch_up(files), stores)
     return stores
+
+
+def over_stores(tables: Tables, stores: Sequence[FeedStore]) -> Tables:
+    """These tables, with each store in place of its feed's table."""
+    return tables.replacing(**{store.feed.table: store.rows for store in stores})

@@ -17,7 +17,7 @@ CUSTODY_OUTCOMES = ("Discharge to Police", "Discharge to Prison", "Discharge to
 EXCLUSION_REASONS = ("arrival", "clinician", "custody", "referrer")
 
 
-def irregularities(tables: Tables) -> DataFrame:
+def irregular_rows(tables: Tables) -> DataFrame:
     nights = tables.read("inflight").where(F.col("ward").isin(*DAY_WARDS))
     in_day_ward = nights.select(
         F.lit("census_in_day_ward").alias("rule"),
@@ -33,7 +33,11 @@ def irregularities(tables: Tables) -> DataFrame:
         F.col("usual_type").alias("expected"),
         F.col("visit_date").alias("day"),
     )
-    offending = stack(in_day_ward, referrals.where(F.col("found") != F.col("expected")))
+    return stack(in_day_ward, referrals.where(F.col("found") != F.col("expected")))
+
+
+def irregularities(tables: Tables) -> DataFrame:
+    offending = irregular_rows(tables)
     return offending.groupBy("rule", "case_no", "found", "expected").agg(
         F.count("*").alias("row_count"),
         F.min("day").alias("first_date"),

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardbook.functions.ambulatory_rules import RELATED_DEPARTMENTS
 from wardbook.operators.crosstab import MONTH, stack
-from wardbook.period import DEFAULT_RUN_DATE
-from wardbook.plans.quality import audits, case_lists, records
+from wardbook.period import DEFAULT_RUN_DATE, Period
+from wardbook.plans.ingest import refresh
+from wardbook.plans.quality import audits, case_lists, discharge_referrals, records
+from wardbook.plans.quality.verification_log import VerificationLog, findings
 from wardbook.sources.reports import publish
+from wardbook.sources.schemas import FEEDS
 from wardbook.sources.tables import Tables
-from wardbook.workspace import new_folder
+from wardbook.workspace import materialize_summary, new_folder
 
 INPATIENT_TABLES = ("admissions", "discharges", "inflight")
 
@@ -92,6 +98,60 @@ def irregularity_report(
     return publish({"irregularities": cases}, folder, run_date.isoformat())["irregularities"]
 
 
+def irregularity_check(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    output_dir: str | None = None,
+    related: Mapping[str, Sequence[str]] = RELATED_DEPARTMENTS,
+) -> DataFrame:
+    """Apply all irregularity rules to the stores as they are, and update the verification log."""
+    log = VerificationLog(spark, output_dir or new_folder(spark, "audits"))
+    found = findings(Tables(spark, data_dir), Period.before(run_date), related)
+    return log.record(found, run_date.isoformat())
+
+
+def irregularity_log(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    output_dir: str | None = None,
+    related: Mapping[str, Sequence[str]] = RELATED_DEPARTMENTS,
+) -> DataFrame:
+    """Load all extracts, and log which irregularities they bring in, leave open or clear.
+
+    If there is no log yet, the tables are first checked as they are.
+    """
+    tables, period = Tables(spark, data_dir), Period.before(run_date)
+    log = VerificationLog(spark, output_dir or new_folder(spark, "state"))
+    if not log.exists():
+        log.record(findings(tables, period, related), "before loading")
+    feeds = [FEEDS["inflight"], FEEDS["surgeries"], FEEDS["soc"]]
+    stores = refresh.replay_archive(tables, feeds, log.folder)
+    runs = ", ".join(f"{store.feed.name} run {store.finished_run()}" for store in stores)
+    return log.record(findings(refresh.over_stores(tables, stores), period, related), runs)
+
+
+def discharge_referral_checks(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the discharges with a doubtful referral type, and those to mental-health care."""
+    tables = Tables(spark, data_dir)
+    discharges = tables.read("discharges", optional=discharge_referrals.OPTIONAL_COLUMNS)
+    found = materialize_summary(discharge_referrals.referral_findings(discharges, tables.code_maps))
+    for_finance = F.col("check") == discharge_referrals.FINANCE
+    lists = {
+        "discharge_referral_mismatches": found.where(for_finance).drop("check"),
+        # Those who send the survey out need to know whom to skip, but not why.
+        "discharge_survey_exclusions": found.where(~for_finance)[MONTH, "case_no"].distinct(),
+    }
+    publish(lists, output_dir or new_folder(spark, "audits"), run_date.isoformat())
+    return found
+
+
 def feedback_exclusion_list(
     spark: SparkSession,
     data_dir: str,

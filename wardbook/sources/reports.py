@@ -35,6 +35,12 @@ def publish(
         in_order = report.orderBy(*split, *leading, *reading_order(report.columns))
         writer = in_order.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(path, partitionBy=split)
-        return spark.read.schema(report.schema).parquet(path).select(*report.columns)
+        return read_published(report, folder, name, stamp)
 
     return dict(zip(reports, concurrently(spark, write, reports), strict=True))
+
+
+def read_published(like: DataFrame, folder: str, name: str, stamp: str) -> DataFrame:
+    """One period of a published report that has the columns of ``like``."""
+    reader = like.sparkSession.read.schema(like.schema)
+    return reader.parquet(f"{folder}/{name}/period={stamp}").select(*like.columns)

@@ -73,8 +73,13 @@ class Tables:
         planned = "soc_visits" not in self._given and self._kept_store(FEEDS["soc_plan"])
         return self.replacing(soc_visits=planned) if planned else self
 
-    def read(self, name: str, period: Period | None = None) -> DataFrame:
-        """The rows whose event date is in ``period``; without one all rows, undated ones too."""
+    def read(
+        self, name: str, period: Period | None = None, optional: Schema | None = None
+    ) -> DataFrame:
+        """The rows whose event date is in ``period``; without one all rows, undated ones too.
+
+        ``optional`` columns are read besides the declared ones, and are null if they are absent.
+        """
         if name not in self._sources:
             self._sources[name] = self._find(name)
         source = self._sources[name]
@@ -83,7 +88,10 @@ class Tables:
             source = source.read(months)
         elif isinstance(source, CsvLog):
             source = source.read(period.touches) if period else source.read()
-        rows = conform(source, TABLES[name], name)
+        if optional:
+            absent = optional.keys() - set(source.columns)
+            source = source.withColumns(dict.fromkeys(absent, F.lit(None)))
+        rows = conform(source, TABLES[name] | (optional or {}), name)
         return rows.where(period.covers(EVENT_DATES[name])) if period else rows
 
     def opening(self, name: str) -> DataFrame | None:
