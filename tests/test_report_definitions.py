@@ -243,7 +243,8 @@ def test_a_planned_consultation_of_a_finished_month_is_a_no_show(run):
 
 def test_referral_checks_use_the_workbook_and_any_recorded_type_or_destination(spark):
     institute = " Made-up Mental Health Institute"
-    types = {" Board": "Public Hospital", "Intra-Dept referral SOC": "Internal", institute: "Agency"}
+    types = {" Board": "Public Hospital", "Intra-Dept referral SOC": "Internal"}
+    types[institute] = "Agency"
     entries = made_up.code_entries(*(("usual_type", *entry) for entry in types.items()))
     discharges = named_rows(
         "case_no referring_hospital_text discharge_type_text referral_type post_discharge_hospital",

@@ -7,6 +7,7 @@ time, to find the first of each case. The reports are then computed from these s
 from __future__ import annotations
 
 from collections import ChainMap
+from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -57,7 +58,7 @@ def publish_ambulatory_pack(tables: Tables, run_date: date, output_dir: str) ->
     """
     period, maps = Period.before(run_date), tables.code_maps
 
-    def write(folder: str, reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def write(folder: str, reports: dict[str, DataFrame]) -> Mapping[str, DataFrame]:
         return publish(reports, f"{output_dir}{folder}", period.last_month().label)
 
     with scratch_folder(tables.spark, "ambulatory-pack") as scratch:

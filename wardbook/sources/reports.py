@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
@@ -10,13 +10,27 @@ from wardbook.operators.crosstab import reading_order
 from wardbook.workspace import concurrently
 
 
+class _ReadOnDemand(Mapping[str, DataFrame]):
+    def __init__(self, names: Sequence[str], read: Callable[[str], DataFrame]) -> None:
+        self._names, self._read = names, read
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._read(name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
 def publish(
     reports: Mapping[str, DataFrame],
     folder: str,
     stamp: str,
     split_by: Mapping[str, str] | None = None,
     order: Mapping[str, Sequence[Column]] | None = None,
-) -> dict[str, DataFrame]:
+) -> Mapping[str, DataFrame]:
     """Write each report to ``<folder>/<name>/period=<stamp>`` and return them as read back.
 
     Reading ``<folder>/<name>`` gives every period published so far, with the stamp in the column
@@ -28,16 +42,19 @@ def publish(
     """
     spark = next(iter(reports.values())).sparkSession
 
-    def write(name: str) -> DataFrame:
+    def write(name: str) -> None:
         report, path = reports[name], f"{folder}/{name}/period={stamp}"
         split = [split_by[name]] if name in (split_by or {}) else []
         leading = (order or {}).get(name, [])
         in_order = report.orderBy(*split, *leading, *reading_order(report.columns))
         writer = in_order.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(path, partitionBy=split)
-        return read_published(report, folder, name, stamp)
 
-    return dict(zip(reports, concurrently(spark, write, reports), strict=True))
+    def read(name: str) -> DataFrame:
+        return read_published(reports[name], folder, name, stamp)
+
+    concurrently(spark, write, reports)
+    return _ReadOnDemand(list(reports), read)
 
 
 def read_published(like: DataFrame, folder: str, name: str, stamp: str) -> DataFrame:
