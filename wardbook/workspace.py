@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,7 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 _root_lock = threading.Lock()
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -43,9 +45,10 @@ def _shared_root(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared work folder."""
-    return f"{_shared_root(spark).rstrip('/')}/wardbook-{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """An unused path in the shared work folder. A ``lasting`` one outlives ``temporary_tables``."""
+    root = (None if lasting else _enclosing_folder.get()) or _shared_root(spark)
+    return f"{root.rstrip('/')}/wardbook-{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -59,6 +62,17 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         folder.filesystem.delete(folder.hadoop_path, True)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that operators called in it would leave behind."""
+    with scratch_folder(spark, "tables") as folder:
+        before = _enclosing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _enclosing_folder.reset(before)
+
+
 def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a written table, which cuts its lineage and reveals its size."""
     spark = frame.sparkSession
