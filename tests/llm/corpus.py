@@ -1,13 +1,18 @@
 """Small corpora for the tests. All their text is made up."""
 
+import base64
+import os
 import random
 
 import pyarrow as pa
+import pytest
 
 from wardbook.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from wardbook.llm.tokenizer import load_tokenizer, read_definition, tokenizer_path
+from wardbook.llm.tokenizer import load_tokenizer, read_definition
 
-BYTE_FILE, WORD_FILE = tokenizer_path(BYTE_TOKENIZER), tokenizer_path(WORD_TOKENIZER)
+TOKENIZER_DIR = os.environ.get("TOKENIZER_DIR")
+BYTE_FILE, WORD_FILE = (f"{TOKENIZER_DIR}/{name}" for name in (BYTE_TOKENIZER, WORD_TOKENIZER))
+needs_tokenizers = pytest.mark.skipif(not TOKENIZER_DIR, reason="TOKENIZER_DIR is not set")
 
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo an er in on st th".split()
 
@@ -15,7 +20,8 @@ SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo an er in on st th".split(
 AWKWARD = [
     *["'", "s", "t", "re", "r", "v", "e", "l", "ll", "d", "a", "B", "the", "1", "23"],
     *[" ", " ", "  ", "\n", "\t", "\r", "\v", "\x85", "\xa0", "\u2003", "\u3000"],
-    *["!", ",", ".", "-", "#", "\x00", "\x01", "\x1c", "é", "e\u0301", "\u0301", "Σ", "İ", "中", "😀"],
+    *["!", ",", ".", "-", "#", "\x00", "\x01", "\x1c"],
+    *["é", "e\u0301", "\u0301", "Σ", "İ", "中", "😀"],
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "endoftext", "|>"],
 ]
 
@@ -53,6 +59,18 @@ def junk(rng):
     return rng.choice([" | ".join(some), "!! ".join(some).upper(), "$$# ".join(some)])
 
 
+def strange_junk():
+    """Kinds of junk that are in no training corpus."""
+    rng = random.Random(6)
+
+    def strewn(characters):
+        return " ".join("".join(rng.choices(characters, k=rng.randint(2, 9))) for _ in range(400))
+
+    encoded = base64.encodebytes(rng.randbytes(6000)).decode()
+    alphabets = ["0123456789", "0123456789abcdef", "()[]{}", "😀😁😂🤣😃", ".·…"]
+    return [None, "", " \n ", "a" * 5000, "!" * 3000, encoded, *map(strewn, alphabets)]
+
+
 def binary(texts):
     return pa.array([(text or "").encode() for text in texts], pa.binary())
 

@@ -6,9 +6,11 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, WORD_FILE, documents, library_ids, words
+from tests.llm.corpus import ODD_TEXTS, WORD_FILE, documents, library_ids, needs_tokenizers, words
 from wardbook.llm.packing import Piece, best_fit, pack_documents
 
+pytestmark = needs_tokenizers
+
 
 def packed(lengths, capacity, open_bins):
     pieces = (Piece(None, 0, 0, length, b"") for length in lengths)

@@ -12,12 +12,15 @@ from tests.llm.corpus import (
     documents,
     library,
     library_ids,
+    needs_tokenizers,
     prose,
 )
 from wardbook.llm.token_counts import count_texts, count_tokens
 from wardbook.llm.tokenizer import read_definition
 from wardbook.llm.transducers import CountingTransducer
 
+pytestmark = needs_tokenizers
+
 
 @pytest.fixture(scope="module")
 def transducer():

@@ -7,10 +7,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import BYTE_FILE, ODD_TEXTS, awkward_texts, documents, library_ids, prose
+from tests.llm.corpus import (
+    BYTE_FILE,
+    ODD_TEXTS,
+    awkward_texts,
+    documents,
+    library_ids,
+    needs_tokenizers,
+    prose,
+)
 from wardbook.llm import ragged, stream_vbyte
 from wardbook.llm.token_files import read_token_files, write_token_files
 
+pytestmark = needs_tokenizers
+
 
 def test_the_coding_is_the_published_one():
     control, data = stream_vbyte.encode(np.array([1, 256, 65536, 2**24, 7]), np.array([0, 5]))

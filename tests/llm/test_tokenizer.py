@@ -2,9 +2,19 @@ import json
 
 import pytest
 
-from tests.llm.corpus import BYTE_FILE, ODD_TEXTS, WORD_FILE, awkward_texts, binary, library_ids
+from tests.llm.corpus import (
+    BYTE_FILE,
+    ODD_TEXTS,
+    WORD_FILE,
+    awkward_texts,
+    binary,
+    library_ids,
+    needs_tokenizers,
+)
 from wardbook.llm.tokenizer import Encoder, load_tokenizer, read_definition, splitting_of
 
+pytestmark = needs_tokenizers
+
 
 def encoded(encoder, texts):
     ids, offsets = encoder.encode(binary(texts))

@@ -13,10 +13,13 @@ from tests.llm.corpus import (
     documents,
     library,
     library_ids,
+    needs_tokenizers,
     prose,
 )
 from wardbook.llm.word_bpe import decode, encode
 
+pytestmark = needs_tokenizers
+
 
 @pytest.mark.parametrize("path", [WORD_FILE, BYTE_FILE])
 def test_ids_and_decoded_texts_are_the_librarys(spark, path):

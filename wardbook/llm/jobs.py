@@ -8,7 +8,9 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ _ZSTD_LEVEL = "parquet.compression.codec.zstd.level"
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
+_switching = threading.Lock()
+_settings_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -47,7 +51,7 @@ def ship_package(spark: SparkSession) -> None:
             for source in _PACKAGE.rglob("*.py"):
                 name = source.relative_to(_PACKAGE.parent).as_posix()
                 archive.writestr(name, source.read_bytes())
-        target = Location(spark, f"{new_folder(spark, 'code')}.zip")
+        target = Location(spark, f"{new_folder(spark, 'code', lasting=True)}.zip")
         target.create_bytes(content.getvalue())
         context.addPyFile(target.uri)
         _shipped_to.add(context.applicationId)
@@ -76,6 +80,20 @@ def unboxed(docs: DataFrame, *added: str) -> DataFrame:
     return docs.select(document.alias("document")).select("document.*")
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the session's setting on, until the last of any concurrent writes has ended."""
+    with _switching:
+        pending = _settings_before.setdefault(spark, [])
+        pending.append(spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _switching:
+            spark.conf.set(_RELEASE_SHUFFLES, pending.pop())
+
+
 def stage(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``frame`` once into the shared work folder, and read it from there.
 
@@ -84,12 +102,8 @@ def stage(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "corpus")
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(spark):
         frame.write.option(_ZSTD_LEVEL, 1).parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -155,15 +169,18 @@ def with_computed(
 
 
 def with_text_measures(
-    docs: DataFrame, measure: Callable[[pa.Array], pa.RecordBatch], schema: str
+    docs: DataFrame, measure: Callable[..., pa.RecordBatch], schema: str, *beside: str
 ) -> DataFrame:
-    """Add the columns that ``measure`` derives from the texts, a bounded portion at a time."""
+    """Add the columns that ``measure`` derives from the texts, a bounded portion at a time.
+
+    It is also given the same rows of the columns named in ``beside``.
+    """
 
-    def in_portions(texts: pa.Array) -> pa.RecordBatch:
-        portions = ragged.portions(ragged.unpack(texts)[1], PORTION_BYTES)
-        return pa.concat_batches([measure(texts[rows]) for rows in portions])
+    def in_portions(*columns: pa.Array) -> pa.RecordBatch:
+        portions = ragged.portions(ragged.unpack(columns[0])[1], PORTION_BYTES)
+        return pa.concat_batches([measure(*(each[rows] for each in columns)) for rows in portions])
 
-    return with_computed(docs, in_portions, schema, text_bytes())
+    return with_computed(docs, in_portions, schema, text_bytes(), *beside)
 
 
 def matrix_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
