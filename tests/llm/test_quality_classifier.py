@@ -1,10 +1,11 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from tests.helpers import bag, keyed, read_rows
-from tests.llm.corpus import ODD_TEXTS, binary, documents, junk, prose
+from tests.llm.corpus import ODD_TEXTS, binary, documents, junk, prose, strange_junk
 from wardbook.llm import queries
 from wardbook.llm.quality_classifier import (
     FourierFeatures,
@@ -59,6 +60,36 @@ def test_partition_sums_give_the_ridge_fit_and_odd_rows_get_scores(spark):
     assert score_quality(documents(spark, []), model).collect() == []
 
 
+def test_junk_that_training_never_saw_scores_low(spark, sample_dir):
+    model = queries.quality_model(spark, sample_dir)
+    assert model.probability(text_statistics(binary(strange_junk()))).max() < 0.1
+
+
+def test_scores_equal_refitting_without_each_example_and_pooling_by_hand(spark):
+    rng = random.Random(3)
+    texts = [prose(rng) if index % 2 else junk(rng) for index in range(60)]
+    good = np.array([index % 2 ^ (index % 11 == 0) for index in range(60)])
+    labels = spark.createDataFrame(list(enumerate(good.tolist())), LABELS)
+    model = fit_quality_model(documents(spark, texts), labels, n_features=32)
+    mapped = model.features(text_statistics(binary(texts)))
+
+    def ridge(rows):
+        stacked = np.vstack([mapped[rows], np.sqrt(0.1) * np.eye(32)])
+        weights = np.linalg.lstsq(stacked, np.append(good[rows] - good.mean(), np.zeros(32)))[0]
+        return good.mean() + mapped @ weights
+
+    steps = np.round([ridge(np.arange(60) != row)[row] / 0.002 for row in range(60)])
+    knots = np.unique(steps)
+
+    def pooled(at):
+        lows, highs = knots[knots <= at], knots[knots >= at]
+        return max(min(good[(steps >= a) & (steps <= b)].mean() for b in highs) for a in lows)
+
+    expected = np.interp(ridge(slice(None)), knots * 0.002, list(map(pooled, knots)))
+    scored = keyed(score_quality(documents(spark, texts), replace(model, envelope=None)), "doc_id")
+    assert [scored[row].score for row in range(60)] == pytest.approx(list(expected), abs=1e-6)
+
+
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(0, 1)], 1.0), ([(0, 0), (1, 0)], 0.0)])
 def test_too_few_labels_give_a_constant_score(spark, labels, score):
     docs = documents(spark, ["some words", None, "more"])

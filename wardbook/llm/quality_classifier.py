@@ -4,6 +4,9 @@ Each text is reduced to statistics that hold across languages. Random Fourier fe
 Recht, 2007) turn a Gaussian kernel over those into a fixed number of columns, so kernel ridge
 regression needs only one small system of normal equations, summed over all partitions. Isotonic
 regression on the leave-one-out scores then turns a ridge score into a probability.
+
+Far from all examples a kernel model knows nothing, and drifts to the share of good documents. So
+the probability fades to 0 for a text that is spelled like no good one, such as a hex dump.
 """
 
 from __future__ import annotations
@@ -26,6 +29,12 @@ CALIBRATION_STEP = 0.002
 # A statistic that hardly varies in training must not put every other text infinitely far away.
 MIN_SPREAD = 0.05
 
+# The statistics of spelling: the length of words, and the share of each kind of character.
+SPELLING = [1, *range(3, 11)]
+
+# How many spreads each of these may lie from the mean of good texts before a score fades.
+FAMILIAR_SPREADS = 10
+
 
 def text_statistics(column: pa.Array) -> np.ndarray:
     """One row of statistics for each of a column of UTF-8 texts; all 0 for one without words."""
@@ -76,19 +85,37 @@ class FourierFeatures:
         return np.hstack([np.cos(angles), np.sin(angles)]) / math.sqrt(angles.shape[1])
 
 
+@dataclass(frozen=True)
+class Envelope:
+    """The mean and the spread of each statistic of ``SPELLING`` among good texts."""
+
+    means: np.ndarray
+    spreads: np.ndarray
+
+    def familiarity(self, statistics: np.ndarray) -> np.ndarray:
+        """1 inside the envelope, and falling like a Gaussian outside."""
+        beyond = np.abs(statistics[:, SPELLING] - self.means) / self.spreads - FAMILIAR_SPREADS
+        return np.exp(-(np.maximum(beyond, 0) ** 2).sum(axis=1) / 2)
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge weights around the share of good documents, and the calibration curve's knots."""
+    """Ridge weights around the share of good documents, and the calibration curve's knots.
+
+    A model that has not seen both classes has no ``envelope``.
+    """
 
     features: FourierFeatures
     weights: np.ndarray
     base_rate: float
     knots: np.ndarray
     probabilities: np.ndarray
+    envelope: Envelope | None = None
 
     def probability(self, statistics: np.ndarray) -> np.ndarray:
         ridge = self.base_rate + self.features(statistics) @ self.weights
-        return np.interp(ridge, self.knots, self.probabilities)
+        calibrated = np.interp(ridge, self.knots, self.probabilities)
+        return calibrated * self.envelope.familiarity(statistics) if self.envelope else calibrated
 
 
 def isotonic(totals: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -111,6 +138,12 @@ def _calibration_curve(scored: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return pooled["step"].to_numpy() * CALIBRATION_STEP, probabilities
 
 
+def _envelope(good: DataFrame) -> Envelope:
+    columns = [F.col("statistics")[index] for index in SPELLING]
+    means, spreads = good.agg(*(F.array(*map(f, columns)) for f in (F.avg, F.stddev_pop))).first()
+    return Envelope(np.array(means), np.maximum(spreads, MIN_SPREAD))
+
+
 def _fit(examples: DataFrame, n_features: int, penalty: float, seed: int) -> QualityModel:
     n_statistics = text_statistics(pa.array([b""])).shape[1]
     spreads = [F.stddev_pop(F.col("statistics")[index]) for index in range(n_statistics)]
@@ -136,7 +169,8 @@ def _fit(examples: DataFrame, n_features: int, penalty: float, seed: int) -> Qua
         return pa.record_batch({"ridge": base_rate + others / (1 - leverage)})
 
     scored = jobs.with_computed(examples, leave_one_out, "ridge double", "statistics", "label")
-    return QualityModel(features, weights, base_rate, *_calibration_curve(scored))
+    envelope = _envelope(examples.where("label > 0")) if 0 < base_rate < 1 else None
+    return QualityModel(features, weights, base_rate, *_calibration_curve(scored), envelope)
 
 
 def fit_quality_model(
@@ -164,9 +198,10 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability from 0 to 1 that the whole text is of good quality.
 
-    Null and empty texts are scored as a text without words, and equal texts score the same. Rows
-    are scored one by one without a shuffle, so long texts, repeated rows and empty tables need no
-    care. Other columns are kept, unless they are named ``score``.
+    Null and empty texts are scored as a text without words: 0, unless good examples were like that.
+    A long text is measured whole, in about twenty times its size of memory. Equal texts and
+    repeated rows score the same, and an empty table gives no rows. There is no shuffle. Other
+    columns are kept, unless they are named ``score``.
     """
 
     def measure(texts: pa.Array) -> pa.RecordBatch:
