@@ -71,6 +71,16 @@ def test_classes_are_those_of_comparing_all_pairs(spark, settings):
     assert bag(found) == Counter((row, first, row == first) for row, first in expected.items())
 
 
+def test_pages_of_one_template_are_told_apart_exactly(spark):
+    rng = random.Random(4)
+    template = words(rng, 300)
+    texts = [" ".join(edited(rng, template, rng.choice([3, 7, 7, 7]))) for _ in range(250)]
+    expected = brute_force(texts)
+    assert 150 < len(set(expected.values())) < 250
+    found = near_duplicate_classes(documents(spark, texts))
+    assert bag(found) == Counter((row, first, row == first) for row, first in expected.items())
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     one, other, third = (prose(random.Random(seed), 8) for seed in range(3))
     texts = [one, one, one + " more", other, third, third + " more", None, ""]

@@ -8,12 +8,15 @@
 4. Candidates are verified by their exact weighted Jaccard similarity: first each with the most
    typical text of its band, which links a family of any size in linear time, and then in tiles
    with all that this left in another class. Every verifiable link between candidates is honoured.
+   Pages of one template share bands without being similar, so a tile first rules such pairs out
+   in bulk, by a matrix product that bounds their overlap from above.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -35,6 +38,11 @@ from wardbook.workspace import scratch_folder
 # Keeps rounding from failing a similarity that is exactly the threshold.
 _SLACK = 1e-9
 
+# More than single precision can take off an upper bound.
+_BOUND_MARGIN = 1.002
+_BOUNDS_PER_STEP = 1 << 19
+_MAX_BOUND_COLUMNS = 1 << 14
+
 _COUNTS = "block long, bucket long, hashes binary, counts binary"
 _SIGNED = """
     node long, total double, shared double, hashes binary, weights binary, bands array<long>
@@ -163,13 +171,42 @@ def _signed_texts(texts: DataFrame, settings: MinHashSettings, scratch: str) ->
     return jobs.stage(signed.withColumn("size", F.octet_length("hashes") / 8), scratch)
 
 
+def _root_weights(codes: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row per text, such that the product of two rows is at least the overlap of their texts.
+
+    The lesser of two weights is at most the product of their roots. That also holds for sums of
+    weights, so shingles may share a column; the most common ones do so only with rare ones.
+    """
+    holders, n_texts = np.bincount(codes), len(offsets) - 1
+    width = 1 + min(np.count_nonzero(holders > 1), 3 * len(codes) // n_texts, _MAX_BOUND_COLUMNS)
+    column = np.empty(len(holders), np.int64)
+    column[np.argsort(-holders)] = np.arange(len(holders)) % width
+    cells = ragged.owners(offsets) * width + column[codes]
+    sums = np.bincount(cells, weights * (holders > 1)[codes], n_texts * width)
+    return np.sqrt(sums.astype(np.float32)).reshape(n_texts, width)
+
+
+def _possible_partners(
+    roots: np.ndarray, total: np.ndarray, probes: np.ndarray, right: np.ndarray, threshold: float
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each probe with the other rows of ``right`` that its bound leaves in question, if any."""
+    needed = (total * threshold / (1 + threshold) / _BOUND_MARGIN).astype(np.float32)
+    theirs, step = roots[right].T, max(_BOUNDS_PER_STEP // max(len(right), 1), 1)
+    for first in range(0, len(probes), step):
+        some = probes[first : first + step]
+        possible = roots[some] @ theirs >= needed[some, None] + needed[right]
+        possible &= some[:, None] != right
+        for row in np.flatnonzero(possible.any(axis=1)):
+            yield some[row], right[possible[row]]
+
+
 def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Enough links between the tile's families to connect all that have a similar pair."""
     hashes, offsets = ragged.unpack(tile["hashes"], np.uint64)
     weights, sizes = ragged.unpack(tile["weights"], np.float32)[0], np.diff(offsets)
     codes, distinct = pd.factorize(hashes)
-    total, shared, settled, on_left, on_right = (
-        tile[name].to_numpy() for name in ("total", "shared", "settled", "on_left", "on_right")
+    total, settled, on_left, on_right = (
+        tile[name].to_numpy() for name in ("total", "settled", "on_left", "on_right")
     )
     family, probed = tile["family"].to_numpy().copy(), np.zeros(len(tile), bool)
 
@@ -177,9 +214,10 @@ def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
         return overlap >= (threshold - _SLACK) * (total[probe] + total[others] - overlap)
 
     links, probe_weights = [], np.zeros(len(distinct), np.float32)
-    for probe in np.flatnonzero(on_left & ~settled):
-        others = np.flatnonzero(on_right & ~probed & (family != family[probe]))
-        others = others[similar(np.minimum(shared[probe], shared[others]), probe, others)]
+    roots = _root_weights(codes, weights, offsets)
+    sides = np.flatnonzero(on_left & ~settled), np.flatnonzero(on_right)
+    for probe, others in _possible_partners(roots, total, *sides, threshold):
+        others = others[~probed[others] & (family[others] != family[probe])]
         probed[probe] = True
         own = slice(offsets[probe], offsets[probe + 1])
         theirs = ragged.ranges(offsets[others], sizes[others])
