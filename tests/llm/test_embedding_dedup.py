@@ -4,6 +4,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.helpers import bag
 from wardbook.llm.embedding_dedup import IndexSettings, near_duplicate_vectors
@@ -27,7 +28,8 @@ def table_of(vectors):
     return pa.table({"vec_id": range(len(vectors)), "embedding": embedding})
 
 
-def test_links_and_groups_are_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("options", [{}, {"n_cells": 1}, {"broadcast_values": 32 * 12}])
+def test_links_and_groups_are_those_of_comparing_all_pairs(spark, options):
     rng = np.random.default_rng(1)
     lone = unit(rng.standard_normal((200, 32)))
     cluster = [at_cosine(rng, lone[0], rng.uniform(0.965, 0.999)) for _ in range(150)]
@@ -38,7 +40,7 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark):
     vectors = [*lone, *cluster, *arc, *misses, *[cluster[0]] * 30, 50 * lone[3], *odd]
     embeddings = table_of([vectors[at] for at in rng.permutation(len(vectors))])
 
-    index = IndexSettings(block_vectors=25)
+    index = IndexSettings(block_vectors=25, **options)
     found = near_duplicate_vectors(spark.createDataFrame(embeddings), index=index)
     expected = duckdb.connect().register("embeddings", embeddings).sql(EMBEDDING_GROUPS_SQL)
     assert found.columns == expected.columns
@@ -54,6 +56,16 @@ def test_the_index_finds_nearly_all_pairs_that_barely_reach_the_threshold(spark)
     assert sum(row.n_links for row in rows) / len(rows) > 0.98
 
 
+def test_an_index_in_two_levels_finds_nearly_all_of_them_too(spark):
+    rng = np.random.default_rng(3)
+    originals = unit(rng.standard_normal((3000, 64)))
+    vectors = spark.createDataFrame(table_of([*originals, *at_cosine(rng, originals, 0.9501)]))
+    index = IndexSettings(n_cells=400, broadcast_values=64 * 40)
+    rows = near_duplicate_vectors(vectors, index=index).collect()
+    assert all((r.n_links, r.component_id) in {(1, r.vec_id % 3000), (0, r.vec_id)} for r in rows)
+    assert sum(row.n_links for row in rows) / len(rows) > 0.97
+
+
 def test_odd_ids_lengths_and_magnitudes(spark):
     vectors = [(4, [1e300, 1e300]), (4, [1e300, 1e300]), (None, [1e-320, 1e-320]), (None, None)]
     vectors += [(2, [1.0, 1.0, 0.0]), (1, [1.0, 1.0, 0.01])]

@@ -7,6 +7,9 @@ only link counts and a spanning forest.
 
 The vectors within half the threshold angle of a centroid are all linked to each other. Such a
 family is counted rather than compared, so a huge cluster of near copies takes linear time.
+
+Centroids that are too many to send to every task are kept in two levels. Only the centroids of
+*regions* go to every task; each region's own cells are fitted and searched where its vectors are.
 """
 
 from __future__ import annotations
@@ -24,14 +27,15 @@ from wardbook.llm import jobs, linking, ragged
 from wardbook.llm.jobs import Batches
 from wardbook.operators.components import connected_components
 from wardbook.operators.joins import join_summary
+from wardbook.operators.ranking import first_rows
 from wardbook.workspace import scratch_folder
 
-# The centroids go to every task, so their numbers are bounded: 32 MB in double precision.
-MAX_CENTROID_VALUES = 1 << 22
-
 # The most cosines between vectors and centroids that a task holds at a time.
 _COSINES_PER_STEP = 1 << 21
 
+# With two levels, the regions in which a vector's cells are sought, for each of its probes.
+_REGIONS_PER_PROBE = 2
+
 _PLACED = "node long, copies long, unit binary, cells array<long>, family long"
 _FINDINGS = "node long, n_links long, root long"
 
@@ -42,7 +46,10 @@ class IndexSettings:
 
     By default there are twice as many cells as the square root of the vectors, which balances
     placing against comparing. More ``probes``, the cells that a vector is put in, find more links.
-    ``block_vectors`` bounds a task's memory and never changes the result.
+    ``n_cells=1`` is the exact search: it compares all pairs, in tiles, and misses no link.
+
+    Centroids of more than ``broadcast_values`` numbers in all, 32 MB by default, are kept in two
+    levels. ``block_vectors`` bounds a task's memory and never changes the result.
     """
 
     n_cells: int | None = None
@@ -50,6 +57,7 @@ class IndexSettings:
     sample_per_cell: int = 40
     iterations: int = 4
     block_vectors: int = 1024
+    broadcast_values: int = 1 << 22
 
 
 def _unit_vectors(matrix: np.ndarray) -> np.ndarray:
@@ -79,6 +87,12 @@ def _without_twins(centroids: np.ndarray, threshold: float) -> np.ndarray:
     return centroids[~np.concatenate(twins)]
 
 
+def _moved(centroids: np.ndarray, sums: np.ndarray, threshold: float) -> np.ndarray:
+    """One step of spherical k-means. A centroid without members stays where it is."""
+    moved = np.where(sums.any(axis=1, keepdims=True), sums, centroids)
+    return _without_twins(_unit_vectors(moved), threshold)
+
+
 def _add_to_nearest(sums: np.ndarray, batch: pa.RecordBatch, centroids: np.ndarray) -> None:
     units = _unit_vectors(jobs.matrix_of(batch["vector"]))
     np.add.at(sums, _nearest_cells(units, centroids, 1)[:, 0], units)
@@ -98,31 +112,98 @@ def _fit_centroids(
         for _ in range(index.iterations):
             add = partial(_add_to_nearest, centroids=centroids)
             sums = jobs.summed_matrix(sample, centroids.shape, add)
-            moved = np.where(sums.any(axis=1, keepdims=True), sums, centroids)
-            centroids = _without_twins(_unit_vectors(moved), threshold)
+            centroids = _moved(centroids, sums, threshold)
     return centroids
 
 
+def _half_angle(threshold: float) -> float:
+    return math.sqrt((1 + threshold) / 2) + 1e-9
+
+
+def _units_of(table: pa.Table) -> np.ndarray:
+    return ragged.unpack(table["unit"], np.float64)[0].reshape(len(table), -1)
+
+
+def _packed_units(units: np.ndarray) -> pa.Array:
+    return ragged.pack(units.ravel(), np.arange(len(units) + 1) * units.shape[1])
+
+
 def _place(batches: Batches, centroids: np.ndarray, threshold: float, probes: int) -> Batches:
-    half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
     for batch in batches:
         units = _unit_vectors(jobs.matrix_of(batch["vector"]))
         cells = _nearest_cells(units, centroids, probes)
-        central = (units * centroids[cells[:, 0]]).sum(axis=1) >= half_angle
+        central = (units * centroids[cells[:, 0]]).sum(axis=1) >= _half_angle(threshold)
         yield pa.record_batch(
             {
                 "node": batch["node"],
                 "copies": batch["copies"],
-                "unit": ragged.pack(units.ravel(), np.arange(len(units) + 1) * units.shape[1]),
+                "unit": _packed_units(units),
                 "cells": jobs.lists_of(cells),
                 "family": pa.array(cells[:, 0], mask=~central),
             }
         )
 
 
+def _fit_region(sample: pa.Table, n_cells: int, threshold: float, iterations: int) -> pa.Table:
+    units = _units_of(sample.sort_by("lot"))
+    centroids = _without_twins(units[:n_cells], threshold)
+    for _ in range(iterations):
+        sums = np.zeros_like(centroids)
+        np.add.at(sums, _nearest_cells(units, centroids, 1)[:, 0], units)
+        centroids = _moved(centroids, sums, threshold)
+    region = sample["region"][0]
+    cells = region.as_py() * n_cells + np.arange(len(centroids))
+    columns = [pa.repeat(region, len(cells)), cells, _packed_units(centroids)]
+    return pa.table(columns, ["region", "cell", "unit"])
+
+
+def _search_region(visitors: pa.Table, cells: pa.Table, probes: int) -> pa.Table:
+    found = {"node": np.empty(0, np.int64), "cell": np.empty(0, np.int64), "cosine": np.empty(0)}
+    if len(visitors) and len(cells):
+        units, centroids = _units_of(visitors), _units_of(cells := cells.sort_by("cell"))
+        nearest = _nearest_cells(units, centroids, probes).T
+        found["node"] = np.tile(visitors["node"].to_numpy(), len(nearest))
+        found["cell"] = cells["cell"].to_numpy()[nearest.ravel()]
+        found["cosine"] = np.concatenate([(units * centroids[at]).sum(axis=1) for at in nearest])
+    return pa.table(found)
+
+
+def _in_finer_cells(
+    routed: DataFrame, per_region: int, threshold: float, index: IndexSettings, scratch: str
+) -> DataFrame:
+    """Turn the ``cells`` of vectors that were placed in regions into cells within those regions."""
+    at_home = routed.select(F.col("cells")[0].alias("region"), "unit")
+    n_drawn = per_region * index.sample_per_cell
+    sample = first_rows(at_home, ["region"], [F.xxhash64("unit")], n_drawn, "lot")
+    fit = partial(_fit_region, n_cells=per_region, threshold=threshold, iterations=index.iterations)
+    centroids = jobs.map_groups(sample, ["region"], fit, "region long, cell long, unit binary")
+
+    # A crowded region is searched in parts, each of which gets a copy of its centroids.
+    visits = routed.select("node", "unit", F.explode("cells").alias("region"))
+    parts = visits.groupBy("region").agg(F.ceil(F.count("*") / index.block_vectors).alias("parts"))
+    own, each = F.pmod(F.xxhash64("node"), "parts"), F.expr("explode(sequence(0, parts - 1))")
+    visits, centroids = (
+        join_summary(side, parts, ["region"])
+        .withColumn("part", part)
+        .withColumn("part", F.concat_ws("/", "region", "part"))
+        for side, part in ((visits, own), (centroids, each))
+    )
+    search = partial(_search_region, probes=index.probes)
+    schema = "node long, cell long, cosine double"
+    near = jobs.map_group_pairs(visits, jobs.stage(centroids, scratch), "part", search, schema)
+
+    ranked = F.sort_array(F.collect_list(F.struct("cosine", "cell")), asc=False)
+    best = near.groupBy("node").agg(F.slice(ranked, 1, index.probes).alias("best"))
+    nearest = F.col("best")[0]
+    family = F.when(nearest.cosine >= _half_angle(threshold), nearest.cell)
+    # Every vector lists equally many cells, if need be by repeating its nearest.
+    cells = F.concat("best.cell", F.array_repeat(nearest.cell, index.probes - F.size("best")))
+    return routed.join(best, "node").withColumns({"cells": cells, "family": family}).drop("best")
+
+
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """For each node with a link that this tile must count: how many, and its lowest connection."""
-    units = ragged.unpack(tile["unit"], np.float64)[0].reshape(len(tile), -1)
+    units = _units_of(tile)
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("on_left", "on_right"))
     near = units[left] @ units[right].T >= threshold
     one, other = np.nonzero(np.triu(near, 1) if len(left) + len(right) > len(tile) else near)
@@ -149,13 +230,16 @@ def _findings(
     """Partial link counts of the vectors of one length, each with a node that it connects to."""
     nodes = nodes.where(F.col("width") == width)
     n_cells = index.n_cells or math.ceil(2 * math.sqrt(n_nodes))
-    n_cells = max(1, min(n_cells, MAX_CENTROID_VALUES // width))
-    centroids = _fit_centroids(nodes, n_nodes, n_cells, threshold, index)
-    place = partial(_place, centroids=centroids, threshold=threshold, probes=index.probes)
+    per_region = math.ceil(n_cells / max(index.broadcast_values // width, 1))
+    centroids = _fit_centroids(nodes, n_nodes, math.ceil(n_cells / per_region), threshold, index)
+    probes = index.probes * (_REGIONS_PER_PROBE if per_region > 1 else 1)
+    place = partial(_place, centroids=centroids, threshold=threshold, probes=probes)
     placed = jobs.map_batches(nodes.select("node", "copies", "vector"), place, _PLACED)
     placed = jobs.stage(placed, scratch)
+    if per_region > 1:
+        placed = jobs.stage(_in_finer_cells(placed, per_region, threshold, index, scratch), scratch)
 
-    members = placed.select("node", "family", F.explode("cells").alias("group"))
+    members = placed.select("node", "family", F.explode(F.array_distinct("cells")).alias("group"))
     members = jobs.stage(linking.with_largest_family(members), scratch).drop("family")
     tiles = linking.in_tiles(members, F.lit(1), index.block_vectors).join(placed, "node")
     compare = partial(_compare_tile, threshold=threshold)
