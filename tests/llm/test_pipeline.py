@@ -1,14 +1,32 @@
 import random
 import zlib
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from tests.helpers import keyed
-from tests.llm.corpus import WORD_FILE, documents, junk, library_ids, prose
+from tests.llm.corpus import (
+    WORD_FILE,
+    documents,
+    junk,
+    library_ids,
+    needs_tokenizers,
+    prose,
+    strange_junk,
+)
+
+pytestmark = needs_tokenizers
 
 DOCUMENT_STAGES = dict(corpus_pipeline.STAGES[:-1])
+SURVIVORS = {
+    "quality_classifier": [5, 6, 6, 9],
+    "quality_rules": [5, 6, 6, 9],
+    "minhash_near_dedup": [5, 6, 8, 9],
+    "suffix_array_dedup": [5, 6, 6, None, 8, 9],
+}
 
 
 @pytest.fixture(scope="module")
@@ -16,6 +34,7 @@ def texts():
     rng = random.Random(9)
     made = {doc_id: prose(rng, rng.randint(5, 9)) for doc_id in range(120)}
     made |= {doc_id: junk(rng) for doc_id in range(120, 170)}
+    made |= dict(enumerate(strange_junk(), 300))
     return made | {
         200: made[0],
         201: made[1] + " Added.",
@@ -42,7 +61,10 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, texts,
         doc_id: zlib.crc32(np.array([*ids, 1], "<u4").tobytes())
         for doc_id, ids in zip(expected, library_ids(WORD_FILE, expected.values()))
     }
+    work = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(work.glob("wardbook-*/"))
     pieces = keyed(corpus_pipeline.run(spark, corpus_dir), "doc_id")
+    assert len(set(work.glob("wardbook-*/")) - before) == 1
     assert {doc_id: piece.ids_crc32 for doc_id, piece in pieces.items()} == checksums
 
 
@@ -53,7 +75,11 @@ def test_a_stage_returns_the_columns_it_was_given_whatever_the_rows(spark, texts
     docs = documents(spark, odd, [5, 6, 6, None, 8, 9], n_chars=len(texts[5]), **clashing)
     result = DOCUMENT_STAGES[name](spark, docs, corpus_dir)
     assert result.dtypes == docs.dtypes
-    assert docs.where("doc_id = 5").first() in result.collect()
+    rows = result.collect()
+    assert docs.where("doc_id = 5").first() in rows
+    assert Counter(row.doc_id for row in rows) == Counter(SURVIVORS[name])
+    # The two copies repeat each other from end to end, so cutting passages empties both.
+    assert {bool(row.text) for row in rows if row.doc_id == 6} == {name != "suffix_array_dedup"}
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

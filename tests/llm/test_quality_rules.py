@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from tests.helpers import bag, keyed, read_rows
-from tests.llm.corpus import ODD_TEXTS, awkward_texts, documents, junk, prose
-from wardbook.llm import crf, queries
+from tests.llm.corpus import ODD_TEXTS, awkward_texts, documents, junk, prose, strange_junk
+from wardbook.llm import crf, notices, queries
 from wardbook.llm.quality_rules import PRIOR, apply_quality_rules, keep_by_rules, learn_line_model
 from wardbook.llm.statements import BASE_RULES_SQL
 
@@ -80,6 +80,27 @@ def test_a_model_learnt_from_the_corpus_finds_its_boilerplate(spark):
     assert bag(keep_by_rules(docs, model)) == bag(docs.where("doc_id < 180"))
 
 
+@pytest.mark.parametrize("most_broadcast", [notices.MAX_BROADCAST_NOTICES, 0])
+def test_a_long_notice_is_boilerplate_but_near_copies_are_not(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(notices, "MAX_BROADCAST_NOTICES", most_broadcast)
+    rng = random.Random(5)
+    notice, original = prose(rng, 3).replace("\n", " é "), prose(rng, 8)
+    pages = [f"{prose(rng, 3)}\n{notice}\n{prose(rng, 5)}" for _ in range(30)]
+    copies = [f"{original}\n{prose(rng, 1)}" for _ in range(30)]
+    texts = [*pages, *copies, f"{notice}\nHardly anything else.", *strange_junk()]
+    docs = documents(spark, texts, notices="mine", digest="mine")
+    found = notices.find_notices(docs)
+    assert len(notice) > 400 and found.count() == 1
+
+    judged = keyed(apply_quality_rules(docs, learn_line_model(docs, found), found), "doc_id")
+    assert [judged[row].boilerplate_lines for row in range(60)] == [[3]] * 30 + [[]] * 30
+    assert {doc_id for doc_id, row in judged.items() if row.kept} == set(range(60))
+    for row in judged.values():
+        sizes = [len("".join(line.split())) for line in (row.text or "").split("\n")]
+        boilerplate = sum(sizes[line] for line in row.boilerplate_lines)
+        assert row.kept == (not row.base_failed and 2 * boilerplate <= sum(sizes))
+
+
 def test_the_verdict_follows_quality_labels_that_it_never_saw(spark, sample_dir):
     judged = keyed(queries.quality_rule_verdicts(spark, sample_dir), "doc_id")
     labelled = [(judged[row["doc_id"]], row["quality"]) for row in read_rows(sample_dir, "labels")]

@@ -1,25 +1,26 @@
 """Keeping documents that are mostly content rather than boilerplate.
 
 Two base rules reject texts that are too short or too repetitive. In the others, a conditional
-random field labels each line by its own looks and by its neighbours, and the share of characters
-in content lines decides. The field can learn from lines labelled by hand, or from the corpus
-itself, where a few rules of thumb label the clear cases and leave the rest open.
+random field labels each line by its own looks, by whether it recurs across the corpus, and by its
+neighbours. The share of characters in content lines decides. The field can learn from lines
+labelled by hand, or from the corpus itself, where a few rules of thumb label the clear cases and
+leave the rest open.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardbook.llm import crf, jobs, ragged
 from wardbook.llm.jobs import PORTION_BYTES, Batches
+from wardbook.llm.notices import find_notices, with_notices
 from wardbook.llm.text_measures import Kind, Texts, share
-from wardbook.operators.joins import join_summary
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -33,6 +34,8 @@ PRIOR_WEIGHTS = {
     "ends_sentence": -1.5,
     "at_edge": 0.5,
     "is_repeat": 8.0,
+    "is_notice": 20.0,
+    "few_letters": 30.0,
     "symbol_share": 50.0,
     "capital_share": 8.0,
     "digit_share": 4.0,
@@ -41,9 +44,6 @@ PRIOR_WEIGHTS = {
 }
 PRIOR = crf.ChainModel(np.array([*PRIOR_WEIGHTS.values()]), np.array([[0.5, -0.5], [-0.5, 0.5]]))
 
-# A line of at most so many bytes that so many different texts hold is a header, footer or notice.
-RECURRING_BYTES, RECURRING_TEXTS = 160, 5
-
 LINES_PER_EXAMPLE = 16
 
 _VERDICT = """
@@ -55,7 +55,7 @@ _VERDICT = """
 class _Lines:
     """The lines that have a word, as the random field sees them."""
 
-    def __init__(self, texts: Texts) -> None:
+    def __init__(self, texts: Texts, is_notice: np.ndarray) -> None:
         self.among_all = lines = np.flatnonzero(texts.line_has_words)
         self.offsets = np.searchsorted(lines, texts.line_offsets)
         self.owners = ragged.owners(self.offsets)
@@ -71,6 +71,8 @@ class _Lines:
             "ends_sentence": texts.line_ends_sentence[lines],
             "at_edge": first | np.roll(first, -1),
             "is_repeat": texts.line_is_repeat[lines],
+            "is_notice": is_notice[lines],
+            "few_letters": 2 * (kinds[:, Kind.LETTER] + kinds[:, Kind.CAPITAL]) < self.n_chars,
             "symbol_share": share(kinds[:, Kind.SYMBOL], self.n_chars),
             "capital_share": share(kinds[:, Kind.CAPITAL], self.n_chars),
             "digit_share": share(kinds[:, Kind.DIGIT], self.n_chars),
@@ -80,13 +82,14 @@ class _Lines:
         self.features = np.column_stack([features[name] for name in PRIOR_WEIGHTS])
 
 
-def line_table(docs: DataFrame) -> DataFrame:
+def line_table(docs: DataFrame, notices: DataFrame) -> DataFrame:
     """Each line with a word: ``doc_id``, ``line_no`` from 0, the ``line``, and its ``features``."""
+    docs, is_notice = with_notices(docs.select("doc_id", "text"), notices)
 
     def explode(batches: Batches) -> Batches:
         for batch in ragged.smaller_batches(batches, "text", PORTION_BYTES):
             texts = Texts(batch["text"])
-            lines = _Lines(texts)
+            lines = _Lines(texts, is_notice(texts.lines, batch["notices"]))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(lines.owners),
@@ -97,31 +100,24 @@ def line_table(docs: DataFrame) -> DataFrame:
             )
 
     schema = "doc_id long, line_no long, line binary, features array<double>"
-    lines = jobs.map_batches(jobs.ids_and_texts(docs), explode, schema)
+    typed = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": jobs.text_bytes()})
+    lines = jobs.map_batches(typed, explode, schema)
     return lines.withColumn("line", F.rtrim(F.col("line").cast("string"), F.lit("\n")))
 
 
-def recurring_lines(docs: DataFrame) -> DataFrame:
-    """Each short ``line`` that many different texts of the whole corpus hold."""
-    texts = docs.select(F.xxhash64("text").alias("digest"), F.split("text", "\n").alias("lines"))
-    lines = texts.select("digest", F.explode("lines").alias("line"))
-    short = lines.where(F.octet_length("line").between(1, RECURRING_BYTES))
-    counted = short.groupBy("line").agg(F.count_distinct("digest").alias("n_texts"))
-    return counted.where(F.col("n_texts") >= RECURRING_TEXTS)
-
-
-def label_clear_lines(lines: DataFrame, recurring: DataFrame) -> DataFrame:
+def label_clear_lines(lines: DataFrame) -> DataFrame:
     """Give a ``line_table`` a ``label`` where rules of thumb can tell; null elsewhere."""
     feature = {name: F.col("features")[index] for index, name in enumerate(PRIOR_WEIGHTS)}
     boilerplate = (
-        F.isnotnull("n_texts")
+        (feature["is_notice"] == 1)
+        | (feature["few_letters"] == 1)
         | (feature["is_repeat"] == 1)
         | (feature["symbol_share"] > 0.1)
         | (feature["capital_share"] > 0.5)
     )
     prose = (feature["ends_sentence"] == 1) | (feature["log_words"] > math.log(20))
     label = F.when(boilerplate, BOILERPLATE).when(prose, CONTENT)
-    return join_summary(lines, recurring, ["line"], "left").withColumn("label", label)
+    return lines.withColumn("label", label)
 
 
 def fit_line_model(labelled: DataFrame, max_examples: int = 4000) -> crf.ChainModel:
@@ -143,21 +139,23 @@ def fit_line_model(labelled: DataFrame, max_examples: int = 4000) -> crf.ChainMo
     return crf.fit(jobs.matrix_of(features), offsets, labels.to_numpy(), PRIOR)
 
 
-def learn_line_model(docs: DataFrame, sample_docs: int = 2000) -> crf.ChainModel:
+def learn_line_model(
+    docs: DataFrame, notices: DataFrame | None = None, sample_docs: int = 2000
+) -> crf.ChainModel:
     """Learn from the clear lines of about ``sample_docs`` documents, without labels by hand.
 
-    Which lines recur is counted over all documents.
+    Unless they are given, the ``notices`` are found in all of ``docs``.
     """
     scale = 1 << 40
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(scale))
     sample = docs.where(lot < scale * sample_docs / max(docs.count(), 1))
-    labelled = label_clear_lines(line_table(sample), recurring_lines(docs))
+    labelled = label_clear_lines(line_table(sample, notices or find_notices(docs)))
     return fit_line_model(labelled, max_examples=2 * sample_docs)
 
 
-def _judge(column: pa.Array, model: crf.ChainModel, min_content_share: float) -> pa.RecordBatch:
-    texts = Texts(column)
-    lines = _Lines(texts)
+def _judge(
+    texts: Texts, lines: _Lines, model: crf.ChainModel, min_content_share: float
+) -> pa.RecordBatch:
     kinds = ragged.row_sums(texts.line_kinds, texts.line_offsets)
     n_words, word_chars = np.diff(texts.word_offsets), kinds.sum(axis=1)
     n_repeat_words = ragged.row_sums(texts.in_repeated_window, texts.word_offsets)
@@ -181,27 +179,47 @@ def _judge(column: pa.Array, model: crf.ChainModel, min_content_share: float) ->
     )
 
 
+def _boxed_verdicts(
+    docs: DataFrame, model: crf.ChainModel, notices: DataFrame | None, min_content_share: float
+) -> DataFrame:
+    boxed, is_notice = with_notices(jobs.boxed(docs), notices or find_notices(docs))
+
+    def judge(column: pa.Array, own_notices: pa.Array) -> pa.RecordBatch:
+        texts = Texts(column)
+        lines = _Lines(texts, is_notice(texts.lines, own_notices))
+        return _judge(texts, lines, model, min_content_share)
+
+    return jobs.with_text_measures(boxed, judge, _VERDICT, "notices")
+
+
 def apply_quality_rules(
-    docs: DataFrame, model: crf.ChainModel, min_content_share: float = 0.5
+    docs: DataFrame,
+    model: crf.ChainModel,
+    notices: DataFrame | None = None,
+    min_content_share: float = 0.5,
 ) -> DataFrame:
     """Add each whole text's measures, its ``boilerplate_lines``, and the verdict ``kept``.
 
     The measures are ``n_words``, the characters in them (``word_chars``), ``n_symbols``, the lines
     that repeat an earlier one (``n_dup_lines``), and the words in repeated windows of three
     (``n_repeat_words``). ``base_failed`` marks texts with too few words or too many repeated ones.
-    The others are kept if their ``content_share`` is at least ``min_content_share``.
+    The others are kept if their ``content_share`` is at least ``min_content_share``. Unless they
+    are given, the ``notices`` are found in ``docs``.
 
-    Null and empty texts measure 0 and fail. A line that scores the same either way is content. Rows
-    are judged one by one without a shuffle, so long texts, repeated rows and empty tables need no
-    care. Other columns are kept, unless they have one of these names.
+    Null and empty texts measure 0 and fail. A line that scores the same either way is content. A
+    long text is measured whole, in about twenty times its size of memory. Repeated rows get the
+    same verdict and make no line a notice, and an empty table gives no rows. Other columns are
+    kept, unless they have one of these names.
     """
-    judge = partial(_judge, model=model, min_content_share=min_content_share)
-    return jobs.with_text_measures(docs, judge, _VERDICT)
+    judged = _boxed_verdicts(docs, model, notices, min_content_share)
+    return jobs.unboxed(judged, *StructType.fromDDL(_VERDICT).names)
 
 
 def keep_by_rules(
-    docs: DataFrame, model: crf.ChainModel, min_content_share: float = 0.5
+    docs: DataFrame,
+    model: crf.ChainModel,
+    notices: DataFrame | None = None,
+    min_content_share: float = 0.5,
 ) -> DataFrame:
     """The rows that ``apply_quality_rules`` keeps, with all their columns unchanged."""
-    judged = apply_quality_rules(jobs.boxed(docs), model, min_content_share)
-    return jobs.unboxed(judged.where("kept"))
+    return jobs.unboxed(_boxed_verdicts(docs, model, notices, min_content_share).where("kept"))

@@ -23,6 +23,7 @@ from wardbook.llm import (
     token_files,
     word_bpe,
 )
+from wardbook.llm.notices import find_notices
 from wardbook.llm.tokenizer import ID_TYPE, tokenizer_path
 from wardbook.workspace import new_folder
 
@@ -98,8 +99,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of length and repetition, its boilerplate, and the verdict."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = quality_rules.learn_line_model(docs)
-    return quality_rules.apply_quality_rules(docs, model).drop("text")
+    notices = find_notices(docs)
+    model = quality_rules.learn_line_model(docs, notices)
+    return quality_rules.apply_quality_rules(docs, model, notices).drop("text")
 
 
 def document_token_counts(
