@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.llm import jobs, minhash, quality_classifier, quality_rules, queries, suffix_dedup
-from wardbook.workspace import scratch_folder
+from wardbook.llm.notices import find_notices
+from wardbook.workspace import scratch_folder, temporary_tables
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +24,8 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are short, repetitive or mostly boilerplate."""
-    return quality_rules.keep_by_rules(docs, quality_rules.learn_line_model(docs))
+    notices = find_notices(docs)
+    return quality_rules.keep_by_rules(docs, quality_rules.learn_line_model(docs, notices), notices)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +34,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs twice, and count ``n_chars`` anew. No document goes."""
+    """Cut out every passage that occurs twice, and count ``n_chars`` anew.
+
+    No document goes. One of which nothing is left stays as an empty text, and is packed as its end
+    id alone.
+    """
     cut = suffix_dedup.remove_repeated_passages(jobs.boxed(docs))
     shortened = jobs.unboxed(cut)
     if "n_chars" not in docs.columns:
@@ -60,5 +66,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *earlier, last = (stage for _, stage in STAGES)
     with scratch_folder(spark, "pipeline") as scratch:
         for stage in earlier:
-            docs = jobs.stage(stage(spark, docs, sf_dir), scratch)
+            with temporary_tables(spark):
+                docs = jobs.stage(stage(spark, docs, sf_dir), scratch)
         return jobs.stage(last(spark, docs, sf_dir))
