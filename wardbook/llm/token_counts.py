@@ -110,8 +110,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``, as a byte-level BPE tokenizer would count each whole text.
 
     No token is added at either end, and a special string within a text is one token. Null and empty
-    texts have 0 of both. Rows are counted one by one without a shuffle, so long texts, repeated
-    rows and empty tables need no care. Other columns are kept, unless they have one of these names.
+    texts have 0 of both. A long text is counted whole, in about twenty times its size of memory.
+    Repeated rows get the same counts, and an empty table gives no rows. There is no shuffle. Other
+    columns are kept, unless they have one of these names.
     """
     definition = read_definition(tokenizer_file)
     check_compilable(json.loads(definition))
