@@ -276,3 +276,11 @@ def test_referral_checks_use_the_workbook_and_any_recorded_type_or_destination(s
         ("unknown", "unknown_referrer", "Other inter-Hosp trf", None),
         ("unknown", "outcome", "To psychiatric ward", None),
     }
+
+
+def test_the_two_medical_departments_are_related_only_on_request(run):
+    names = ["Fast Medicine", "Fast Medicine", "Chronic Medicine"]
+    surgeries = named_rows("sub_specialty", *zip(names), surgeon="Dr S", operation_date=JUNE)
+    assert run("surgeon_mismatch_cases", surgeries=surgeries).count() == 1
+    merged = {"related": {"Medicine": names}}
+    assert run("surgeon_mismatch_cases", merged, surgeries=surgeries).count() == 0

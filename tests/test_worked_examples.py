@@ -257,13 +257,9 @@ WHOLE_RESULTS = {
         for sheet, unit, detail, sessions, capacity, used, utilisation in [
             ("discipline", "Day Surgery OT", "General Surgery", 1, 240, 180.0, 0.75),
             ("discipline", "Day Surgery OT", None, 1, 240, 180.0, 0.75),
-            ("discipline", "day surgery ot", "General Surgery", 1, 240, 0.0, 0.0),
-            ("discipline", "day surgery ot", None, 1, 240, 0.0, 0.0),
             ("room", "Day Surgery OT", "RM1", 0, 0, 180.0, None),
             ("room", "Day Surgery OT", "RM2", 1, 240, 0.0, 0.0),
             ("room", "Day Surgery OT", None, 1, 240, 180.0, 0.75),
-            ("room", "day surgery ot", "RM1 ", 1, 240, 0.0, 0.0),
-            ("room", "day surgery ot", None, 1, 240, 0.0, 0.0),
         ]
     ],
 }

@@ -6,11 +6,12 @@ shows as far as it has come. In every cross-tab, null in a label marks the total
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.functions.ambulatory_rules import theatre_seconds
+from wardbook.functions.ambulatory_rules import SURGICAL_DISCIPLINES, specialty, theatre_seconds
 from wardbook.period import DEFAULT_PERIOD, DEFAULT_RUN_DATE, Period
 from wardbook.plans.ambulatory import clinics, facts, pack, surgery, workload
 from wardbook.sources.reports import publish
@@ -109,12 +110,15 @@ def surgeon_mismatch_cases(
     data_dir: str,
     period: Period = DEFAULT_PERIOD,
     output_dir: str | None = None,
+    related: Mapping[str, Sequence[str]] = SURGICAL_DISCIPLINES,
 ) -> DataFrame:
     """Procedures in a surgeon's least-used specialty, which were probably booked to it by mistake.
 
     The monthly counts by surgeon and specialty, against which to judge them, are published.
+    Sub-specialties in one ``related`` group count as one.
     """
     procedures = facts.procedures(Tables(spark, data_dir), period.open_ended())
+    procedures = procedures.withColumn("specialty", specialty(related))
     counts = {"surgeon_specialties": surgery.procedures_by_surgeon_and_specialty(procedures)}
     publish(counts, output_dir or new_folder(spark, "surgeon-checks"), period.last_month().label)
     return surgery.surgeon_mismatch_cases(procedures)
