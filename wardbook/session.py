@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Every sum and sort takes at least one page, however few its rows. By default that is up to
+    # 64 MB; this size still lets a task use 32 GB.
+    "spark.buffer.pageSize": "4m",
 }
 
 
