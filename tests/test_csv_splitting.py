@@ -67,6 +67,7 @@ def test_large_small_and_compressed_files_of_other_tools_read_alike(spark, tmp_p
     text = io.StringIO(newline="")
     csv.writer(text).writerows([("first", "number", "last"), *rows, ()])
     content = (text.getvalue() + 'unquoted 5" nail,100,no line end').encode("utf-8-sig")
+    content = content.replace(b"one\nline 5", b"one\r\nline 5")
     (tmp_path / "large.csv").write_bytes(content)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content, compresslevel=0))
     (tmp_path / "small.csv").write_bytes(b"first,number,last\r\n,7,\r\n")

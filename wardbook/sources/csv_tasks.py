@@ -128,8 +128,12 @@ def _check_header(header: bytes, names: list[str], uri: str) -> None:
 
 
 def read_records(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each ``record`` of stretches that know if they begin ``inside``, but headers and blanks."""
+    """Each ``record`` of stretches that know if they begin ``inside``, but headers and blanks.
+
+    As in Spark's own reader, CRLF within a cell becomes LF if that is how the file's lines end.
+    """
     for file, stretch in _opened(batches):
+        has_crlf = file.readline(CHUNK_BYTES).endswith(b"\r\n")
         header_is_next = stretch["start"] == 0
         for some in records(file, stretch["start"], stretch["end"], stretch["inside"]):
             bare = pc.ascii_rtrim(some.view(pa.string()), "\r\n").view(pa.binary())
@@ -137,4 +141,6 @@ def read_records(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterato
             if header_is_next and len(filled):
                 _check_header(filled[0].as_py(), names, stretch["uri"])
                 filled, header_is_next = filled[1:], False
+            if has_crlf:
+                filled = pc.replace_substring(filled, "\r\n", "\n")
             yield pa.record_batch({"record": filled})
