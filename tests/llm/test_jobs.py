@@ -1,7 +1,6 @@
 import pyarrow as pa
-import pytest
 
-from wardbook.llm.jobs import HELD_BYTES, held_back
+from wardbook.llm.jobs import held_back
 
 BATCHES = [
     pa.record_batch({"text": pa.array(texts, pa.binary())})
@@ -9,14 +8,12 @@ BATCHES = [
 ]
 
 
-@pytest.mark.parametrize("most_bytes", [1, 500, HELD_BYTES])
-def test_held_back_batches_come_out_unchanged(most_bytes):
-    assert list(held_back(iter(BATCHES), most_bytes)) == BATCHES
-    assert list(held_back(iter([]), most_bytes)) == []
+def test_held_back_batches_come_out_unchanged():
+    assert list(held_back(iter(BATCHES))) == BATCHES
+    assert list(held_back(iter([]))) == []
 
 
-@pytest.mark.parametrize(("most_bytes", "n_unread"), [(HELD_BYTES, 0), (1, 3)])
-def test_results_wait_for_the_end_of_the_input_or_the_bound(most_bytes, n_unread):
+def test_results_wait_for_the_end_of_the_input():
     source = iter(BATCHES)
-    next(held_back(source, most_bytes))
-    assert len(list(source)) == n_unread
+    next(held_back(source))
+    assert list(source) == []

@@ -44,5 +44,13 @@ def test_decoding_skips_unknown_ids_and_keeps_other_columns(spark):
     )
 
 
+def test_the_tasks_that_decode_grow_in_number_with_the_blocks(spark):
+    rng = random.Random(2)
+    docs = documents(spark, [prose(rng, 1) for _ in range(400)], partitions=20)
+    tasks = decode(encode(docs, WORD_FILE), WORD_FILE).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 400 and len(sizes) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert decode(encode(documents(spark, []), WORD_FILE), WORD_FILE).collect() == []

@@ -27,9 +27,6 @@ Batches = Iterator[pa.RecordBatch]
 # The bytes of text that a task works on at a time, which bounds its memory.
 PORTION_BYTES = 2 << 20
 
-# The compressed results that a task may hold back while it is still reading.
-HELD_BYTES = 128 << 20
-
 _PACKAGE = Path(__file__).parents[1]
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ZSTD_LEVEL = "parquet.compression.codec.zstd.level"
@@ -114,23 +111,21 @@ def map_batches(
     return frame.mapInArrow(step, schema)
 
 
-def held_back(results: Batches, most_bytes: int = HELD_BYTES) -> Batches:
-    """The same batches, kept compressed until the last is made or they fill ``most_bytes``.
+def held_back(results: Batches) -> Batches:
+    """The same batches, kept compressed until the last is made. The caller bounds the partition.
 
     Spark sends a worker input for as long as it takes any. A quick step with bulky results thus
-    fills its socket in both directions, and then one dropped segment can stall the task for good.
-    Holding the results back lets the two sides take turns.
+    fills its socket in both directions, and such tasks have been seen to stall for good. Holding
+    the results back lets the two sides take turns.
     """
+    if (first := next(results, None)) is None:
+        return
+    held = pa.BufferOutputStream()
     packing = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    unpacking = pa.ipc.IpcReadOptions(use_threads=False)
-    for first in results:
-        held = pa.BufferOutputStream()
-        with pa.ipc.new_stream(held, first.schema, options=packing) as writer:
-            for batch in itertools.chain([first], results):
-                writer.write_batch(batch)
-                if held.tell() >= most_bytes:
-                    break
-        yield from pa.ipc.open_stream(held.getvalue(), options=unpacking)
+    with pa.ipc.new_stream(held, first.schema, options=packing) as writer:
+        for batch in itertools.chain([first], results):
+            writer.write_batch(batch)
+    yield from pa.ipc.open_stream(held.getvalue(), options=pa.ipc.IpcReadOptions(use_threads=False))
 
 
 def map_groups(

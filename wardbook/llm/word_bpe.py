@@ -129,7 +129,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     A null or empty text has no ids, and a very long one is a block of its own. There is one result
     row per input row, also for repeated rows and null ids; an empty table gives none. Other columns
-    are ignored.
+    are ignored. A partition of the result holds about one block.
     """
     definition = read_definition(tokenizer_file)
     splitting = splitting_of(json.loads(definition))
@@ -152,6 +152,9 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         gather = partial(_gather_ids, id_type=id_type)
         by_block = jobs.stage(jobs.map_groups(joined, ["block"], gather, _ENCODED_BLOCKS))
 
+    # As many tasks as blocks, so that a task's share does not grow with the corpus.
+    n_tasks = max(by_block.count(), 1)
+    positions, by_block = (side.repartition(n_tasks, "block") for side in (positions, by_block))
     filled = positions.join(by_block, "block")
     return jobs.map_batches(filled, _from_blocks, "doc_id long, ids array<int>")
 
@@ -199,6 +202,9 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     and a row's ids stay together and in order without a shuffle. A null or empty list gives an
     empty text, and ids outside the vocabulary are skipped, as the tokenizer does. Rows are decoded
     one for one, and other columns are kept, except one named ``decoded``.
+
+    A task keeps its partition's texts, compressed, until it has read all their ids. Partitions
+    from ``encode`` or from a file scan have a bounded size; repartition much larger ones first.
     """
     pieces, between = _piece_table(encoded.sparkSession, read_definition(tokenizer_file))
     others = [name for name in encoded.columns if name.lower() not in ("ids", "decoded")]
