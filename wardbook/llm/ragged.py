@@ -100,6 +100,14 @@ def portions(offsets: np.ndarray, size: int) -> Iterator[slice]:
         first = end
 
 
+def windows(offsets: np.ndarray, size: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """For every ``size`` elements, the rows that they touch, and those rows' offsets cut to fit."""
+    for start in range(0, offsets[-1], size):
+        stop = min(start + size, offsets[-1])
+        first, end = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, stop)
+        yield slice(first, end), np.clip(offsets[first : end + 1], start, stop)
+
+
 def smaller_batches(
     batches: Iterable[pa.RecordBatch], column: str, size: int
 ) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import json
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -82,23 +83,32 @@ def prefix_scan(maps: StateMaps, n_chunks: int) -> tuple[np.ndarray, int]:
     return before[1 : n_chunks + 1], int(maps.exits[entries[n_chunks - 1]])
 
 
+def _in_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+    """The chunks of one scan after another, the texts they belong to, and the offsets of those.
+
+    Every text is filled up with at least one ``END_OF_TEXT``. A long one spans many scans.
+    """
+    text, offsets = ragged.unpack(texts)
+    chunk_offsets = ragged.offsets_of(np.diff(offsets) // CHUNK_BYTES + 1)
+    for rows, bounds in ragged.windows(chunk_offsets, CHUNKS_PER_SCAN):
+        starts = offsets[rows] + (bounds[:-1] - chunk_offsets[rows]) * CHUNK_BYTES
+        ends = np.minimum(starts + np.diff(bounds) * CHUNK_BYTES, offsets[1:][rows])
+        own = bounds - bounds[0]
+        chunks = np.full((own[-1], CHUNK_BYTES), END_OF_TEXT, np.uint8)
+        places = ragged.ranges(own[:-1] * CHUNK_BYTES, ends - starts)
+        chunks.ravel()[places] = np.minimum(text[starts[0] : ends[-1]], END_OF_TEXT - 1)
+        yield chunks, rows, own
+
+
 def count_texts(transducer: CountingTransducer, texts: pa.Array) -> np.ndarray:
     """The number of tokens in each of a column of UTF-8 texts."""
-    text, offsets = ragged.unpack(texts)
-    lengths = np.diff(offsets)
-    chunk_offsets = ragged.offsets_of(lengths // CHUNK_BYTES + 1)
-    chunks = np.full((chunk_offsets[-1], CHUNK_BYTES), END_OF_TEXT, np.uint8)
-    places = ragged.ranges(chunk_offsets[:-1] * CHUNK_BYTES, lengths)
-    chunks.ravel()[places] = np.minimum(text, END_OF_TEXT - 1)
-
-    running, state = np.zeros(len(chunks) + 1, np.int64), transducer.START
-    for first in range(0, len(chunks), CHUNKS_PER_SCAN):
+    totals, state = np.zeros(len(texts), np.int64), transducer.START
+    for chunks, rows, offsets in _in_chunks(texts):
         if len(transducer) > MAX_STATES:
             state = transducer.forget_all_but(state)
-        some = chunks[first : first + CHUNKS_PER_SCAN]
-        counted, state = prefix_scan(state_maps(transducer, some, state), len(some))
-        running[first + 1 : first + 1 + len(some)] = running[first] + counted
-    return np.diff(running[chunk_offsets])
+        running, state = prefix_scan(state_maps(transducer, chunks, state), len(chunks))
+        totals[rows] += np.diff(np.append(0, running)[offsets])
+    return totals
 
 
 @functools.lru_cache(maxsize=1)
@@ -110,7 +120,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``, as a byte-level BPE tokenizer would count each whole text.
 
     No token is added at either end, and a special string within a text is one token. Null and empty
-    texts have 0 of both. A long text is counted whole, in about twenty times its size of memory.
+    texts have 0 of both. A long text is read scan by scan, in a fixed amount of working memory.
     Repeated rows get the same counts, and an empty table gives no rows. There is no shuffle. Other
     columns are kept, unless they have one of these names.
     """
