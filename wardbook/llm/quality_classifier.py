@@ -49,15 +49,15 @@ def text_statistics(column: pa.Array) -> np.ndarray:
     kinds = of_lines(texts.line_kinds)
     n_chars, n_words = kinds.sum(axis=1), np.diff(texts.word_offsets)
     n_lines = of_lines(texts.line_has_words)
-    uses = np.bincount(texts.word_codes)[texts.word_codes]
+    uses, vocabularies = texts.word_uses
     return np.column_stack(
         [
             np.log1p(n_words),
             np.log1p(share(n_chars, n_words)),
             np.log1p(share(n_words, n_lines)),
             np.sqrt(share(kinds[:, Kind.LETTER : Kind.FURTHER_BYTE], n_chars[:, None])),
-            share(of_words(1 / uses), n_words),
-            np.sqrt(share(of_words(uses - 1), n_words * n_words)),
+            share(np.diff(vocabularies), n_words),
+            np.sqrt(share(ragged.row_sums(uses * (uses - 1), vocabularies), n_words * n_words)),
             share(of_words(~ragged.changes(texts.word_codes)), n_words),
             share(of_words(texts.in_repeated_window), n_words),
             share(of_lines(texts.line_is_repeat), n_lines),
@@ -199,7 +199,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability from 0 to 1 that the whole text is of good quality.
 
     Null and empty texts are scored as a text without words: 0, unless good examples were like that.
-    A long text is measured whole, in about twenty times its size of memory. Equal texts and
+    A long text is measured whole; prose takes about seven times its size of memory. Equal texts and
     repeated rows score the same, and an empty table gives no rows. There is no shuffle. Other
     columns are kept, unless they are named ``score``.
     """

@@ -207,9 +207,9 @@ def apply_quality_rules(
     are given, the ``notices`` are found in ``docs``.
 
     Null and empty texts measure 0 and fail. A line that scores the same either way is content. A
-    long text is measured whole, in about twenty times its size of memory. Repeated rows get the
-    same verdict and make no line a notice, and an empty table gives no rows. Other columns are
-    kept, unless they have one of these names.
+    long text is measured whole; prose takes about seven times its size of memory, and very short
+    lines more. Repeated rows get the same verdict and make no line a notice, and an empty table
+    gives no rows. Other columns are kept, unless they have one of these names.
     """
     judged = _boxed_verdicts(docs, model, notices, min_content_share)
     return jobs.unboxed(judged, *StructType.fromDDL(_VERDICT).names)

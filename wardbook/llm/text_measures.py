@@ -2,12 +2,16 @@
 
 A word is a run of anything but the space and the controls from tab to carriage return. Lines end
 at line feeds. Equal words and lines are found by their bytes, not by hashes.
+
+Bytes are read in pieces, so that a very long text costs one copy of itself and a few numbers for
+each word and line. Where the pieces end changes no result.
 """
 
 from __future__ import annotations
 
 import enum
 import string
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -18,6 +22,10 @@ from wardbook.llm import ragged
 
 SYMBOLS = "#*$%&|<>"
 
+# The bytes that are split into words at a time, and the bytes or words that are then counted.
+PIECE_BYTES = 4 << 20
+STEP = 1 << 17
+
 
 class Kind(enum.IntEnum):
     """What a character is, as far as its first byte tells. Beyond ASCII, case is not told apart."""
@@ -62,70 +70,112 @@ def share(part: np.ndarray, total: np.ndarray) -> np.ndarray:
     return part / np.maximum(total, 1)
 
 
-def _paired(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """A code for each pair of codes, numbered in order of first appearance."""
-    return pd.factorize(one << 32 | other)[0]
+def _in_word(text: np.ndarray) -> np.ndarray:
+    return (text != 0x20) & ((text < 0x09) | (text > 0x0D))
+
+
+def _pieces(text: np.ndarray) -> Iterator[slice]:
+    """Stretches of about ``PIECE_BYTES`` that end with white space, so that none cuts a word."""
+    first = 0
+    for end in range(PIECE_BYTES, len(text), PIECE_BYTES):
+        backwards = _in_word(text[end - PIECE_BYTES : end])[::-1]
+        if not backwards.all():
+            cut = end - int(backwards.argmin())
+            yield slice(first, cut)
+            first = cut
+    yield slice(first, len(text))
+
+
+def _pair_keys(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    keys = np.left_shift(one, 32, dtype=np.int64)
+    keys |= other
+    return keys
+
+
+def _repeated_keys(keys: np.ndarray) -> np.ndarray:
+    """Each key from 0 up that occurs more than once. Sorts ``keys`` in place."""
+    keys.sort()
+    keys = keys[np.searchsorted(keys, 0) :]
+    return keys[ragged.true_ranges(keys[1:] == keys[:-1])[0]]
+
+
+def _repeated_pairs(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """A code for each pair of codes that occurs more than once; else, or if ``one`` is -1, -1."""
+    repeated, codes = pd.Index(_repeated_keys(_pair_keys(one, other))), np.empty(len(one), np.int32)
+    for first in range(0, len(codes), STEP):
+        some = slice(first, first + STEP)
+        codes[some] = repeated.get_indexer(_pair_keys(one[some], other[some]))
+    return codes
 
 
 class Texts:
-    """A column of UTF-8 texts. Each measure is computed when it is first asked for."""
+    """A column of UTF-8 texts. Each measure is computed when it is first asked for.
+
+    ``words`` holds all words in order. ``word_offsets`` and ``line_word_offsets`` say which belong
+    to each text and each line, and ``line_offsets`` which lines belong to each text. An empty text
+    has one line, without words.
+    """
 
     def __init__(self, texts: pa.Array) -> None:
         text, offsets = ragged.unpack(texts)
         self._bytes = np.insert(text, offsets[1:], ord("\n"))
-        self._offsets = offsets + np.arange(len(offsets))
-        self._in_word = (self._bytes != 0x20) & ((self._bytes < 0x09) | (self._bytes > 0x0D))
-        self._word_starts, self._word_ends = ragged.true_ranges(self._in_word)
 
-    @cached_property
-    def word_offsets(self) -> np.ndarray:
-        """Which words belong to each text."""
-        return np.searchsorted(self._word_starts, self._offsets)
+        words, lines, n_words, last_byte = [], [([0], [0], [0])], 0, 0
+        for piece in _pieces(self._bytes):
+            own = self._bytes[piece]
+            in_word, line_ends = _in_word(own), np.flatnonzero(own == ord("\n")) + 1
+            starts, ends = ragged.true_ranges(in_word)
+            spelled = ragged.pack(own[in_word], ragged.offsets_of(ends - starts))
+            words.append(spelled.dictionary_encode())
+            before = np.searchsorted(starts, line_ends)
+            last_bytes = np.append(last_byte, own[ends - 1])
+            lines.append((piece.start + line_ends, n_words + before, last_bytes[before]))
+            n_words, last_byte = n_words + len(starts), last_bytes[-1]
+
+        self.words = pa.chunked_array(words).unify_dictionaries().combine_chunks()
+        self._line_bounds, self.line_word_offsets, last_bytes = map(np.concatenate, zip(*lines))
+        self._last_kinds = _KIND_OF_BYTE[last_bytes[1:]]
+        self.line_offsets = np.searchsorted(self._line_bounds, offsets + np.arange(len(offsets)))
+        self.word_offsets = self.line_word_offsets[self.line_offsets]
 
     @cached_property
-    def words(self) -> pa.DictionaryArray:
-        offsets = ragged.offsets_of(self._word_ends - self._word_starts)
-        return ragged.pack(self._bytes[self._in_word], offsets).dictionary_encode()
+    def word_codes(self) -> np.ndarray:
+        """Equal exactly for equal words of the same text, and numbered as they first appear."""
+        codes = self.words.indices.to_numpy()
+        if len(self.word_offsets) == 2:
+            return codes
+        return pd.factorize(_pair_keys(ragged.owners(self.word_offsets), codes))[0]
 
     @cached_property
-    def word_codes(self) -> np.ndarray:
-        """Equal exactly for equal words of the same text."""
-        return _paired(ragged.owners(self.word_offsets), self.words.indices.to_numpy())
+    def word_uses(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often a text uses each of its distinct words, and which belong to each text."""
+        uses = np.bincount(self.word_codes)
+        return uses, np.append(self.word_codes, len(uses))[self.word_offsets]
 
     @cached_property
     def in_repeated_window(self) -> np.ndarray:
         """Whether each word lies in a window of three words that its text has more than once."""
-        codes, owners = self.word_codes, ragged.owners(self.word_offsets)
-        windows = _paired(_paired(codes[:-2], codes[1:-1]), codes[2:])
-        starts = np.flatnonzero((np.bincount(windows)[windows] > 1) & (owners[:-2] == owners[2:]))
+        # No two texts share a code, so a window that reaches into the next text is never repeated.
+        codes = self.word_codes
+        begins = _repeated_pairs(_repeated_pairs(codes[:-2], codes[1:-1]), codes[2:]) >= 0
         covered = np.zeros(len(codes), bool)
-        covered[starts] = covered[starts + 1] = covered[starts + 2] = True
+        for place in range(3):
+            covered[place : place + len(begins)] |= begins
         return covered
 
-    @cached_property
-    def _line_bounds(self) -> np.ndarray:
-        return np.append(0, np.flatnonzero(self._bytes == ord("\n")) + 1)
-
-    @cached_property
-    def line_offsets(self) -> np.ndarray:
-        """Which lines belong to each text. An empty text has one, without words."""
-        return np.searchsorted(self._line_bounds, self._offsets)
-
     @cached_property
     def lines(self) -> pa.Array:
         """Every line, with a line feed at its end."""
         return ragged.pack(self._bytes, self._line_bounds)
 
-    @cached_property
-    def line_word_offsets(self) -> np.ndarray:
-        """Which words belong to each line."""
-        return np.searchsorted(self._word_starts, self._line_bounds)
-
     @cached_property
     def line_kinds(self) -> np.ndarray:
         """How many characters of each ``Kind`` the words of each line have."""
-        cells = ragged.owners(self._line_bounds) * len(Kind) + _KIND_OF_BYTE.take(self._bytes)
-        counts = np.bincount(cells, minlength=len(self.lines) * len(Kind)).reshape(-1, len(Kind))
+        counts = np.zeros((len(self.lines), len(Kind)), np.int64)
+        for lines, bounds in ragged.windows(self._line_bounds, STEP):
+            kinds = _KIND_OF_BYTE.take(self._bytes[bounds[0] : bounds[-1]])
+            cells = ragged.owners(bounds) * len(Kind) + kinds
+            counts[lines] += np.bincount(cells, minlength=counts[lines].size).reshape(-1, len(Kind))
         counts[:, [Kind.SPACE, Kind.FURTHER_BYTE]] = 0
         return counts
 
@@ -137,11 +187,10 @@ class Texts:
     def line_is_repeat(self) -> np.ndarray:
         """Whether each line has a word and equals an earlier line of its text."""
         lines = self.lines.dictionary_encode().indices.to_numpy()
-        seen = pd.Index(ragged.owners(self.line_offsets) << 32 | lines).duplicated()
+        seen = pd.Index(_pair_keys(ragged.owners(self.line_offsets), lines)).duplicated()
         return seen & self.line_has_words
 
     @cached_property
     def line_ends_sentence(self) -> np.ndarray:
-        last_byte = np.append(0, self._word_ends - 1)[self.line_word_offsets[1:]]
-        last = _KIND_OF_BYTE[self._bytes[last_byte]]
+        last = self._last_kinds
         return self.line_has_words & ((last == Kind.STOP) | (last == Kind.EXCLAMATION))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import xxhash
 
 from wardbook.llm import ragged
-from wardbook.llm.text_measures import Texts
+from wardbook.llm.text_measures import STEP, Texts
 
 # The shingles that are sampled at a time, so that their variates stay in the processor's cache.
 _SHINGLES_PER_STEP = 512
@@ -21,32 +21,42 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
-def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct shingles as ascending hashes, how often it has each, and the offsets.
-
-    A shingle is ``width`` consecutive words in lower case. A text with fewer words, or none, has
-    one shingle of what there is.
-    """
+def _coded_words(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A table of hashes, each word's place in it, and the texts' lengths, padded to ``width``."""
     texts = Texts(column)
     distinct = texts.words.dictionary.to_numpy(zero_copy_only=False)
     lowered = (word.decode(errors="replace").lower().encode() for word in distinct)
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, lowered), np.uint64, len(distinct))
+    table = np.fromiter(map(xxhash.xxh3_64_intdigest, lowered), np.uint64, len(distinct))
     n_words = np.diff(texts.word_offsets)
     gaps = np.repeat(texts.word_offsets[1:], np.maximum(width - n_words, 0))
-    words = np.insert(words.take(texts.words.indices.to_numpy()), gaps, 0)
-    n_words = np.maximum(n_words, width)
+    codes = np.insert(texts.words.indices.to_numpy(), gaps, len(table))
+    return np.append(table, np.uint64(0)), codes, np.maximum(n_words, width)
+
 
-    combined = np.zeros(len(words) - width + 1, np.uint64)
-    for place, factor in enumerate(mix(np.arange(width, dtype=np.uint64)) | 1):
-        combined += words[place : place + len(combined)] * factor
-    n_shingles = n_words - width + 1
-    hashes = mix(combined[ragged.ranges(ragged.offsets_of(n_words)[:-1], n_shingles)])
+def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct shingles as ascending hashes, how often it has each, and the offsets.
+
+    A shingle is ``width`` consecutive words in lower case. A text with fewer words, or none, has
+    one shingle of what there is.
+    """
+    table, codes, n_words = _coded_words(column, width)
+    offsets = ragged.offsets_of(n_words - width + 1)
+    hashes, factors = np.empty(offsets[-1], np.uint64), mix(np.arange(width, dtype=np.uint64)) | 1
+    for rows, bounds in ragged.windows(offsets, STEP):
+        starts = bounds[:-1] + np.arange(rows.start, rows.stop) * (width - 1)
+        places = ragged.ranges(starts - starts[0], np.diff(bounds))
+        words = table.take(codes[starts[0] : starts[0] + places[-1] + width])
+        combined = np.zeros(places[-1] + 1, np.uint64)
+        for place, factor in enumerate(factors):
+            combined += words[place : place + len(combined)] * factor
+        hashes[bounds[0] : bounds[-1]] = mix(combined[places])
 
-    offsets = ragged.offsets_of(n_shingles)
     for first, end in zip(offsets, offsets[1:]):
         hashes[first:end].sort()
-    runs = ragged.run_offsets(hashes, ragged.owners(offsets))
-    return hashes[runs[:-1]], np.diff(runs), np.searchsorted(runs, offsets)
+    begins_run = np.append(ragged.changes(hashes), True)
+    begins_run[offsets] = True
+    hashes, runs = hashes[begins_run[:-1]], np.flatnonzero(begins_run)
+    return hashes, np.diff(runs), np.searchsorted(runs, offsets)
 
 
 class WeightedSampler:
