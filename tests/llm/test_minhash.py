@@ -6,7 +6,6 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.helpers import bag
 from tests.llm.corpus import ODD_TEXTS, documents, lowest_reachable, prose, words
 from wardbook.llm.minhash import MinHashSettings, drop_near_duplicates, near_duplicate_classes
 from wardbook.llm.weighted_sampling import WeightedSampler, mix
@@ -24,7 +23,7 @@ def test_samples_agree_as_often_as_the_weighted_sets_are_similar(size, change):
 
 
 def brute_force(texts):
-    """Each row's class, from the weighted Jaccard similarity of all pairs."""
+    """Each row's class and similarity to its first row, from comparing all pairs."""
     bags = {}
     for text in {text or "" for text in texts}:
         own = text.lower().split()
@@ -33,13 +32,21 @@ def brute_force(texts):
     idf = {shingle: 2 - math.log(count, len(bags)) for shingle, count in holders.items()}
     weights = [{s: count * idf[s] for s, count in bags[text or ""].items()} for text in texts]
 
-    def similar(one, other):
+    def similarity(a, b):
+        one, other = weights[a], weights[b]
         overlap = sum(min(one[shingle], other[shingle]) for shingle in one.keys() & other.keys())
-        return overlap >= 0.8 * (sum(one.values()) + sum(other.values()) - overlap)
+        return overlap / (sum(one.values()) + sum(other.values()) - overlap)
 
     pairs = itertools.combinations(range(len(texts)), 2)
-    links = [(a, b) for a, b in pairs if similar(weights[a], weights[b])]
-    return lowest_reachable(range(len(texts)), links)
+    classes = lowest_reachable(range(len(texts)), [ab for ab in pairs if similarity(*ab) >= 0.8])
+    return classes, {row: similarity(row, first) for row, first in classes.items()}
+
+
+def assert_found(found, classes, similarities):
+    rows = found.collect()
+    expected = Counter((row, first, row == first) for row, first in classes.items())
+    assert Counter(row[:3] for row in rows) == expected
+    assert {row.doc_id: row.similarity for row in rows} == pytest.approx(similarities, abs=1e-6)
 
 
 def edited(rng, original, n_edits):
@@ -65,20 +72,20 @@ def test_classes_are_those_of_comparing_all_pairs(spark, settings):
     texts = [*map(" ".join, lists), *ODD_TEXTS, "One\n", "one two", "\n".join(chain[0]).upper()]
     rng.shuffle(texts)
 
-    expected = brute_force(texts)
+    expected, similarities = brute_force(texts)
     assert 50 < len(set(expected.values())) < len(texts) - 100
     found = near_duplicate_classes(documents(spark, texts, node="clash"), settings)
-    assert bag(found) == Counter((row, first, row == first) for row, first in expected.items())
+    assert_found(found, expected, similarities)
 
 
 def test_pages_of_one_template_are_told_apart_exactly(spark):
     rng = random.Random(4)
     template = words(rng, 300)
     texts = [" ".join(edited(rng, template, rng.choice([3, 7, 7, 7]))) for _ in range(250)]
-    expected = brute_force(texts)
+    expected, similarities = brute_force(texts)
     assert 150 < len(set(expected.values())) < 250
     found = near_duplicate_classes(documents(spark, texts))
-    assert bag(found) == Counter((row, first, row == first) for row, first in expected.items())
+    assert_found(found, expected, similarities)
 
 
 def test_one_whole_row_of_each_class_stays(spark):

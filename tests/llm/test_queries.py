@@ -103,4 +103,7 @@ def test_near_duplicate_documents(spark, folder):
     classes = {long: long, short: short, copy: short, near_copy: short, excerpt: excerpt}
     found = bag(queries.near_duplicate_documents(spark, folder))
     assert sorted(doc_id for doc_id, *_ in found.elements()) == list(IDS)
-    assert {(doc_id, first, doc_id == first) for doc_id, first in classes.items()} <= set(found)
+    expected = {(doc_id, first, doc_id == first) for doc_id, first in classes.items()}
+    assert expected <= {row[:3] for row in found}
+    similarity = {doc_id: similarity for doc_id, *_, similarity in found}
+    assert 0.8 <= similarity[near_copy] < similarity[copy] == similarity[excerpt] == 1

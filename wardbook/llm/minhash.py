@@ -232,11 +232,15 @@ def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
 
 
-def _verified_links(members: DataFrame, signed: DataFrame, settings: MinHashSettings) -> DataFrame:
+def _filled_tiles(members: DataFrame, signed: DataFrame, settings: MinHashSettings) -> DataFrame:
     tiles = linking.in_tiles(members, F.col("size"), settings.tile_shingles)
-    filled = tiles.join(signed.drop("bands", "size"), "node")
+    return tiles.join(signed.drop("bands", "size"), "node")
+
+
+def _verified_links(members: DataFrame, signed: DataFrame, settings: MinHashSettings) -> DataFrame:
     verify = partial(_verify_tile, threshold=settings.threshold)
-    return jobs.map_groups(filled, linking.TILE, verify, "one long, other long")
+    tiles = _filled_tiles(members, signed, settings)
+    return jobs.map_groups(tiles, linking.TILE, verify, "one long, other long")
 
 
 def _components(signed: DataFrame, settings: MinHashSettings, scratch: str) -> DataFrame:
@@ -264,41 +268,76 @@ def _components(signed: DataFrame, settings: MinHashSettings, scratch: str) -> D
     return connected_components(further.union(families), "one", "other")
 
 
-def _classes_of_texts(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Each distinct text's ``digest`` and ``class_id``, and whether it ``leads`` its class."""
+def _classes_of_texts(
+    docs: DataFrame, settings: MinHashSettings, scratch: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each distinct text with its ``class_id`` and its ``leader`` node, and the signed texts."""
     if not 0 < settings.threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    with scratch_folder(docs.sparkSession, "minhash") as scratch:
-        texts = jobs.stage(_distinct_texts(docs, settings.block_bytes), scratch)
-        components = _components(_signed_texts(texts, settings, scratch), settings, scratch)
-        led = linking.with_leaders(texts.select("node", "first_id", "digest"), components)
-        leads = (F.col("node") == F.col("leader.node")).alias("leads")
-        return jobs.stage(led.select("digest", F.col("leader.first_id").alias("class_id"), leads))
+    texts = jobs.stage(_distinct_texts(docs, settings.block_bytes), scratch)
+    signed = _signed_texts(texts, settings, scratch)
+    components = _components(signed, settings, scratch)
+    led = linking.with_leaders(texts.select("node", "first_id", "digest"), components)
+    leader = [F.col("leader.first_id").alias("class_id"), F.col("leader.node").alias("leader")]
+    return led.select("node", "digest", *leader), signed
+
+
+def _compare_with_leader(tile: pa.Table) -> pa.Table:
+    """The similarity of each settled text to the tile's only other one, if it has that."""
+    hashes, offsets = ragged.unpack(tile["hashes"], np.uint64)
+    weights = ragged.unpack(tile["weights"], np.float32)[0]
+    total, follows = tile["total"].to_numpy(), tile["settled"].to_numpy()
+    leader = follows.argmin()
+    own = slice(offsets[leader], offsets[leader + 1])
+    in_leader = np.append(weights[own], 0)[pd.Index(hashes[own]).get_indexer(hashes)]
+    overlap = ragged.row_sums(np.minimum(in_leader, weights), offsets)
+    similarity = (overlap / (total + total[leader] - overlap)).round(6)
+    compared = pa.table({"node": tile["node"], "similarity": similarity})
+    return compared.filter(follows & ~follows[leader])
+
+
+def _with_similarity(classes: DataFrame, signed: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Add each text's ``similarity`` to its leader. A large class is compared in many tiles."""
+    ends = F.explode(F.array("node", "leader")).alias("node")
+    stars = classes.where("node != leader").select(F.col("leader").alias("group"), ends).distinct()
+    stars = stars.withColumn("settled", F.col("node") != F.col("group"))
+    tiles = _filled_tiles(stars.join(signed.select("node", "size"), "node"), signed, settings)
+    schema = "node long, similarity double"
+    compared = jobs.map_groups(tiles, linking.TILE, _compare_with_leader, schema)
+    return classes.join(compared, "node", "left").fillna({"similarity": 1.0})
 
 
 def near_duplicate_classes(
     docs: DataFrame, settings: MinHashSettings = MinHashSettings()
 ) -> DataFrame:
-    """Each row's ``doc_id``, its ``class_id``, and whether it is the one to be ``kept``.
+    """Each row's ``doc_id``, ``class_id``, whether it is ``kept``, and its ``similarity``.
 
     A class is what links of at least the threshold's similarity connect. Its id is its lowest
-    ``doc_id``, and that document is kept. Case and spacing do not matter. Null, empty and blank
-    texts are one class, and a text shorter than a shingle matches only the same words. Texts of any
-    length are compared whole. Repeated rows get the same answer, and a null id leads only a class
+    ``doc_id``, and that document is kept. ``similarity`` is the weighted Jaccard similarity to the
+    kept document, to six decimals. It is below the threshold where only a chain links the two.
+
+    Case and spacing do not matter. Null, empty and blank texts are one class, and a text shorter
+    than a shingle matches only the same words. Texts of any length are compared whole, in about six
+    times their size of memory. Repeated rows get the same answer, and a null id leads only a class
     that has no other. An empty table gives no rows. Other columns are ignored.
     """
+    with scratch_folder(docs.sparkSession, "minhash") as scratch:
+        classes, signed = _classes_of_texts(docs, settings, scratch)
+        classes = jobs.stage(_with_similarity(jobs.stage(classes, scratch), signed, settings))
     rows = jobs.ids_and_texts(docs).select("doc_id", _digest(F.col("text")).alias("digest"))
-    kept = F.col("leads") & F.col("doc_id").eqNullSafe(F.col("class_id"))
-    classed = rows.join(_classes_of_texts(docs, settings), "digest")
-    return classed.select("doc_id", "class_id", kept.alias("kept"))
+    kept = (F.col("node") == F.col("leader")) & F.col("doc_id").eqNullSafe(F.col("class_id"))
+    classed = rows.join(classes, "digest")
+    return classed.select("doc_id", "class_id", kept.alias("kept"), "similarity")
 
 
 def drop_near_duplicates(
     docs: DataFrame, settings: MinHashSettings = MinHashSettings()
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_classes``, with all its columns unchanged."""
-    leaders = _classes_of_texts(docs, settings).where("leads")
-    leaders = leaders.select(F.struct(F.col("class_id").alias("id"), "digest").alias("key"))
+    with scratch_folder(docs.sparkSession, "minhash") as scratch:
+        classes, _ = _classes_of_texts(docs, settings, scratch)
+        key = F.struct(F.col("class_id").alias("id"), "digest").alias("key")
+        leaders = jobs.stage(classes.where("node = leader").select(key))
     doc_id, digest = F.col("document.doc_id").cast("long"), _digest(jobs.text_bytes())
     rows = jobs.boxed(docs).withColumn("key", F.struct(doc_id.alias("id"), digest.alias("digest")))
     return jobs.unboxed(keep_first(rows.join(leaders, "key", "left_semi"), ["key"], "key"))
