@@ -94,6 +94,19 @@ def test_only_months_with_new_or_edited_mails_are_looked_up(spark, tmp_path):
     assert history.read().count() == 3
 
 
+def test_the_mails_of_one_busy_day_are_parsed_and_written_by_many_tasks(spark, tmp_path):
+    # Mails made up for the test: a table between a greeting and a quoted thread, or no table.
+    bodies = ["100% done. Ward 2 C 10 5 50% B1 4 1 25% Regards" + " > quoted" * 50, "Ward 2", None]
+    rows = [(n, 1, "new", datetime(2021, 1, 5, 8), bodies[n % 3]) for n in range(600)]
+    mails = frame(spark, "message_id:bigint site_id:bigint layout sent_at:timestamp_ntz body", rows)
+    with mock.patch("wardbook.sources.month_buckets.BUCKET_ROWS", 150 * CURRENT.segments):
+        added = load_bed_mails(open_history(spark, str(tmp_path)), mails, CURRENT)
+    expected = {(10, 0): 1, (4, 0): 1, (10, 1): 199, (4, 1): 199}
+    assert bag(added.select("bis", "rep_index")) == expected
+    by_file = bag(added.selectExpr("input_file_name()"))
+    assert len(by_file) == 4 and max(by_file.values()) < 150
+
+
 def test_the_run_number_is_kept_beside_the_followup_list(spark, tmp_path):
     months = (1, 5, 9)
     left = [

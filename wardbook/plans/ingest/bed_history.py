@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.clock import month_label
 from wardbook.operators.joins import join_summary
-from wardbook.sources.bed_mails import Layout, bed_lines
+from wardbook.sources.bed_mails import Layout, bed_lines, table_text
 from wardbook.sources.csv_log import CsvLog
-from wardbook.sources.month_buckets import MonthBuckets
+from wardbook.sources.month_buckets import BUCKET, MonthBuckets
 from wardbook.sources.state import BED_HISTORY, MAIL_LINE, bed_history
 
 SITE_DAY = ["site_id", "msg_date"]
@@ -32,17 +32,24 @@ def load_bed_mails(history: CsvLog, messages: DataFrame, layout: Layout) -> Data
     Reports use only a day's first mail, which has ``rep_index`` 0. A stored day is never touched
     again, so a rerun appends nothing. The history notes a checksum of each month's mails, so that
     a mailbox that keeps old mails costs only their scan: their months are not looked at again.
+
+    Mails are cut down to their tables before any shuffle. They are then dealt out by month and id,
+    so that all tasks parse and write alike, even if one site and day has most of the mails.
     """
     mails = messages.where(F.col("layout") == layout.name)
     dated = mails.withColumn("msg_date", F.col("sent_at").cast("date"))
-    checksums, notes = _checksums(dated), history.note()
+    (checksums, n_mails), notes = _checksums_and_counts(dated), history.note()
     months = {month for month, _ in checksums.items() - notes.get(layout.name, {}).items()}
     dated = dated.where(month_label("msg_date").isin(months))
 
     first_id = F.min_by("message_id", F.struct("sent_at", "message_id")).alias("first_id")
     stored_days = history.read(lambda month: month in months).select(*SITE_DAY).distinct()
     new_days = dated.groupBy(*SITE_DAY).agg(first_id).join(stored_days, SITE_DAY, "left_anti")
-    lines = join_summary(dated, new_days, SITE_DAY).select(
+    tables = join_summary(dated.withColumn("body", table_text("body", layout)), new_days, SITE_DAY)
+    most_lines = {month: n_mails[month] * layout.segments for month in months}
+    dealt = MonthBuckets.of_sizes("msg_date", most_lines).deal(tables, ["message_id"])
+    lines = dealt.select(
+        BUCKET,
         "message_id",
         *SITE_DAY,
         (F.col("message_id") != F.col("first_id")).cast("int").alias("rep_index"),
@@ -53,11 +60,12 @@ def load_bed_mails(history: CsvLog, messages: DataFrame, layout: Layout) -> Data
     return history.last_appended().select(*MAIL_LINE)
 
 
-def _checksums(mails: DataFrame) -> dict[str, str]:
-    """By calendar month, a figure that changes whenever a mail comes, goes or is edited."""
+def _checksums_and_counts(mails: DataFrame) -> tuple[dict[str, str], dict[str, int]]:
+    """By month, a figure that changes whenever a mail comes, goes or is edited, and their count."""
     one = F.xxhash64("message_id", "site_id", "sent_at", "body").cast("decimal(20)")
     by_month = mails.dropna(subset="msg_date").groupBy(month_label("msg_date"))
-    return dict(by_month.agg(F.sum(one).cast("string")).collect())
+    found = by_month.agg(F.sum(one).cast("string"), F.count("*")).collect()
+    return {month: checksum for month, checksum, _ in found}, {month: n for month, _, n in found}
 
 
 def _date_parts() -> dict[str, Column]:

@@ -43,6 +43,11 @@ def _segments(body: Column, layout: Layout) -> Column:
     return F.slice(stretches, 1, layout.segments)
 
 
+def table_text(body: str, layout: Layout) -> Column:
+    """Just the table, which has the same ``bed_lines`` as the mail with its greeting and thread."""
+    return F.array_join(_segments(F.col(body), layout), "")
+
+
 def _number(token: Column, mark: str = "") -> Column:
     return F.regexp_extract(token, rf"^([0-9]{{1,9}}){mark}\z", 1).try_cast("int")
 

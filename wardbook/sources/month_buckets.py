@@ -9,8 +9,9 @@ meet, all tasks get about the same load, and there are no more files than bucket
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +73,13 @@ class MonthBuckets:
             [slot for month in found for slot in month.slots],
         )
 
+    @classmethod
+    def of_sizes(cls, date_column: str, sizes: Mapping[str, int]) -> MonthBuckets:
+        """Without a scan, for rows with no hot key whose ``sizes`` are known by ``yyyy-MM``."""
+        labels, epoch = sorted(sizes), date(1970, 1, 1)
+        rows = {(date.fromisoformat(f"{label}-01") - epoch).days: sizes[label] for label in labels}
+        return cls(date_column, (), rows, labels, [])
+
     @property
     def row_count(self) -> int:
         return sum(self.month_rows.values())
