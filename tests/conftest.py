@@ -1,3 +1,4 @@
+import importlib
 import os
 
 import pytest
@@ -7,6 +8,12 @@ from tests.helpers import write_tables
 from wardbook.session import build_session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def pandas_loaded():
+    """Arrow imports pandas on first use, which would count against that example's deadline."""
+    importlib.import_module("pandas")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
