@@ -1,5 +1,6 @@
 """Lists that grow for years: the bed history and the list of followed-up cases."""
 
+import math
 from datetime import date, datetime
 from pathlib import PurePath
 from unittest import mock
@@ -17,7 +18,7 @@ from wardbook.plans.scorecard.followup import master_list, update_master
 from wardbook.sources.bed_mails import CURRENT
 from wardbook.sources.csv_log import CsvLog
 from wardbook.sources.schemas import columns
-from wardbook.sources.store import MAX_FOLDERS_PER_MONTH
+from wardbook.sources.store import MAX_FOLDERS_PER_MONTH, count_settled
 
 DATED = "number:int day:date"
 JANUARY, FEBRUARY = date(2021, 1, 9), date(2021, 2, 9)
@@ -61,6 +62,41 @@ def test_a_stop_during_or_after_a_merge_loses_and_doubles_nothing(
     assert (numbers(log.read()), numbers(log.last_appended())) == ([1, 2, 3], [3])
 
 
+@pytest.mark.parametrize("finished_commits", [0, 1])
+def test_late_rows_are_merged_without_the_bulk_of_their_month(
+    spark, log, monkeypatch, finished_commits
+):
+    monkeypatch.setattr("wardbook.sources.store.MAX_FOLDERS_PER_MONTH", 4)
+    log.append(frame(spark, DATED, [(number, FEBRUARY) for number in range(-500, 0)]))
+    (bulk,) = log.read().inputFiles()
+    for number in range(3):
+        log.append(entry(spark, number))
+    with stop_before_commit(finished_commits), pytest.raises(Stopped):
+        log.append(entry(spark, 3))
+    for number in range(3, 7):
+        log.append(entry(spark, number))
+    files = log.read().inputFiles()
+    assert bulk in files and len(files) <= 4
+    assert numbers(log.read()) == list(range(-500, 7))
+
+
+@pytest.mark.parametrize(
+    "appends",
+    [[1] * 10_000, [10**9, *[1] * 10_000], range(1, 10_000), [3**n for n in range(200, 0, -1)]],
+    ids=["even", "trickle", "growing", "shrinking"],
+)
+def test_merges_rewrite_a_row_at_most_once_per_doubling(appends):
+    sizes, rewritten = [], 0
+    for size in appends:
+        if len(sizes) == MAX_FOLDERS_PER_MONTH:
+            merged = slice(count_settled(sizes), None)
+            sizes[merged] = [sum(sizes[merged])]
+            rewritten += sizes[-1]
+            assert len(sizes) <= MAX_FOLDERS_PER_MONTH // 2
+        sizes.append(size)
+    assert rewritten / sum(appends) <= math.log2(len(appends) / MAX_FOLDERS_PER_MONTH)
+
+
 def test_a_list_of_plain_append_folders_is_taken_in_once(spark, log, tmp_path):
     for name, number in (("added-a", 1), ("added-stopped", 9)):
         month = tmp_path / name / "log_month=2021-01"

@@ -42,6 +42,15 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def count_settled(sizes: list[int]) -> int:
+    """How many of a crowded month's folders, oldest first, each outweigh all later ones together.
+
+    Fewer than half count, so that merging the others always makes room for many more appends.
+    """
+    most = (MAX_FOLDERS_PER_MONTH - 1) // 2
+    return next((at for at in range(most) if sizes[at] <= sum(sizes[at + 1 :])), most)
+
+
 @dataclass(frozen=True)
 class Commit:
     """One state of a store. Version 0 is the store that does not exist yet."""
@@ -102,32 +111,28 @@ class Store:
         Rows that ``MonthBuckets`` has dealt out are written from where they are.
         """
         before = self.latest()
-        version = before.version + 1
-        folder = f"{version:010d}-{uuid.uuid4().hex[:12]}"
-        by_month = rows.select(*self.schema, self._month(rows))
-        if BUCKET not in rows.columns:
-            # Rebalancing gives each month few files, and splits a large month over many tasks.
-            by_month = by_month.hint("rebalance", PARTITION)
-        self._write_files(by_month, f"{self.path}/data/{folder}")
-
-        written = self._months_in(folder)
         kept = set() if months is None else before.folders.keys() - months
-        folders = {month: before.folders[month] for month in sorted(kept)}
-        folders |= {month: [*folders.get(month, []), folder] for month in written}
-        commit = Commit(version, folders, written, note)
-        self._record(version).create_text(json.dumps(asdict(commit), indent=1))
+        self._add(before, {month: before.folders[month] for month in sorted(kept)}, rows, note)
 
     def append(self, rows: DataFrame, **note: Any) -> None:
         self.replace(rows, months=[], **note)
 
     def consolidate(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite the months that appends have scattered over too many folders."""
+        """Merge the small folders of the months that appends have scattered over too many.
+
+        Old folders that outweigh all later ones stay as they are. So a trickle of late rows never
+        has a month's bulk rewritten, and a row is rewritten about once each time its month doubles.
+        ``combine`` may condense the merged rows, which can be any part of their month.
+        """
         commit = self.latest()
-        crowded = [
-            month for month, names in commit.folders.items() if len(names) >= MAX_FOLDERS_PER_MONTH
-        ]
-        if crowded:
-            self.replace(combine(self.read(crowded)), crowded, **commit.note)
+        kept, merged = dict(commit.folders), {}
+        for month, names in commit.folders.items():
+            if len(names) >= MAX_FOLDERS_PER_MONTH:
+                sizes = [Location(self.spark, self._data(name, month)).size() for name in names]
+                settled = count_settled(sizes)
+                kept[month], merged[month] = names[:settled], names[settled:]
+        if merged:
+            self._add(commit, kept, combine(self.read_folders(merged)), commit.note)
 
     def superseded(self) -> list[str]:
         """Month folders that the store no longer uses, those of stopped runs included."""
@@ -140,6 +145,21 @@ class Store:
             if folder not in commit.folders.get(month, [])
         ]
 
+    def _add(self, before: Commit, kept: dict[str, list[str]], rows: DataFrame, note: dict) -> None:
+        """Commit ``rows``, in a new folder, together with the ``kept`` folders of ``before``."""
+        version = before.version + 1
+        folder = f"{version:010d}-{uuid.uuid4().hex[:12]}"
+        by_month = rows.select(*self.schema, self._month(rows))
+        if BUCKET not in rows.columns:
+            # Rebalancing gives each month few files, and splits a large month over many tasks.
+            by_month = by_month.hint("rebalance", PARTITION)
+        self._write_files(by_month, f"{self.path}/data/{folder}")
+
+        written = self._months_in(folder)
+        folders = kept | {month: [*kept.get(month, []), folder] for month in written}
+        commit = Commit(version, folders, written, note)
+        self._record(version).create_text(json.dumps(asdict(commit), indent=1))
+
     def _read_files(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
 
