@@ -1,9 +1,11 @@
 """One large CSV file is read by many tasks. All text here is made up, and awkward on purpose."""
 
+import bz2
 import csv
 import gzip
 import io
 import itertools
+from datetime import date
 from unittest import mock
 
 import pytest
@@ -89,3 +91,57 @@ def test_a_large_file_with_other_columns_or_a_bad_value_fails(spark, tmp_path, o
     (tmp_path / "large.csv").write_text(opening + "a,1,b\n" * 50)
     with settings(spark, stretches_of(200)), pytest.raises(Exception, match=error):
         read_foreign_csv(spark, str(tmp_path), columns(ROW)).collect()
+
+
+def test_large_files_take_the_values_of_their_folders_as_small_ones_do(spark, tmp_path):
+    declared = "ward number:int day:date"
+    places = [("007", date(2021, 2, 3), 200), ("1.50", None, 200), (None, date(2022, 1, 1), 200)]
+    rows = [(ward, n, day) for ward, day, count in [*places, ("8", None, 2)] for n in range(count)]
+    written, path = frame(spark, declared, rows), str(tmp_path / "table")
+    write_csv(written.coalesce(1), path, partition_by=["ward", "day"])
+    with settings(spark, stretches_of(400)):
+        cut = read_csv(spark, path, columns(declared))
+        assert "MapInArrow" in physical_plan(cut) and bag(cut[written.columns]) == bag(written)
+
+
+def test_a_stray_sub_folder_is_left_out_however_large_its_files(spark, tmp_path):
+    (tmp_path / "backup").mkdir()
+    for name in ("table.csv", "backup/table.csv"):
+        (tmp_path / name).write_text("first,number,last\n" + "a,1,b\n" * 50)
+    whole = read_foreign_csv(spark, str(tmp_path), columns(ROW))
+    with settings(spark, stretches_of(200)):
+        cut = read_foreign_csv(spark, str(tmp_path), columns(ROW))
+        assert bag(cut) == bag(whole) == {("a", 1, "b"): 50}
+
+
+def test_lines_may_end_in_a_bare_carriage_return(spark, tmp_path):
+    content = "first,number,last\r" + "".join(f'"one\rtwo",{n},"a\nb"\r' for n in range(40))
+    (tmp_path / "plain.csv").write_bytes(content.encode())
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content.encode(), compresslevel=0))
+    whole = read_foreign_csv(spark, str(tmp_path), columns(ROW))
+    with settings(spark, stretches_of(300)):
+        cut = read_foreign_csv(spark, str(tmp_path), columns(ROW))
+        assert bag(cut) == bag(whole) == {("one\ntwo", n, "a\nb"): 2 for n in range(40)}
+
+
+@pytest.mark.parametrize(("ending", "compress"), [("gz", gzip.compress), ("bz2", bz2.compress)])
+def test_a_large_compressed_file_is_parsed_by_many_tasks(spark, tmp_path, ending, compress):
+    rows = [(" ".join(map(str, range(n, n + 400))), n, 'a "b",\nc') for n in range(3000)]
+    text = io.StringIO(newline="")
+    csv.writer(text).writerows([("first", "number", "last"), *rows])
+    content = text.getvalue().encode()
+    # Two streams in one file, as parallel compressors write them.
+    packed = compress(content[:5000]) + compress(content[5000:])
+    (tmp_path / f"large.csv.{ending}").write_bytes(packed)
+    with settings(spark, stretches_of(len(packed) - 1)):
+        read = read_foreign_csv(spark, str(tmp_path), columns(ROW))
+        found = read.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row[:3] for row in found), key=lambda row: row[1]) == rows
+    assert len({row.task for row in found}) > 1
+
+
+def test_a_large_compressed_file_that_is_cut_short_fails(spark, tmp_path):
+    packed = gzip.compress(b"first,number,last\n" + b"a,1,b\n" * 50, compresslevel=0)
+    (tmp_path / "large.csv.gz").write_bytes(packed[:-14])
+    with settings(spark, stretches_of(200)), pytest.raises(Exception, match="ended before"):
+        read_foreign_csv(spark, str(tmp_path), columns(ROW)).collect()

@@ -2,17 +2,21 @@
 
 Spark gives a whole file to one task if its cells may hold line breaks. That suits small files. One
 that is larger than ``spark.sql.files.maxPartitionBytes`` is instead cut at the borders of records,
-which many tasks find side by side, and Spark parses these records.
+which many tasks find side by side, and Spark parses these records. A large gzip or bzip2 file is
+inflated by one task, which deals its records out to be parsed by many.
 """
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from wardbook.sources import csv_tasks
 from wardbook.sources.schemas import Schema, ddl
@@ -39,8 +43,10 @@ _READING = {
 }
 
 # The endings of compressed files, which cannot be read from the middle.
-_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
-_STRETCH = "uri string, start long, end long"
+_COMPRESSED = {"bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd"}
+# About how much larger such a file is once inflated. It only sets the number of tasks.
+_INFLATION = 8
+_BINARY_FILE = ["path", "modificationTime", "length", "content"]
 
 
 def _lists(schema: Schema) -> list[str]:
@@ -57,38 +63,81 @@ def _with_beginnings(stretches: DataFrame) -> DataFrame:
     return (
         stretches.withColumn("swaps", F.count_if(outside & ~inside).over(in_file))
         .withColumn("ends_inside", ends_inside)
-        .select("uri", "start", "end", F.lag("ends_inside", 1, False).over(in_file).alias("inside"))
+        .select(*stretches.columns, F.lag("ends_inside", 1, False).over(in_file).alias("inside"))
     )
 
 
-def _records_of(files: DataFrame, names: list[str], step: int, tasks: int) -> DataFrame:
-    """Each ``record`` of ``files``, in stretches of ``step`` bytes. Borders are sought once."""
-    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(step))).alias("start")
-    stretches = files.select("uri", starts).withColumn("end", F.col("start") + step)
-    schema = f"{_STRETCH}, from_outside boolean, from_inside boolean"
-    transitions = stretches.repartition(tasks).mapInArrow(csv_tasks.add_transitions, schema)
-    resolved = materialize(_with_beginnings(transitions)).repartition(tasks)
-    return resolved.mapInArrow(partial(csv_tasks.read_records, names), "record binary")
+def _blocks(stretches: DataFrame, names: list[str], tasks: int) -> DataFrame:
+    read = partial(csv_tasks.read_records, names)
+    return stretches.repartition(tasks).mapInArrow(read, from_arrow_schema(csv_tasks.BLOCK))
 
 
-def _is_cut(step: int) -> Column:
-    return (F.col("_metadata.file_size") > step) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+def _cut_blocks(files: DataFrame, names: list[str], size: int, step: int) -> DataFrame:
+    """The ``records`` of ``files``, in stretches of ``step`` bytes. Borders are sought once."""
+    starts, tasks = F.sequence(F.lit(0), F.col("length") - 1, F.lit(step)), size // step + 1
+    stretches = files.select("uri", "labels", F.explode(starts).alias("start"))
+    stretches = stretches.withColumn("end", F.col("start") + step).repartition(tasks)
+    schema = from_arrow_schema(csv_tasks.TRANSITION)
+    transitions = stretches.mapInArrow(csv_tasks.add_transitions, schema)
+    return _blocks(materialize(_with_beginnings(transitions)), names, tasks)
+
+
+def _inflated_blocks(files: DataFrame, names: list[str], size: int, step: int) -> DataFrame:
+    """The ``records`` of compressed ``files``, each streamed by one task and dealt out to many."""
+    whole = {"start": F.lit(0), "end": F.lit(sys.maxsize), "inside": F.lit(False)}
+    blocks = _blocks(files.withColumns(whole), names, size // step)
+    return blocks.repartition(_INFLATION * size // step, "uri", "block_no")
+
+
+def _ending() -> Column:
+    return F.regexp_extract("_metadata.file_name", r"\.([^.]*)$", 1)
+
+
+def _is_shared_out(step: int) -> Column:
+    left_to_spark = sorted(_COMPRESSED - csv_tasks.INFLATERS.keys())
+    return (F.col("_metadata.file_size") > step) & ~_ending().isin(left_to_spark)
+
+
+def _large_files(table: DataFrame, paths: str | list[str], step: int) -> tuple[DataFrame, list]:
+    """The files of ``table`` to share out, and the fields whose ``labels`` their folders give."""
+    load = partial(table.sparkSession.read.load, paths, "binaryFile")
+    files = load()
+    fields = [table.schema[name] for name in files.columns if name not in _BINARY_FILE]
+    if fields:
+        # Read the folders' names as the table does, or a ward 007 would become the number 7.
+        files = load(StructType([*files[_BINARY_FILE].schema, *fields]))
+    labels = F.array(*(files[field.name].cast("string") for field in fields))
+    large = files.where(_is_shared_out(step)).select(
+        F.col("_metadata.file_path").alias("uri"),
+        labels.cast("array<string>").alias("labels"),
+        _ending().isin(*csv_tasks.INFLATERS).alias("compressed"),
+        "length",
+    )
+    return large, fields
 
 
 def _read(spark: SparkSession, paths: str | list[str], schema: Schema, options: dict) -> DataFrame:
     whole = spark.read.schema(ddl(schema)).options(**options).csv(paths)
-    size, step = estimated_bytes(whole), scan_bytes_per_task(spark)
-    if size <= step:
+    step = scan_bytes_per_task(spark)
+    if estimated_bytes(whole) <= step:
         return whole
-    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    large = listing.where(_is_cut(step)).select(F.col("_metadata.file_path").alias("uri"), "length")
-    if large.isEmpty():
+    large, fields = _large_files(whole, paths, step)
+    sizes = sorted(large.groupBy("compressed").sum("length").collect())
+    if not sizes:
         return whole
-    record = F.col("record").cast("string")
+    labels = {field.name: F.get("labels", n).cast(field.dataType) for n, field in enumerate(fields)}
+    cells = {name: data_type for name, data_type in schema.items() if name not in labels}
+
+    def blocks_of(compressed: bool, size: int) -> DataFrame:
+        read = _inflated_blocks if compressed else _cut_blocks
+        return read(large.where(F.col("compressed") == compressed), list(cells), size, step)
+
+    blocks = reduce(DataFrame.union, (blocks_of(*kind) for kind in sizes))
+    records = blocks.select("labels", F.explode("records").alias("record"))
     parsing = {**_READING, "header": False, "multiLine": False}
-    records = _records_of(large, list(schema), step, size // step + 1)
-    parsed = records.select(F.from_csv(record, ddl(schema), parsing).alias("row")).select("row.*")
-    return whole.where(~_is_cut(step)).union(parsed)
+    row = F.from_csv(F.col("record").cast("string"), ddl(cells), parsing)
+    values = (labels.get(name, F.col("row")[name]).alias(name) for name in whole.columns)
+    return whole.where(~_is_shared_out(step)).union(records.withColumn("row", row).select(*values))
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: Schema) -> DataFrame:

@@ -5,13 +5,17 @@ it. But a line, or any run of lines, only maps that one bit to one bit. So every
 reports how it would end for either beginning, and a running composition of these *transitions*
 tells each how it does begin (Ge et al., "Speculative distributed CSV data parsing", 2019).
 
-A line belongs to the stretch in which it starts, and a record to that of its first line.
+A line belongs to the stretch in which it starts, and a record to that of its first line. A
+compressed file is a single stretch, as it can only be read from its start.
 """
 
 from __future__ import annotations
 
+import bz2
 import csv
+import gzip
 import io
+import re
 import sys
 from codecs import BOM_UTF8
 from collections.abc import Iterator
@@ -28,6 +32,13 @@ from wardbook.sources.file_tasks import FileSystems
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNK_BYTES = 1 << 20
+INFLATERS = {"bz2": bz2.open, "gz": gzip.open}
+
+# ``labels`` are the values that a file's folders give it, as in ``year=2021``.
+_FILE = {"uri": pa.string(), "labels": pa.list_(pa.string())}
+_OUTCOMES = {"from_outside": pa.bool_(), "from_inside": pa.bool_()}
+TRANSITION = pa.schema(_FILE | {"start": pa.int64(), "end": pa.int64()} | _OUTCOMES)
+BLOCK = pa.schema(_FILE | {"block_no": pa.int64(), "records": pa.list_(pa.binary())})
 
 # Only a quote at the start of a cell opens one, so the inch mark in 5" nail is plain text.
 _QUOTED_TEXT = '(?:[^"]|"")*'
@@ -54,15 +65,25 @@ def _cut(data: bytes, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def _line_transitions(data: bytes, ends: np.ndarray) -> list[np.ndarray]:
+    """A line without a quote ends as it begins, so only the others are matched."""
+    bounds = np.append(0, ends)
+    has_quote = np.logical_or.reduceat(np.frombuffer(data, np.uint8) == ord('"'), bounds[:-1])
+    quoting = _cut(data, bounds).filter(has_quote)
+    outcomes = [np.full(len(ends), inside) for inside in (False, True)]
+    for outcome, pattern in zip(outcomes, _ENDS_INSIDE, strict=True):
+        matches = pc.match_substring_regex(quoting, pattern)
+        outcome[has_quote] = matches.to_numpy(zero_copy_only=False)
+    return outcomes
+
+
 def _chunks(file: BinaryIO, end: int) -> Iterator[tuple[bytes, np.ndarray, list[np.ndarray]]]:
     """The lines that start before ``end``, some at a time: bytes, line ends and transitions."""
     while data := file.read(max(min(end - file.tell(), CHUNK_BYTES), 0)):
         if not data.endswith(b"\n"):
             data += file.readline().removesuffix(b"\n") + b"\n"
         ends = np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1
-        lines = _cut(data, np.append(0, ends))
-        matches = (pc.match_substring_regex(lines, pattern) for pattern in _ENDS_INSIDE)
-        yield data, ends, [found.to_numpy(zero_copy_only=False) for found in matches]
+        yield data, ends, _line_transitions(data, ends)
 
 
 def _seek_line(file: BinaryIO, start: int) -> None:
@@ -105,20 +126,51 @@ def records(file: BinaryIO, start: int, end: int, inside: bool) -> Iterator[pa.A
     raise ValueError("a CSV file ends inside a quoted cell")
 
 
+class _WithLineFeeds(io.RawIOBase):
+    """A file whose lines end in CR, read as if they ended in LF. No offset changes."""
+
+    def __init__(self, file: BinaryIO) -> None:
+        self._file = file
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = self._file.read(len(buffer)).replace(b"\r", b"\n")
+        buffer[: len(content)] = content
+        return len(content)
+
+
+def _line_end(file: BinaryIO) -> bytes:
+    """How the file's first line ends."""
+    file.seek(0)
+    return re.search(rb"\r\n?|\n|\Z", file.readline(CHUNK_BYTES))[0]
+
+
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[BinaryIO, dict]]:
     filesystems = FileSystems()
     for batch in batches:
         for stretch in batch.to_pylist():
-            with io.BufferedReader(filesystems.open(stretch["uri"]), CHUNK_BYTES) as file:
+            with io.BufferedReader(filesystems.open(stretch["uri"]), CHUNK_BYTES) as stored:
+                inflate = INFLATERS.get(stretch["uri"].rpartition(".")[2])
+                file = inflate(stored) if inflate else stored
+                if _line_end(file) == b"\r":
+                    file = io.BufferedReader(_WithLineFeeds(file), CHUNK_BYTES)
                 yield file, stretch
 
 
 def add_transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``from_outside`` and ``from_inside`` to stretches of ``uri``, ``start`` and ``end``."""
+    """Add ``from_outside`` and ``from_inside`` to the stretches from ``start`` to ``end``."""
     for file, stretch in _opened(batches):
         outcomes = transition(file, stretch["start"], stretch["end"])
-        stretch.update(zip(("from_outside", "from_inside"), outcomes, strict=True))
-        yield pa.RecordBatch.from_pylist([stretch])
+        stretch.update(zip(_OUTCOMES, outcomes, strict=True))
+        yield pa.RecordBatch.from_pylist([stretch], TRANSITION)
 
 
 def _check_header(header: bytes, names: list[str], uri: str) -> None:
@@ -128,14 +180,15 @@ def _check_header(header: bytes, names: list[str], uri: str) -> None:
 
 
 def read_records(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each ``record`` of stretches that know if they begin ``inside``, but headers and blanks.
+    """The records of stretches that know if they begin ``inside``, but for headers and blanks.
 
     As in Spark's own reader, CRLF within a cell becomes LF if that is how the file's lines end.
     """
     for file, stretch in _opened(batches):
-        has_crlf = file.readline(CHUNK_BYTES).endswith(b"\r\n")
+        has_crlf = _line_end(file) == b"\r\n"
         header_is_next = stretch["start"] == 0
-        for some in records(file, stretch["start"], stretch["end"], stretch["inside"]):
+        blocks = records(file, stretch["start"], stretch["end"], stretch["inside"])
+        for block_no, some in enumerate(blocks):
             bare = pc.ascii_rtrim(some.view(pa.string()), "\r\n").view(pa.binary())
             filled = bare.filter(pc.greater(pc.binary_length(bare), 0))
             if header_is_next and len(filled):
@@ -143,4 +196,5 @@ def read_records(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterato
                 filled, header_is_next = filled[1:], False
             if has_crlf:
                 filled = pc.replace_substring(filled, "\r\n", "\n")
-            yield pa.record_batch({"record": filled})
+            listed = pa.ListArray.from_arrays([0, len(filled)], filled)
+            yield pa.record_batch([*([stretch[name]] for name in _FILE), [block_no], listed], BLOCK)
