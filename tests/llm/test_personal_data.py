@@ -36,6 +36,19 @@ DISGUISED = [
     ("phone", "plus four four 20 seven nine four six oh nine five eight"),
     ("phone", "+vier neun 30 fünf fünf fünf null eins zwei"),
     ("phone", "＋1 (555) 010 dash 0199"),
+    ("email", "&#106;&#x6F;&commat;exam&shy;ple&period;co&#109;"),
+    ("email", "jo%40example%2Ecom"),
+    ("email", r"jo\u0040example\x2ecom"),
+    ("email", "jo&nbsp;[at]&nbsp;&#1077;xample.com"),
+    ("email", "j o @ e x a m p l e . c o m"),
+    ("ip", "1 9 2 . 0 . 2 . 1 7"),
+    ("ip", "l92.O.2.7"),
+    ("ip", "one ninety-two dot zero dot two dot Seventeen"),
+    ("ip", "two hundred and three dot zero dot one hundred thirteen dot two hundred"),
+    ("card", "4lll 1111 IIII 1l1I"),
+    ("card", "forty-one eleven eleven eleven 1111 eleven eleven"),
+    ("phone", "%2B1%20555%20O1O%200199"),
+    ("phone", "plus forty-four twenty seventy-nine forty-six oh nine fifty-eight"),
 ]
 INNOCENT = [
     "We met at example.com, then worked at a dot com.",
@@ -44,11 +57,17 @@ INNOCENT = [
     "four one one one 1111 1111 1112",
     "two five six dot one dot one dot one",
     "Привет, ça va? １２３",
+    "R&amp;D grew 10%40 times &#xD800; &#9999999; &nosuchname; in C:\\x41",
+    "S P R I N G . S A L E, with a b c d e f g",
+    "twenty-one or thirty, a hundred and ten, 10l of oil in 1.2.3",
+    "two hundred fifty-six dot one dot one dot ten",
+    "Rooms 4111 1111 I 111 1111, or 4000 0000 o 000 0002",
 ]
 FRAGMENTS = [
     *[CARD, "4111-1111-1111-1111", "+1 (555) 010-0199", "10.0.0.255", "0000256", "00.", "a@b.c"],
     *["jo", "@", ".", "-", "_", "%", "+", " ", " ", "\n", "(", "1", "25", "é", "😀", "７", "\u200b"],
     *[" at ", " dot ", "com", "[at]", "(.)", " @ ", " . ", "one", "Two ", "un ", "plus ", " dash "],
+    *["&#64;", "%2e", "j o b s", "c o m", "forty-", "ten", " hundred ", "and ", "O", "lll"],
 ]
 
 
@@ -109,6 +128,17 @@ def test_a_half_disguised_address_is_found_whole_beside_its_plain_part():
     ]
 
 
+def test_escapes_mixed_at_random_are_traced_exactly():
+    rng = random.Random(3)
+    forms = ["{0:c}", "&#{0};", "&#x{0:x};", "%{0:02X}", "{0:c}&#8203;", "&#{1};", "{1:c}"]
+    plain = {"email": "jo@example.com", "ip": "192.0.2.7", "phone": "+1-555-010-0199"}
+    for kind, identifier in (plain | {"card": CARD.replace(" ", "-")}).items():
+        codes = [(code, code + ord("Ａ") - ord("A")) for code in identifier.encode()]
+        disguises = ["".join(rng.choice(forms).format(*code) for code in codes) for _ in range(200)]
+        expected = [[(kind, 6, 6 + len(text.removesuffix("&#8203;")), True)] for text in disguises]
+        assert find_spans([f"&lt;😀 {text} &gt;" for text in disguises]) == expected
+
+
 def test_innocent_text_is_left_alone():
     texts = INNOCENT + [prose(random.Random(seed)) for seed in range(200)]
     assert not any(find_spans(texts))
@@ -126,7 +156,11 @@ def test_an_alignment_leads_every_output_character_to_its_input(text):
     assert [alignment.source_span(at, at + 1) for at in range(len(output))] == sources
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1(", " ", "one", " at a", "[ "])
+@pytest.mark.parametrize(
+    "unit",
+    ["a", "1", "1 ", "1.", "a@", "+1(", " ", "one", " at a", "[ "]
+    + ["&#", "%41", "a . ", "- ", "ten ", "1l", "l"],
+)
 def test_long_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     (spans,) = find_spans([f"{unit * 200_000}x\njo [at] example.com, one"])

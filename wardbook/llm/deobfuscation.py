@@ -2,11 +2,12 @@
 
 Each rewrites a text from left to right and returns an ``Alignment``, by which a span of its output
 leads back to the characters that it was made from. ``CASCADE`` gives them in the order in which
-they build on each other: ``ｏne [dоt] two`` needs all of them to become ``1.2``.
+they build on each other: ``ｏne [dоt] two`` needs three of them to become ``1.2``.
 """
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from array import array
@@ -24,6 +25,8 @@ LOOKALIKES = {
 }
 # Signs that stand in for a full stop and a hyphen without being compatibility forms of them.
 SIGNS = {"。｡·∙•": ".....", "−": "-"}
+# Letters that are typed for the digits that they resemble.
+DIGIT_LETTERS = {"O": "0", "o": "0", "I": "1", "l": "1"}
 # Combining accents, the soft hyphen, and characters of no width.
 INVISIBLE = "[\u00ad\u0300-\u036f\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufe00-\ufe0f\ufeff]"
 
@@ -37,6 +40,9 @@ DIGIT_WORDS = """
 # Everyday words, which are digits only beside another spelled digit.
 DOUBTFUL_DIGITS = {"oh": "0", "un": "1"}
 REPEATS = {"double": 2, "triple": 3}
+# The English numbers from 10 to 19, and the tens from 20, in which digits are read out in pairs.
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
 
 AT_WORDS = "at|arroba|arobase"
 DOT_WORDS = "dot|point|punkt|punto"
@@ -141,6 +147,31 @@ def _as_digits(spelled: str) -> str:
     return "".join(_DIGITS[word] * REPEATS.get(repeat, 1) for repeat, word in words)
 
 
+_PAIRS = dict(zip(TEENS + TENS, map(str, [*range(10, 20), *range(20, 100, 10)]), strict=True))
+_PAIR = "|".join(_PAIRS)
+# A pair closes up to the digit before it, as in "1 ninety-2".
+_PAIR_START = r"(?:(?<=[0-9]) |\b)"
+
+
+def _as_pair(spelled: str) -> str:
+    return _PAIRS[spelled.strip(" -").lower()]
+
+
+_DIGIT_LETTER = f"(?-i:[{''.join(DIGIT_LETTERS)}])"
+_LETTERS_TO_DIGITS = str.maketrans(DIGIT_LETTERS)
+
+
+def _without_letters(number: str) -> str:
+    return number.translate(_LETTERS_TO_DIGITS)
+
+
+_SPACED_SIGN = "[0-9A-Za-z] [@.] [0-9A-Za-z]"
+
+
+def _closed_up(spaced: str) -> str:
+    return spaced.replace(" ", "") if re.search(_SPACED_SIGN, spaced) else spaced
+
+
 def _bracketed(words: str) -> str:
     return rf" {{0,3}}[\[({{<] {{0,3}}(?:{words}) {{0,3}}[\])}}>] {{0,3}}"
 
@@ -151,11 +182,41 @@ _SPOKEN_DOMAIN = (
     rf"(?:{'|'.join(COMMON_DOMAINS)})\b"
 )
 
+_REFERENCE = "&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|[a-z]{2,16});"
+_ASCII_ESCAPE = r"(?:%|\\x|\\u00)[2-7][0-9a-f]"
+
+ESCAPES = Rewriter(
+    f"(?i){_REFERENCE}|{_ASCII_ESCAPE}",
+    {_REFERENCE: html.unescape, _ASCII_ESCAPE: lambda escape: chr(int(escape[-2:], 16))},
+)
 INVISIBLES = Rewriter(INVISIBLE, {f"{INVISIBLE}+": ""})
+SPACED_OUT = Rewriter(
+    _SPACED_SIGN,
+    {"(?<![a-z0-9'@._+-])[a-z0-9](?: [a-z0-9@._+-](?![a-z0-9])){5,}+": _closed_up},
+)
 SPELLED_DIGITS = Rewriter(
     f"(?i)(?:^|[^a-z])(?:{_DIGIT})*(?:{_SURE_DIGIT})(?:{_DIGIT})*(?:$|[^a-z])",
     {f"(?<![a-z]){_SPELLED}(?:(?:, |[ -]){_SPELLED})*+": _as_digits},
 )
+SPELLED_PAIRS = Rewriter(
+    rf"(?i)\b(?:{_PAIR}|hundred)\b",
+    {
+        f"{_PAIR_START}(?:{'|'.join(TENS)})[ -](?=[1-9])": lambda tens: _as_pair(tens)[0],
+        rf"{_PAIR_START}(?:{_PAIR})\b": _as_pair,
+        rf"(?<=[0-9]) hundred (?:and )?(?=(?:{_PAIR})\b)": "",
+        "(?<=[0-9]) hundred and (?=[1-9])": "0",
+        r"(?<=[0-9]) hundred\b": "00",
+    },
+)
+LETTERS_FOR_DIGITS = Rewriter(
+    f"[0-9][.-]?{_DIGIT_LETTER}|{_DIGIT_LETTER}[0-9]|[0-9] {_DIGIT_LETTER}{{3}}",
+    {
+        rf"\b{_DIGIT_LETTER}*+[0-9](?:[0-9]|{_DIGIT_LETTER})*+\b": _without_letters,
+        f"(?<=[0-9][.-]){_DIGIT_LETTER}{{1,4}}(?=[.-][0-9])": _without_letters,
+        # Shorter groups between blanks are words, such as "I" and the Spanish "o".
+        f"(?<=[0-9] ){_DIGIT_LETTER}{{3,4}}(?= [0-9])": _without_letters,
+    },
+)
 SPELLED_SIGNS = Rewriter(
     rf"(?i)[\[({{<] *(?:{AT_WORDS}|{DOT_WORDS}|[@.])|[ _-]dot[ _-]| [@.] "
     rf"|(?:{DOT_WORDS}|dash|hyphen|plus) ?[0-9]",
@@ -169,4 +230,13 @@ SPELLED_SIGNS = Rewriter(
     },
 )
 
-CASCADE = (INVISIBLES, Homoglyphs(), SPELLED_DIGITS, SPELLED_SIGNS)
+CASCADE = (
+    ESCAPES,
+    INVISIBLES,
+    Homoglyphs(),
+    SPACED_OUT,
+    SPELLED_DIGITS,
+    SPELLED_PAIRS,
+    LETTERS_FOR_DIGITS,
+    SPELLED_SIGNS,
+)
