@@ -11,8 +11,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, frame
-from wardbook.llm.prefix_trie import build_prefix_trie, nodes_with_ending_digests
+from tests.helpers import bag, frame, keyed
+from wardbook.llm.prefix_trie import build_prefix_trie, nodes_with_ending_digests, nodes_with_turns
 from wardbook.llm.queries import trie_nodes
 from wardbook.llm.range_minimum import SparseTable
 from wardbook.llm.statements import TRIE_NODES_SQL
@@ -115,5 +115,23 @@ def test_segments_and_blocks_of_any_size_give_the_same_trie(spark, segment_turns
     assert sorted(sum(parts, [])) == sorted(paths) and max(map(len, parts)) <= block_rows
 
 
+def test_the_nodes_turns_spell_out_every_conversation(spark):
+    rows = tangled_turns(3) + [(conv_id, 0, "user", "long " * 100_000) for conv_id in (500, 501)]
+    turns = frame(spark, TURNS, rows).withColumns(dict.fromkeys(["symbol", "depth"], F.lit(0)))
+    trie = build_prefix_trie(turns, frame(spark, "conv_id:int", [(1000,)]), block_rows=16)
+    nodes = keyed(nodes_with_turns(trie, turns), "conv_id", "depth")
+
+    def path_to(conv_id, depth):
+        node = nodes[conv_id, depth]
+        return (*path_to(node.parent_conv_id, depth - 1), (node.role, node.text)) if depth else ()
+
+    spelled = {one: path_to(*node) for *node, ends in trie.endings.collect() for one in ends}
+    assert spelled == paths_of(rows, [1000])
+    assert len(nodes) == len(plain_trie(spelled))
+    assert nodes[min(spelled), 0][-2:] == (None, None)
+
+
 def test_no_conversations_give_no_nodes(spark):
-    assert trie_nodes(frame(spark, TURNS, [])).collect() == []
+    turns = frame(spark, TURNS, [])
+    assert trie_nodes(turns).collect() == []
+    assert nodes_with_turns(build_prefix_trie(turns), turns).collect() == []

@@ -30,7 +30,7 @@ from wardbook.llm import jobs, ragged
 from wardbook.llm.range_minimum import SparseTable
 from wardbook.operators.crosstab import stack, sum_by
 from wardbook.operators.joins import join_summary
-from wardbook.operators.ranking import number_rows
+from wardbook.operators.ranking import keep_first, number_rows
 from wardbook.workspace import scratch_folder
 
 SYMBOL_BYTES = 16
@@ -63,16 +63,24 @@ def _symbol(*parts: Column | str) -> Column:
     return F.substring(F.unhex(F.sha2(F.concat_ws(":", *parts), 256)), 1, SYMBOL_BYTES)
 
 
-def _numbered_symbols(turns: DataFrame, scratch: str) -> DataFrame:
-    """Each turn's ``symbol``, ``chars`` and ``position``. Texts are sorted only to break ties."""
+def _turn_symbol() -> Column:
+    return _symbol(F.length("role"), "role", "text").alias("symbol")
+
+
+def _said(turns: DataFrame) -> DataFrame:
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     slot = F.struct(F.col("conv_id").cast("long").alias("conv_id"), "turn")
-    said = turns.where(F.isnotnull("conv_id")).select(slot, role, text).toDF("slot", "role", "text")
+    return turns.where(F.isnotnull("conv_id")).select(slot, role, text).toDF("slot", "role", "text")
+
+
+def _numbered_symbols(turns: DataFrame, scratch: str) -> DataFrame:
+    """Each turn's ``symbol``, ``chars`` and ``position``. Texts are sorted only to break ties."""
+    said = _said(turns)
     tied = jobs.stage(said.groupBy("slot").count().where("count > 1"), scratch)
     coded = said.join(tied, "slot", "left").select(
         "slot.*",
         F.when(F.isnotnull("count"), F.struct("role", "text")).alias("tie"),
-        _symbol(F.length("role"), "role", "text").alias("symbol"),
+        _turn_symbol(),
         F.length("text").alias("chars"),
     )
     order = ["turn", "tie"]
@@ -267,6 +275,22 @@ def build_prefix_trie(
     )
 
 
+def nodes_with_turns(trie: PrefixTrie, turns: DataFrame, folder: str | None = None) -> DataFrame:
+    """The nodes of the trie of ``turns``, each with the ``role`` and ``text`` of its last turn.
+
+    This table holds every shared opening once, and loses nothing: the path from the root, which has
+    no turn, to the node at which a conversation ends spells that conversation out. Odd rows fare as
+    in ``build_prefix_trie``. The result is written below ``folder``.
+    """
+    node, saying = ["conv_id", "depth"], ["conv_id", "symbol"]
+    said = _said(turns).select("slot.conv_id", _turn_symbol(), "role", "text")
+    with scratch_folder(turns.sparkSession, "prefix-trie") as scratch:
+        symbols = _numbered_symbols(turns, scratch).withColumnRenamed("position", "depth")
+        coded = trie.nodes.join(symbols.drop("chars"), node, "left")
+        worded = join_summary(coded, keep_first(said, saying, "symbol"), saying, "left")
+        return jobs.stage(worded.select(*trie.nodes.columns, "role", "text"), folder)
+
+
 def _ending_digests(batches: jobs.Batches) -> jobs.Batches:
     def digests():
         parts = (part for batch in batches for part in zip(*batch.to_pydict().values()))
