@@ -1,6 +1,6 @@
 import pyarrow as pa
 
-from wardbook.llm.jobs import held_back
+from wardbook.llm.jobs import PORTION_BYTES, held_back, map_batches, sending_portions, stage
 
 BATCHES = [
     pa.record_batch({"text": pa.array(texts, pa.binary())})
@@ -17,3 +17,21 @@ def test_results_wait_for_the_end_of_the_input():
     source = iter(BATCHES)
     next(held_back(source))
     assert list(source) == []
+
+
+def test_python_is_sent_a_portion_at_a_time_and_the_settings_are_restored(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"n_rows": [len(batch)], "n_bytes": [batch.nbytes]})
+
+    def settings():
+        names = "execution.arrow.maxBytesPerBatch", "classic.shuffleDependency.fileCleanup.enabled"
+        return [spark.conf.get(f"spark.sql.{name}") for name in names]
+
+    before = settings()
+    texts = spark.range(2000, numPartitions=1).selectExpr("repeat('word ', 1000)")
+    with sending_portions(spark):
+        sent = stage(map_batches(texts, sizes, "n_rows long, n_bytes long")).collect()
+    assert sum(batch.n_rows for batch in sent) == 2000
+    assert max(batch.n_bytes for batch in sent) <= PORTION_BYTES
+    assert settings() == before

@@ -1,7 +1,12 @@
 import random
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.helpers import bag
@@ -16,6 +21,7 @@ from tests.llm.corpus import (
     needs_tokenizers,
     prose,
 )
+from wardbook.llm import word_bpe
 from wardbook.llm.word_bpe import decode, encode
 
 pytestmark = needs_tokenizers
@@ -52,5 +58,45 @@ def test_the_tasks_that_decode_grow_in_number_with_the_blocks(spark):
     assert sum(sizes) == 400 and len(sizes) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_no_task_decodes_more_than_one_block(spark):
+    docs = spark.range(60, numPartitions=12).selectExpr("id AS doc_id", "'some words' AS text")
+    decoded = decode(encode(docs, WORD_FILE), WORD_FILE)
+    sizes = bag(decoded.select(F.spark_partition_id()))
+    assert list(sizes.values()) == [5] * 12
+
+
+def test_a_block_of_several_portions_has_the_librarys_ids(spark):
+    rng = random.Random(3)
+    longer_than_a_portion = "internationally " * 140_000
+    texts = [prose(rng), None, longer_than_a_portion, "", prose(rng), *awkward_texts(50)]
+    docs = documents(spark, texts, partitions=1).sortWithinPartitions("doc_id")
+    rows = sorted(encode(docs, WORD_FILE).collect())
+    assert [row.ids for row in rows] == library_ids(WORD_FILE, texts)
+
+
+def test_a_block_is_built_and_filled_without_an_array_of_all_its_positions(monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    # Each word is a number, and stands for the id of the same value.
+    ids, n_docs = np.arange(1000), 8000
+    text = b"\xff".join(b"%03d" % one for one in ids)
+    docs = pa.record_batch({"doc_id": np.arange(n_docs), "words": [text] * n_docs})
+
+    tracemalloc.start()
+    try:
+        (block,) = word_bpe._to_blocks(iter([docs]))
+        by_slot = np.array([int(word) for word in block["words"][0].as_py()])
+        for name, numbers in {"ids": by_slot, "n_ids": np.ones_like(by_slot)}.items():
+            block = block.append_column(name, pa.array([word_bpe._compress(numbers)]))
+        doc_ids = []
+        for batch in word_bpe._from_blocks(iter([block])):
+            assert all(np.array_equal(row.values, ids) for row in batch["ids"])
+            doc_ids += batch["doc_id"].to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert doc_ids == list(range(n_docs))
+    assert peak < 4 * n_docs * len(ids)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert decode(encode(documents(spark, []), WORD_FILE), WORD_FILE).collect() == []

@@ -8,7 +8,7 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -28,13 +28,14 @@ Batches = Iterator[pa.RecordBatch]
 PORTION_BYTES = 2 << 20
 
 _PACKAGE = Path(__file__).parents[1]
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ZSTD_LEVEL = "parquet.compression.codec.zstd.level"
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 _switching = threading.Lock()
-_settings_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_settings_before: WeakKeyDictionary[SparkSession, dict[str, list[str]]] = WeakKeyDictionary()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -78,17 +79,26 @@ def unboxed(docs: DataFrame, *added: str) -> DataFrame:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Turn the session's setting on, until the last of any concurrent writes has ended."""
+def _switched(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give the session's setting this value, until the last of any concurrent writes has ended."""
     with _switching:
-        pending = _settings_before.setdefault(spark, [])
-        pending.append(spark.conf.get(_RELEASE_SHUFFLES))
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        pending = _settings_before.setdefault(spark, {}).setdefault(setting, [])
+        pending.append(spark.conf.get(setting))
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
         with _switching:
-            spark.conf.set(_RELEASE_SHUFFLES, pending.pop())
+            spark.conf.set(setting, pending.pop())
+
+
+def sending_portions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs that run within this block send Python a portion at a time.
+
+    The executor holds a batch twice outside its heap, and the worker once more. Spark ends a batch
+    only after the row that passes the limit, so the limit leaves room for that row.
+    """
+    return _switched(spark, _BATCH_BYTES, str(PORTION_BYTES // 2))
 
 
 def stage(frame: DataFrame, folder: str | None = None) -> DataFrame:
@@ -99,7 +109,7 @@ def stage(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "corpus")
-    with _releasing_shuffles(spark):
+    with _switched(spark, _RELEASE_SHUFFLES, "true"):
         frame.write.option(_ZSTD_LEVEL, 1).parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -5,6 +5,10 @@ occurrences out of the shuffles, documents are gathered in blocks, and each bloc
 own distinct words and the slot among them that stands at each position. These uses of words are
 partitioned by word, and each task builds its share of the word table and joins it to them, so one
 shuffle serves both. Even the most frequent word has just one use per block.
+
+Blocks are large, so that words recur in them, but their texts are split and their positions stored
+and filled a portion at a time. Decoding runs a second Python worker in each task, so both have to
+stay small.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import itertools
 import json
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +38,6 @@ from wardbook.llm.tokenizer import (
 from wardbook.workspace import scratch_folder
 
 BLOCK_BYTES = 32 << 20
-WORDS_PER_PORTION = 1 << 21
 
 # Where Spark splits: only at places where the tokenizer ends a word whatever the context.
 _WORD_BOUNDARIES = {
@@ -47,15 +51,25 @@ _BETWEEN_WORDS = b"\xff"
 # Ids go through the piece join this many to a row, as a row costs far more than a look-up.
 IDS_ABREAST = 16
 
-_BLOCKS = "block long, words array<binary>, doc_ids array<long>, n_words binary, slots binary"
+_PORTION = "struct<doc_ids: array<long>, n_words: binary, slots: binary>"
+_BLOCKS = f"block long, words array<binary>, portions array<{_PORTION}>"
 _USES = "block long, slot int, ids binary"
 _ENCODED_BLOCKS = "block long, n_ids binary, ids binary"
 
 
+class _Portion(NamedTuple):
+    """Consecutive documents, with their words as indices into their own distinct ones."""
+
+    doc_ids: pa.Array
+    n_words: np.ndarray
+    words: pa.DictionaryArray
+
+
 def _compress(numbers: np.ndarray) -> bytes:
     """Their count, then their four bytes compressed apart, as the higher ones are mostly zero."""
     planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return len(numbers).to_bytes(8, "little") + pa.compress(planes.ravel(), "zstd", asbytes=True)
+    frames = (pa.compress(plane, "zstd", asbytes=True) for plane in planes)
+    return b"".join([len(numbers).to_bytes(8, "little"), *frames])
 
 
 def _decompress(cell: pa.Scalar) -> np.ndarray:
@@ -65,27 +79,57 @@ def _decompress(cell: pa.Scalar) -> np.ndarray:
     return np.stack(planes.reshape(4, count), axis=1).ravel().view("<u4")
 
 
-def _block_row(block: int, doc_ids: pa.Array, word_lists: pa.Array) -> pa.RecordBatch:
+def _split_portion(batch: pa.RecordBatch) -> _Portion:
+    word_lists = pc.split_pattern(batch["words"], _BETWEEN_WORDS)
+    # The ids are copied, as they share their buffer with the texts and would keep those alive.
+    doc_ids = pa.concat_arrays([batch["doc_id"]])
     words = word_lists.flatten().dictionary_encode()
-    codes = words.indices.to_numpy()
-    by_frequency = np.argsort(-np.bincount(codes), kind="stable")
+    return _Portion(doc_ids, word_lists.value_lengths().to_numpy(), words)
+
+
+def _portion_row(portion: _Portion, slot_of: np.ndarray) -> pa.StructArray:
+    row = {
+        "doc_ids": ragged.lists(portion.doc_ids, [0, len(portion.doc_ids)]),
+        "n_words": [_compress(portion.n_words)],
+        "slots": [_compress(slot_of[portion.words.indices.to_numpy()])],
+    }
+    return pa.record_batch(row).to_struct_array()
+
+
+def _block_row(block: int, portions: list[_Portion]) -> pa.RecordBatch:
+    """Merge the portions' distinct words, and give the most frequent ones the lowest slots."""
+    own_words = pa.chunked_array([portion.words.dictionary for portion in portions])
+    merged = own_words.dictionary_encode().chunks
+    words, codes = merged[0].dictionary, [chunk.indices.to_numpy() for chunk in merged]
+    counts = np.zeros(len(words), np.int64)
+    for portion, own in zip(portions, codes, strict=True):
+        counts[own] += np.bincount(portion.words.indices.to_numpy())
+    by_frequency = np.argsort(-counts, kind="stable")
     slot_of = np.argsort(by_frequency).astype(np.uint32)
+    rows = [_portion_row(portion, slot_of[own]) for portion, own in zip(portions, codes)]
     return pa.record_batch(
         {
             "block": [block],
-            "words": ragged.lists(words.dictionary.take(by_frequency), [0, len(slot_of)]),
-            "doc_ids": ragged.lists(doc_ids, [0, len(doc_ids)]),
-            "n_words": [_compress(word_lists.value_lengths().to_numpy())],
-            "slots": [_compress(slot_of[codes])],
+            "words": ragged.lists(words.take(by_frequency), [0, len(words)]),
+            "portions": ragged.lists(pa.concat_arrays(rows), [0, len(rows)]),
         }
     )
 
 
 def _to_blocks(batches: Batches) -> Batches:
     numbers = itertools.count(TaskContext.get().partitionId() << 32)
-    for batch in ragged.smaller_batches(batches, "words", BLOCK_BYTES):
-        word_lists = pc.split_pattern(batch["words"], _BETWEEN_WORDS)
-        yield _block_row(next(numbers), batch["doc_id"], word_lists)
+    portions, size = [], 0
+    for batch in ragged.smaller_batches(batches, "words", jobs.PORTION_BYTES):
+        if portions and size + batch.nbytes > BLOCK_BYTES:
+            yield _block_row(next(numbers), portions)
+            portions, size = [], 0
+        portions.append(_split_portion(batch))
+        size += batch.nbytes
+    if portions:
+        yield _block_row(next(numbers), portions)
+    # The worker lives on after its task, and Arrow would keep the freed memory for itself.
+    portions.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _gather_ids(slots: pa.Table, id_type: np.dtype) -> pa.Table:
@@ -98,16 +142,13 @@ def _gather_ids(slots: pa.Table, id_type: np.dtype) -> pa.Table:
 def _from_blocks(batches: Batches) -> Batches:
     """Put each slot's ids at its positions, and give the block's documents back."""
     for block in (row for batch in batches for row in batch.to_struct_array()):
-        ids, n_ids, slots, n_words = (
-            _decompress(block[name]) for name in ("ids", "n_ids", "slots", "n_words")
-        )
+        ids, n_ids = _decompress(block["ids"]), _decompress(block["n_ids"])
         ids_of_slot = ragged.pack(ids, ragged.offsets_of(n_ids))
-        offsets = ragged.offsets_of(n_words)
-        for rows in ragged.portions(offsets, WORDS_PER_PORTION):
-            bounds = offsets[rows.start : rows.stop + 1]
-            placed, starts = ragged.unpack(ids_of_slot.take(slots[bounds[0] : bounds[-1]]), "<i4")
-            by_document = ragged.lists(placed, starts[bounds - bounds[0]])
-            yield pa.record_batch({"doc_id": block["doc_ids"].values[rows], "ids": by_document})
+        for portion in block["portions"].values:
+            slots, n_words = _decompress(portion["slots"]), _decompress(portion["n_words"])
+            placed, starts = ragged.unpack(ids_of_slot.take(slots), "<i4")
+            by_document = ragged.lists(placed, starts[ragged.offsets_of(n_words)])
+            yield pa.record_batch({"doc_id": portion["doc_ids"].values, "ids": by_document})
 
 
 def _join_to_word_table(batches: Batches, definition: str, id_type: np.dtype) -> Batches:
@@ -124,12 +165,24 @@ def _join_to_word_table(batches: Batches, definition: str, id_type: np.dtype) ->
         yield uses.drop_columns("word").append_column("ids", ragged.whole(found))
 
 
+def _join_block_by_block(positions: DataFrame, ids: DataFrame) -> DataFrame:
+    """Join each block's two rows in a task of its own. A hash would give some tasks several."""
+    tasks = ids.select("block").repartition(1)
+    tasks = jobs.stage(tasks.withColumn("task", F.monotonically_increasing_id().cast("int")))
+    n_tasks = max(tasks.count(), 1)
+    positions, ids = (
+        side.join(F.broadcast(tasks), "block").drop("block").repartitionById(n_tasks, "task")
+        for side in (positions, ids)
+    )
+    return positions.join(ids, "task")
+
+
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id`` and the ``ids`` that the tokenizer gives each whole text, adding no special ones.
 
     A null or empty text has no ids, and a very long one is a block of its own. There is one result
     row per input row, also for repeated rows and null ids; an empty table gives none. Other columns
-    are ignored. A partition of the result holds about one block.
+    are ignored. A partition of the result holds one block.
     """
     definition = read_definition(tokenizer_file)
     splitting = splitting_of(json.loads(definition))
@@ -143,7 +196,8 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     with scratch_folder(docs.sparkSession, "word-ids") as for_ids:
         with scratch_folder(docs.sparkSession, "words") as for_words:
-            blocks = jobs.stage(jobs.map_batches(split, _to_blocks, _BLOCKS), for_words)
+            with jobs.sending_portions(docs.sparkSession):
+                blocks = jobs.stage(jobs.map_batches(split, _to_blocks, _BLOCKS), for_words)
             uses = blocks.select("block", F.posexplode("words").alias("slot", "word"))
             uses = uses.repartition("word").sortWithinPartitions(F.xxhash64("word"))
             join = partial(_join_to_word_table, definition=definition, id_type=id_type)
@@ -152,10 +206,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         gather = partial(_gather_ids, id_type=id_type)
         by_block = jobs.stage(jobs.map_groups(joined, ["block"], gather, _ENCODED_BLOCKS))
 
-    # As many tasks as blocks, so that a task's share does not grow with the corpus.
-    n_tasks = max(by_block.count(), 1)
-    positions, by_block = (side.repartition(n_tasks, "block") for side in (positions, by_block))
-    filled = positions.join(by_block, "block")
+    filled = _join_block_by_block(positions, by_block)
     return jobs.map_batches(filled, _from_blocks, "doc_id long, ids array<int>")
 
 
